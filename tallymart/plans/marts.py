@@ -38,6 +38,7 @@ def rebuild_marts(
     stored_years = load.partitions(measure.by_place)
     earlier_years = [year for year in stored_years if year < first_year]
     if earlier_years:
+        _require_same_counting(load, measure)
         carried = load.read(measure.by_place, earlier_years).groupBy(*keys)
         last_total = F.max_by("level_end", "level_date").alias("level_end")
         ends = ends.unionByName(carried.agg(F.max("level_date").alias("level_date"), last_total))
@@ -52,7 +53,8 @@ def refresh_marts(load: Load, measure: Measure, standing: DataFrame) -> None:
 
     The rows that change are kept in ``measure.changes``, and only their years are rewritten.
     """
-    reported = ends_of_long_rows(standing)
+    _require_same_counting(load, measure)
+    reported = load.materialize(ends_of_long_rows(standing))
     stored = load.read(measure.by_place)
     before = rows_with_keys(stored, reported, PLACE).select(
         *PLACE,
@@ -74,6 +76,15 @@ def refresh_marts(load: Load, measure: Measure, standing: DataFrame) -> None:
         write_marts(load, measure, kept.unionByName(changed), years)
 
 
+def _require_same_counting(load: Load, measure: Measure) -> None:
+    """Refuse to mix counts that restart every year with counts that carry over."""
+    if not load.has(measure.by_place):
+        raise LookupError(f"{measure.by_place} must be loaded before it can be refreshed")
+    stored = load.notes[str(measure.by_place)]["restart_yearly"]
+    if stored != measure.restart_yearly:
+        raise ValueError(f"The marts of {measure.name} were built with restart_yearly={stored}")
+
+
 def _overridden(ends: DataFrame, reported: DataFrame, *kept: str) -> DataFrame:
     """Month ends after reports: the later day stands, and on the same day the report does."""
     rows = ends.withColumn("reported", F.lit(False)).unionByName(
@@ -98,6 +109,7 @@ def write_marts(
 ) -> None:
     """Store ``months`` as those ``years`` of the place mart, and sum the other marts from it."""
     load.replace_partitions(measure.by_place, months, years)
+    load.notes[str(measure.by_place)] = {"restart_yearly": measure.restart_yearly}
     country = next((name for name in months.columns if "country" in name), months.columns[0])
     by_country = monthly_counts(load.read(measure.by_place, years), country).withColumn(
         "run_no", F.lit(run_no).cast("int")

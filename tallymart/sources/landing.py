@@ -20,7 +20,7 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> Data
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file: ``file_path``, ``line_no``, ``line_text`` and ``arrived_at``."""
     text = spark.read.text(folder, recursiveFileLookup=True)
-    return numbered_lines(materialize(with_read_order(_with_origin(text, folder))))
+    return numbered_lines(_with_origin(text, folder))
 
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -31,25 +31,22 @@ def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _with_origin(reader.text(folder, recursiveFileLookup=True), folder)
 
 
-def with_read_order(text: DataFrame) -> DataFrame:
-    """Mark lines in the order in which they are read. Store the result before using it twice."""
-    return text.withColumn("read_order", F.monotonically_increasing_id())
+def numbered_lines(text: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Number the lines of freshly read text within each file.
 
-
-def numbered_lines(text: DataFrame) -> DataFrame:
-    """Turn stored :func:`with_read_order` marks into line numbers.
-
-    A large file is read in several splits. Only one row per split is sorted, to count the lines
-    before it, so no file has to pass through a single task.
+    A large file is read in several splits. Lines are stored with the order in which their split gave
+    them, and only one row per split is sorted to count the lines before it, so no file has to pass
+    through a single task.
     """
+    marked = materialize(text.withColumn("mark", F.monotonically_increasing_id()), scratch)
     so_far = Window.partitionBy("file_path").orderBy("split_start")
     splits = (
-        text.groupBy("file_path", "split_start")
-        .agg(F.count("*").alias("lines"), F.max("read_order").alias("last_mark"))
+        marked.groupBy("file_path", "split_start")
+        .agg(F.count("*").alias("lines"), F.max("mark").alias("last_mark"))
         .withColumn("last_line_no", F.sum("lines").over(so_far))
     )
-    return text.join(splits, ["file_path", "split_start"]).selectExpr(
-        "file_path", "last_line_no - (last_mark - read_order) AS line_no", "line_text", "arrived_at"
+    return marked.join(materialize(splits, scratch), ["file_path", "split_start"]).selectExpr(
+        "file_path", "last_line_no - (last_mark - mark) AS line_no", "line_text", "arrived_at"
     )
 
 

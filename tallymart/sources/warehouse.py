@@ -110,7 +110,7 @@ class Load(Snapshot):
 
     def __init__(self, spark: SparkSession, root: str, scratch: str) -> None:
         super().__init__(spark, root)
-        self._scratch = scratch
+        self.scratch = scratch
         self._tables_before, self._notes_before = dict(self.tables), dict(self.notes)
         self._used: set[str] = set()
         self._lock = threading.Lock()
@@ -122,7 +122,7 @@ class Load(Snapshot):
 
     def materialize(self, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute ``frame`` once, for use until the load ends."""
-        return materialize(frame, self._scratch, partition_by)
+        return materialize(frame, self.scratch, partition_by)
 
     def replace(self, table: Table, frame: DataFrame) -> None:
         """Make ``frame`` the whole content of the table."""

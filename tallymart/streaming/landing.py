@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymart.operators.landing import LandingFormat
 from tallymart.plans.landing import merge_files
 from tallymart.plans.layout import Measure
-from tallymart.sources.landing import numbered_lines, with_read_order
+from tallymart.sources.landing import numbered_lines
 from tallymart.sources.warehouse import Load, Warehouse
 from tallymart.streaming.runner import start_loads
 
@@ -26,7 +26,7 @@ def start_landing_merge(
 
     def apply(load: Load, batch: DataFrame, batch_no: int) -> None:
         if "line_no" not in batch.columns:
-            batch = numbered_lines(load.materialize(with_read_order(batch)))
+            batch = numbered_lines(batch, load.scratch)
         merge_files(load, measure, batch, form, batch_no)
 
     return start_loads(lines, warehouse, f"{measure.name}_landing", apply, every)
