@@ -1,7 +1,7 @@
 """What the text of a cell means.
 
-Outer spaces aside, a cell is a count if it is 1 to 12 ASCII digits and blank if it is null or empty.
-Anything else is rejected. No text makes these expressions fail.
+Outer spaces aside, a cell is a count if it is 1 to 12 ASCII digits, and blank if it is null or
+empty. Anything else is rejected. No text makes these expressions fail.
 """
 
 from pyspark.sql import Column
@@ -10,26 +10,26 @@ from pyspark.sql import functions as F
 MAX_DIGITS = 12
 COUNT_LIMIT = 10**MAX_DIGITS
 
-COUNT_PATTERN = rf"\A *[0-9]{{1,{MAX_DIGITS}}} *\z"
+COUNT_PATTERN = rf"\A *+[0-9]{{1,{MAX_DIGITS}}} *\z"
 COUNT_OR_BLANK_PATTERN = rf"\A *+[0-9]{{0,{MAX_DIGITS}}} *\z"
 
 
-def count_sql(cell: str) -> str:
-    """:func:`cell_count` as SQL text, for expressions that repeat it for every day of a month."""
-    return f"CASE WHEN {cell} RLIKE r'{COUNT_PATTERN}' THEN CAST({cell} AS BIGINT) END"
+def cell_count(cell: Column) -> Column:
+    """The count in a cell; null if it is blank or rejected."""
+    return F.when(cell.rlike(COUNT_PATTERN), cell.cast("bigint"))
 
 
-def cell_count(cell: str) -> Column:
-    """The count in the column ``cell``; null if it is blank or rejected."""
-    return F.expr(count_sql(cell))
+def is_filled(cell: Column) -> Column:
+    """Whether a cell holds more than spaces; null for a null cell."""
+    return F.trim(cell) != ""
 
 
-def is_rejected(cell: str) -> Column:
-    """Whether the column ``cell`` holds something other than a count or a blank."""
-    return F.col(cell).isNotNull() & ~F.col(cell).rlike(COUNT_OR_BLANK_PATTERN)
+def is_rejected(cell: Column) -> Column:
+    """Whether a cell holds something other than a count or a blank."""
+    return cell.isNotNull() & ~cell.rlike(COUNT_OR_BLANK_PATTERN)
 
 
-def rejection_reason(cell: str) -> Column:
+def rejection_reason(cell: Column) -> Column:
     """Why a rejected cell is no count."""
     text = F.trim(cell)
     return (

@@ -2,7 +2,7 @@
 
 import re
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column
@@ -84,6 +84,11 @@ TABLE_HEADER = DateFormat("'date_'M_d_yy")
 ISO_DATE = DateFormat("yyyy-MM-dd")
 
 
+def days_between(first_day: date, last_day: date) -> list[date]:
+    """Every day of a period, both ends included."""
+    return [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
+
+
 def month_key(moment: Column | str) -> Column:
     """The month of a date or timestamp as one number, such as 202303, to partition tables by."""
     return F.year(moment) * 100 + F.month(moment)

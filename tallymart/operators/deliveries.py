@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.cells import cell_count, is_rejected
 from tallymart.functions.dates import FILE_HEADER
-from tallymart.functions.names import COUNTRY, PLACE, PROVINCE, folded_name, quoted
+from tallymart.functions.names import COUNTRY, PLACE, PROVINCE, folded_name, quoted, with_clean_place
 from tallymart.operators.profile import sorted_preview
 from tallymart.operators.relational import lookup_join, union_all
-from tallymart.operators.reshape import counts_by_day, month_cells, single_cells
+from tallymart.operators.reshape import counts_by_day, month_counts, single_cells
 from tallymart.scratch import materialize
 from tallymart.sources.yearly import WideTable
 
@@ -21,17 +21,17 @@ def changed_totals(old: WideTable, new: WideTable) -> DataFrame:
     Both deliveries meet in one aggregate, and only months that differ are expanded into days.
     """
     sides = {"old_value": old, "new_value": new}
-    cells = union_all(month_cells([t]).withColumn("side", F.lit(s)) for s, t in sides.items())
-    kind = "CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed'"
+    counts = union_all(month_counts([t]).withColumn("side", F.lit(s)) for s, t in sides.items())
+    kind = F.when(F.isnull("old_value"), "added").when(F.isnull("new_value"), "removed")
     return (
-        cells.groupBy(*old.keys, "month_start")
+        counts.groupBy(*old.keys, "month_start")
         .pivot("side", list(sides))
         .agg(counts_by_day("max"))
         .where("NOT old_value <=> new_value")
         .select(*old.keys, "month_start", F.posexplode(F.arrays_zip(*sides)).alias("day", "pair"))
         .select(*old.keys, F.date_add("month_start", "day").alias("obs_date"), "pair.*")
         .where("NOT old_value <=> new_value")
-        .withColumn("change_kind", F.expr(f"{kind} ELSE 'changed' END"))
+        .withColumn("change_kind", kind.otherwise("changed"))
     )
 
 
@@ -43,9 +43,9 @@ def date_profiles(tables: Sequence[WideTable]) -> DataFrame:
         f"SELECT explode(array({dates})) AS obs_date, false AS rejected, 0L AS cells"
     )
     frequencies = (
-        union_all(map(single_cells, tables))
-        .withColumn("number", cell_count("raw_value"))
-        .withColumn("rejected", F.isnull("number") & is_rejected("raw_value"))
+        single_cells(tables)
+        .withColumn("number", cell_count(F.col("raw_value")))
+        .withColumn("rejected", F.isnull("number") & is_rejected(F.col("raw_value")))
         .groupBy("obs_date", "number", "rejected")
         .agg(F.count("*").alias("cells"))
     )
@@ -67,7 +67,7 @@ def date_profiles(tables: Sequence[WideTable]) -> DataFrame:
 def repeated_places(tables: Sequence[WideTable]) -> DataFrame:
     """Places with several rows in one delivery, and how far those rows disagree."""
     repeated_months = (
-        month_cells(tables)
+        month_counts(tables)
         .groupBy(*PLACE, "month_start")
         .agg(
             F.count("*").alias("row_count"),
@@ -96,12 +96,12 @@ def spelling_variants(tables: Sequence[WideTable]) -> DataFrame:
     columns are read.
     """
     listings = union_all(
-        table.frame.select(*table.place_columns(), F.lit(table.year).alias("year"))
-        for table in tables
+        table.frame.selectExpr(*table.key_columns(), f"{table.year} AS year") for table in tables
     )
     folded = {"folded_country": folded_name(COUNTRY), "folded_province": folded_name(PROVINCE)}
     places = materialize(
-        listings.groupBy(*PLACE)
+        with_clean_place(listings)
+        .groupBy(*PLACE)
         .agg(F.size(F.collect_set("year")).alias("table_count"))
         .withColumns(folded)
     )
@@ -128,7 +128,7 @@ def lowest_opening_rows(table: WideTable, days: int, limit: int) -> DataFrame:
     Names are shown as delivered; days are numbers, named ``day_1`` onward.
     """
     counts = [
-        cell_count(quoted(header)).alias(f"day_{number}")
+        cell_count(F.col(quoted(header))).alias(f"day_{number}")
         for number, header in enumerate(list(table.days.values())[:days], start=1)
     ]
     opening = table.frame.select(*_delivered_keys(table), *counts)
@@ -143,7 +143,7 @@ def rows_as_text(table: WideTable, separator: str) -> DataFrame:
         F.lit(table.year).alias("source_year"),
         *_delivered_keys(table),
         F.lit(len(table.days)).alias("date_columns"),
-        F.array_join(table.cells(), separator, null_replacement="").alias("cells"),
+        F.array_join(F.expr(table.cells()), separator, null_replacement="").alias("cells"),
     )
 
 

@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.cells import is_rejected, rejection_reason
+from tallymart.functions.cells import cell_count, is_rejected, rejection_reason
 from tallymart.functions.dates import FILE_HEADER, DateFormat
 from tallymart.functions.fields import split_fields
 from tallymart.functions.names import COUNTRY, PLACE, PROVINCE, clean_name
 from tallymart.operators.relational import lookup_join
-from tallymart.operators.reshape import DAY_COLUMNS
+from tallymart.operators.reshape import DAYS_IN_BLOCK
 from tallymart.sources.delimited import BYTE_ORDER_MARK
 
 HEADER_LINE = 1
@@ -128,7 +128,7 @@ def file_layouts(files: DataFrame, form: LandingFormat) -> DataFrame:
     """
     usable = files.where("reason IS NULL").repartition("file_path")
     spelling = F.row_number().over(Window.partitionBy("file_path", "obs_date").orderBy("ordinal"))
-    positions = f"transform(sequence(1, {len(DAY_COLUMNS)}), day -> position_of[day])"
+    positions = f"transform(sequence(1, {DAYS_IN_BLOCK}), day -> position_of[day])"
     months = (
         header_columns(usable, form)
         .where("obs_date IS NOT NULL")
@@ -151,11 +151,14 @@ def _position(header: str) -> Column:
     return (F.array_position("names", header) - 1).cast("int")
 
 
-def landed_month_cells(rows: DataFrame) -> DataFrame:
-    """Cut :func:`accepted_rows` into month cells, the form that yearly tables are cut into."""
-    cells = [f"fields[positions[{day - 1}]] AS {name}" for day, name in DAY_COLUMNS.items()]
-    months = rows.select(*PLACE, "fields", F.inline_outer("months"))
-    return months.selectExpr(*PLACE, "month_start", *cells)
+def landed_month_counts(rows: DataFrame) -> DataFrame:
+    """Cut :func:`accepted_rows` into month counts, the form that yearly tables are cut into."""
+    counts = ", ".join(f"numbers[positions[{day}]]" for day in range(DAYS_IN_BLOCK))
+    return (
+        rows.withColumn("numbers", F.transform("fields", cell_count))
+        .select(*PLACE, "numbers", F.inline_outer("months"))
+        .selectExpr(*PLACE, "month_start", f"array({counts}) AS counts")
+    )
 
 
 def landed_rejected_cells(rows: DataFrame) -> DataFrame:
@@ -169,6 +172,6 @@ def landed_rejected_cells(rows: DataFrame) -> DataFrame:
             "names[position] AS header",
             "fields[position] AS raw_value",
         )
-        .where(is_rejected("raw_value"))
-        .withColumn("reason", rejection_reason("raw_value"))
+        .where(is_rejected(F.col("raw_value")))
+        .withColumn("reason", rejection_reason(F.col("raw_value")))
     )

@@ -1,7 +1,6 @@
 """Joins and rankings that cope with null keys and with one group holding much of the data."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,9 +11,17 @@ BROADCAST_LIMIT_BYTES = 32 * 2**20
 SALTS = 32
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several frames with the same column names."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of several frames, by column name; ``fill_missing`` makes absent columns null.
+
+    Every union analyses its inputs again, so they are combined as a tree and not as a chain.
+    """
+    first, *rest = frames = list(frames)
+    if not rest:
+        return first
+    middle = len(frames) // 2
+    left, right = (union_all(half, fill_missing) for half in (frames[:middle], frames[middle:]))
+    return left.unionByName(right, allowMissingColumns=fill_missing)
 
 
 def null_safe_join(

@@ -3,7 +3,7 @@
 Exploding a wide row into one row per day before a shuffle would ship the place's names with every
 cell. The unit of work here is a month of one place instead:
 
-* *month cells*: the place, ``month_start`` and ``day_1`` to ``day_31`` as delivered text;
+* *month counts*: one row per delivered row and ``month_start``, with the array ``counts`` by day;
 * *month blocks*: one row per place and ``month_start``, with the array ``totals`` of 31 days;
 * *month ends*: one row per place and month with a total: ``level_date`` and ``level_end``.
 
@@ -11,70 +11,101 @@ Rows that repeat a place are settled by an ordinary aggregate (the largest count
 so they are combined before the shuffle, however many there are.
 """
 
-from collections.abc import Iterable, Sequence
-from datetime import date, timedelta
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.cells import COUNT_LIMIT, count_sql, is_rejected, rejection_reason
-from tallymart.functions.dates import FILE_HEADER, DateFormat
-from tallymart.functions.names import PLACE, quoted
+from tallymart.functions.cells import (
+    COUNT_LIMIT,
+    COUNT_PATTERN,
+    cell_count,
+    is_rejected,
+    rejection_reason,
+)
+from tallymart.functions.dates import FILE_HEADER, DateFormat, days_between
+from tallymart.functions.names import PLACE, clean_name, quoted
 from tallymart.operators.relational import union_all
 from tallymart.sources.yearly import WideTable
 
-DAY_COLUMNS = {day: f"day_{day}" for day in range(1, 32)}
+DAYS_IN_BLOCK = 31
 
 
-def month_cells(tables: Iterable[WideTable]) -> DataFrame:
-    """Cut every row of the wide tables into its months. Days without a column are null."""
-    return union_all(table.frame.select(*table.place_columns(), _stack(table)) for table in tables)
+def month_counts(tables: Iterable[WideTable]) -> DataFrame:
+    """Cut every wide row into its months: the text ``cells`` and their ``counts``.
 
-
-def _stack(table: WideTable) -> Column:
-    months: dict[date, dict[int, str]] = {}
-    for day, header in table.days.items():
-        months.setdefault(day.replace(day=1), {})[day.day] = quoted(header)
-    values = []
-    for month_start, cells in months.items():
-        values.append(f"DATE'{month_start}'")
-        values.extend(cells.get(day, "string(NULL)") for day in DAY_COLUMNS)
-    stacked = F.expr(f"stack({len(months)}, {', '.join(values)})")
-    return stacked.alias("month_start", *DAY_COLUMNS.values())
+    Both arrays begin on ``month_start``. A day without a column is null.
+    """
+    months = _months(tables, _whole_month).withColumnRenamed("first_day", "month_start")
+    return months.withColumn("counts", F.transform("cells", cell_count))
 
 
 def counts_by_day(aggregate: str) -> Column:
-    """The array of each day's ``max`` or ``min`` count over a group of month cells."""
-    days = ", ".join(f"{aggregate}({count_sql(cell)})" for cell in DAY_COLUMNS.values())
+    """The array of each day's ``max`` or ``min`` over a group of month counts."""
+    days = ", ".join(f"{aggregate}(get(counts, {day}))" for day in range(DAYS_IN_BLOCK))
     return F.expr(f"array({days})")
 
 
-def month_blocks(cells: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
-    """Settle month cells into month blocks."""
-    return cells.groupBy(*keys, "month_start").agg(counts_by_day("max").alias("totals"))
+def month_blocks(counts: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
+    """Settle month counts into month blocks."""
+    return counts.groupBy(*keys, "month_start").agg(counts_by_day("max").alias("totals"))
 
 
-def month_ends(cells: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
-    """Settle month cells into month ends, parsing a row's cells only back to its last count.
+def month_ends(tables: Iterable[WideTable], keys: Sequence[str] = PLACE) -> DataFrame:
+    """The month ends of wide tables. Where a month ends in a count, no other cell is decoded.
 
     Day and count are packed into one number, so a plain ``max`` finds the latest day among a
     place's rows and the largest count of that day.
     """
-    last_count = ", ".join(
-        f"{count_sql(cell)} + {day * COUNT_LIMIT}" for day, cell in reversed(DAY_COLUMNS.items())
-    )
     return (
-        cells.groupBy(*keys, "month_start")
-        .agg(F.expr(f"max(coalesce({last_count})) AS __packed"))
+        _months(tables, _last_day_or_whole_month)
+        .selectExpr("*", "posexplode_outer(cells) AS (__day, __cell)")
+        .withColumn("__date", F.date_add("first_day", "__day"))
+        .withColumn("__count", cell_count(F.col("__cell")))
+        .groupBy(*keys, F.trunc("__date", "month").alias("month_start"))
+        .agg(F.expr(f"max(day(__date) * {COUNT_LIMIT} + __count) AS __packed"))
         .where("__packed IS NOT NULL")
-        .select(
-            *keys,
-            F.expr(f"month_start + int(__packed DIV {COUNT_LIMIT} - 1) AS level_date"),
-            F.expr(f"__packed % {COUNT_LIMIT} AS level_end"),
+        .selectExpr(
+            *map(quoted, keys),
+            f"month_start + int(__packed DIV {COUNT_LIMIT} - 1) AS level_date",
+            f"__packed % {COUNT_LIMIT} AS level_end",
         )
     )
 
 
+def _months(tables: Iterable[WideTable], cut: Callable[[Mapping[date, str]], str]) -> DataFrame:
+    """One row per wide row and month: the ``cells`` that ``cut`` takes, from ``first_day`` on."""
+
+    def months(scan: WideTable) -> list[str]:
+        return [f"array({', '.join(map(cut, scan.months()))}) AS __months"]
+
+    return _scanned(tables, months).selectExpr("* EXCEPT (__months)", "inline_outer(__months)")
+
+
+def _whole_month(headers: Mapping[date, str]) -> str:
+    return _cells_from(min(headers).replace(day=1), headers)
+
+
+def _last_day_or_whole_month(headers: Mapping[date, str]) -> str:
+    last_day = max(headers)
+    is_count = f"{quoted(headers[last_day])} RLIKE r'{COUNT_PATTERN}'"
+    return f"IF({is_count}, {_cells_from(last_day, headers)}, {_whole_month(headers)})"
+
+
+def _cells_from(first_day: date, headers: Mapping[date, str]) -> str:
+    days = days_between(first_day, max(headers))
+    cells = ", ".join(quoted(headers[day]) if day in headers else "NULL" for day in days)
+    return f"struct(DATE'{first_day}' AS first_day, array({cells}) AS cells)"
+
+
+def _scanned(tables: Iterable[WideTable], columns: Callable[[WideTable], list[str]]) -> DataFrame:
+    """The cleaned keys and the SQL ``columns`` of all scans of the tables, as one frame."""
+    scans = [scan for table in tables for scan in table.scans()]
+    rows = union_all(scan.frame.selectExpr(*scan.key_columns(), *columns(scan)) for scan in scans)
+    return rows.withColumns({key: clean_name(key) for key in scans[0].keys})
+
+
 def block_days(blocks: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
     """One row per place and calendar day of its blocks: ``obs_date`` and ``value``, maybe null."""
     month_totals = F.expr("slice(totals, 1, day(last_day(month_start)))")
@@ -84,40 +115,45 @@ def block_days(blocks: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
 
 def long_rows(table: WideTable) -> DataFrame:
     """Transpose a wide table: one row per place and date column, null where there is no total."""
-    keys = list(table.keys)
-    listed = ", ".join(f"DATE'{day}'" for day in table.days)
-    return block_days(month_blocks(month_cells([table]), keys), keys).where(
-        f"obs_date IN ({listed})"
-    )
+    keys, first_day, last_day = list(table.keys), min(table.days), max(table.days)
+    unlisted = [day for day in days_between(first_day, last_day) if day not in table.days]
+    listed = F.col("obs_date").between(first_day, last_day) & ~F.col("obs_date").isin(unlisted)
+    return block_days(month_blocks(month_counts([table]), keys), keys).where(listed)
 
 
-def single_cells(table: WideTable) -> DataFrame:
+def single_cells(tables: Iterable[WideTable]) -> DataFrame:
     """One row per delivered cell, repeats included: the place, ``obs_date`` and ``raw_value``."""
-    dates = ", ".join(f"DATE'{day}'" for day in table.days)
-    cells = table.frame.select(
-        *table.place_columns(), F.posexplode(table.cells()).alias("__column", "raw_value")
+
+    def dates_and_cells(scan: WideTable) -> list[str]:
+        dates = ", ".join(f"DATE'{day}'" for day in scan.days)
+        return [f"array({dates}) AS __dates", f"{scan.cells()} AS __cells"]
+
+    return (
+        _scanned(tables, dates_and_cells)
+        .selectExpr("*", "posexplode_outer(__cells) AS (__column, raw_value)")
+        .selectExpr("* EXCEPT (__dates, __cells, __column)", "__dates[__column] AS obs_date")
     )
-    return cells.select(*table.keys, F.expr(f"array({dates})[__column] AS obs_date"), "raw_value")
 
 
 def rejected_cells(table: WideTable) -> DataFrame:
     """Every cell that is neither a count nor blank, with its origin and the reason."""
+    cell = F.col("raw_value")
     return (
-        single_cells(table)
-        .where(is_rejected("raw_value"))
+        single_cells([table])
+        .where(is_rejected(cell))
         .select(
             F.lit(table.source_file).alias("source_file"),
             *table.keys,
             F.date_format("obs_date", FILE_HEADER.pattern).alias("header"),
-            "raw_value",
-            rejection_reason("raw_value").alias("reason"),
+            cell,
+            rejection_reason(cell).alias("reason"),
         )
     )
 
 
 def blocks_of_long_rows(rows: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
     """Month blocks from long rows such as the stage table, packed before the shuffle."""
-    days = ", ".join(f"max(value) FILTER (WHERE __day = {day})" for day in DAY_COLUMNS)
+    days = ", ".join(f"max(value) FILTER (WHERE __day = {day + 1})" for day in range(DAYS_IN_BLOCK))
     return (
         rows.withColumn("__day", F.day("obs_date"))
         .groupBy(*keys, F.trunc("obs_date", "month").alias("month_start"))
@@ -130,7 +166,7 @@ def ends_of_long_rows(rows: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame
     return (
         rows.where("value IS NOT NULL")
         .groupBy(*keys, F.trunc("obs_date", "month").alias("month_start"))
-        .agg(F.max("obs_date").alias("level_date"), F.max_by("value", "obs_date").alias("level_end"))
+        .agg(F.expr("max(obs_date) AS level_date"), F.expr("max_by(value, obs_date) AS level_end"))
         .drop("month_start")
     )
 
@@ -143,12 +179,11 @@ def wide_rows(
     dates: DateFormat = FILE_HEADER,
 ) -> DataFrame:
     """Long rows laid out wide again: each place with a total, and a column for every day."""
-    days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
-    months = {day.replace(day=1) for day in days}
+    days = days_between(first_day, last_day)
     totals = rows.where(F.col("value").isNotNull() & F.col("obs_date").between(first_day, last_day))
     by_month = [
         F.expr(f"first(totals) FILTER (WHERE month_start = DATE'{month}') AS __{month:%Y%m}")
-        for month in sorted(months)
+        for month in sorted({day.replace(day=1) for day in days})
     ]
     by_day = [f"__{day:%Y%m}[{day.day - 1}] AS {quoted(dates.format(day))}" for day in days]
     places = blocks_of_long_rows(totals, keys).groupBy(*keys).agg(*by_month)

@@ -1,23 +1,25 @@
 """Accounting for every delivered cell across the layers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.cells import cell_count
+from tallymart.errors import VerificationError
+from tallymart.functions.cells import is_filled
 from tallymart.operators.marts import place_months
 from tallymart.operators.relational import union_all
-from tallymart.operators.reshape import month_blocks, month_cells, single_cells
+from tallymart.operators.reshape import counts_by_day, month_counts
 from tallymart.plans.layout import Measure
 from tallymart.plans.marts import staged_month_ends
 from tallymart.plans.yearly import Progress, read_raw
 from tallymart.scratch import materialize
-from tallymart.sources.database import VerificationError
 from tallymart.sources.warehouse import Snapshot
 from tallymart.sources.yearly import WideTable
 
-# What must hold in every year. Each side of an equation comes from a different layer.
+# What must hold in every year. The two sides of an equation come from different layers.
 BALANCES = (
-    "raw_cells = blank_cells + count_cells + rejected_cells",
+    "filled_cells - count_cells = rejected_cells",
     "raw_totals = stage_totals",
     "stage_count = mart_count",
 )
@@ -34,21 +36,17 @@ def reconcile_layers(snapshot: Snapshot, measure: Measure) -> DataFrame:
         raise LookupError(f"No year of {measure.name} has been loaded into {snapshot.root}")
     raw = [read_raw(snapshot, measure, year) for year in years]
     keys = list(raw[0].keys)
-    blocks = month_blocks(month_cells(raw), keys)
     from_files = snapshot.read(measure.stage).where("NOT merge_action <=> 'inserted'")
     staged = place_months(staged_month_ends(snapshot, measure), keys, measure.restart_yearly)
-    figures = {
-        "raw_totals": (blocks, "year(month_start)", "sum(size(array_compact(totals)))"),
-        "rejected_cells": (snapshot.read(measure.rejected_cells), "source_year", "count(*)"),
-        "stage_totals": (from_files, "source_year", "count(value)"),
-        "stage_count": (staged, "year", "sum(new_count)"),
-        "mart_count": (snapshot.read(measure.monthly), "year", "sum(new_count)"),
-    }
-    ledger = union_all(map(_raw_counts, raw))
-    for name, (layer, year, count) in figures.items():
-        by_year = layer.groupBy(F.expr(year).alias("source_year")).agg(F.expr(count).alias(name))
-        ledger = ledger.join(by_year, "source_year", "left")
-    ledger = materialize(ledger.fillna(0))
+    entries = [
+        *map(_raw_size, raw),
+        _raw_content(raw, keys),
+        snapshot.read(measure.rejected_cells).selectExpr("source_year", "1 AS rejected_cells"),
+        from_files.where("value IS NOT NULL").selectExpr("source_year", "1 AS stage_totals"),
+        staged.selectExpr("year AS source_year", "new_count AS stage_count"),
+        snapshot.read(measure.monthly).selectExpr("year AS source_year", "new_count AS mart_count"),
+    ]
+    ledger = materialize(_summed_by_year(entries).where(F.col("source_year").isin(years)))
 
     if unbalanced := ledger.where(f"NOT ({' AND '.join(BALANCES)})").collect():
         raise VerificationError(f"The layers of {measure.name} do not add up: {unbalanced}")
@@ -56,7 +54,7 @@ def reconcile_layers(snapshot: Snapshot, measure: Measure) -> DataFrame:
         "source_year",
         "raw_rows",
         "raw_cells",
-        "blank_cells",
+        "raw_cells - filled_cells AS blank_cells",
         "rejected_cells",
         "stage_totals",
         "count_cells - stage_totals AS surplus_cells",
@@ -64,11 +62,28 @@ def reconcile_layers(snapshot: Snapshot, measure: Measure) -> DataFrame:
     )
 
 
-def _raw_counts(table: WideTable) -> DataFrame:
-    return single_cells(table).select(
-        F.lit(table.year).alias("source_year"),
-        F.expr(f"count(*) DIV {len(table.days)} AS raw_rows"),
-        F.count("*").alias("raw_cells"),
-        F.expr("count_if(raw_value IS NULL OR trim(raw_value) = '') AS blank_cells"),
-        F.count(cell_count("raw_value")).alias("count_cells"),
+def _raw_size(table: WideTable) -> DataFrame:
+    return table.frame.selectExpr("source_year", "1 AS raw_rows", f"{len(table.days)} AS raw_cells")
+
+
+def _raw_content(tables: Sequence[WideTable], keys: Sequence[str]) -> DataFrame:
+    return (
+        month_counts(tables)
+        .withColumn("filled_cells", F.size(F.filter("cells", is_filled)))
+        .withColumn("count_cells", F.size(F.array_compact("counts")))
+        .groupBy(*keys, "month_start")
+        .agg(
+            F.year("month_start").alias("source_year"),
+            F.sum("filled_cells").alias("filled_cells"),
+            F.sum("count_cells").alias("count_cells"),
+            F.size(F.array_compact(counts_by_day("max"))).alias("raw_totals"),
+        )
+        .drop(*keys, "month_start")
     )
+
+
+def _summed_by_year(entries: Sequence[DataFrame]) -> DataFrame:
+    """One row per ``source_year``, with the sum of every other column of the entries."""
+    rows = union_all(entries, fill_missing=True)
+    figures = [name for name in rows.columns if name != "source_year"]
+    return rows.groupBy("source_year").agg(*(F.sum(name).alias(name) for name in figures)).fillna(0)

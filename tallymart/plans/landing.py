@@ -56,7 +56,7 @@ def merge_files(
 
 
 def _merge_totals(load: Load, measure: Measure, rows: DataFrame) -> None:
-    days = block_days(month_blocks(landing.landed_month_cells(rows)))
+    days = block_days(month_blocks(landing.landed_month_counts(rows)))
     totals = as_stage_rows(days.where("value IS NOT NULL"))
     if load.has(measure.stage):
         merge_by_year(load, measure, totals, _largest_value)

@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.errors import LayoutError
 from tallymart.functions.names import PLACE
 from tallymart.operators.reshape import long_rows, rejected_cells
 from tallymart.plans.layout import Measure
 from tallymart.session import run_together
-from tallymart.sources.delimited import LayoutError
 from tallymart.sources.warehouse import Load, partition_values
 from tallymart.sources.yearly import WideTable
 

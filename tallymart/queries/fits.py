@@ -11,8 +11,14 @@ from tallymart.models.logistic import logistic_waves
 from tallymart.models.monotone import monotone_totals
 from tallymart.models.neighbours import nearest_curves
 from tallymart.models.shapes import monthly_curves, shape_clusters
-from tallymart.operators.reshape import month_blocks, month_cells
-from tallymart.queries.inputs import PLACE_SQL, YEARLY_SQL, months_of, read_years, series_of
+from tallymart.queries.inputs import (
+    PLACE_SQL,
+    YEARLY_SQL,
+    blocks_of,
+    months_of,
+    read_years,
+    series_of,
+)
 from tallymart.sources.yearly import YearlyFolder, calendar_span
 
 GROWTH_RATE_FIT_SQL = f"""{YEARLY_SQL},
@@ -32,7 +38,7 @@ GROWTH_RATE_FIT_SQL = f"""{YEARLY_SQL},
 
 def growth_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's exponential growth rate and doubling time, month by month."""
-    return monthly_growth_rates(month_blocks(month_cells(read_years(spark, data_dir))))
+    return monthly_growth_rates(blocks_of(read_years(spark, data_dir)))
 
 
 def series_monotone_fit(spark: SparkSession, data_dir: str) -> DataFrame:

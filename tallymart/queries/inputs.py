@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.operators.marts import place_months
-from tallymart.operators.reshape import month_blocks, month_cells, month_ends
+from tallymart.operators.reshape import month_blocks, month_counts, month_ends
 from tallymart.operators.series import place_series
 from tallymart.sources.yearly import WideTable, YearlyFolder
 
@@ -20,14 +20,19 @@ def read_redelivery(spark: SparkSession, data_dir: str, year: int) -> WideTable:
     return YearlyFolder(spark, data_dir).read_file(f"resent_{year}.parquet", year)
 
 
+def blocks_of(tables: Iterable[WideTable]) -> DataFrame:
+    """Each place's totals, one row per month."""
+    return month_blocks(month_counts(tables))
+
+
 def series_of(tables: Iterable[WideTable]) -> DataFrame:
     """Each place's whole series of totals."""
-    return place_series(month_blocks(month_cells(tables)))
+    return place_series(blocks_of(tables))
 
 
 def months_of(tables: Iterable[WideTable]) -> DataFrame:
     """Each place's month-end totals and monthly counts."""
-    return place_months(month_ends(month_cells(tables)))
+    return place_months(month_ends(tables))
 
 
 YEARS = (2020, 2021, 2022, 2023)

@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.names import COUNTRY, PROVINCE
 from tallymart.operators import places, series, sketches
-from tallymart.operators.reshape import month_blocks, month_cells
 from tallymart.plans.export import write_sample
 from tallymart.plans.layout import DEATHS
-from tallymart.queries.inputs import PLACE_SQL, YEARLY_SQL, read_years, same_place_sql, series_of
+from tallymart.queries.inputs import (
+    PLACE_SQL,
+    YEARLY_SQL,
+    blocks_of,
+    read_years,
+    same_place_sql,
+    series_of,
+)
 from tallymart.sources.warehouse import Warehouse
 from tallymart.sources.yearly import YearlyFolder, calendar_span
 
@@ -172,7 +178,7 @@ def approx_affected_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_place_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Store the series of a repeatable tenth of each country's places, and list those drawn."""
     warehouse = Warehouse.scratch(spark)
-    write_sample(warehouse, DEATHS, month_blocks(month_cells(read_years(spark, data_dir))), seed=seed)
+    write_sample(warehouse, DEATHS, blocks_of(read_years(spark, data_dir)), seed=seed)
     return (
         warehouse.read(DEATHS.sample)
         .groupBy(COUNTRY, "draw_no", "country_places", PROVINCE)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.operators import deliveries, quality
 from tallymart.operators.profile import preview
-from tallymart.operators.reshape import month_blocks, month_cells
 from tallymart.queries.inputs import (
     CLEAN_PLACE_SQL,
     COUNT_SQL,
     PLACE_SQL,
     YEAR_TABLES,
     YEARLY_SQL,
+    blocks_of,
     read_redelivery,
     read_years,
     same_place_sql,
@@ -113,7 +113,7 @@ def year_boundary_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """At each turn of the year, whether a place's total carries, restarts, appears or vanishes."""
     tables = read_years(spark, data_dir)
     years = range(tables[0].year + 1, tables[-1].year + 1)
-    return quality.year_boundaries(month_blocks(month_cells(tables)), years)
+    return quality.year_boundaries(blocks_of(tables), years)
 
 
 DATE_COLUMN_PROFILE_SQL = f"""{YEARLY_SQL}

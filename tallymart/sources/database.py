@@ -15,15 +15,12 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql.types import DateType, IntegralType
 
+from tallymart.errors import VerificationError
 from tallymart.functions.names import checked_identifier
 
 STAGING_ATTEMPTS = 3
 
 
-class VerificationError(RuntimeError):
-    """Stored data is not what it should be."""
-
-
 @dataclass(frozen=True)
 class Dialect:
     """The few statements that differ between database products."""

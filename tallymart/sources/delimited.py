@@ -7,11 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
+from tallymart.errors import LayoutError
 
-class LayoutError(ValueError):
-    """A file does not have the header that its reader needs."""
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 @dataclass(frozen=True)

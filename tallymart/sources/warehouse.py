@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart import files
+from tallymart.errors import ConcurrentLoadError
 from tallymart.functions.names import quoted
 from tallymart.operators.relational import rows_with_keys, rows_without_keys
 from tallymart.scratch import materialize, scratch_folder, temporary_folder
@@ -38,10 +39,6 @@ WHOLE = ""
 _COMMIT_LOCK = threading.Lock()
 
 
-class ConcurrentLoadError(RuntimeError):
-    """Another load changed a table while this one was using it. Running the load again is safe."""
-
-
 @dataclass(frozen=True)
 class Table:
     """A table of one layer, optionally partitioned by an integer column without nulls."""

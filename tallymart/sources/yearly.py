@@ -7,14 +7,15 @@ from datetime import date
 from functools import cached_property, partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.errors import LayoutError
 from tallymart.files import list_names
 from tallymart.functions.dates import FILE_HEADER, TABLE_HEADER, DateFormat
-from tallymart.functions.names import clean_name, quoted, snake_case
+from tallymart.functions.names import quoted, snake_case
 from tallymart.session import run_together
-from tallymart.sources.delimited import CsvFormat, LayoutError, read_csv
+from tallymart.sources.delimited import CsvFormat, read_csv
 
 YEARLY_CSV = CsvFormat(separator=";")
 YEARLY_NAME = re.compile(r"raw_([0-9]{4})\.(csv|parquet)")
@@ -25,7 +26,7 @@ class WideTable:
     """One year's delivery, with the meaning of its columns.
 
     ``keys`` maps the name of each key column to its header, and ``days`` each date to its header,
-    both in column order.
+    both in column order. ``columnar`` says that the frame can read some columns without the others.
     """
 
     frame: DataFrame
@@ -34,9 +35,12 @@ class WideTable:
     keys: Mapping[str, str]
     days: Mapping[date, str]
     date_format: DateFormat
+    columnar: bool
 
     @classmethod
-    def classify(cls, frame: DataFrame, source_file: str, year: int, dates: DateFormat) -> Self:
+    def classify(
+        cls, frame: DataFrame, source_file: str, year: int, dates: DateFormat, columnar: bool = False
+    ) -> Self:
         """Take every header that is a date as a day of totals, and every other one as a key."""
         parsed = {header: dates.parse(header) for header in frame.columns}
         keys = {snake_case(header): header for header, day in parsed.items() if not day}
@@ -51,15 +55,32 @@ class WideTable:
         strays = [header for day, header in days.items() if day.year != year]
         if strays:
             raise LayoutError(f"{source_file} has dates outside {year}, such as {strays[0]}")
-        return cls(frame, source_file, year, keys, days, dates)
+        return cls(frame, source_file, year, keys, days, dates, columnar)
 
-    def place_columns(self) -> list[Column]:
-        """The key columns, cleaned and under their column names."""
-        return [clean_name(quoted(header)).alias(name) for name, header in self.keys.items()]
+    def key_columns(self) -> list[str]:
+        """SQL for the key columns as delivered, under their column names."""
+        return [f"{quoted(header)} AS {quoted(name)}" for name, header in self.keys.items()]
 
-    def cells(self) -> Column:
-        """A row's texts in the date columns, as one array in column order."""
-        return F.expr(f"array({', '.join(map(quoted, self.days.values()))})")
+    def cells(self) -> str:
+        """SQL for a row's texts in the date columns, as one array in column order."""
+        return f"array({', '.join(map(quoted, self.days.values()))})"
+
+    def months(self, at_a_time: int = 1) -> list[dict[date, str]]:
+        """``days``, split by calendar month or by several of them."""
+        groups: dict[int, dict[date, str]] = {}
+        for day, header in self.days.items():
+            groups.setdefault((day.month - 1) // at_a_time, {})[day] = header
+        return list(groups.values())
+
+    def scans(self) -> list[Self]:
+        """The table, split into the sets of days that are best read together.
+
+        Spark generates code for scans of up to 100 columns, and that code decodes only the cells
+        that it needs. So a columnar table is read by quarters; text is read whole, and once.
+        """
+        if not self.columnar:
+            return [self]
+        return [replace(self, days=days) for days in self.months(at_a_time=3)]
 
     def until(self, last_day: date) -> Self:
         """The table without later days, whose columns are then never read.
@@ -112,8 +133,8 @@ class YearlyFolder:
         """A delivery under any name, such as a corrected one."""
         path = f"{self.path}/{name}"
         if name.endswith(".parquet"):
-            original = f"{name.removesuffix('.parquet')}.csv"
-            return WideTable.classify(self.spark.read.parquet(path), original, year, TABLE_HEADER)
+            frame, original = self.spark.read.parquet(path), f"{name.removesuffix('.parquet')}.csv"
+            return WideTable.classify(frame, original, year, TABLE_HEADER, columnar=True)
         frame = read_csv(self.spark, path, self.csv_format)
         return WideTable.classify(frame, name, year, self.csv_dates)
 
