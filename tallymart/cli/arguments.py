@@ -60,7 +60,7 @@ def build_parser() -> ArgumentParser:
 
     load_users = add(commands.load_users, _input, _csv, _connection)
     load_users.add_argument("--table", default=USERS)
-    load_users.add_argument("--append", action="store_true", help="add all rows, do not merge by id")
+    load_users.add_argument("--append", action="store_true", help="add all rows; do not merge")
 
     extract = add(commands.extract, _connection, _table, _warehouse)
     extract.add_argument("--split-by", help="numeric or date column whose ranges are read at once")
@@ -68,9 +68,12 @@ def build_parser() -> ArgumentParser:
     extract.add_argument("--upper", help="where most values of that column end")
 
     add(commands.list_files, _input, _limit)
-    add(commands.describe_file, _input, _csv, _limit)
     add(commands.describe_table, _connection, _table, _limit)
 
+    describe_file = add(commands.describe_file, _input, _csv, _limit)
+    describe_file.add_argument("--columns", type=int, help="print only the first so many columns")
+    describe_file.add_argument("--sort-by", help="print the rows lowest in this one of them")
+
     catalog = add(commands.catalog)
     catalog.add_argument("listing", choices=["databases", "schemas", "tables", "columns"])
     catalog.add_argument("--schema", help="the schema whose tables or columns are listed")
@@ -119,7 +122,7 @@ def _landing_files(command: ArgumentParser) -> None:
 
 
 def _measure(command: ArgumentParser) -> None:
-    command.add_argument("--measure", required=True, help="what is counted, such as deaths or cases")
+    command.add_argument("--measure", required=True, help="what is counted, such as deaths")
     command.add_argument(
         "--restart-yearly", action="store_true", help="totals count from 1 January of each year"
     )

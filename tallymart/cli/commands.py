@@ -145,7 +145,9 @@ def list_files(spark: SparkSession, args: Namespace) -> None:
 
 def describe_file(spark: SparkSession, args: Namespace) -> None:
     """Print a delimited file's row count, inferred schema and first rows."""
-    describe.describe_file(spark, args.input, _csv_format(args), args.limit)
+    describe.describe_file(
+        spark, args.input, _csv_format(args), args.limit, args.columns, args.sort_by
+    )
 
 
 def describe_table(spark: SparkSession, args: Namespace) -> None:
@@ -214,7 +216,8 @@ def _yearly_folder(spark: SparkSession, args: Namespace) -> YearlyFolder:
 
 
 def _landing_format(args: Namespace) -> LandingFormat:
-    return LandingFormat(args.separator, args.country_header, args.province_header, args.date_format)
+    headers = (args.country_header, args.province_header)
+    return LandingFormat(args.separator, *headers, args.date_format)
 
 
 def _database(spark: SparkSession, args: Namespace) -> Database:

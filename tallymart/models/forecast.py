@@ -1,4 +1,4 @@
-"""Forecasts of weekly counts. A week's negative sum is a recount, not a forecastable fall: it is 0."""
+"""Forecasts of weekly counts. A week's negative sum is a recount, so it is taken as 0."""
 
 from datetime import date
 
@@ -18,8 +18,8 @@ HISTORY_WEEKS = 4
 def smoothing_forecasts(series: DataFrame, min_weeks: int = 8) -> DataFrame:
     """Forecast each place's next week by simple exponential smoothing.
 
-    Every weight is run over the place's own weeks, missing ones as 0. The one with the least squared
-    error of its one-week forecasts is chosen, the smallest on a tie.
+    Every weight is run over the place's own weeks, missing ones as 0. The one with the least
+    squared error of its one-week forecasts is chosen, the smallest on a tie.
     """
     stretch = "concat(array_repeat(0L, skipped_weeks), array(greatest(new_count, 0)))"
     weights = ", ".join(f"{weight}D" for weight in SMOOTHING_WEIGHTS)

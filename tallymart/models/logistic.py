@@ -97,7 +97,7 @@ class _Fits:
                 return
 
     def nudge(self) -> None:
-        """Scale single parameters while that pays: flat or step-like series have no finite optimum."""
+        """Scale single parameters while that pays: a flat or stepped series has no optimum."""
         rows = self.all_rows
         for _ in range(MAX_NUDGES):
             before = self.errors[rows]

@@ -29,8 +29,8 @@ def monotone_totals(series: DataFrame) -> DataFrame:
 def closest_non_decreasing(totals: np.ndarray) -> np.ndarray:
     """Pool adjacent violators, comparing the pools' means in exact integers.
 
-    A total with nothing higher before it and nothing lower after it is never pooled, and most totals
-    are such; only the rest go through the loop.
+    A total with nothing higher before it and nothing lower after it is never pooled, and most
+    totals are such; only the rest go through the loop.
     """
     highest_so_far = np.maximum.accumulate(totals)
     lowest_to_come = np.minimum.accumulate(totals[::-1])[::-1]

@@ -41,9 +41,9 @@ def nearest_curves(
 ) -> DataFrame:
     """For each place in ``curves``, the ``matches`` others with the most similar ``shape``.
 
-    A cell is visited if its border lies within ``reach`` times the distance of the place's last match
-    at home. A reach of 1 makes the search exact. The default visits a fraction of those cells and
-    still finds about 98 percent of the true matches. Reported similarities are always exact.
+    A cell is visited if its border lies within ``reach`` times the distance of the place's last
+    match at home. A reach of 1 makes the search exact. The default visits a fraction of those cells
+    and still finds about 98 percent of the true matches. Reported similarities are always exact.
     """
     points = materialize(curves.select(*PLACE, "shape"))
     pivots = points.sparkSession.sparkContext.broadcast(_pick_pivots(points))
@@ -109,8 +109,9 @@ def _plan_visits(members: DataFrame, pivots: Broadcast, matches: int, reach: flo
             cells.extend(map(np.flatnonzero, near))
         return shard.drop(columns="cell").assign(threshold=threshold, settled=settled, cells=cells)
 
-    planned = "shape array<double>, shard bigint, threshold double, settled boolean, cells array<int>"
-    return members.groupBy("cell", "shard").applyInPandas(plan, f"{PLACE_FIELDS}, {planned}")
+    plans = "shard bigint, threshold double, settled boolean, cells array<int>"
+    schema = f"{PLACE_FIELDS}, shape array<double>, {plans}"
+    return members.groupBy("cell", "shard").applyInPandas(plan, schema)
 
 
 def _search(members: DataFrame, visits: DataFrame, matches: int) -> DataFrame:
@@ -140,10 +141,13 @@ def _search(members: DataFrame, visits: DataFrame, matches: int) -> DataFrame:
     )
 
 
-def _best_members(visitors: pd.DataFrame, members: pd.DataFrame, count: int) -> Iterator[pd.DataFrame]:
+def _best_members(
+    visitors: pd.DataFrame, members: pd.DataFrame, count: int
+) -> Iterator[pd.DataFrame]:
     count = min(count, len(members))
     visitor_names, member_names = visitors[list(PLACE)].to_numpy(), members[list(PLACE)].to_numpy()
-    for rows, block in _similarity_blocks(_unit_rows(visitors["shape"]), _unit_rows(members["shape"])):
+    blocks = _similarity_blocks(_unit_rows(visitors["shape"]), _unit_rows(members["shape"]))
+    for rows, block in blocks:
         best = np.argpartition(block, -count, axis=1)[:, -count:]
         similarity = np.take_along_axis(block, best, axis=1).clip(max=1)
         kept = similarity >= visitors.threshold.to_numpy()[rows, None] - TOLERANCE

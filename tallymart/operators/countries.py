@@ -46,12 +46,12 @@ def country_weeks(series: DataFrame) -> DataFrame:
 
 def weekly_growth(weeks: DataFrame) -> DataFrame:
     """Add to :func:`country_weeks` the growth over the week before and the share of the world."""
-    week_before = Window.partitionBy(COUNTRY).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    by_week = Window.partitionBy(COUNTRY).orderBy(F.unix_date("week_start"))
     world = Window.partitionBy("week_start")
     new_count = F.col("new_count")
     return weeks.withColumns(
         {
-            "growth_factor": ratio(new_count, F.max(new_count).over(week_before)),
+            "growth_factor": ratio(new_count, F.max(new_count).over(by_week.rangeBetween(-7, -7))),
             "world_share": ratio(new_count, F.sum(new_count).over(world)),
         }
     )

@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.cells import cell_count, is_rejected
 from tallymart.functions.dates import FILE_HEADER
-from tallymart.functions.names import COUNTRY, PLACE, PROVINCE, folded_name, quoted, with_clean_place
+from tallymart.functions.names import (
+    COUNTRY,
+    PLACE,
+    PROVINCE,
+    folded_name,
+    quoted,
+    with_clean_place,
+)
 from tallymart.operators.profile import sorted_preview
 from tallymart.operators.relational import lookup_join, union_all
-from tallymart.operators.reshape import counts_by_day, month_counts, single_cells
+from tallymart.operators.reshape import largest_by_day, month_cells, month_counts, single_cells
 from tallymart.scratch import materialize
 from tallymart.sources.yearly import WideTable
 
@@ -26,7 +33,7 @@ def changed_totals(old: WideTable, new: WideTable) -> DataFrame:
     return (
         counts.groupBy(*old.keys, "month_start")
         .pivot("side", list(sides))
-        .agg(counts_by_day("max"))
+        .agg(largest_by_day())
         .where("NOT old_value <=> new_value")
         .select(*old.keys, "month_start", F.posexplode(F.arrays_zip(*sides)).alias("day", "pair"))
         .select(*old.keys, F.date_add("month_start", "day").alias("obs_date"), "pair.*")
@@ -64,26 +71,34 @@ def date_profiles(tables: Sequence[WideTable]) -> DataFrame:
     )
 
 
-def repeated_places(tables: Sequence[WideTable]) -> DataFrame:
-    """Places with several rows in one delivery, and how far those rows disagree."""
-    repeated_months = (
-        month_counts(tables)
-        .groupBy(*PLACE, "month_start")
-        .agg(
-            F.count("*").alias("row_count"),
-            counts_by_day("max").alias("highest"),
-            counts_by_day("min").alias("lowest"),
-        )
-        .where("row_count > 1")
+def listed_places(tables: Sequence[WideTable]) -> DataFrame:
+    """Each delivery's places with their ``row_count``. Only the key columns are read."""
+    listings = union_all(
+        table.frame.selectExpr(f"{table.year} AS source_year", *table.key_columns())
+        for table in tables
     )
+    places = with_clean_place(listings).groupBy("source_year", *PLACE)
+    return places.agg(F.count("*").alias("row_count"))
+
+
+def repeated_places(tables: Sequence[WideTable]) -> DataFrame:
+    """Places with several rows in one delivery, and how far those rows disagree.
+
+    The names alone tell which places these are; the cells of all others are never parsed.
+    """
+    listing = ("source_year", *PLACE)
+    repeated = materialize(listed_places(tables).where("row_count > 1"))
+    months = month_cells(tables).withColumn("source_year", F.year("month_start"))
     return (
-        repeated_months.selectExpr("*", "posexplode_outer(highest) AS (day, high)")
-        .withColumn("spread", F.expr("coalesce(high - lowest[day], 0)"))
-        .groupBy(F.year("month_start").alias("source_year"), *PLACE)
+        lookup_join(months, repeated, listing, spread_by=["month_start", "cells"])
+        .select(*listing, "row_count", "month_start", F.posexplode("cells").alias("day", "cell"))
+        .withColumn("number", cell_count(F.col("cell")))
+        .groupBy(*listing, "row_count", F.date_add("month_start", "day").alias("obs_date"))
+        .agg(F.zeroifnull(F.max("number") - F.min("number")).alias("spread"))
+        .groupBy(*listing, "row_count")
         .agg(
-            F.max("row_count").alias("row_count"),
             F.expr("int(count_if(spread > 0)) AS conflict_days"),
-            F.expr("min(month_start + day) FILTER (WHERE spread > 0) AS first_conflict"),
+            F.expr("min(obs_date) FILTER (WHERE spread > 0) AS first_conflict"),
             F.max("spread").alias("max_spread"),
         )
     )
@@ -92,19 +107,11 @@ def repeated_places(tables: Sequence[WideTable]) -> DataFrame:
 def spelling_variants(tables: Sequence[WideTable]) -> DataFrame:
     """Places that differ only in case or inner spaces, each with its group's main spelling.
 
-    The main spelling is the one that most deliveries use; ties go to the lowest name. Only the key
-    columns are read.
+    The main spelling is the one that most deliveries use; ties go to the lowest name.
     """
-    listings = union_all(
-        table.frame.selectExpr(*table.key_columns(), f"{table.year} AS year") for table in tables
-    )
     folded = {"folded_country": folded_name(COUNTRY), "folded_province": folded_name(PROVINCE)}
-    places = materialize(
-        with_clean_place(listings)
-        .groupBy(*PLACE)
-        .agg(F.size(F.collect_set("year")).alias("table_count"))
-        .withColumns(folded)
-    )
+    table_count = F.count("*").cast("int").alias("table_count")
+    places = materialize(listed_places(tables).groupBy(*PLACE).agg(table_count).withColumns(folded))
     groups = (
         places.groupBy(*folded)
         .agg(

@@ -66,7 +66,7 @@ def falls(series: DataFrame) -> DataFrame:
 
 
 def clamped_months(series: DataFrame) -> DataFrame:
-    """Monthly sums of the rises and of the falls, judged per place and day, beside the net count."""
+    """Monthly sums of the rises and the falls, judged per place and day, and the net count."""
     return (
         steps(series)
         .groupBy(F.trunc("obs_date", "month").alias("month_start"))

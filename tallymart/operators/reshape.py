@@ -32,24 +32,28 @@ from tallymart.sources.yearly import WideTable
 DAYS_IN_BLOCK = 31
 
 
-def month_counts(tables: Iterable[WideTable]) -> DataFrame:
-    """Cut every wide row into its months: the text ``cells`` and their ``counts``.
+def month_cells(tables: Iterable[WideTable]) -> DataFrame:
+    """Cut every wide row into its months, each with the array ``cells`` of its texts.
 
-    Both arrays begin on ``month_start``. A day without a column is null.
+    The array begins on ``month_start``. A day without a column is null.
     """
-    months = _months(tables, _whole_month).withColumnRenamed("first_day", "month_start")
-    return months.withColumn("counts", F.transform("cells", cell_count))
+    return _months(tables, _whole_month).withColumnRenamed("first_day", "month_start")
+
+
+def month_counts(tables: Iterable[WideTable]) -> DataFrame:
+    """:func:`month_cells` with the ``counts`` in them."""
+    return month_cells(tables).withColumn("counts", F.transform("cells", cell_count))
 
 
-def counts_by_day(aggregate: str) -> Column:
-    """The array of each day's ``max`` or ``min`` over a group of month counts."""
-    days = ", ".join(f"{aggregate}(get(counts, {day}))" for day in range(DAYS_IN_BLOCK))
+def largest_by_day() -> Column:
+    """The array of each day's largest count in a group of month counts."""
+    days = ", ".join(f"max(get(counts, {day}))" for day in range(DAYS_IN_BLOCK))
     return F.expr(f"array({days})")
 
 
 def month_blocks(counts: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
     """Settle month counts into month blocks."""
-    return counts.groupBy(*keys, "month_start").agg(counts_by_day("max").alias("totals"))
+    return counts.groupBy(*keys, "month_start").agg(largest_by_day().alias("totals"))
 
 
 def month_ends(tables: Iterable[WideTable], keys: Sequence[str] = PLACE) -> DataFrame:

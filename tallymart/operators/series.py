@@ -74,9 +74,8 @@ GAIN_OVER_EARLIER_STEPS = "(value - coalesce(get(totals, step - earlier_steps -
 
 def daily_increments(series: DataFrame) -> DataFrame:
     """Each total with its increment and the number of days that the increment covers."""
-    return steps(series).selectExpr(
-        *PLACE, "obs_date", "value", "new_count", "datediff(obs_date, previous_date) AS days_covered"
-    )
+    days_covered = F.datediff("obs_date", "previous_date").alias("days_covered")
+    return steps(series).select(*PLACE, "obs_date", "value", "new_count", days_covered)
 
 
 def weekly_increments(series: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tallymart.errors import VerificationError
 from tallymart.functions.cells import is_filled
 from tallymart.operators.marts import place_months
 from tallymart.operators.relational import union_all
-from tallymart.operators.reshape import counts_by_day, month_counts
+from tallymart.operators.reshape import largest_by_day, month_counts
 from tallymart.plans.layout import Measure
 from tallymart.plans.marts import staged_month_ends
 from tallymart.plans.yearly import Progress, read_raw
@@ -76,7 +76,7 @@ def _raw_content(tables: Sequence[WideTable], keys: Sequence[str]) -> DataFrame:
             F.year("month_start").alias("source_year"),
             F.sum("filled_cells").alias("filled_cells"),
             F.sum("count_cells").alias("count_cells"),
-            F.size(F.array_compact(counts_by_day("max"))).alias("raw_totals"),
+            F.size(F.array_compact(largest_by_day())).alias("raw_totals"),
         )
         .drop(*keys, "month_start")
     )

@@ -1,7 +1,5 @@
 """Handing the cleaned series on: as wide yearly files, or as a sample for notebooks."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +9,15 @@ from tallymart.operators.relational import null_safe_join
 from tallymart.operators.reshape import block_days, wide_rows
 from tallymart.plans.layout import Measure
 from tallymart.plans.stage import stage_keys
-from tallymart.session import run_together
+from tallymart.session import for_each
 from tallymart.sources.delimited import CsvFormat, write_csv
 from tallymart.sources.warehouse import Warehouse
 from tallymart.sources.yearly import YEARLY_CSV
 
 
-def export_wide_files(stage: DataFrame, folder: str, csv_format: CsvFormat = YEARLY_CSV) -> list[int]:
+def export_wide_files(
+    stage: DataFrame, folder: str, csv_format: CsvFormat = YEARLY_CSV
+) -> list[int]:
     """Write the stage table as ``raw_<year>.csv`` folders that load back to the same totals.
 
     A year has a column for every day from its first staged date to its last. ``folder`` must not
@@ -31,7 +31,7 @@ def export_wide_files(stage: DataFrame, folder: str, csv_format: CsvFormat = YEA
 
     ranges = stage.groupBy("source_year").agg(F.min("obs_date"), F.max("obs_date"))
     spans = {year: (first_day, last_day) for year, first_day, last_day in ranges.collect()}
-    run_together(stage.sparkSession, [partial(export_year, year) for year in spans])
+    for_each(stage.sparkSession, export_year, spans)
     return sorted(spans)
 
 

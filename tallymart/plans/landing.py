@@ -1,7 +1,5 @@
 """Loading a landing folder whose files differ in header, overlap in time and are partly broken."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +20,9 @@ def load_landing(
     warehouse: Warehouse, measure: Measure, lines: DataFrame, form: LandingFormat = LandingFormat()
 ) -> None:
     """Rebuild a measure's quarantine, stage table and marts from all lines of a landing folder."""
-    rebuilt = (measure.stage, measure.refused_files, measure.rejected_lines, measure.rejected_fields)
+    quarantine = (measure.refused_files, measure.rejected_lines, measure.rejected_fields)
     with warehouse.load() as load:
-        for table in rebuilt:
+        for table in (measure.stage, *quarantine):
             load.drop(table)
         merge_files(load, measure, lines, form)
         rebuild_marts(load, measure)
@@ -45,14 +43,13 @@ def merge_files(
         rejects = landing.landed_rejected_cells(rows)
         run_together(
             load.spark,
-            [
-                partial(_merge_totals, load, measure, rows),
-                partial(_set_aside, load, measure.rejected_fields, rejects, batch_no),
-            ],
+            lambda: _merge_totals(load, measure, rows),
+            lambda: _set_aside(load, measure.rejected_fields, rejects, batch_no),
         )
 
-    quarantine = partial(_quarantine, load, measure, lines, files, form, batch_no)
-    run_together(load.spark, [merge_accepted, quarantine])
+    run_together(
+        load.spark, merge_accepted, lambda: _quarantine(load, measure, lines, files, form, batch_no)
+    )
 
 
 def _merge_totals(load: Load, measure: Measure, rows: DataFrame) -> None:

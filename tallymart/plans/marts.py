@@ -20,7 +20,7 @@ from tallymart.sources.warehouse import Load, Snapshot, partition_values
 
 
 def staged_month_ends(snapshot: Snapshot, measure: Measure, first_year: int = 0) -> DataFrame:
-    """The month ends from ``first_year`` on, by the stage table and the reports stored beside it."""
+    """The month ends from ``first_year`` on, by the stage table and the stored reports."""
     stage = snapshot.read(measure.stage).where(F.col("source_year") >= first_year)
     ends = ends_of_long_rows(stage, stage_keys(stage))
     if not snapshot.has(measure.reports):
@@ -116,8 +116,6 @@ def write_marts(
     )
     run_together(
         load.spark,
-        [
-            lambda: load.replace_partitions(measure.by_country, by_country, years),
-            lambda: load.replace(measure.monthly, monthly_counts(load.read(measure.by_place))),
-        ],
+        lambda: load.replace_partitions(measure.by_country, by_country, years),
+        lambda: load.replace(measure.monthly, monthly_counts(load.read(measure.by_place))),
     )

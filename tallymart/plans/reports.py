@@ -4,10 +4,11 @@ Every step gives the same tables for any order and batching of the reports, and
 when a batch is applied twice. The batch job and the streams share them.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymart.functions.dates import month_key
 from tallymart.functions.names import PLACE, with_clean_place
@@ -16,7 +17,7 @@ from tallymart.operators.relational import rows_with_keys, rows_without_keys
 from tallymart.plans.layout import Measure
 from tallymart.plans.marts import refresh_marts
 from tallymart.plans.stage import STAGE_KEY, override_with_reports
-from tallymart.session import run_together
+from tallymart.session import for_each, run_together
 from tallymart.sources.warehouse import Load, partition_values
 
 # Brings one table up to date with the rows that a batch of reports contributed.
@@ -27,32 +28,40 @@ def merge_reports(
     load: Load,
     measure: Measure,
     reports: DataFrame,
-    followers: Iterable[Follower] = (override_with_reports, refresh_marts),
+    followers: Sequence[Follower] = (override_with_reports, refresh_marts),
 ) -> None:
     """Store the report that stands for each place and day, and quarantine unusable ones.
 
-    ``followers`` then get the standing reports of the places and days that the batch named. A report
-    that arrives late but was issued before the stored one therefore never reaches them.
+    ``followers`` then get the reports of the batch that have come to stand. A copy of a stored
+    report never reaches them, and neither does a report issued before the stored one.
     """
+    load_no = load.number + 1
 
     def apply_usable() -> None:
-        usable = with_clean_place(operators.usable(reports, measure.name))
-        totals = usable.withColumnRenamed(measure.name, "value")
-        incoming = load.materialize(_standing_totals(totals))
-        standing = load.merge(measure.reports, incoming, STAGE_KEY, _standing_totals)
-        run_together(load.spark, [partial(follow, load, measure, standing) for follow in followers])
+        totals = (
+            with_clean_place(operators.usable(reports, measure.name))
+            .select(*STAGE_KEY, *operators.PRECEDENCE, F.col(measure.name).alias("value"))
+            .withColumns({"load_no": F.lit(load_no), "obs_month": month_key("obs_date")})
+        )
+        months = load.merge(measure.reports, totals, _standing_totals)
+        if followers:
+            news = load.read(measure.reports, months).where(F.col("load_no") == load_no)
+            for_each(load.spark, lambda follow: follow(load, measure, news), followers)
 
-    run_together(load.spark, [apply_usable, partial(_quarantine, load, measure, reports)])
+    run_together(load.spark, apply_usable, lambda: _quarantine(load, measure, reports))
 
 
 def _standing_totals(totals: DataFrame) -> DataFrame:
-    return operators.standing_reports(totals, "value").withColumn("obs_month", month_key("obs_date"))
+    """Among the copies of a standing report, the one from the earliest load stays."""
+    ranked = totals.withColumn("seniority", -F.col("load_no"))
+    standing = operators.standing_reports(ranked, "value", "seniority", "load_no")
+    return standing.drop("seniority").withColumn("obs_month", month_key("obs_date"))
 
 
 def _quarantine(load: Load, measure: Measure, reports: DataFrame) -> None:
     verdict = {"reason": operators.defect(measure.name), "report_month": month_key("reported_at")}
-    rejected = load.materialize(reports.withColumns(verdict).where("reason IS NOT NULL").distinct())
-    load.merge(measure.rejected_reports, rejected, ["report_id"], lambda rows: rows.distinct())
+    rejected = reports.withColumns(verdict).where("reason IS NOT NULL")
+    load.merge(measure.rejected_reports, rejected, lambda rows: rows.distinct())
 
 
 def refresh_alerts(load: Load, measure: Measure, standing: DataFrame) -> None:
@@ -84,7 +93,7 @@ def monitor_reports(
     load: Load,
     measure: Measure,
     reports: DataFrame,
-    followers: Iterable[Follower] = (count_intake, extend_runs),
+    followers: Sequence[Follower] = (count_intake, extend_runs),
 ) -> None:
     """Hand each message to ``followers`` exactly once, however far apart its copies arrive.
 
@@ -102,8 +111,6 @@ def monitor_reports(
     all_ids = seen.unionByName(unseen.select(*ids.columns))
     run_together(
         load.spark,
-        [
-            partial(load.replace_partitions, table, all_ids, months),
-            *(partial(follow, load, measure, unseen) for follow in followers),
-        ],
+        partial(load.replace_partitions, table, all_ids, months),
+        *(partial(follow, load, measure, unseen) for follow in followers),
     )

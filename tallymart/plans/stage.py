@@ -1,16 +1,16 @@
 """Writing the stage table."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.errors import LayoutError
 from tallymart.functions.names import PLACE
+from tallymart.operators.relational import rows_with_keys, rows_without_keys
 from tallymart.operators.reshape import long_rows, rejected_cells
 from tallymart.plans.layout import Measure
-from tallymart.session import run_together
+from tallymart.session import for_each
 from tallymart.sources.warehouse import Load, partition_values
 from tallymart.sources.yearly import WideTable
 
@@ -59,17 +59,17 @@ def override_with_reports(load: Load, measure: Measure, standing: DataFrame) ->
 
 def _reported_value(rows: DataFrame) -> DataFrame:
     action = """CASE
-        WHEN stored_value IS NULL OR stored_action = 'inserted' THEN 'inserted'
-        WHEN stored_value != value OR stored_action = 'updated' THEN 'updated'
+        WHEN stored_value IS NULL OR was_inserted THEN 'inserted'
+        WHEN stored_value != value OR was_updated THEN 'updated'
         ELSE 'kept'
     END"""
     return (
-        rows.withColumn("incoming", F.col("merge_action").eqNullSafe("incoming"))
-        .groupBy(*STAGE_KEY, "source_year")
+        rows.groupBy(*STAGE_KEY, "source_year")
         .agg(
-            F.expr("max(value) FILTER (WHERE incoming) AS value"),
-            F.expr("max(value) FILTER (WHERE NOT incoming) AS stored_value"),
-            F.expr("max(merge_action) FILTER (WHERE NOT incoming) AS stored_action"),
+            F.expr("max(value) FILTER (WHERE merge_action <=> 'incoming') AS value"),
+            F.expr("max(value) FILTER (WHERE NOT merge_action <=> 'incoming') AS stored_value"),
+            F.expr("bool_or(merge_action = 'inserted') AS was_inserted"),
+            F.expr("bool_or(merge_action = 'updated') AS was_updated"),
         )
         .withColumn("merge_action", F.expr(action))
         .select(*PLACE, *STAGE_COLUMNS)
@@ -79,14 +79,22 @@ def _reported_value(rows: DataFrame) -> DataFrame:
 def merge_by_year(
     load: Load, measure: Measure, incoming: DataFrame, settle: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Merge stage rows into the stage table, each year on its own.
+    """Merge stage rows into the stage table; ``settle`` reduces the rows of one key to one.
 
     The rows are set down by year first. Spark then knows each year's size, and an old year that
     receives a few corrections is rewritten without a shuffle, however large the current one is.
     """
     by_year = load.materialize(incoming, partition_by="source_year")
-    merges = [
-        partial(load.merge, measure.stage, by_year.where(f"source_year = {year}"), STAGE_KEY, settle)
-        for year in partition_values(by_year, "source_year")
-    ]
-    run_together(load.spark, merges)
+    stored_years = load.partitions(measure.stage)
+
+    def merge_year(year: int) -> None:
+        rows = by_year.where(F.col("source_year") == year)
+        if year in stored_years:
+            stored = load.read(measure.stage, [year])
+            settled = settle(rows_with_keys(stored, rows, STAGE_KEY).unionByName(rows))
+            merged = rows_without_keys(stored, rows, STAGE_KEY).unionByName(settled)
+        else:
+            merged = settle(rows)
+        load.replace_partitions(measure.stage, merged, [year])
+
+    for_each(load.spark, merge_year, partition_values(by_year, "source_year"))

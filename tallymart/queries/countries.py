@@ -27,9 +27,9 @@ COUNTRY_DAILY_CURVE_SQL = f"""{YEARLY_SQL},
         GROUP BY ALL
     )
     SELECT country_region, obs_date,
-        (sum(new_count) OVER (PARTITION BY country_region ORDER BY obs_date))::BIGINT AS total_count,
-        new_count, reporting_places
+        (sum(new_count) OVER so_far)::BIGINT AS total_count, new_count, reporting_places
     FROM days
+    WINDOW so_far AS (PARTITION BY country_region ORDER BY obs_date)
 """
 
 
@@ -55,8 +55,8 @@ COUNTRY_WEEKLY_GROWTH_SQL = f"""{COUNTRY_WEEKS_SQL},
         CASE WHEN world_count > 0 THEN w.new_count / world_count END AS world_share
     FROM weeks w
     JOIN world USING (week_start)
-    LEFT JOIN weeks p
-        ON p.country_region IS NOT DISTINCT FROM w.country_region AND p.week_start = w.week_start - 7
+    LEFT JOIN weeks p ON p.country_region IS NOT DISTINCT FROM w.country_region
+        AND p.week_start = w.week_start - 7
 """
 
 
@@ -149,7 +149,8 @@ CASE_DEATH_LAG_SQL = f"""
         FROM changes
         GROUP BY ALL
     )
-    SELECT a.country_region, (b.obs_date - a.obs_date)::INT AS lag_days, count(*)::INT AS pair_count,
+    SELECT a.country_region, (b.obs_date - a.obs_date)::INT AS lag_days,
+        count(*)::INT AS pair_count,
         CASE WHEN min(a.cases) < max(a.cases) AND min(b.deaths) < max(b.deaths)
             THEN corr(a.cases, b.deaths) END AS correlation
     FROM days a JOIN days b ON a.country_region IS NOT DISTINCT FROM b.country_region

@@ -53,7 +53,7 @@ def same_place_sql(left: str, right: str) -> str:
 
 
 def increments_sql(totals: str, series: str = PLACE_SQL) -> str:
-    """A SELECT that adds the previous total, the increment and the periods to a relation of totals."""
+    """A SELECT that adds the previous total, the increment and the periods to ``totals``."""
     return f"""
     SELECT *,
         year(obs_date)::INT AS year,

@@ -119,7 +119,9 @@ def landing_header_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LANDING_VALIDATION_SQL = f"""{LANDED_SQL}
-    SELECT file_path, 1::BIGINT AS line_no, reason, field_count FROM verdicts WHERE reason IS NOT NULL
+    SELECT file_path, 1::BIGINT AS line_no, reason, field_count
+    FROM verdicts
+    WHERE reason IS NOT NULL
     UNION ALL
     SELECT file_path, line_no,
         CASE WHEN f.field_count < v.field_count THEN 'too_few_fields' ELSE 'too_many_fields' END,

@@ -27,7 +27,7 @@ from tallymart.queries.inputs import (
 )
 from tallymart.queries.marts import MART_MONTHLY_SQL, SUM_BY_MONTH_SQL
 from tallymart.scratch import scratch_folder
-from tallymart.session import run_together
+from tallymart.session import for_each
 from tallymart.sources.delimited import CsvFormat
 from tallymart.sources.tables import read_table
 from tallymart.sources.warehouse import Load, Warehouse
@@ -93,7 +93,8 @@ CORRECTED_MONTHLY_SQL = f"""
 
 YEAR_RELOAD_SQL = f"""
     SELECT year, month, loaded.new_count AS count_before, corrected.new_count AS count_after
-    FROM ({MART_MONTHLY_SQL}) loaded FULL JOIN ({CORRECTED_MONTHLY_SQL}) corrected USING (year, month)
+    FROM ({MART_MONTHLY_SQL}) loaded
+    FULL JOIN ({CORRECTED_MONTHLY_SQL}) corrected USING (year, month)
 """
 
 
@@ -142,7 +143,8 @@ def stage_upsert_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MART_INCREMENTAL_REFRESH_SQL = f"""{MERGED_SQL}
-    SELECT {PLACE_SQL}, year, month, sum(before)::BIGINT AS old_count, sum(after)::BIGINT AS new_count
+    SELECT {PLACE_SQL}, year, month,
+        sum(before)::BIGINT AS old_count, sum(after)::BIGINT AS new_count
     FROM (
         SELECT {PLACE_SQL}, year, month, new_count AS before, NULL AS after FROM increments
         UNION ALL
@@ -194,9 +196,11 @@ def stage_to_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded_by(
-    step: Callable[[Load, Measure, WideTable], None], spark: SparkSession, tables: Sequence[WideTable]
+    step: Callable[[Load, Measure, WideTable], None],
+    spark: SparkSession,
+    tables: Sequence[WideTable],
 ) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     with warehouse.load() as load:
-        run_together(spark, [partial(step, load, DEATHS, table) for table in tables])
+        for_each(spark, partial(step, load, DEATHS), tables)
     return warehouse

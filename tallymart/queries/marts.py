@@ -26,7 +26,9 @@ from tallymart.sources.tables import read_table
 from tallymart.sources.warehouse import Warehouse
 from tallymart.sources.yearly import YearlyFolder
 
-SUM_BY_MONTH_SQL = "SELECT year, month, sum(new_count)::BIGINT AS new_count FROM increments GROUP BY ALL"
+SUM_BY_MONTH_SQL = """
+    SELECT year, month, sum(new_count)::BIGINT AS new_count FROM increments GROUP BY ALL
+"""
 MART_MONTHLY_SQL = f"{YEARLY_SQL} {SUM_BY_MONTH_SQL}"
 
 
@@ -52,7 +54,8 @@ def mart_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MART_ROLLUP_SQL = f"""{YEARLY_SQL}
-    SELECT CASE grouping(year, month) WHEN 0 THEN 'month' WHEN 1 THEN 'year' ELSE 'all' END AS grain,
+    SELECT
+        CASE grouping(year, month) WHEN 0 THEN 'month' WHEN 1 THEN 'year' ELSE 'all' END AS grain,
         year, month, coalesce(sum(new_count), 0)::BIGINT AS new_count
     FROM increments
     GROUP BY ROLLUP (year, month)

@@ -102,8 +102,9 @@ SERIES_GAP_FILL_SQL = f"""{YEARLY_SQL},
             )
     )
     SELECT {PLACE_SQL}, day AS obs_date, value IS NOT NULL AS observed, before AS carried_value,
-        coalesce(value, before + (after - before) * (day - date_before) / (date_after - date_before))
-            AS interpolated_value
+        coalesce(
+            value, before + (after - before) * (day - date_before) / (date_after - date_before)
+        ) AS interpolated_value
     FROM around
 """
 
@@ -141,7 +142,7 @@ PLACE_WEEKS_SQL = f"""{YEARLY_SQL},
 """
 
 OUTBREAK_WAVES_SQL = f"""{PLACE_WEEKS_SQL},
-    high AS (SELECT * FROM weeks QUALIFY new_count > avg(new_count) OVER (PARTITION BY {PLACE_SQL})),
+    high AS (FROM weeks QUALIFY new_count > avg(new_count) OVER (PARTITION BY {PLACE_SQL})),
     marked AS (
         SELECT *, week_start - 7 IS DISTINCT FROM lag(week_start) OVER history AS starts_wave
         FROM high

@@ -138,7 +138,8 @@ REPEATED_PLACE_ROWS_SQL = f"""{YEARLY_SQL},
         FROM cells
         GROUP BY ALL
     )
-    SELECT source_year, {PLACE_SQL}, row_count, (count(*) FILTER (spread > 0))::INT AS conflict_days,
+    SELECT source_year, {PLACE_SQL}, row_count,
+        (count(*) FILTER (spread > 0))::INT AS conflict_days,
         min(obs_date) FILTER (spread > 0) AS first_conflict, max(spread) AS max_spread
     FROM days
     WHERE row_count > 1

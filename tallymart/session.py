@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -28,7 +29,7 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return spark
 
 
-def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle.
 
     Results come in the order of ``actions``. A failure is raised once all of them have ended.
@@ -36,3 +37,8 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def for_each[A, T](spark: SparkSession, action: Callable[[A], T], items: Iterable[A]) -> list[T]:
+    """:func:`run_together` for one action and several items, such as years or tables."""
+    return run_together(spark, *(partial(action, item) for item in items))

@@ -4,6 +4,7 @@ A lookup that fails raises an error; it is never reported as an empty list.
 """
 
 import json
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -72,16 +73,15 @@ class SparkCatalog:
 
     def columns(self, schema: str, table: str) -> list[ColumnInfo]:
         """The columns of a table, in order."""
-        return [
-            ColumnInfo(
-                column["name"],
-                column["type"]["name"],
-                column["nullable"],
-                column["type"].get("length"),
-                column.get("default"),
-            )
-            for column in self._describe(self.name(schema, table))["columns"]
-        ]
+        name, columns = self.name(schema, table), []
+        # Only the plain description tells CHAR and VARCHAR from STRING.
+        plain = self.spark.sql(f"DESCRIBE {name}").collect()
+        for row, column in zip(plain, self._describe(name)["columns"]):
+            limited = re.fullmatch(r"(char|varchar)\(([0-9]+)\)", row.data_type)
+            data_type, length = (limited[1], int(limited[2])) if limited else (row.data_type, None)
+            default = column.get("default")
+            columns.append(ColumnInfo(row.col_name, data_type, column["nullable"], length, default))
+        return columns
 
     def row_count(self, schema: str, table: str) -> DataFrame:
         """One row with the table's ``row_count``."""
@@ -184,7 +184,7 @@ class DatabaseCatalog:
 
     def columns(self, schema: str, table: str) -> list[ColumnInfo]:
         """The columns of a table, in order, with the database's own type names."""
-        fields = ("COLUMN_NAME", "TYPE_NAME", "IS_NULLABLE", "DATA_TYPE", "COLUMN_SIZE", "COLUMN_DEF")
+        fields = "COLUMN_NAME TYPE_NAME IS_NULLABLE DATA_TYPE COLUMN_SIZE COLUMN_DEF".split()
         described = self.database.column_metadata(schema, table, fields)
         if not described:
             raise LookupError(f"The database has no table {schema}.{table}")
@@ -250,8 +250,11 @@ def list_tables(
         for schema in (user_schemas(catalog) if schemas is None else schemas)
         for row_no, table in enumerate(sorted(catalog.tables(schema)), start=1)
     ]
-    columns = "schema_name string, table_name string, row_no int, column_count int, row_count bigint"
-    return union_all(listed) if listed else spark.createDataFrame([], columns)
+    if listed:
+        return union_all(listed)
+    return spark.createDataFrame(
+        [], "schema_name string, table_name string, row_no int, column_count int, row_count bigint"
+    )
 
 
 def list_columns(

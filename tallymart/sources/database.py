@@ -8,7 +8,7 @@ transaction.
 
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -93,7 +93,7 @@ class Database:
             self._promote(staging, table, frame.columns)
 
     def overwrite(self, frame: DataFrame, table: str) -> None:
-        """Replace the rows of a table. The table itself stays, with its grants, indexes and views."""
+        """Replace the rows of a table. The table stays, with its grants, indexes and views."""
         with self.staged(frame, table) as staging:
             self._promote(staging, table, frame.columns, f"DELETE FROM {table}")
 
@@ -103,11 +103,19 @@ class Database:
             replaced = f"{_column(key)} IN (SELECT {_column(key)} FROM {staging})"
             self._promote(staging, table, frame.columns, f"DELETE FROM {table} WHERE {replaced}")
 
-    def recreate(self, frame: DataFrame, table: str) -> None:
-        """Replace a table by a new one. Its columns may change, and no row is copied twice."""
-        with self.staged(frame, table) as staging:
-            drop = [f"DROP TABLE {table}"] if self.has_table(table) else []
-            self.execute(*drop, self._rename(staging, table))
+    def recreate(self, frames: Mapping[str, DataFrame]) -> None:
+        """Replace several tables by new ones, all in one transaction.
+
+        Their columns may change, and the database copies no row.
+        """
+        swap = []
+        with ExitStack() as stack:
+            for table, frame in frames.items():
+                staging = stack.enter_context(self.staged(frame, table))
+                if self.has_table(table):
+                    swap.append(f"DROP TABLE {table}")
+                swap.append(self._rename(staging, table))
+            self.execute(*swap)
 
     @contextmanager
     def staged(self, frame: DataFrame, beside: str) -> Iterator[str]:
@@ -188,7 +196,7 @@ class Database:
 
     @contextmanager
     def connect(self) -> Iterator:
-        """A JDBC connection for what Spark's reader and writer cannot do; commit it to keep changes."""
+        """A JDBC connection, for what Spark cannot do. Changes last only if it is committed."""
         jvm = self.spark._jvm
         settings = getattr(jvm, "java.util.Properties")()
         for name, value in self.properties.items():

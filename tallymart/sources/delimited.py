@@ -39,7 +39,8 @@ class CsvFormat:
 
 def read_header(spark: SparkSession, path: str, csv_format: CsvFormat) -> list[str]:
     """The column names of a file. A repeated name is refused, where Spark would renumber it."""
-    first_line = spark.read.text(path).where("trim(value) != ''").first()
+    opening = spark.read.text(path).where("_metadata.file_block_start = 0")
+    first_line = opening.where("trim(value) != ''").first()
     if first_line is None:
         raise LayoutError(f"{path} has no header")
     text = first_line.value.removeprefix(BYTE_ORDER_MARK)

@@ -34,9 +34,9 @@ def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None =
 def numbered_lines(text: DataFrame, scratch: str | None = None) -> DataFrame:
     """Number the lines of freshly read text within each file.
 
-    A large file is read in several splits. Lines are stored with the order in which their split gave
-    them, and only one row per split is sorted to count the lines before it, so no file has to pass
-    through a single task.
+    A large file is read in several splits. Lines are stored with the order in which their split
+    gave them, and only one row per split is sorted to count the lines before it, so no file has to
+    pass through a single task.
     """
     marked = materialize(text.withColumn("mark", F.monotonically_increasing_id()), scratch)
     so_far = Window.partitionBy("file_path").orderBy("split_start")

@@ -15,10 +15,9 @@ running. Nothing stored is ever deleted; see :meth:`Warehouse.unused_folders`.
 import json
 import threading
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +26,8 @@ from pyspark.sql.types import StructType
 from tallymart import files
 from tallymart.errors import ConcurrentLoadError
 from tallymart.functions.names import quoted
-from tallymart.operators.relational import rows_with_keys, rows_without_keys
 from tallymart.scratch import materialize, scratch_folder, temporary_folder
-from tallymart.session import run_together
+from tallymart.session import for_each
 from tallymart.sources.catalog import LAYERS, SparkCatalog
 
 # The key under which a table without partitions records its only folder.
@@ -124,9 +122,10 @@ class Load(Snapshot):
     def replace(self, table: Table, frame: DataFrame) -> None:
         """Make ``frame`` the whole content of the table."""
         if table.partition_by:
-            self._record(table, frame, self._write_partitioned(table, frame), self._folders(table))
+            written = self._write_partitioned(table, frame)
         else:
-            self._record(table, frame, {WHOLE: self._write(table, frame)})
+            written = {WHOLE: self._write(table, frame)}
+        self._record(table, frame, written, replaced=self._folders(table))
 
     def replace_partitions(self, table: Table, frame: DataFrame, values: Collection[int]) -> None:
         """Replace the partitions ``values`` by ``frame``, all of whose rows must belong to them."""
@@ -137,30 +136,20 @@ class Load(Snapshot):
             written = {str(value): self._write(table, rows, f"/{table.partition_by}={value}")}
         else:
             written = self._write_partitioned(table, frame)
-        self._record(table, frame, written, [str(value) for value in values])
+        self._record(table, frame, written, replaced=[str(value) for value in values])
 
     def merge(
-        self,
-        table: Table,
-        incoming: DataFrame,
-        keys: Sequence[str],
-        settle: Callable[[DataFrame], DataFrame],
-    ) -> DataFrame:
-        """Insert or update rows of a partitioned table, and return the rows now under their keys.
-
-        ``settle`` reduces stored and incoming rows to one per key; null keys match. Only the
-        partitions that ``incoming`` touches are read and rewritten. It is read several times, and
-        if Spark knows it to be small the stored rows are not shuffled, so materialize it first.
+        self, table: Table, incoming: DataFrame, settle: Callable[[DataFrame], DataFrame]
+    ) -> list[int]:
+        """Merge rows into a partitioned table, and return the partitions that they touch.
+
+        Only those are read and rewritten. ``settle`` reduces their rows and the incoming ones to
+        one row per key.
         """
         touched = partition_values(incoming, table.partition_by)
-        if self.has(table) and not set(touched).isdisjoint(self.partitions(table)):
-            stored = self.read(table, touched)
-            settled = settle(rows_with_keys(stored, incoming, keys).unionByName(incoming))
-            merged = rows_without_keys(stored, incoming, keys).unionByName(settled)
-        else:
-            merged = settle(incoming)
-        self.replace_partitions(table, merged, touched)
-        return rows_with_keys(self.read(table, touched), incoming, keys)
+        rows = incoming.unionByName(self.read(table, touched)) if self.has(table) else incoming
+        self.replace_partitions(table, settle(rows), touched)
+        return touched
 
     def drop(self, table: Table) -> None:
         """Leave the table out from this commit on. Its files stay."""
@@ -179,7 +168,7 @@ class Load(Snapshot):
         return {n.removeprefix(prefix): f"{version}/{n}" for n in names if n.startswith(prefix)}
 
     def _record(
-        self, table: Table, frame: DataFrame, written: dict[str, str], replaced: Collection[str] = ()
+        self, table: Table, frame: DataFrame, written: dict[str, str], replaced: Collection[str]
     ) -> None:
         with self._lock:
             kept = {key: path for key, path in self._folders(table).items() if key not in replaced}
@@ -250,20 +239,16 @@ class Warehouse:
         if not self._registered:
             self.catalog.create_schemas(LAYERS, self.root)
         snapshot = self.snapshot()
-        updates = [
-            partial(
-                self.catalog.point_table,
-                table.layer,
-                table.name,
-                StructType.fromJson(entry["schema"]),
-                snapshot.location(table),
-                entry["folders"],
-                table.partition_by,
-            )
-            for table in snapshot.stored_tables()
-            if (entry := snapshot.tables[str(table)]) != self._registered.get(str(table))
-        ]
-        run_together(self.spark, updates)
+
+        def register(table: Table) -> None:
+            entry = snapshot.tables[str(table)]
+            if entry != self._registered.get(str(table)):
+                schema, location = StructType.fromJson(entry["schema"]), snapshot.location(table)
+                self.catalog.point_table(
+                    table.layer, table.name, schema, location, entry["folders"], table.partition_by
+                )
+
+        for_each(self.spark, register, snapshot.stored_tables())
         self._registered = snapshot.tables
 
     def unused_folders(self) -> list[str]:

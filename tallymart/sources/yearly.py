@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from tallymart.errors import LayoutError
 from tallymart.files import list_names
 from tallymart.functions.dates import FILE_HEADER, TABLE_HEADER, DateFormat
 from tallymart.functions.names import quoted, snake_case
-from tallymart.session import run_together
+from tallymart.session import for_each
 from tallymart.sources.delimited import CsvFormat, read_csv
 
 YEARLY_CSV = CsvFormat(separator=";")
@@ -39,7 +39,7 @@ class WideTable:
 
     @classmethod
     def classify(
-        cls, frame: DataFrame, source_file: str, year: int, dates: DateFormat, columnar: bool = False
+        cls, frame: DataFrame, source_file: str, year: int, dates: DateFormat, columnar: bool
     ) -> Self:
         """Take every header that is a date as a day of totals, and every other one as a key."""
         parsed = {header: dates.parse(header) for header in frame.columns}
@@ -136,12 +136,12 @@ class YearlyFolder:
             frame, original = self.spark.read.parquet(path), f"{name.removesuffix('.parquet')}.csv"
             return WideTable.classify(frame, original, year, TABLE_HEADER, columnar=True)
         frame = read_csv(self.spark, path, self.csv_format)
-        return WideTable.classify(frame, name, year, self.csv_dates)
+        return WideTable.classify(frame, name, year, self.csv_dates, columnar=False)
 
     def read_all(self, years: Iterable[int] | None = None) -> list[WideTable]:
         """The deliveries of ``years``, by default of all."""
         chosen = self.years if years is None else sorted(set(years))
-        return run_together(self.spark, [partial(self.read, year) for year in chosen])
+        return for_each(self.spark, self.read, chosen)
 
     def read_until(self, last_day: date) -> list[WideTable]:
         """The deliveries cut off after ``last_day``. Later files are not opened."""

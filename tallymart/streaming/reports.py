@@ -24,7 +24,9 @@ from tallymart.sources.warehouse import Load, Warehouse
 from tallymart.streaming.runner import start_loads
 
 
-def stream_reports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_reports(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The reports in the Parquet files that appear under ``folder``."""
     reader = spark.readStream.schema(REPORT_SCHEMA)
     if files_per_batch:
