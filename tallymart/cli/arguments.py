@@ -8,6 +8,7 @@ from tallymart.functions.dates import FILE_HEADER, DateFormat
 from tallymart.operators.landing import LandingFormat
 from tallymart.plans.database import USERS
 from tallymart.plans.describe import PREVIEW_ROWS
+from tallymart.queries import QUERIES
 from tallymart.sources.database import Database
 
 
@@ -82,7 +83,7 @@ def build_parser() -> ArgumentParser:
     _warehouse(catalog, required=False)
 
     query = add(commands.query, _input, _limit)
-    query.add_argument("name", choices=commands.QUERIES, metavar="NAME", help="one of %(choices)s")
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of %(choices)s")
     query.add_argument("--output", help="write the whole result to this new Parquet folder")
     return parser
 

@@ -1,6 +1,5 @@
 """What each subcommand does. A function's docstring is its help text."""
 
-import inspect
 import os
 from argparse import Namespace
 from collections.abc import Sequence
@@ -14,8 +13,7 @@ from tallymart.plans.export import export_wide_files
 from tallymart.plans.layout import Measure
 from tallymart.plans.marts import refresh_marts
 from tallymart.plans.stage import override_with_reports
-from tallymart.queries import countries, fits, layers, marts, places, quality
-from tallymart.queries import landing as landing_queries
+from tallymart.queries import QUERIES
 from tallymart.sources import catalog as catalogs
 from tallymart.sources import landing as landing_folder
 from tallymart.sources.database import Database, Ranges
@@ -26,13 +24,6 @@ from tallymart.sources.yearly import YearlyFolder
 from tallymart.streaming import reports as report_streams
 from tallymart.streaming.landing import start_landing_merge
 
-QUERIES = {
-    name: function
-    for module in (marts, places, countries, quality, fits, layers, landing_queries)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 REPORT_FOLLOWERS = {
     "stage": override_with_reports,
     "marts": refresh_marts,
@@ -71,10 +62,10 @@ def merge_reports(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream_landing(spark: SparkSession, args: Namespace) -> None:
-    """Merge the files that are new in a landing folder into the stage table."""
+    """Merge the files that are new in a landing folder into the stage table and marts."""
     text = landing_folder.stream_text(spark, args.input, args.files_per_batch)
-    warehouse, form = _warehouse(spark, args), _landing_format(args)
-    _await_all([start_landing_merge(text, warehouse, _measure(args), form, args.every)])
+    target = (_warehouse(spark, args), _measure(args), _landing_format(args))
+    _await_all([start_landing_merge(text, *target, args.every, update_marts=True)])
 
 
 def stream_reports(spark: SparkSession, args: Namespace) -> None:

@@ -17,7 +17,7 @@ from tallymart.functions.names import (
 )
 from tallymart.operators.profile import sorted_preview
 from tallymart.operators.relational import lookup_join, union_all
-from tallymart.operators.reshape import largest_by_day, month_cells, month_counts, single_cells
+from tallymart.operators.reshape import month_blocks, month_cells, month_counts, single_cells
 from tallymart.scratch import materialize
 from tallymart.sources.yearly import WideTable
 
@@ -25,15 +25,18 @@ from tallymart.sources.yearly import WideTable
 def changed_totals(old: WideTable, new: WideTable) -> DataFrame:
     """The totals that a second delivery adds, removes or changes.
 
-    Both deliveries meet in one aggregate, and only months that differ are expanded into days.
+    The deliveries are compared by whole months, and only those that differ are expanded into days.
     """
     sides = {"old_value": old, "new_value": new}
-    counts = union_all(month_counts([t]).withColumn("side", F.lit(s)) for s, t in sides.items())
+    blocks = [
+        month_blocks(month_counts([table]), list(old.keys)).withColumnRenamed("totals", side)
+        for side, table in sides.items()
+    ]
     kind = F.when(F.isnull("old_value"), "added").when(F.isnull("new_value"), "removed")
     return (
-        counts.groupBy(*old.keys, "month_start")
-        .pivot("side", list(sides))
-        .agg(largest_by_day())
+        union_all(blocks, fill_missing=True)
+        .groupBy(*old.keys, "month_start")
+        .agg(*(F.coalesce(F.max(side), F.array()).alias(side) for side in sides))
         .where("NOT old_value <=> new_value")
         .select(*old.keys, "month_start", F.posexplode(F.arrays_zip(*sides)).alias("day", "pair"))
         .select(*old.keys, F.date_add("month_start", "day").alias("obs_date"), "pair.*")

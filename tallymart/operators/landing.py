@@ -15,7 +15,7 @@ from tallymart.functions.dates import FILE_HEADER, DateFormat
 from tallymart.functions.fields import split_fields
 from tallymart.functions.names import COUNTRY, PLACE, PROVINCE, clean_name
 from tallymart.operators.relational import lookup_join
-from tallymart.operators.reshape import DAYS_IN_BLOCK
+from tallymart.operators.reshape import DAYS_IN_BLOCK, block_days, month_blocks
 from tallymart.sources.delimited import BYTE_ORDER_MARK
 
 HEADER_LINE = 1
@@ -151,14 +151,15 @@ def _position(header: str) -> Column:
     return (F.array_position("names", header) - 1).cast("int")
 
 
-def landed_month_counts(rows: DataFrame) -> DataFrame:
-    """Cut :func:`accepted_rows` into month counts, the form that yearly tables are cut into."""
+def landed_totals(rows: DataFrame) -> DataFrame:
+    """From :func:`accepted_rows`, the largest ``value`` of each place and ``obs_date`` with any."""
     counts = ", ".join(f"numbers[positions[{day}]]" for day in range(DAYS_IN_BLOCK))
-    return (
+    month_counts = (
         rows.withColumn("numbers", F.transform("fields", cell_count))
         .select(*PLACE, "numbers", F.inline_outer("months"))
         .selectExpr(*PLACE, "month_start", f"array({counts}) AS counts")
     )
+    return block_days(month_blocks(month_counts)).where("value IS NOT NULL")
 
 
 def landed_rejected_cells(rows: DataFrame) -> DataFrame:

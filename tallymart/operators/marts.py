@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import year_and_month
-from tallymart.functions.names import COUNTRY, PLACE, PROVINCE, with_clean_place
+from tallymart.functions.names import COUNTRY, PLACE, PROVINCE, folded_name, with_clean_place
 from tallymart.functions.statistics import ratio
 from tallymart.operators.relational import lookup_join, null_safe_join
 from tallymart.scratch import materialize
@@ -141,6 +141,37 @@ def population_rates(months: DataFrame, populations: DataFrame) -> DataFrame:
     return lookup_join(rated, countries, [COUNTRY, "year"], spread_by=[PROVINCE], how="left")
 
 
+def merged_spellings(ends: DataFrame) -> DataFrame:
+    """Month ends with the spellings of a place, by case and inner spaces, taken as one place."""
+    folded = [folded_name(key).alias(key) for key in PLACE]
+    latest = F.max(F.struct("level_date", "level_end")).alias("latest")
+    months = ends.groupBy(F.trunc("level_date", "month"), *folded).agg(latest)
+    return months.select(*PLACE, "latest.*")
+
+
+def monthly_fatality(case_months: DataFrame, death_months: DataFrame) -> DataFrame:
+    """Each country's new deaths per new case, from the place marts of the two measures.
+
+    Only places that have both figures in a month count, so that the ratio compares like with like.
+    """
+    month = (*PLACE, "year", "month")
+    cases = case_months.select(*month, F.col("new_count").alias("cases"))
+    deaths = death_months.select(*month, F.col("new_count").alias("deaths"))
+    return (
+        cases.unionByName(deaths, allowMissingColumns=True)
+        .groupBy(*month)
+        .agg(F.max("cases").alias("cases"), F.max("deaths").alias("deaths"))
+        .dropna(subset=["cases", "deaths"])
+        .groupBy(COUNTRY, "year", "month")
+        .agg(
+            F.count("*").alias("places"),
+            F.sum("cases").alias("new_cases"),
+            F.sum("deaths").alias("new_deaths"),
+        )
+        .withColumn("fatality_ratio", ratio(F.col("new_deaths"), F.col("new_cases")))
+    )
+
+
 COUNTRY_YEAR_SELECTION = """
     SELECT country_region, year, month, new_count
     FROM {country_months}

@@ -86,6 +86,29 @@ def clamped_months(series: DataFrame) -> DataFrame:
     )
 
 
+def prorated_months(series: DataFrame) -> DataFrame:
+    """Monthly counts as dated, beside those with each increment spread over the days it covers.
+
+    After a silence, a place's whole gain is dated on the day that it reports again. Gains are
+    first summed by the span that they cover, so the calendar bounds the rows that are spread.
+    """
+    first_day = F.expr("coalesce(previous_date + 1, obs_date) AS first_day")
+    months = "sequence(trunc(first_day, 'month'), trunc(obs_date, 'month'), INTERVAL 1 MONTH)"
+    days = "datediff(least(obs_date, last_day(month_start)), greatest(first_day, month_start)) + 1"
+    return (
+        steps(series)
+        .groupBy(first_day, "obs_date")
+        .agg(F.sum("new_count").alias("gain"))
+        .withColumn("month_start", F.explode(F.expr(months)))
+        .withColumn("share", F.expr(days) / (F.datediff("obs_date", "first_day") + 1))
+        .groupBy(*year_and_month("month_start"))
+        .agg(
+            F.expr("sum(IF(obs_date <= last_day(month_start), gain, 0)) AS new_count"),
+            F.expr("sum(gain * share) AS prorated_count"),
+        )
+    )
+
+
 def spikes(
     series: DataFrame,
     window_days: int = 28,

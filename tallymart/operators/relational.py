@@ -4,11 +4,18 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from tallymart.functions.names import quoted
+from tallymart.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
-SALTS = 32
+FIELD_BYTES = 12
+
+FACTS_PER_SALT = 20_000
+
+# Bounds the broadcast list of salted keys. Any other key has less than one in this many facts.
+HOT_KEYS = 10_000
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -34,14 +41,33 @@ def null_safe_join(
     return joined.drop(*renamed.values())
 
 
-def rows_with_keys(frame: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``frame`` whose keys occur in ``wanted``."""
-    return null_safe_join(frame, wanted.select(*keys), keys, "left_semi")
+def size_in_bytes(frame: DataFrame) -> int:
+    """Measure roughly how much memory the rows of ``frame`` take.
+
+    Spark's own estimate goes by the size of the files, and rows that repeat their place's names
+    shrink a hundredfold in Parquet.
+    """
+    row_bytes = F.lit(FIELD_BYTES * len(frame.columns))
+    for field in frame.schema:
+        if isinstance(field.dataType, StringType | ArrayType | MapType | StructType):
+            row_bytes += F.zeroifnull(F.octet_length(F.col(quoted(field.name)).cast("string")))
+    return frame.select(F.sum(row_bytes)).first()[0] or 0
+
 
+def split_by_keys(
+    frame: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``frame`` whose keys occur in ``wanted``, and its other rows.
 
-def rows_without_keys(frame: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``frame`` whose keys do not occur in ``unwanted``."""
-    return null_safe_join(frame, unwanted.select(*keys), keys, "left_anti")
+    The wanted keys are measured first, so they should be cheap to read again. Within
+    ``broadcast_limit`` bytes they are broadcast, and ``frame`` is not shuffled.
+    """
+    listed = wanted.select(*keys)
+    listed = listed.hint("broadcast" if size_in_bytes(listed) <= broadcast_limit else "merge")
+    return null_safe_join(frame, listed, keys, "semi"), null_safe_join(frame, listed, keys, "anti")
 
 
 def lookup_join(
@@ -55,15 +81,36 @@ def lookup_join(
     """Attach to each fact the row of ``lookup`` with its key, however many facts share a key.
 
     The lookup is measured first, so it should be cheap to read twice. Within ``broadcast_limit``
-    bytes it is broadcast and the facts stay where they are. Beyond that, the facts of a key are
-    spread over several tasks by their ``spread_by`` columns, each with a copy of the lookup row.
+    bytes it is broadcast and the facts stay where they are. Beyond that, see :func:`salted_join`.
     """
-    size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    if size <= broadcast_limit:
+    if size_in_bytes(lookup) <= broadcast_limit:
         return null_safe_join(facts, F.broadcast(lookup), keys, how)
-    salted = facts.withColumn("__salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return null_safe_join(salted, copies.hint("merge"), [*keys, "__salt"], how).drop("__salt")
+    return salted_join(facts, lookup, keys, spread_by, how)
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    facts_per_salt: int = FACTS_PER_SALT,
+) -> DataFrame:
+    """A shuffled join in which the facts of a hot key are spread over as many tasks as they need.
+
+    They are dealt out by their ``spread_by`` columns, and each task gets a copy of the lookup row.
+    Other lookup rows are not copied. Finding the hot keys takes one more pass over the facts.
+    """
+    counted = facts.groupBy(*keys).agg(F.ceil(F.count("*") / facts_per_salt).alias("__salts"))
+    hottest = materialize(counted.where("__salts > 1").orderBy(F.desc("__salts")).limit(HOT_KEYS))
+
+    def with_salts(frame: DataFrame) -> DataFrame:
+        return null_safe_join(frame, F.broadcast(hottest), keys, "left").fillna({"__salts": 1})
+
+    salted = with_salts(facts).withColumn("__salt", F.pmod(F.xxhash64(*spread_by), "__salts"))
+    copies = with_salts(lookup).withColumn("__salt", F.expr("explode(sequence(0, __salts - 1))"))
+    joined = null_safe_join(salted, copies.drop("__salts").hint("merge"), [*keys, "__salt"], how)
+    return joined.drop("__salts", "__salt")
 
 
 def with_weight_ahead(

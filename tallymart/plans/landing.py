@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tallymart.operators import landing
 from tallymart.operators.landing import HEADER_LINE, LINE_DEFECTS, LandingFormat
-from tallymart.operators.reshape import block_days, month_blocks
 from tallymart.plans.layout import Measure
 from tallymart.plans.marts import rebuild_marts
-from tallymart.plans.stage import STAGE_KEY, as_stage_rows, merge_by_year
+from tallymart.plans.stage import STAGE_KEY, as_stage_rows, merge_by_year, reapply_reports
 from tallymart.session import run_together
 from tallymart.sources.warehouse import Load, Snapshot, Table, Warehouse
 
@@ -30,35 +29,30 @@ def load_landing(
 
 def merge_files(
     load: Load, measure: Measure, lines: DataFrame, form: LandingFormat, batch_no: int = FULL_LOAD
-) -> None:
-    """Merge whole files into the stage table, where the largest total of a place and day stands.
+) -> list[int]:
+    """Merge whole files into the stage table, and return the years for which they have totals.
 
-    What cannot be loaded is set aside under ``batch_no``, replacing an earlier try of that batch.
+    The largest total of a place and day stands. What cannot be loaded is set aside under
+    ``batch_no``, replacing an earlier try of that batch.
     """
     files = load.materialize(landing.judged_files(lines, form))
-
-    def merge_accepted() -> None:
-        layouts = load.materialize(landing.file_layouts(files, form))
-        rows = landing.accepted_rows(lines, layouts, form)
-        rejects = landing.landed_rejected_cells(rows)
-        run_together(
-            load.spark,
-            lambda: _merge_totals(load, measure, rows),
-            lambda: _set_aside(load, measure.rejected_fields, rejects, batch_no),
-        )
-
-    run_together(
-        load.spark, merge_accepted, lambda: _quarantine(load, measure, lines, files, form, batch_no)
+    rows = landing.accepted_rows(lines, load.materialize(landing.file_layouts(files, form)), form)
+    bad_cells = landing.landed_rejected_cells(rows)
+    years, *_ = run_together(
+        load.spark,
+        lambda: _merge_totals(load, measure, as_stage_rows(landing.landed_totals(rows))),
+        lambda: _set_aside(load, measure.rejected_fields, bad_cells, batch_no),
+        lambda: _quarantine(load, measure, lines, files, form, batch_no),
     )
+    reapply_reports(load, measure, years)
+    return years
 
 
-def _merge_totals(load: Load, measure: Measure, rows: DataFrame) -> None:
-    days = block_days(month_blocks(landing.landed_month_counts(rows)))
-    totals = as_stage_rows(days.where("value IS NOT NULL"))
+def _merge_totals(load: Load, measure: Measure, totals: DataFrame) -> list[int]:
     if load.has(measure.stage):
-        merge_by_year(load, measure, totals, _largest_value)
-    else:
-        load.replace(measure.stage, totals)
+        return merge_by_year(load, measure, totals, _largest_value)
+    load.replace(measure.stage, totals)
+    return load.partitions(measure.stage)
 
 
 def _largest_value(rows: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ class Measure:
 
     def raw(self, year: int) -> Table:
         """One yearly file as delivered, all text, with ``source_file`` and ``source_year``."""
-        return Table("raw", f"{self.name}_{year}")
+        return Table("raw", f"{self.name}_{year}", wide=True)
 
     @property
     def stage(self) -> Table:

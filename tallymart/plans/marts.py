@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.names import PLACE
 from tallymart.operators.marts import monthly_counts, place_months
-from tallymart.operators.relational import rows_with_keys, rows_without_keys
+from tallymart.operators.relational import split_by_keys
 from tallymart.operators.reshape import ends_of_long_rows
 from tallymart.plans.layout import Measure
 from tallymart.plans.stage import stage_keys
 from tallymart.session import run_together
 from tallymart.sources.warehouse import Load, Snapshot, partition_values
 
+PLACE_MART_KEY = (*PLACE, "year", "month")
+
 
 def staged_month_ends(snapshot: Snapshot, measure: Measure, first_year: int = 0) -> DataFrame:
     """The month ends from ``first_year`` on, by the stage table and the stored reports."""
@@ -56,7 +58,8 @@ def refresh_marts(load: Load, measure: Measure, standing: DataFrame) -> None:
     _require_same_counting(load, measure)
     reported = load.materialize(ends_of_long_rows(standing))
     stored = load.read(measure.by_place)
-    before = rows_with_keys(stored, reported, PLACE).select(
+    named, _ = split_by_keys(stored, reported, PLACE)
+    before = named.select(
         *PLACE,
         "level_date",
         "level_end",
@@ -70,9 +73,7 @@ def refresh_marts(load: Load, measure: Measure, standing: DataFrame) -> None:
     load.replace(measure.changes, changes)
     changed = load.read(measure.changes).drop("old_count")
     if years := partition_values(changed, "year"):
-        kept = rows_without_keys(
-            load.read(measure.by_place, years), changed, [*PLACE, "year", "month"]
-        )
+        _, kept = split_by_keys(load.read(measure.by_place, years), changed, PLACE_MART_KEY)
         write_marts(load, measure, kept.unionByName(changed), years)
 
 
@@ -110,12 +111,15 @@ def write_marts(
     """Store ``months`` as those ``years`` of the place mart, and sum the other marts from it."""
     load.replace_partitions(measure.by_place, months, years)
     load.notes[str(measure.by_place)] = {"restart_yearly": measure.restart_yearly}
-    country = next((name for name in months.columns if "country" in name), months.columns[0])
-    by_country = monthly_counts(load.read(measure.by_place, years), country).withColumn(
-        "run_no", F.lit(run_no).cast("int")
-    )
+    summed = monthly_counts(load.read(measure.by_place, years), _country_key(months))
+    by_country = summed.withColumn("run_no", F.lit(run_no).cast("int"))
     run_together(
         load.spark,
         lambda: load.replace_partitions(measure.by_country, by_country, years),
         lambda: load.replace(measure.monthly, monthly_counts(load.read(measure.by_place))),
     )
+
+
+def _country_key(months: DataFrame) -> str:
+    """Files name their keys freely: take the one that says "country", or else the first."""
+    return next((name for name in months.columns if "country" in name), months.columns[0])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import month_key
 from tallymart.functions.names import PLACE, with_clean_place
 from tallymart.operators import reports as operators
-from tallymart.operators.relational import rows_with_keys, rows_without_keys
+from tallymart.operators.relational import split_by_keys
 from tallymart.plans.layout import Measure
 from tallymart.plans.marts import refresh_marts
 from tallymart.plans.stage import STAGE_KEY, override_with_reports
@@ -67,9 +67,11 @@ def _quarantine(load: Load, measure: Measure, reports: DataFrame) -> None:
 def refresh_alerts(load: Load, measure: Measure, standing: DataFrame) -> None:
     """Raise, change and withdraw the alerts of the places that ``standing`` reports name."""
     places = load.materialize(standing.select(*PLACE).distinct())
-    alerts = operators.revision_alerts(rows_with_keys(load.read(measure.reports), places, PLACE))
+    histories, _ = split_by_keys(load.read(measure.reports), places, PLACE)
+    alerts = operators.revision_alerts(histories)
     if load.has(measure.alerts):
-        alerts = alerts.unionByName(rows_without_keys(load.read(measure.alerts), places, PLACE))
+        _, unaffected = split_by_keys(load.read(measure.alerts), places, PLACE)
+        alerts = alerts.unionByName(unaffected)
     load.replace(measure.alerts, alerts)
 
 

@@ -1,13 +1,13 @@
 """Writing the stage table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.errors import LayoutError
 from tallymart.functions.names import PLACE
-from tallymart.operators.relational import rows_with_keys, rows_without_keys
+from tallymart.operators.relational import split_by_keys
 from tallymart.operators.reshape import long_rows, rejected_cells
 from tallymart.plans.layout import Measure
 from tallymart.session import for_each
@@ -36,9 +36,14 @@ def stage_year(load: Load, measure: Measure, table: WideTable) -> None:
         if set(stored_keys) != set(table.keys):
             raise LayoutError(f"{table.source_file} has keys {list(table.keys)}, not {stored_keys}")
     load.replace_partitions(measure.stage, as_stage_rows(long_rows(table)), [table.year])
+    reapply_reports(load, measure, [table.year])
+
+
+def reapply_reports(load: Load, measure: Measure, years: Sequence[int]) -> None:
+    """Let the stored reports, if any, override what files have just put into these ``years``."""
     if load.has(measure.reports):
-        reports = load.read(measure.reports).where(f"obs_month DIV 100 = {table.year}")
-        override_with_reports(load, measure, reports)
+        months = [month for month in load.partitions(measure.reports) if month // 100 in years]
+        override_with_reports(load, measure, load.read(measure.reports, months))
 
 
 def quarantine_year(load: Load, measure: Measure, table: WideTable) -> None:
@@ -78,11 +83,11 @@ def _reported_value(rows: DataFrame) -> DataFrame:
 
 def merge_by_year(
     load: Load, measure: Measure, incoming: DataFrame, settle: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Merge stage rows into the stage table; ``settle`` reduces the rows of one key to one.
+) -> list[int]:
+    """Merge stage rows into the stage table, and return the years that they touch.
 
-    The rows are set down by year first. Spark then knows each year's size, and an old year that
-    receives a few corrections is rewritten without a shuffle, however large the current one is.
+    ``settle`` reduces the rows of one key to one. Each year is merged on its own, so an old year
+    that receives a few corrections is rewritten without a shuffle, whatever the current one gets.
     """
     by_year = load.materialize(incoming, partition_by="source_year")
     stored_years = load.partitions(measure.stage)
@@ -90,11 +95,12 @@ def merge_by_year(
     def merge_year(year: int) -> None:
         rows = by_year.where(F.col("source_year") == year)
         if year in stored_years:
-            stored = load.read(measure.stage, [year])
-            settled = settle(rows_with_keys(stored, rows, STAGE_KEY).unionByName(rows))
-            merged = rows_without_keys(stored, rows, STAGE_KEY).unionByName(settled)
+            met, untouched = split_by_keys(load.read(measure.stage, [year]), rows, STAGE_KEY)
+            merged = untouched.unionByName(settle(met.unionByName(rows)))
         else:
             merged = settle(rows)
         load.replace_partitions(measure.stage, merged, [year])
 
-    for_each(load.spark, merge_year, partition_values(by_year, "source_year"))
+    years = partition_values(by_year, "source_year")
+    for_each(load.spark, merge_year, years)
+    return years

@@ -8,3 +8,15 @@ in a scratch warehouse and leave the folder as it is.
 Where plain SQL can say what a query returns, it stands beside the query as a constant in DuckDB's
 dialect. It is written for clarity, without regard to scale, and the tests hold the query to it.
 """
+
+import inspect
+
+from tallymart.queries import countries, fits, landing, layers, marts, places, quality, reports
+
+# Every public function of these modules, by name.
+QUERIES = {
+    name: function
+    for module in (marts, places, countries, reports, quality, fits, layers, landing)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}

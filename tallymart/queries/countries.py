@@ -1,15 +1,10 @@
-"""Curves of whole countries, from the yearly files and from the daily reports."""
-
-from collections.abc import Sequence
-from datetime import date
+"""Curves of whole countries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.functions.names import with_clean_place
 from tallymart.models.correlation import correlation_matrix
-from tallymart.operators import countries, reports
-from tallymart.queries.inputs import PLACE_SQL, REPORTS_SQL, YEARLY_SQL, read_years, series_of
-from tallymart.sources.tables import read_table
+from tallymart.operators import countries
+from tallymart.queries.inputs import YEARLY_SQL, read_years, series_of
 from tallymart.sources.yearly import calendar_span
 
 COUNTRY_DAILY_CURVE_SQL = f"""{YEARLY_SQL},
@@ -98,69 +93,3 @@ WEEKDAY_PROFILE_SQL = f"""{YEARLY_SQL},
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each country's reported deaths spread over the days of the week."""
     return countries.weekday_shares(series_of(read_years(spark, data_dir)))
-
-
-CUTOFFS = (date(2023, 4, 1), date(2023, 5, 1), date(2023, 6, 1), date(2023, 7, 1))
-
-CASE_FATALITY_AS_OF_SQL = f"""
-    WITH {REPORTS_SQL},
-    cutoffs AS (SELECT unnest({[str(cutoff) for cutoff in CUTOFFS]})::DATE AS as_of),
-    known AS (
-        SELECT *
-        FROM messages JOIN cutoffs ON reported_at < as_of
-        WHERE obs_date IS NOT NULL AND cases >= 0 AND deaths >= 0
-        QUALIFY 1 = row_number() OVER (
-            PARTITION BY as_of, {PLACE_SQL} ORDER BY obs_date DESC, reported_at DESC, report_id DESC
-        )
-    )
-    SELECT as_of, country_region, count(*) AS places, sum(cases)::BIGINT AS cases,
-        sum(deaths)::BIGINT AS deaths, sum(deaths) / nullif(sum(cases), 0) AS fatality_ratio
-    FROM known
-    GROUP BY ALL
-"""
-
-
-def case_fatality_as_of(
-    spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = CUTOFFS
-) -> DataFrame:
-    """Each country's cases, deaths and fatality ratio as they were known at past moments."""
-    messages = with_clean_place(read_table(spark, data_dir, "daily_reports"))
-    return reports.fatality_as_of(messages, cutoffs)
-
-
-CASE_DEATH_LAG_SQL = f"""
-    WITH {REPORTS_SQL},
-    winners AS (
-        SELECT * FROM messages
-        WHERE obs_date IS NOT NULL AND cases >= 0 AND deaths >= 0
-        QUALIFY 1 = row_number() OVER (
-            PARTITION BY {PLACE_SQL}, obs_date ORDER BY reported_at DESC, report_id DESC
-        )
-    ),
-    changes AS (
-        SELECT country_region, obs_date, cases - lag(cases) OVER history AS new_cases,
-            deaths - lag(deaths) OVER history AS new_deaths
-        FROM winners
-        WINDOW history AS (PARTITION BY {PLACE_SQL} ORDER BY obs_date)
-        QUALIFY lag(obs_date) OVER history = obs_date - 1
-    ),
-    days AS (
-        SELECT country_region, obs_date, sum(new_cases) AS cases, sum(new_deaths) AS deaths
-        FROM changes
-        GROUP BY ALL
-    )
-    SELECT a.country_region, (b.obs_date - a.obs_date)::INT AS lag_days,
-        count(*)::INT AS pair_count,
-        CASE WHEN min(a.cases) < max(a.cases) AND min(b.deaths) < max(b.deaths)
-            THEN corr(a.cases, b.deaths) END AS correlation
-    FROM days a JOIN days b ON a.country_region IS NOT DISTINCT FROM b.country_region
-        AND b.obs_date BETWEEN a.obs_date AND a.obs_date + 28
-    GROUP BY a.country_region, lag_days
-    HAVING pair_count >= 20
-"""
-
-
-def case_death_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By country, how strongly new deaths follow new cases at delays of up to four weeks."""
-    messages = with_clean_place(read_table(spark, data_dir, "daily_reports"))
-    return reports.lagged_correlations(reports.country_days(messages))

@@ -44,6 +44,11 @@ CLEAN_PLACE_SQL = """
     nullif(trim(province_state, ' '), '') AS province_state
 """
 COUNT_SQL = "CASE WHEN regexp_full_match(raw_value, ' *[0-9]{1,12} *') THEN raw_value::BIGINT END"
+REJECTION_SQL = """CASE
+    WHEN regexp_full_match(raw_value, ' *-[0-9]+ *') THEN 'negative'
+    WHEN regexp_full_match(raw_value, ' *[0-9]{13,} *') THEN 'too_long'
+    ELSE 'not_a_count'
+END"""
 
 
 def same_place_sql(left: str, right: str) -> str:

@@ -2,14 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.operators.landing import LandingFormat, file_manifest, header_columns, header_names
+from tallymart.operators import landing
+from tallymart.operators.marts import monthly_fatality, place_months
+from tallymart.operators.reshape import ends_of_long_rows
 from tallymart.plans.landing import landing_findings, load_landing, validate_landing
 from tallymart.plans.layout import CASES
-from tallymart.queries.inputs import CLEAN_PLACE_SQL, COUNT_SQL, PLACE_SQL, increments_sql
-from tallymart.queries.marts import SUM_BY_MONTH_SQL
+from tallymart.queries.inputs import (
+    CLEAN_PLACE_SQL,
+    COUNT_SQL,
+    PLACE_SQL,
+    REJECTION_SQL,
+    increments_sql,
+    months_of,
+    read_years,
+    same_place_sql,
+)
+from tallymart.queries.marts import MART_BY_PLACE_SQL, SUM_BY_MONTH_SQL
+from tallymart.scratch import materialize
 from tallymart.sources.tables import read_table
 from tallymart.sources.warehouse import Warehouse
 
+FORMAT = landing.LandingFormat()
+
 # A WITH clause that defines each line's ``fields``, each file's ``verdicts`` and the ``totals``.
 # A line is cut at every separator; pieces after an odd number of quotes are joined again.
 LANDED_SQL = f"""
@@ -102,7 +116,7 @@ LANDING_FILE_MANIFEST_SQL = r"""
 
 def landing_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file with its year, size, number of data lines and time of arrival."""
-    return file_manifest(read_table(spark, data_dir, "landing_lines"))
+    return landing.file_manifest(read_table(spark, data_dir, "landing_lines"))
 
 
 LANDING_HEADER_COLUMNS_SQL = f"""{LANDED_SQL}
@@ -114,8 +128,8 @@ LANDING_HEADER_COLUMNS_SQL = f"""{LANDED_SQL}
 
 def landing_header_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed file's schema: which header fields are dates and which are keys."""
-    form = LandingFormat()
-    return header_columns(header_names(read_table(spark, data_dir, "landing_lines"), form), form)
+    headers = landing.header_names(read_table(spark, data_dir, "landing_lines"), FORMAT)
+    return landing.header_columns(headers, FORMAT)
 
 
 LANDING_VALIDATION_SQL = f"""{LANDED_SQL}
@@ -138,14 +152,53 @@ def landing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_findings(warehouse.snapshot(), CASES)
 
 
-LANDING_FOLDER_ETL_SQL = f"""{LANDED_SQL},
+LANDED_INCREMENTS_SQL = f"""{LANDED_SQL},
     increments AS ({increments_sql("totals", series=f"{PLACE_SQL}, year(obs_date)")})
-    {SUM_BY_MONTH_SQL}
 """
 
+LANDING_FOLDER_ETL_SQL = f"{LANDED_INCREMENTS_SQL} {SUM_BY_MONTH_SQL}"
+
 
 def landing_folder_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landing folder, whose totals restart every year, into the mart of monthly cases."""
     warehouse = Warehouse.scratch(spark)
     load_landing(warehouse, CASES, read_table(spark, data_dir, "landing_lines"))
     return warehouse.read(CASES.monthly)
+
+
+LANDING_REJECTED_CELLS_SQL = f"""{LANDED_SQL}
+    SELECT file_path, line_no, {PLACE_SQL}, header, raw_value, {REJECTION_SQL} AS reason
+    FROM cells
+    WHERE number IS NULL AND trim(raw_value, ' ') != ''
+"""
+
+
+def landing_rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed cell that is no count, with its file, line and header, to send back."""
+    return landing.landed_rejected_cells(_accepted_rows(spark, data_dir))
+
+
+MONTHLY_CASE_FATALITY_SQL = f"""{LANDED_INCREMENTS_SQL},
+    cases AS (
+        SELECT {PLACE_SQL}, year, month, sum(new_count) AS new_count FROM increments GROUP BY ALL
+    )
+    SELECT c.country_region, c.year, c.month, count(*) AS places,
+        sum(c.new_count)::BIGINT AS new_cases, sum(d.new_count)::BIGINT AS new_deaths,
+        CASE WHEN new_cases > 0 THEN new_deaths / new_cases END AS fatality_ratio
+    FROM cases c JOIN ({MART_BY_PLACE_SQL}) d
+        ON {same_place_sql("c", "d")} AND c.year = d.year AND c.month = d.month
+    GROUP BY c.country_region, c.year, c.month
+"""
+
+
+def monthly_case_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's monthly deaths from the yearly files against its cases from landed files."""
+    case_ends = ends_of_long_rows(landing.landed_totals(_accepted_rows(spark, data_dir)))
+    cases = place_months(case_ends, restart_yearly=CASES.restart_yearly)
+    return monthly_fatality(cases, months_of(read_years(spark, data_dir)))
+
+
+def _accepted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_table(spark, data_dir, "landing_lines")
+    files = materialize(landing.judged_files(lines, FORMAT))
+    return landing.accepted_rows(lines, materialize(landing.file_layouts(files, FORMAT)), FORMAT)

@@ -18,6 +18,7 @@ from tallymart.plans.yearly import load_missing_years, load_years
 from tallymart.queries.inputs import (
     MERGED_SQL,
     PLACE_SQL,
+    REJECTION_SQL,
     YEARLY_SQL,
     increments_sql,
     months_of,
@@ -43,12 +44,7 @@ def stage_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STAGE_REJECTED_CELLS_SQL = f"""{YEARLY_SQL}
-    SELECT source_file, {PLACE_SQL}, header, raw_value,
-        CASE
-            WHEN regexp_full_match(raw_value, ' *-[0-9]+ *') THEN 'negative'
-            WHEN regexp_full_match(raw_value, ' *[0-9]{{13,}} *') THEN 'too_long'
-            ELSE 'not_a_count'
-        END AS reason
+    SELECT source_file, {PLACE_SQL}, header, raw_value, {REJECTION_SQL} AS reason
     FROM cells
     WHERE NOT blank AND number IS NULL
 """

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.names import COUNTRY
 from tallymart.operators import marts
-from tallymart.operators.quality import clamped_months
+from tallymart.operators.quality import clamped_months, prorated_months
 from tallymart.operators.relational import union_all
+from tallymart.operators.reshape import month_ends
 from tallymart.plans.layout import DEATHS
 from tallymart.queries.inputs import (
     CLEAN_PLACE_SQL,
     PLACE_SQL,
     YEARLY_SQL,
     YEARS,
+    increments_sql,
     months_of,
     read_years,
     same_place_sql,
@@ -83,6 +85,50 @@ def mart_clamped(spark: SparkSession, data_dir: str) -> DataFrame:
     return clamped_months(series_of(read_years(spark, data_dir)))
 
 
+MART_PRORATED_SQL = f"""{YEARLY_SQL},
+    days AS (
+        SELECT obs_date, new_count, coalesce(obs_date - previous_date, 1) AS covered,
+            unnest(range(coalesce(obs_date - previous_date, 1)))::INT AS back
+        FROM increments
+    )
+    SELECT year(obs_date - back)::INT AS year, month(obs_date - back)::INT AS month,
+        coalesce(sum(new_count) FILTER (back = 0), 0)::BIGINT AS new_count,
+        fsum(new_count / covered) AS prorated_count
+    FROM days
+    GROUP BY ALL
+"""
+
+
+def mart_prorated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly deaths as dated, and with each gain after a silence spread over the silent days."""
+    return prorated_months(series_of(read_years(spark, data_dir)))
+
+
+MART_MERGED_SPELLINGS_SQL = f"""{YEARLY_SQL},
+    folded AS (
+        SELECT regexp_replace(lower(country_region), ' +', ' ', 'g') AS country_region,
+            regexp_replace(lower(province_state), ' +', ' ', 'g') AS province_state,
+            obs_date, max(value) AS value
+        FROM totals
+        GROUP BY ALL
+    )
+    SELECT year, month, delivered.new_count, sum(merged.new_count)::BIGINT AS merged_count
+    FROM ({SUM_BY_MONTH_SQL}) delivered JOIN ({increments_sql("folded")}) merged USING (year, month)
+    GROUP BY ALL
+"""
+
+
+def mart_merged_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly deaths as delivered, and with the spellings of each place merged.
+
+    A new spelling starts a new series, whose first total counts all earlier deaths once more.
+    """
+    ends = materialize(month_ends(read_years(spark, data_dir)))
+    delivered = marts.monthly_counts(marts.place_months(ends))
+    merged = marts.monthly_counts(marts.place_months(marts.merged_spellings(ends)))
+    return delivered.join(merged.withColumnRenamed("new_count", "merged_count"), ["year", "month"])
+
+
 TOP_PLACES_SQL = f"""
     SELECT year, month,
         row_number() OVER (

@@ -99,7 +99,7 @@ class Database:
 
     def upsert(self, frame: DataFrame, table: str, key: str) -> None:
         """Add rows to a table in place of the stored rows with the same, non-null ``key``."""
-        with self.staged(frame, table) as staging:
+        with self.staged(frame, table, index=key) as staging:
             replaced = f"{_column(key)} IN (SELECT {_column(key)} FROM {staging})"
             self._promote(staging, table, frame.columns, f"DELETE FROM {table} WHERE {replaced}")
 
@@ -118,11 +118,12 @@ class Database:
             self.execute(*swap)
 
     @contextmanager
-    def staged(self, frame: DataFrame, beside: str) -> Iterator[str]:
+    def staged(self, frame: DataFrame, beside: str, index: str | None = None) -> Iterator[str]:
         """Hold a verified copy of ``frame`` in a new table, in the schema of the table ``beside``.
 
         ``frame`` is computed twice and must give the same rows both times. A copy that differs from
-        it is thrown away and written again.
+        it is thrown away and written again. Name the column that the copy will be joined on as its
+        ``index``, or the database may scan it once for every row of the other table.
         """
         staging = f"{_checked(beside)}_{uuid.uuid4().hex[:12]}"
         expected = _fingerprint(frame)
@@ -131,10 +132,13 @@ class Database:
                 self.insert(frame, staging)
                 found = _fingerprint(self.read(staging).to(frame.schema.toNullable()))
                 if found == expected:
-                    yield staging
-                    return
+                    break
                 self.execute(f"DROP TABLE {staging}")
-            raise VerificationError(f"Wrote {expected} for {beside}, but read back {found}")
+            else:
+                raise VerificationError(f"Wrote {expected} for {beside}, but read back {found}")
+            if index:
+                self.execute(f"CREATE INDEX key_{uuid.uuid4().hex} ON {staging} ({_column(index)})")
+            yield staging
         finally:
             if self.has_table(staging):
                 self.execute(f"DROP TABLE {staging}")

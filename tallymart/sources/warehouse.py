@@ -39,11 +39,16 @@ _COMMIT_LOCK = threading.Lock()
 
 @dataclass(frozen=True)
 class Table:
-    """A table of one layer, optionally partitioned by an integer column without nulls."""
+    """A table of one layer, optionally partitioned by an integer column without nulls.
+
+    A ``wide`` table is written without Parquet's dictionaries. Keeping one for each of hundreds of
+    columns nearly doubles the time of a write.
+    """
 
     layer: str
     name: str
     partition_by: str | None = None
+    wide: bool = False
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -158,7 +163,8 @@ class Load(Snapshot):
 
     def _write(self, table: Table, frame: DataFrame, subfolder: str = "") -> str:
         folder = f"{_new_version()}{subfolder}"
-        frame.write.parquet(f"{self.location(table)}/{folder}")
+        writer = frame.write.option("parquet.enable.dictionary", not table.wide)
+        writer.parquet(f"{self.location(table)}/{folder}")
         return folder
 
     def _write_partitioned(self, table: Table, frame: DataFrame) -> dict[str, str]:

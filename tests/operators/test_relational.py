@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -5,14 +7,24 @@ from pyspark.sql import functions as F
 from tallymart.operators.relational import (
     BROADCAST_LIMIT_BYTES,
     lookup_join,
-    rows_with_keys,
-    rows_without_keys,
+    salted_join,
+    size_in_bytes,
+    split_by_keys,
     with_weight_ahead,
 )
+from tallymart.scratch import materialize
 from tests.helpers import physical_plan, rows, setting
 
 FACTS = 3000
 
+EITHER_SIZE = pytest.mark.parametrize(
+    ("limit", "join"), [(BROADCAST_LIMIT_BYTES, "BroadcastHashJoin"), (0, "SortMergeJoin")]
+)
+
+
+def topmost_join(frame) -> str:
+    return re.search(r"\w+Join", physical_plan(frame))[0]
+
 
 @pytest.fixture
 def facts(spark):
@@ -25,25 +37,35 @@ def labels(spark):
     return spark.createDataFrame([(None, "none"), ("1", "one"), ("9", "unused")], ["key", "label"])
 
 
-def test_null_keys_match(facts, labels):
-    assert rows(rows_with_keys(labels, facts, ["key"]), "label") == [("none",), ("one",)]
-    assert rows(rows_without_keys(labels, facts, ["key"]), "label") == [("unused",)]
+def test_size_is_measured_on_the_rows_and_not_on_their_files(spark):
+    long_names = materialize(spark.range(10_000).selectExpr("repeat('я', 500) AS name"))
+    assert size_in_bytes(long_names) > 10_000 * 1000
+    assert size_in_bytes(long_names.where("name IS NULL")) == 0
+
+
+@EITHER_SIZE
+def test_null_keys_match_and_only_small_key_sets_are_broadcast(facts, labels, limit, join):
+    matching, others = split_by_keys(labels, facts, ["key"], limit)
+    assert topmost_join(matching) == topmost_join(others) == join
+    assert rows(matching, "label") == [("none",), ("one",)]
+    assert rows(others, "label") == [("unused",)]
 
 
+@EITHER_SIZE
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize(("limit", "broadcast"), [(BROADCAST_LIMIT_BYTES, True), (0, False)])
-def test_a_lookup_of_any_size_gives_the_plain_join(facts, labels, how, limit, broadcast):
+def test_a_lookup_of_any_size_gives_the_plain_join(facts, labels, how, limit, join):
     joined = lookup_join(facts, labels, ["key"], ["id"], how, limit)
     plain = facts.join(labels, facts.key.eqNullSafe(labels.key), how).drop(labels.key)
-    assert ("BroadcastHashJoin" in physical_plan(joined)) == broadcast
+    assert topmost_join(joined) == join
     assert rows(joined) == rows(plain)
 
 
-def test_a_large_lookup_spreads_a_hot_key_over_the_tasks(spark, facts, labels):
+def test_salting_spreads_a_hot_key_over_the_tasks_and_keeps_every_row(spark, facts, labels):
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
-        joined = lookup_join(facts, labels, ["key"], ["id"], "left", broadcast_limit=0)
+        joined = salted_join(facts, labels, ["key"], ["id"], "left", facts_per_salt=60)
         task_sizes = rows(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert max(task_sizes) < (FACTS / 3,)
+    assert rows(joined) == rows(lookup_join(facts, labels, ["key"], ["id"], "left"))
 
 
 def test_ranking_by_bands_equals_one_window_over_the_group(facts):

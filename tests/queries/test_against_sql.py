@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from tallymart.cli.commands import QUERIES
+from tallymart.queries import QUERIES
 from tests.comparing import assert_matches_sql
 from tests.helpers import physical_plan
 

@@ -83,12 +83,12 @@ def test_loading_correcting_and_handing_on(spark, run, files, layers, monthly, d
     assert rows(database.read("mart.deaths_monthly")) == monthly()
 
 
-def test_loading_a_landing_folder(spark, run, files, layers, monthly, catalog):
+def test_loading_a_landing_folder(run, files, layers, monthly):
     run(f"load-landing --input {files} {layers} --measure deaths")
     assert monthly() == [(2020, 1, 19), (2020, 2, 5)]
     write_text(files / "late.csv", "Country/Region;Province/State;3/1/20\nArdel;North;16\n")
     run(f"stream-landing --input {files} {layers} --measure deaths")
-    assert spark.table(catalog.name("stage", "deaths")).count() == 4
+    assert monthly() == [(2020, 1, 19), (2020, 2, 5), (2020, 3, 1)]
 
 
 def test_database_jobs(run, files, layers, database, tmp_path, monkeypatch):
