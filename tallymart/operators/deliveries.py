@@ -19,6 +19,7 @@ from tallymart.operators.profile import sorted_preview
 from tallymart.operators.relational import lookup_join, union_all
 from tallymart.operators.reshape import month_blocks, month_cells, month_counts, single_cells
 from tallymart.scratch import materialize
+from tallymart.sources.tables import local_table
 from tallymart.sources.yearly import WideTable
 
 
@@ -47,10 +48,11 @@ def changed_totals(old: WideTable, new: WideTable) -> DataFrame:
 
 def date_profiles(tables: Sequence[WideTable]) -> DataFrame:
     """For every date column, its blank, rejected and valid cells and the range of its counts."""
-    dates = ", ".join(f"DATE'{day}'" for table in tables for day in table.days)
     # Lists the columns of a delivery without rows, too.
-    no_cells = tables[0].frame.sparkSession.sql(
-        f"SELECT explode(array({dates})) AS obs_date, false AS rejected, 0L AS cells"
+    no_cells = local_table(
+        tables[0].frame.sparkSession,
+        [(day, False, 0) for table in tables for day in table.days],
+        "obs_date date, rejected boolean, cells bigint",
     )
     frequencies = (
         single_cells(tables)

@@ -185,10 +185,13 @@ STAGE_TO_WIDE_EXPORT_SQL = f"""{YEARLY_SQL},
 
 def stage_to_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stage table as wide yearly files, and read each of their rows back as text."""
-    warehouse = _loaded_by(stage_year, spark, read_years(spark, data_dir))
+    tables = read_years(spark, data_dir)
+    stage = _loaded_by(stage_year, spark, tables).read(DEATHS.stage)
     export = YearlyFolder(spark, scratch_folder(spark), CsvFormat(";", multi_line=True))
-    export_wide_files(warehouse.read(DEATHS.stage), export.path, export.csv_format)
-    return union_all(rows_as_text(table, ";") for table in export.read_all()).drop("source_file")
+    years = export_wide_files(stage, export.path, export.csv_format)
+    # Only deliveries without any row export no file.
+    files = export.read_all(years) if years else tables
+    return union_all(rows_as_text(table, ";") for table in files).drop("source_file")
 
 
 def _loaded_by(

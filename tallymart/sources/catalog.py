@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tallymart.functions.names import quoted
 from tallymart.operators.relational import union_all
 from tallymart.sources.database import Database
+from tallymart.sources.tables import local_table
 
 LAYERS = ("raw", "stage", "mart")
 
@@ -31,6 +32,14 @@ JDBC_TEXT_TYPES = (1, 12, -1, 2005)
 # The column size that JDBC reports for text without a limit.
 JDBC_UNLIMITED = 2**31 - 1
 
+TABLE_LISTING = (
+    "schema_name string, table_name string, row_no int, column_count int, row_count bigint"
+)
+COLUMN_LISTING = (
+    "table_name string, ordinal_position int, column_name string, data_type string, "
+    "is_nullable boolean, character_maximum_length bigint, column_default string"
+)
+
 
 class ColumnInfo(NamedTuple):
     """One column as a catalog describes it."""
@@ -220,7 +229,7 @@ def list_databases(spark: SparkSession, catalog: Catalog) -> DataFrame:
         "true AS is_current", "count(*) AS table_count", "zeroifnull(sum(row_count)) AS row_count"
     )
     return (
-        spark.createDataFrame(names, "database_name string, is_current boolean")
+        local_table(spark, names, "database_name string, is_current boolean")
         .join(size, "is_current", "left")
         .select("database_name", "is_current", "table_count", "row_count")
     )
@@ -232,7 +241,7 @@ def list_schemas(spark: SparkSession, catalog: Catalog) -> DataFrame:
         (schema, row_no, len(catalog.tables(schema)))
         for row_no, schema in enumerate(user_schemas(catalog), start=1)
     ]
-    return spark.createDataFrame(rows, "schema_name string, row_no int, table_count int")
+    return local_table(spark, rows, "schema_name string, row_no int, table_count int")
 
 
 def list_tables(
@@ -250,11 +259,7 @@ def list_tables(
         for schema in (user_schemas(catalog) if schemas is None else schemas)
         for row_no, table in enumerate(sorted(catalog.tables(schema)), start=1)
     ]
-    if listed:
-        return union_all(listed)
-    return spark.createDataFrame(
-        [], "schema_name string, table_name string, row_no int, column_count int, row_count bigint"
-    )
+    return union_all(listed) if listed else local_table(spark, [], TABLE_LISTING)
 
 
 def list_columns(
@@ -266,8 +271,4 @@ def list_columns(
         for table in tables
         for position, column in enumerate(catalog.columns(schema, table), start=1)
     ]
-    return spark.createDataFrame(
-        rows,
-        "table_name string, ordinal_position int, column_name string, data_type string, "
-        "is_nullable boolean, character_maximum_length bigint, column_default string",
-    )
+    return local_table(spark, rows, COLUMN_LISTING)

@@ -1,7 +1,11 @@
-"""Parquet tables in a data folder, and the schemas of the narrow ones."""
+"""Tables from Parquet files or from a few local rows, and the schemas of the narrow ones."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -30,3 +34,25 @@ USER_SCHEMA = T.StructType(
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def local_table(
+    spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str
+) -> DataFrame:
+    """A few rows under an explicit schema, such as a list of columns.
+
+    Handed over as Arrow, they start no Python worker, and the planner knows how few they are.
+    """
+    columns = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a file scan that has fewer splits than there are cores, ahead of costly work.
+
+    This helps with a large row group or a file that cannot be split. Other scans are not shuffled.
+    """
+    splits = scan.select().rdd.getNumPartitions()
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance") if splits < cores else scan

@@ -20,7 +20,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart import files
@@ -29,6 +28,7 @@ from tallymart.functions.names import quoted
 from tallymart.scratch import materialize, scratch_folder, temporary_folder
 from tallymart.session import for_each
 from tallymart.sources.catalog import LAYERS, SparkCatalog
+from tallymart.sources.tables import local_table
 
 # The key under which a table without partitions records its only folder.
 WHOLE = ""
@@ -84,8 +84,7 @@ class Snapshot:
             if partitions is None or int(value) in partitions
         ]
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).where("false").select(*nulls)
+            return local_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.location(table))
         return reader.parquet(*paths).selectExpr(*map(quoted, schema.names))
 
