@@ -1,21 +1,25 @@
 """The command line: one subcommand per job."""
 
+import logging
 import sys
-import traceback
 from collections.abc import Sequence
 
 from tallymart.cli.arguments import build_parser
 from tallymart.session import build_session
 
+logger = logging.getLogger("tallymart")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job in a session of its own. Returns 0, or 1 after reporting an error."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logger.setLevel(logging.INFO)
     spark = build_session(f"tallymart {args.command}", dict(args.conf))
     try:
         args.run(spark, args)
     except Exception as error:
-        traceback.print_exc()
+        logger.exception("The job failed")
         print(f"tallymart {args.command} failed: {error}", file=sys.stderr)
         return 1
     finally:

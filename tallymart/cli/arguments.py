@@ -34,6 +34,9 @@ def build_parser() -> ArgumentParser:
         help="skip committed years and commit year by year: to add a year or resume a stopped load",
     )
 
+    reload_year = add(commands.reload_year, _input, _yearly_files, _warehouse, _measure)
+    reload_year.add_argument("--year", type=int, required=True, help="the year that the file holds")
+
     load_landing = add(commands.load_landing, _input, _warehouse, _measure, _landing_files)
     load_landing.add_argument("--check-only", action="store_true", help="write only the quarantine")
 
@@ -49,6 +52,7 @@ def build_parser() -> ArgumentParser:
         help="what each batch updates besides the reports, the board and the intake monitor",
     )
 
+    add(commands.dashboard, _warehouse, _measure)
     add(commands.reconcile, _warehouse, _measure)
     add(commands.unused_folders, _warehouse)
 
@@ -85,6 +89,7 @@ def build_parser() -> ArgumentParser:
     query = add(commands.query, _input, _limit)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of %(choices)s")
     query.add_argument("--output", help="write the whole result to this new Parquet folder")
+    _pairs(query, "--param", "a parameter of the query; repeat a name to give a list")
     return parser
 
 

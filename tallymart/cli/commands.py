@@ -1,14 +1,18 @@
 """What each subcommand does. A function's docstring is its help text."""
 
 import os
+import posixpath
 from argparse import Namespace
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallymart.cli.parameters import typed_parameters
+from tallymart.files import qualified
 from tallymart.operators.landing import LandingFormat
 from tallymart.plans import audit, database, describe, landing, reports, yearly
+from tallymart.plans.dashboard import build_dashboard
 from tallymart.plans.export import export_wide_files
 from tallymart.plans.layout import Measure
 from tallymart.plans.marts import refresh_marts
@@ -45,6 +49,15 @@ def load(spark: SparkSession, args: Namespace) -> None:
     _show(warehouse.read(_measure(args).monthly).orderBy("year", "month"))
 
 
+def reload_year(spark: SparkSession, args: Namespace) -> None:
+    """Replace one year by a corrected file of any name, and rebuild the marts from that year on."""
+    path, name = posixpath.split(qualified(spark, args.input))
+    folder = YearlyFolder(spark, path, _csv_format(args), args.date_format)
+    warehouse, measure = _warehouse(spark, args), _measure(args)
+    yearly.load_years(warehouse, measure, [folder.read_file(name, args.year)])
+    _show(warehouse.read(measure.monthly).orderBy("year", "month"))
+
+
 def load_landing(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the stage table and marts from a folder of files with differing headers."""
     warehouse, measure = _warehouse(spark, args), _measure(args)
@@ -82,6 +95,12 @@ def stream_reports(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Write rankings, curves, statistics and quality scores of the loaded layers to the mart."""
+    tables = build_dashboard(_warehouse(spark, args), _measure(args))
+    print(f"Written: {', '.join(map(str, tables))}")
+
+
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Account for every loaded cell, and fail if the layers do not add up."""
     ledger = audit.reconcile_layers(_warehouse(spark, args).snapshot(), _measure(args))
@@ -169,7 +188,8 @@ def catalog(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    result = QUERIES[args.name](spark, args.input)
+    chosen = QUERIES[args.name]
+    result = chosen(spark, args.input, **typed_parameters(chosen, args.param))
     if args.output:
         result.write.parquet(args.output)
     else:

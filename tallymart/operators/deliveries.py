@@ -17,7 +17,13 @@ from tallymart.functions.names import (
 )
 from tallymart.operators.profile import sorted_preview
 from tallymart.operators.relational import lookup_join, union_all
-from tallymart.operators.reshape import month_blocks, month_cells, month_counts, single_cells
+from tallymart.operators.reshape import (
+    month_blocks,
+    month_cells,
+    month_counts,
+    side_by_side,
+    single_cells,
+)
 from tallymart.scratch import materialize
 from tallymart.sources.tables import local_table
 from tallymart.sources.yearly import WideTable
@@ -28,19 +34,17 @@ def changed_totals(old: WideTable, new: WideTable) -> DataFrame:
 
     The deliveries are compared by whole months, and only those that differ are expanded into days.
     """
-    sides = {"old_value": old, "new_value": new}
-    blocks = [
-        month_blocks(month_counts([table]), list(old.keys)).withColumnRenamed("totals", side)
-        for side, table in sides.items()
-    ]
+    keys = list(old.keys)
+    sides = {
+        "old_value": month_blocks(month_counts([old]), keys),
+        "new_value": month_blocks(month_counts([new]), keys),
+    }
     kind = F.when(F.isnull("old_value"), "added").when(F.isnull("new_value"), "removed")
     return (
-        union_all(blocks, fill_missing=True)
-        .groupBy(*old.keys, "month_start")
-        .agg(*(F.coalesce(F.max(side), F.array()).alias(side) for side in sides))
-        .where("NOT old_value <=> new_value")
-        .select(*old.keys, "month_start", F.posexplode(F.arrays_zip(*sides)).alias("day", "pair"))
-        .select(*old.keys, F.date_add("month_start", "day").alias("obs_date"), "pair.*")
+        side_by_side(sides, keys)
+        .where("old_value != new_value")
+        .select(*keys, "month_start", F.posexplode(F.arrays_zip(*sides)).alias("day", "pair"))
+        .select(*keys, F.date_add("month_start", "day").alias("obs_date"), "pair.*")
         .where("NOT old_value <=> new_value")
         .withColumn("change_kind", kind.otherwise("changed"))
     )

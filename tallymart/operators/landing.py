@@ -151,15 +151,19 @@ def _position(header: str) -> Column:
     return (F.array_position("names", header) - 1).cast("int")
 
 
-def landed_totals(rows: DataFrame) -> DataFrame:
-    """From :func:`accepted_rows`, the largest ``value`` of each place and ``obs_date`` with any."""
+def landed_blocks(rows: DataFrame) -> DataFrame:
+    """Settle :func:`accepted_rows` into month blocks, the form that yearly tables take."""
     counts = ", ".join(f"numbers[positions[{day}]]" for day in range(DAYS_IN_BLOCK))
-    month_counts = (
+    return month_blocks(
         rows.withColumn("numbers", F.transform("fields", cell_count))
         .select(*PLACE, "numbers", F.inline_outer("months"))
         .selectExpr(*PLACE, "month_start", f"array({counts}) AS counts")
     )
-    return block_days(month_blocks(month_counts)).where("value IS NOT NULL")
+
+
+def landed_totals(rows: DataFrame) -> DataFrame:
+    """From :func:`accepted_rows`, the largest ``value`` of each place and ``obs_date`` with any."""
+    return block_days(landed_blocks(rows)).where("value IS NOT NULL")
 
 
 def landed_rejected_cells(rows: DataFrame) -> DataFrame:

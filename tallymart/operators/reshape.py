@@ -110,6 +110,16 @@ def _scanned(tables: Iterable[WideTable], columns: Callable[[WideTable], list[st
     return rows.withColumns({key: clean_name(key) for key in scans[0].keys})
 
 
+def side_by_side(blocks: Mapping[str, DataFrame], keys: Sequence[str] = PLACE) -> DataFrame:
+    """Several sets of month blocks as one, with the totals of each in an array under its name.
+
+    The array is empty where a set lacks the month.
+    """
+    named = [frame.withColumnRenamed("totals", name) for name, frame in blocks.items()]
+    arrays = [F.coalesce(F.max(name), F.array()).alias(name) for name in blocks]
+    return union_all(named, fill_missing=True).groupBy(*keys, "month_start").agg(*arrays)
+
+
 def block_days(blocks: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
     """One row per place and calendar day of its blocks: ``obs_date`` and ``value``, maybe null."""
     month_totals = F.expr("slice(totals, 1, day(last_day(month_start)))")

@@ -38,6 +38,24 @@ def place_series(blocks: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
     )
 
 
+def carried_across_years(series: DataFrame) -> DataFrame:
+    """Turn totals that count from 1 January into totals since the start, as the rest expects.
+
+    Each total gains the place's last totals of all earlier years.
+    """
+    closes_year = "year(get(days, i + 1)) > year(total.days)"
+    closings = f"filter(arrays_zip(days, totals), (total, i) -> {closes_year})"
+    carried = """zip_with(days, totals, (day, total) -> aggregate(
+        closings, total, (sum, closing) -> sum + IF(closing.days < day, closing.totals, 0)
+    ))"""
+    return (
+        # The generator keeps Spark from finding the closing totals again for every day.
+        series.withColumn("closings", F.expr(f"explode(array({closings}))"))
+        .withColumn("totals", F.expr(carried))
+        .drop("closings")
+    )
+
+
 def with_increments(series: DataFrame) -> DataFrame:
     """Add the array ``increments``: each total minus the one before; the first counts whole."""
     increments = "transform(totals, (total, i) -> total - coalesce(get(totals, i - 1), 0))"

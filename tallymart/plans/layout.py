@@ -50,7 +50,7 @@ class Measure:
 
     @property
     def reports(self) -> Table:
-        """The daily report that stands for each place and day."""
+        """The daily report that stands for each place and day, and the load that stored it."""
         return Table("stage", f"{self.name}_reports", "obs_month")
 
     @property
@@ -108,6 +108,10 @@ class Measure:
         """Each place's unbroken runs of reporting."""
         return Table("mart", f"{self.name}_reporting_runs")
 
+    def dashboard(self, name: str) -> Table:
+        """One of the tables behind a dashboard."""
+        return Table("mart", f"{self.name}_{name}")
+
 
 DEATHS = Measure("deaths")
 CASES = Measure("cases", restart_yearly=True)

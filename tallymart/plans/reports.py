@@ -16,7 +16,7 @@ from tallymart.operators import reports as operators
 from tallymart.operators.relational import split_by_keys
 from tallymart.plans.layout import Measure
 from tallymart.plans.marts import refresh_marts
-from tallymart.plans.stage import STAGE_KEY, override_with_reports
+from tallymart.plans.stage import STAGE_KEY, override_with_reports, require_keys
 from tallymart.session import for_each, run_together
 from tallymart.sources.warehouse import Load, partition_values
 
@@ -35,6 +35,7 @@ def merge_reports(
     ``followers`` then get the reports of the batch that have come to stand. A copy of a stored
     report never reaches them, and neither does a report issued before the stored one.
     """
+    require_keys(load, measure)
     load_no = load.number + 1
 
     def apply_usable() -> None:

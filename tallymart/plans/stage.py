@@ -1,6 +1,6 @@
-"""Writing the stage table."""
+"""Writing and reading the stage table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tallymart.errors import LayoutError
 from tallymart.functions.names import PLACE
 from tallymart.operators.relational import split_by_keys
-from tallymart.operators.reshape import long_rows, rejected_cells
+from tallymart.operators.reshape import blocks_of_long_rows, long_rows, rejected_cells, side_by_side
+from tallymart.operators.series import carried_across_years, place_series
 from tallymart.plans.layout import Measure
 from tallymart.session import for_each
-from tallymart.sources.warehouse import Load, partition_values
+from tallymart.sources.warehouse import Load, Snapshot, partition_values
 from tallymart.sources.yearly import WideTable
 
 STAGE_COLUMNS = ("obs_date", "value", "merge_action", "source_year")
@@ -23,6 +24,29 @@ def stage_keys(stage: DataFrame) -> list[str]:
     return [name for name in stage.columns if name not in STAGE_COLUMNS]
 
 
+def require_keys(snapshot: Snapshot, measure: Measure, keys: Collection[str] = PLACE) -> None:
+    """Refuse to go on if the stage table names its places by other columns than ``keys``."""
+    if snapshot.has(measure.stage):
+        stored = stage_keys(snapshot.read(measure.stage, []))
+        if set(stored) != set(keys):
+            raise LayoutError(f"{measure.stage} has keys {stored}, not {list(keys)}")
+
+
+def staged_series(snapshot: Snapshot, measure: Measure) -> DataFrame:
+    """Each place's current series, carried across years, for analyses of the loaded layers.
+
+    It includes reports that a stream has stored without rewriting the stage table.
+    """
+    stage = snapshot.read(measure.stage)
+    blocks = blocks_of_long_rows(stage, stage_keys(stage))
+    if snapshot.has(measure.reports):
+        sides = {"reported": blocks_of_long_rows(snapshot.read(measure.reports)), "filed": blocks}
+        totals = F.zip_with(*sides, lambda reported, filed: F.coalesce(reported, filed))
+        blocks = side_by_side(sides).withColumn("totals", totals)
+    series = place_series(blocks, stage_keys(stage))
+    return carried_across_years(series) if measure.restart_yearly else series
+
+
 def as_stage_rows(totals: DataFrame, merge_action: str | None = None) -> DataFrame:
     """Complete long rows to stage rows. ``merge_action`` stays null until a report meets a row."""
     action = F.lit(merge_action).cast("string")
@@ -31,15 +55,12 @@ def as_stage_rows(totals: DataFrame, merge_action: str | None = None) -> DataFra
 
 def stage_year(load: Load, measure: Measure, table: WideTable) -> None:
     """Replace one year of the stage table by a delivery. Stored reports still override it."""
-    if load.has(measure.stage):
-        stored_keys = stage_keys(load.read(measure.stage, []))
-        if set(stored_keys) != set(table.keys):
-            raise LayoutError(f"{table.source_file} has keys {list(table.keys)}, not {stored_keys}")
+    require_keys(load, measure, table.keys)
     load.replace_partitions(measure.stage, as_stage_rows(long_rows(table)), [table.year])
     reapply_reports(load, measure, [table.year])
 
 
-def reapply_reports(load: Load, measure: Measure, years: Sequence[int]) -> None:
+def reapply_reports(load: Load, measure: Measure, years: Collection[int]) -> None:
     """Let the stored reports, if any, override what files have just put into these ``years``."""
     if load.has(measure.reports):
         months = [month for month in load.partitions(measure.reports) if month // 100 in years]

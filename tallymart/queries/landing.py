@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymart.operators import landing
 from tallymart.operators.marts import monthly_fatality, place_months
 from tallymart.operators.reshape import ends_of_long_rows
+from tallymart.operators.series import carried_across_years, daily_increments, place_series
 from tallymart.plans.landing import landing_findings, load_landing, validate_landing
 from tallymart.plans.layout import CASES
 from tallymart.queries.inputs import (
@@ -178,6 +179,20 @@ def landing_rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.landed_rejected_cells(_accepted_rows(spark, data_dir))
 
 
+DAILY_NEW_CASES_SQL = f"""{LANDED_INCREMENTS_SQL}
+    SELECT {PLACE_SQL}, obs_date, (sum(new_count) OVER history)::BIGINT AS value, new_count,
+        (obs_date - lag(obs_date) OVER history)::INT AS days_covered
+    FROM increments
+    WINDOW history AS (PARTITION BY {PLACE_SQL} ORDER BY obs_date)
+"""
+
+
+def daily_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's new cases per day, and its cases since the start instead of since 1 January."""
+    yearly_totals = place_series(landing.landed_blocks(_accepted_rows(spark, data_dir)))
+    return daily_increments(carried_across_years(yearly_totals))
+
+
 MONTHLY_CASE_FATALITY_SQL = f"""{LANDED_INCREMENTS_SQL},
     cases AS (
         SELECT {PLACE_SQL}, year, month, sum(new_count) AS new_count FROM increments GROUP BY ALL

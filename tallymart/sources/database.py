@@ -6,6 +6,7 @@ go to a staging table first, are read back and checked, and only then reach thei
 transaction.
 """
 
+import logging
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
@@ -18,6 +19,8 @@ from pyspark.sql.types import DateType, IntegralType
 from tallymart.errors import VerificationError
 from tallymart.functions.names import checked_identifier
 
+logger = logging.getLogger(__name__)
+
 STAGING_ATTEMPTS = 3
 
 
@@ -133,6 +136,7 @@ class Database:
                 found = _fingerprint(self.read(staging).to(frame.schema.toNullable()))
                 if found == expected:
                     break
+                logger.warning("Discarding %s, which holds %s and not %s", staging, found, expected)
                 self.execute(f"DROP TABLE {staging}")
             else:
                 raise VerificationError(f"Wrote {expected} for {beside}, but read back {found}")

@@ -13,6 +13,7 @@ running. Nothing stored is ever deleted; see :meth:`Warehouse.unused_folders`.
 """
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Callable, Collection, Iterator
@@ -30,6 +31,8 @@ from tallymart.session import for_each
 from tallymart.sources.catalog import LAYERS, SparkCatalog
 from tallymart.sources.tables import local_table
 
+logger = logging.getLogger(__name__)
+
 # The key under which a table without partitions records its only folder.
 WHOLE = ""
 
@@ -175,6 +178,7 @@ class Load(Snapshot):
     def _record(
         self, table: Table, frame: DataFrame, written: dict[str, str], replaced: Collection[str]
     ) -> None:
+        logger.info("Wrote %s", table)
         with self._lock:
             kept = {key: path for key, path in self._folders(table).items() if key not in replaced}
             self._used.add(str(table))
@@ -235,6 +239,7 @@ class Warehouse:
             while record := load.on_top_of(self.snapshot()):
                 name = f"{record['number']:010}.json"
                 if files.create_text(self.spark, f"{self.root}/_commits", name, json.dumps(record)):
+                    logger.info("Committed load %d in %s", record["number"], self.root)
                     break
         if self.catalog:
             self.register_tables()

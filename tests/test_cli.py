@@ -109,3 +109,20 @@ def test_a_query_is_printed_or_stored(spark, run, files, tmp_path):
     assert "place_rank" in run(f"query top_places --input {files}")
     run(f"query mart_monthly --input {files} --output {tmp_path}/result")
     assert rows(spark.read.parquet(f"{tmp_path}/result")) == [(2020, 1, 19), (2020, 2, 5)]
+
+
+def test_a_query_takes_parameters(run, files):
+    period = "--param first_day=2020-02-01 --param last_day=2020-12-31"
+    selection = run(f"query select_series --input {files} --param country=Ardel {period}")
+    assert "2020-02-29" in selection and "2020-01-29" not in selection
+    countries = "--param countries=Ardel --param countries=Brisk"
+    assert "|19" in run(f"query parameterized_select --input {files} {countries} --param year=2020")
+    assert "takes ['places']" in run(f"query top_places --input {files} --param k=3", exit_code=1)
+
+
+def test_reloading_a_year_from_a_file_of_any_name(run, files, layers, monthly):
+    run(f"load --input {files} {layers} --measure deaths")
+    corrected = write_text(files / "corrected.csv", YEARLY_FILE.replace("n/a", "11"))
+    run(f"reload-year --input {corrected} --year 2020 {layers} --measure deaths")
+    assert monthly() == [(2020, 1, 19), (2020, 2, 7)]
+    assert "mart.deaths_snapshot" in run(f"dashboard {layers} --measure deaths")
