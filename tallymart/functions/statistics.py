@@ -24,5 +24,7 @@ def sorted_percentile(ascending: str, fraction: float) -> Column:
 
 def correlation(left: str, right: str) -> Column:
     """Pearson's coefficient as an aggregate; null if either column is constant."""
+    # Rounding can give a constant column a tiny spread, so the test is made on its range.
+    both_vary = (F.min(left) < F.max(left)) & (F.min(right) < F.max(right))
     spread = F.stddev_pop(left) * F.stddev_pop(right)
-    return ratio(F.covar_pop(left, right), spread)
+    return F.when(both_vary, ratio(F.covar_pop(left, right), spread))

@@ -23,6 +23,9 @@ logger = logging.getLogger(__name__)
 
 STAGING_ATTEMPTS = 3
 
+# The remainder by a prime is a hash of integers that every database can compute.
+HASH_PRIME = 10_007
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -71,15 +74,18 @@ class Database:
         return DIALECTS.get(self.url.split(":")[1], Dialect())
 
     def read(self, table: str, ranges: Ranges | None = None) -> DataFrame:
-        """Read a table over several connections, by default split on its first integer or date."""
-        return self._read_ranges(_checked(table), ranges)
+        """Read a table over several connections, by default split on its first integer or date.
+
+        Give ``ranges`` where the table has an index that they can use.
+        """
+        source = _checked(table)
+        return self._read_ranges(source, ranges) if ranges else self._read_split(source)
 
     def read_matching(self, table: str, key_table: str, key: str) -> DataFrame:
         """Read the rows of ``table`` whose ``key`` is in ``key_table``; the database picks them."""
         column = _column(key)
         wanted = f"{column} IN (SELECT {column} FROM {_checked(key_table)})"
-        matching = f"(SELECT * FROM {_checked(table)} WHERE {wanted}) matching"
-        return self._read_ranges(matching, self._with_bounds(key_table, Ranges(key)))
+        return self._read_split(f"(SELECT * FROM {_checked(table)} WHERE {wanted}) matching")
 
     def query(self, statement: str) -> DataFrame:
         """Run a SELECT with a small result in the database, over one connection."""
@@ -221,14 +227,23 @@ class Database:
         options = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": True}
         return self.spark.read.format("jdbc").options(**{**options, **self.properties})
 
-    def _read_ranges(self, source: str, ranges: Ranges | None) -> DataFrame:
+    def _read_split(self, source: str) -> DataFrame:
+        whole = self._reader().option("dbtable", source).load()
+        for column in whole.schema:
+            if isinstance(column.dataType, DateType):
+                return self._read_ranges(source, Ranges(column.name))
+            if isinstance(column.dataType, IntegralType):
+                return self._read_buckets(source, column.name)
+        return whole
+
+    def _read_buckets(self, source: str, column: str) -> DataFrame:
+        """Deal all rows out by a hash: one outlying number would leave most even ranges empty."""
+        hashed = f"ABS(MOD(COALESCE({_column(column)}, 0), {HASH_PRIME}))"
+        buckets = [f"MOD({hashed}, {self.connections}) = {n}" for n in range(self.connections)]
+        return self._reader().jdbc(self.url, source, predicates=buckets)
+
+    def _read_ranges(self, source: str, ranges: Ranges) -> DataFrame:
         reader = self._reader().option("dbtable", source)
-        if ranges is None:
-            schema = reader.load().schema
-            splittable = [c.name for c in schema if isinstance(c.dataType, IntegralType | DateType)]
-            if not splittable:
-                return reader.load()
-            ranges = Ranges(splittable[0])
         ranges = self._with_bounds(source, ranges)
         if ranges.lower is None or ranges.upper is None:
             return reader.load()

@@ -30,6 +30,8 @@ class CsvFormat:
             "header": True,
             "sep": self.separator,
             "escape": '"',
+            # Left at its default, this would swallow NUL characters inside quotes.
+            "charToEscapeQuoteEscaping": '"',
             "multiLine": self.multi_line,
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,

@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymart.errors import VerificationError
 from tallymart.sources.database import Database, Ranges
@@ -77,6 +78,14 @@ def test_ranges_lose_and_double_no_row(spark, database, ranges):
     assert rows(frame) == days
 
 
+def test_an_outlying_id_does_not_leave_all_rows_to_one_connection(spark, database):
+    ids = [(None,), (-(2**63),), *((3 * number,) for number in range(-9000, 9000, 20)), (2**62,)]
+    database.append(spark.createDataFrame(ids, "id bigint"), "raw.ids")
+    frame = database.read("raw.ids")
+    assert rows(frame) == ids
+    assert max(rows(frame.groupBy(F.spark_partition_id()).count(), "count")) < (len(ids) / 2,)
+
+
 def test_filters_and_columns_reach_the_database(database, named):
     database.append(named((1, "a")), "raw.names")
     plan = physical_plan(database.read("raw.names").where("id > 0").select("id"))

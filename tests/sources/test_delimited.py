@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -9,13 +11,22 @@ from tests.helpers import rows, setting, write_text
 
 
 @pytest.mark.parametrize("separator", [",", ";"])
-def test_any_text_survives_a_round_trip(spark, tmp_path, separator):
+def test_typed_rows_survive_a_round_trip(spark, tmp_path, separator):
     users = spark.createDataFrame(USERS, USER_SCHEMA)
     path, csv_format = str(tmp_path / "users"), CsvFormat(separator, multi_line=True)
     write_csv(users, path, csv_format)
     assert rows(read_csv(spark, path, csv_format, USER_SCHEMA)) == rows(users.replace("", None))
 
 
+def test_all_short_texts_of_special_characters_survive(spark, tmp_path):
+    special = ',"\\\n\r\t #\0\N{BYTE ORDER MARK}'
+    texts = ["".join(text) for length in (1, 2, 3) for text in product(special, repeat=length)]
+    pairs = [pair for text in texts for pair in [(text, text), (text, None), (None, text)]]
+    frame, path = spark.createDataFrame(pairs, "a string, b string"), str(tmp_path / "texts")
+    write_csv(frame, path, CsvFormat(multi_line=True))
+    assert rows(read_csv(spark, path, CsvFormat(multi_line=True))) == rows(frame)
+
+
 def test_without_a_schema_all_is_text_under_the_header(spark, tmp_path):
     path = write_text(tmp_path / "a.csv", '\N{BYTE ORDER MARK}name,"1,5"\n x ,007\n,\n')
     frame = read_csv(spark, path)
