@@ -15,7 +15,7 @@ from tallymart.functions.dates import FILE_HEADER, DateFormat
 from tallymart.functions.fields import split_fields
 from tallymart.functions.names import COUNTRY, PLACE, PROVINCE, clean_name
 from tallymart.operators.relational import lookup_join
-from tallymart.operators.reshape import DAYS_IN_BLOCK, block_days, month_blocks
+from tallymart.operators.reshape import DAYS_IN_BLOCK, month_blocks
 from tallymart.sources.delimited import BYTE_ORDER_MARK
 
 HEADER_LINE = 1
@@ -161,11 +161,6 @@ def landed_blocks(rows: DataFrame) -> DataFrame:
     )
 
 
-def landed_totals(rows: DataFrame) -> DataFrame:
-    """From :func:`accepted_rows`, the largest ``value`` of each place and ``obs_date`` with any."""
-    return block_days(landed_blocks(rows)).where("value IS NOT NULL")
-
-
 def landed_rejected_cells(rows: DataFrame) -> DataFrame:
     """Every cell of :func:`accepted_rows` under a date that is neither a count nor blank."""
     return (

@@ -121,10 +121,22 @@ def side_by_side(blocks: Mapping[str, DataFrame], keys: Sequence[str] = PLACE) -
 
 
 def block_days(blocks: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
-    """One row per place and calendar day of its blocks: ``obs_date`` and ``value``, maybe null."""
+    """One row per place and calendar day of its blocks: ``obs_date`` and ``value``, maybe null.
+
+    Each task gives its rows by place and date, so that readers of the written files can skip most
+    of them. Sorting the blocks instead of the days makes that nearly free.
+    """
     month_totals = F.expr("slice(totals, 1, day(last_day(month_start)))")
-    days = blocks.select(*keys, "month_start", F.posexplode(month_totals).alias("__day", "value"))
-    return days.select(*keys, F.date_add("month_start", "__day").alias("obs_date"), "value")
+    return (
+        blocks.sortWithinPartitions(*keys, "month_start")
+        .select(*keys, "month_start", F.posexplode(month_totals).alias("__day", "value"))
+        .select(*keys, F.date_add("month_start", "__day").alias("obs_date"), "value")
+    )
+
+
+def merged_blocks(*blocks: DataFrame) -> DataFrame:
+    """Several sets of month blocks as one, in which the largest total of a day stands."""
+    return month_blocks(union_all(blocks).withColumnRenamed("totals", "counts"))
 
 
 def long_rows(table: WideTable) -> DataFrame:
@@ -185,6 +197,16 @@ def ends_of_long_rows(rows: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame
     )
 
 
+def ends_of_blocks(blocks: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
+    """Month ends from month blocks."""
+    last_day = "array_max(transform(totals, (total, day) -> IF(total IS NULL, NULL, day)))"
+    return blocks.where("array_max(totals) IS NOT NULL").selectExpr(
+        *map(quoted, keys),
+        f"month_start + {last_day} AS level_date",
+        f"totals[{last_day}] AS level_end",
+    )
+
+
 def wide_rows(
     rows: DataFrame,
     first_day: date,

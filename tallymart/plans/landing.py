@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.functions.names import PLACE
 from tallymart.operators import landing
 from tallymart.operators.landing import HEADER_LINE, LINE_DEFECTS, LandingFormat
+from tallymart.operators.relational import split_by_keys
+from tallymart.operators.reshape import block_days, blocks_of_long_rows, merged_blocks
 from tallymart.plans.layout import Measure
 from tallymart.plans.marts import rebuild_marts
-from tallymart.plans.stage import STAGE_KEY, as_stage_rows, merge_by_year, reapply_reports
-from tallymart.session import run_together
-from tallymart.sources.warehouse import Load, Snapshot, Table, Warehouse
+from tallymart.plans.stage import as_stage_rows, reapply_reports, require_keys
+from tallymart.session import for_each, run_together
+from tallymart.sources.warehouse import Load, Snapshot, Table, Warehouse, partition_values
 
 # The batch number of a load of the whole folder. Streams count theirs from 0.
 FULL_LOAD = -1
@@ -35,12 +38,13 @@ def merge_files(
     The largest total of a place and day stands. What cannot be loaded is set aside under
     ``batch_no``, replacing an earlier try of that batch.
     """
+    require_keys(load, measure)
     files = load.materialize(landing.judged_files(lines, form))
     rows = landing.accepted_rows(lines, load.materialize(landing.file_layouts(files, form)), form)
     bad_cells = landing.landed_rejected_cells(rows)
     years, *_ = run_together(
         load.spark,
-        lambda: _merge_totals(load, measure, as_stage_rows(landing.landed_totals(rows))),
+        lambda: _merge_blocks(load, measure, landing.landed_blocks(rows)),
         lambda: _set_aside(load, measure.rejected_fields, bad_cells, batch_no),
         lambda: _quarantine(load, measure, lines, files, form, batch_no),
     )
@@ -48,15 +52,33 @@ def merge_files(
     return years
 
 
-def _merge_totals(load: Load, measure: Measure, totals: DataFrame) -> list[int]:
-    if load.has(measure.stage):
-        return merge_by_year(load, measure, totals, _largest_value)
-    load.replace(measure.stage, totals)
-    return load.partitions(measure.stage)
+def _merge_blocks(load: Load, measure: Measure, blocks: DataFrame) -> list[int]:
+    """Merge year by year. The stored rows of places that the files do not name are only copied."""
+    if not load.has(measure.stage):
+        load.replace(measure.stage, _stage_rows(blocks))
+        return load.partitions(measure.stage)
+
+    observed = blocks.where("array_max(totals) IS NOT NULL")
+    by_year = load.materialize(observed.withColumn("year", F.year("month_start")), "year")
+    stored_years = load.partitions(measure.stage)
+
+    def merge_year(year: int) -> None:
+        landed = by_year.where(F.col("year") == year).drop("year")
+        if year in stored_years:
+            met, untouched = split_by_keys(load.read(measure.stage, [year]), landed, PLACE)
+            settled = merged_blocks(blocks_of_long_rows(met), landed)
+            rows = untouched.unionByName(_stage_rows(settled))
+        else:
+            rows = _stage_rows(landed)
+        load.replace_partitions(measure.stage, rows, [year])
+
+    years = partition_values(by_year, "year")
+    for_each(load.spark, merge_year, years)
+    return years
 
 
-def _largest_value(rows: DataFrame) -> DataFrame:
-    return as_stage_rows(rows.groupBy(*STAGE_KEY).agg(F.max("value").alias("value")))
+def _stage_rows(blocks: DataFrame) -> DataFrame:
+    return as_stage_rows(block_days(blocks).where("value IS NOT NULL"))
 
 
 def validate_landing(

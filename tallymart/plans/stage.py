@@ -1,6 +1,6 @@
 """Writing and reading the stage table."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,10 +77,20 @@ def override_with_reports(load: Load, measure: Measure, standing: DataFrame) ->
     """Make the value of each ``standing`` report the total of its place and day, even if lower.
 
     The row's ``merge_action`` becomes 'inserted' if no file gave it a total, 'updated' if a report
-    has changed that total, and 'kept' if the reports agree with it.
+    has changed that total, and 'kept' if the reports agree with it. Each year is merged on its own,
+    so an old year with a few corrections needs no shuffle, whatever the current one receives.
     """
-    incoming = as_stage_rows(standing.select(*STAGE_KEY, "value"), merge_action="incoming")
-    merge_by_year(load, measure, incoming, _reported_value)
+    dated = standing.withColumn("source_year", F.expr("int(obs_month DIV 100)"))
+    incoming = dated.selectExpr(*STAGE_KEY, "value", "'incoming' AS merge_action", "source_year")
+
+    def merge_year(year: int) -> None:
+        reports = incoming.where(F.col("source_year") == year)
+        met, untouched = split_by_keys(load.read(measure.stage, [year]), reports, STAGE_KEY)
+        merged = untouched.unionByName(_reported_value(met.unionByName(reports)))
+        load.replace_partitions(measure.stage, merged, [year])
+
+    load.create_if_missing(measure.stage, like=incoming)
+    for_each(load.spark, merge_year, partition_values(incoming, "source_year"))
 
 
 def _reported_value(rows: DataFrame) -> DataFrame:
@@ -100,28 +110,3 @@ def _reported_value(rows: DataFrame) -> DataFrame:
         .withColumn("merge_action", F.expr(action))
         .select(*PLACE, *STAGE_COLUMNS)
     )
-
-
-def merge_by_year(
-    load: Load, measure: Measure, incoming: DataFrame, settle: Callable[[DataFrame], DataFrame]
-) -> list[int]:
-    """Merge stage rows into the stage table, and return the years that they touch.
-
-    ``settle`` reduces the rows of one key to one. Each year is merged on its own, so an old year
-    that receives a few corrections is rewritten without a shuffle, whatever the current one gets.
-    """
-    by_year = load.materialize(incoming, partition_by="source_year")
-    stored_years = load.partitions(measure.stage)
-
-    def merge_year(year: int) -> None:
-        rows = by_year.where(F.col("source_year") == year)
-        if year in stored_years:
-            met, untouched = split_by_keys(load.read(measure.stage, [year]), rows, STAGE_KEY)
-            merged = untouched.unionByName(settle(met.unionByName(rows)))
-        else:
-            merged = settle(rows)
-        load.replace_partitions(measure.stage, merged, [year])
-
-    years = partition_values(by_year, "source_year")
-    for_each(load.spark, merge_year, years)
-    return years

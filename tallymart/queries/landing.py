@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.operators import landing
 from tallymart.operators.marts import monthly_fatality, place_months
-from tallymart.operators.reshape import ends_of_long_rows
+from tallymart.operators.reshape import ends_of_blocks
 from tallymart.operators.series import carried_across_years, daily_increments, place_series
 from tallymart.plans.landing import landing_findings, load_landing, validate_landing
 from tallymart.plans.layout import CASES
@@ -208,7 +208,7 @@ MONTHLY_CASE_FATALITY_SQL = f"""{LANDED_INCREMENTS_SQL},
 
 def monthly_case_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's monthly deaths from the yearly files against its cases from landed files."""
-    case_ends = ends_of_long_rows(landing.landed_totals(_accepted_rows(spark, data_dir)))
+    case_ends = ends_of_blocks(landing.landed_blocks(_accepted_rows(spark, data_dir)))
     cases = place_months(case_ends, restart_yearly=CASES.restart_yearly)
     return monthly_fatality(cases, months_of(read_years(spark, data_dir)))
 

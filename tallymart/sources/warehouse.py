@@ -126,6 +126,11 @@ class Load(Snapshot):
         """Compute ``frame`` once, for use until the load ends."""
         return materialize(frame, self.scratch, partition_by)
 
+    def create_if_missing(self, table: Table, like: DataFrame) -> None:
+        """Begin a partitioned table with the columns of ``like`` and no rows, unless it exists."""
+        if not self.has(table):
+            self._record(table, like, written={}, replaced=())
+
     def replace(self, table: Table, frame: DataFrame) -> None:
         """Make ``frame`` the whole content of the table."""
         if table.partition_by:
