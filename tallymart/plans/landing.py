@@ -11,6 +11,7 @@ from tallymart.operators.reshape import block_days, blocks_of_long_rows, merged_
 from tallymart.plans.layout import Measure
 from tallymart.plans.marts import rebuild_marts
 from tallymart.plans.stage import as_stage_rows, reapply_reports, require_keys
+from tallymart.plans.yearly import Progress
 from tallymart.session import for_each, run_together
 from tallymart.sources.warehouse import Load, Snapshot, Table, Warehouse, partition_values
 
@@ -24,6 +25,8 @@ def load_landing(
     """Rebuild a measure's quarantine, stage table and marts from all lines of a landing folder."""
     quarantine = (measure.refused_files, measure.rejected_lines, measure.rejected_fields)
     with warehouse.load() as load:
+        if Progress.read(load, measure).runs:
+            raise ValueError(f"{measure.stage} holds yearly files; give the folder its own measure")
         for table in (measure.stage, *quarantine):
             load.drop(table)
         merge_files(load, measure, lines, form)

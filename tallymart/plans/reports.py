@@ -32,26 +32,40 @@ def merge_reports(
 ) -> None:
     """Store the report that stands for each place and day, and quarantine unusable ones.
 
-    ``followers`` then get the reports of the batch that have come to stand. A copy of a stored
-    report never reaches them, and neither does a report issued before the stored one.
+    Each of the ``followers`` then gets the reports that have come to stand since it last ran, so
+    one that sat out some batches catches up. A copy of a stored report never reaches a follower,
+    and neither does a report issued before the stored one.
     """
     require_keys(load, measure)
-    load_no = load.number + 1
 
     def apply_usable() -> None:
-        totals = (
-            with_clean_place(operators.usable(reports, measure.name))
-            .select(*STAGE_KEY, *operators.PRECEDENCE, F.col(measure.name).alias("value"))
-            .withColumns({"load_no": F.lit(load_no), "obs_month": month_key("obs_date")})
-        )
-        months = load.merge(measure.reports, totals, _standing_totals)
-        if followers:
-            news = load.read(measure.reports, months).where(F.col("load_no") == load_no)
-            for_each(load.spark, lambda follow: follow(load, measure, news), followers)
+        _store_standing(load, measure, reports)
+        for_each(load.spark, partial(_catch_up, load, measure), followers)
 
     run_together(load.spark, apply_usable, lambda: _quarantine(load, measure, reports))
 
 
+def _store_standing(load: Load, measure: Measure, reports: DataFrame) -> None:
+    """Merge the usable reports, and note for each month the last load that touched it."""
+    table, load_no = measure.reports, load.number + 1
+    totals = (
+        with_clean_place(operators.usable(reports, measure.name))
+        .select(*STAGE_KEY, *operators.PRECEDENCE, F.col(measure.name).alias("value"))
+        .withColumns({"load_no": F.lit(load_no), "obs_month": month_key("obs_date")})
+    )
+    touched = {str(month): load_no for month in load.merge(table, totals, _standing_totals)}
+    load.notes[str(table)] = load.notes.get(str(table), {}) | touched
+
+
+def _catch_up(load: Load, measure: Measure, follow: Follower) -> None:
+    bookmark = f"{measure.reports}/{follow.__name__}"
+    seen = load.notes.get(bookmark, {}).get("load_no", 0)
+    last_touched = load.notes[str(measure.reports)]
+    months = [int(month) for month, load_no in last_touched.items() if load_no > seen]
+    follow(load, measure, load.read(measure.reports, months).where(F.col("load_no") > seen))
+    load.notes[bookmark] = {"load_no": max(last_touched.values(), default=0)}
+
+
 def _standing_totals(totals: DataFrame) -> DataFrame:
     """Among the copies of a standing report, the one from the earliest load stays."""
     ranked = totals.withColumn("seniority", -F.col("load_no"))

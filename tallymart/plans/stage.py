@@ -47,9 +47,9 @@ def staged_series(snapshot: Snapshot, measure: Measure) -> DataFrame:
     return carried_across_years(series) if measure.restart_yearly else series
 
 
-def as_stage_rows(totals: DataFrame, merge_action: str | None = None) -> DataFrame:
+def as_stage_rows(totals: DataFrame) -> DataFrame:
     """Complete long rows to stage rows. ``merge_action`` stays null until a report meets a row."""
-    action = F.lit(merge_action).cast("string")
+    action = F.lit(None).cast("string")
     return totals.withColumns({"merge_action": action, "source_year": F.year("obs_date")})
 
 

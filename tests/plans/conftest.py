@@ -6,7 +6,7 @@ from tallymart.plans.layout import DEATHS
 from tallymart.plans.yearly import load_years
 from tests.helpers import yearly_folder
 
-# South has no row in 2021, and the header of that year has the keys the other way round.
+# South has no row in 2021, and the header of that year has the keys in the other order.
 FILES = {
     2020: """
         Country/Region;Province/State;11/30/20;12/30/20;12/31/20

@@ -1,6 +1,8 @@
+import pytest
+
 from tallymart.operators.landing import LandingFormat
 from tallymart.plans.landing import landing_findings, load_landing
-from tallymart.plans.layout import CASES
+from tallymart.plans.layout import CASES, DEATHS
 from tallymart.sources.landing import read_lines
 from tests.helpers import rows, write_text
 
@@ -35,3 +37,9 @@ def test_a_folder_of_refused_files_gives_an_empty_mart(spark, warehouse, tmp_pat
     write_text(tmp_path / "landing" / "commas.csv", FILES["b/commas.csv"])
     load_landing(warehouse, CASES, read_lines(spark, str(tmp_path / "landing")), FORMAT)
     assert rows(warehouse.read(CASES.monthly)) == []
+
+
+def test_a_landing_folder_does_not_replace_loaded_yearly_files(spark, loaded, folder, monthly):
+    with pytest.raises(ValueError, match="holds yearly files"):
+        load_landing(loaded, DEATHS, read_lines(spark, folder.path))
+    assert rows(loaded.read(DEATHS.monthly)) == monthly

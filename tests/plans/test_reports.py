@@ -5,6 +5,7 @@ from tallymart.plans.layout import DEATHS
 from tallymart.plans.marts import rebuild_marts
 from tallymart.plans.reports import merge_reports
 from tallymart.plans.yearly import load_years
+from tallymart.sources.warehouse import Warehouse
 from tests.helpers import report_frame, rows
 
 REPORTS = [
@@ -19,9 +20,9 @@ REPORTS = [
 ]
 
 
-def merge(warehouse, reports):
+def merge(warehouse, reports, **options):
     with warehouse.load() as load:
-        merge_reports(load, DEATHS, report_frame(warehouse.spark, reports))
+        merge_reports(load, DEATHS, report_frame(warehouse.spark, reports), **options)
 
 
 def contents(warehouse):
@@ -62,3 +63,12 @@ def test_replays_rebuilds_and_reloads_change_nothing(loaded, folder):
     assert contents(loaded) == merged
     load_years(loaded, DEATHS, [folder.read(2021)])
     assert contents(loaded) == merged
+
+
+def test_tables_that_sat_out_a_batch_catch_up_with_the_next(spark, loaded, folder, tmp_path):
+    merge(loaded, REPORTS)
+    batched = Warehouse(spark, str(tmp_path / "batched"))
+    load_years(batched, DEATHS, folder.read_all())
+    merge(batched, REPORTS[1::2], followers=[])
+    merge(batched, REPORTS[::2])
+    assert contents(batched) == contents(loaded)
