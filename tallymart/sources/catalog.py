@@ -5,7 +5,7 @@ A lookup that fails raises an error; it is never reported as an empty list.
 
 import json
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -114,10 +114,12 @@ class SparkCatalog:
         location: str,
         folders: Mapping[str, str],
         partition_by: str | None = None,
+        in_place: Collection[str] = (),
     ) -> None:
         """Create or update an external Parquet table; no file is touched.
 
-        ``folders`` lie inside ``location``: one per partition value, or a single one.
+        ``folders`` lie inside ``location``: one per partition value, or a single one. Those that
+        the table is known to use already, ``in_place``, cost no statement.
         """
         name = self.name(schema, table)
         paths = {value: _literal(f"{location}/{folder}") for value, folder in folders.items()}
@@ -128,7 +130,8 @@ class SparkCatalog:
             layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
             self.spark.sql(f"CREATE TABLE {name} ({fields}) USING parquet {layout} LOCATION {home}")
         if partition_by:
-            self._point_partitions(name, {f"{partition_by}={v}": p for v, p in paths.items()})
+            moved = {value for value, folder in folders.items() if folder not in in_place}
+            self._point_partitions(name, partition_by, paths, moved)
         elif existed:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {home}")
         self.spark.catalog.refreshTable(name)
@@ -145,12 +148,16 @@ class SparkCatalog:
         self.spark.sql(f"DROP TABLE {name}")
         return False
 
-    def _point_partitions(self, name: str, paths: Mapping[str, str]) -> None:
-        known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        changes = [f"PARTITION ({spec}) SET LOCATION {paths[spec]}" for spec in known & set(paths)]
-        if added := [f"PARTITION ({spec}) LOCATION {paths[spec]}" for spec in set(paths) - known]:
+    def _point_partitions(
+        self, name: str, column: str, paths: Mapping[str, str], moved: set[str]
+    ) -> None:
+        listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+        known = {row.partition.removeprefix(f"{column}=") for row in listed}
+        spec = {value: f"PARTITION ({column} = {value})" for value in known | set(paths)}
+        changes = [f"{spec[value]} SET LOCATION {paths[value]}" for value in known & moved]
+        if added := [f"{spec[value]} LOCATION {paths[value]}" for value in set(paths) - known]:
             changes.append(f"ADD {' '.join(added)}")
-        if gone := [f"PARTITION ({spec})" for spec in known - set(paths)]:
+        if gone := [spec[value] for value in known - set(paths)]:
             changes.append(f"DROP {', '.join(gone)}")
         for change in changes:
             self.spark.sql(f"ALTER TABLE {name} {change}")

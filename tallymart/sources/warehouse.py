@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -216,6 +217,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, catalog: SparkCatalog | None = None) -> None:
         self.spark, self.root, self.catalog = spark, files.qualified(spark, root), catalog
         self._registered: dict[str, dict] = {}
+        self._catalog_lock = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -251,20 +253,25 @@ class Warehouse:
 
     def register_tables(self) -> None:
         """Bring the catalog up to date, for example in a new session without a metastore."""
-        if not self._registered:
-            self.catalog.create_schemas(LAYERS, self.root)
-        snapshot = self.snapshot()
-
-        def register(table: Table) -> None:
-            entry = snapshot.tables[str(table)]
-            if entry != self._registered.get(str(table)):
-                schema, location = StructType.fromJson(entry["schema"]), snapshot.location(table)
-                self.catalog.point_table(
-                    table.layer, table.name, schema, location, entry["folders"], table.partition_by
-                )
-
-        for_each(self.spark, register, snapshot.stored_tables())
-        self._registered = snapshot.tables
+        with self._catalog_lock:
+            if not self._registered:
+                self.catalog.create_schemas(LAYERS, self.root)
+            snapshot = self.snapshot()
+            for_each(self.spark, partial(self._register, snapshot), snapshot.stored_tables())
+
+    def _register(self, snapshot: Snapshot, table: Table) -> None:
+        entry, before = snapshot.tables[str(table)], self._registered.get(str(table), {})
+        if entry != before:
+            self.catalog.point_table(
+                table.layer,
+                table.name,
+                StructType.fromJson(entry["schema"]),
+                snapshot.location(table),
+                entry["folders"],
+                table.partition_by,
+                in_place=set(before.get("folders", {}).values()),
+            )
+            self._registered[str(table)] = entry
 
     def unused_folders(self) -> list[str]:
         """Version folders that the newest commit does not use, for a retention policy to remove.

@@ -1,7 +1,10 @@
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallymart.errors import ConcurrentLoadError
+from tallymart.session import for_each
 from tallymart.sources.warehouse import Table, Warehouse
 from tests.helpers import rows
 
@@ -99,3 +102,15 @@ def test_the_catalog_follows_every_commit(spark, tmp_path, catalog, values):
         for table in (WHOLE, YEARLY):
             assert rows(spark.table(catalog.name(table.layer, table.name))) == content
     assert sorted(catalog.schemas()) == ["mart", "raw", "stage"]
+
+
+def test_loads_that_commit_at_the_same_moment_all_reach_the_catalog(spark, tmp_path, catalog):
+    warehouse, together = Warehouse(spark, str(tmp_path), catalog), Barrier(4, timeout=120)
+
+    def load_table(name: str) -> None:
+        with warehouse.load() as load:
+            load.replace(Table("mart", name), spark.range(1))
+            together.wait()
+
+    for_each(spark, load_table, "abcd")
+    assert sorted(catalog.tables("mart")) == list("abcd")
