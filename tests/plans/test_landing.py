@@ -1,9 +1,14 @@
+from itertools import cycle
+
+import pandas as pd
 import pytest
 
 from tallymart.operators.landing import LandingFormat
 from tallymart.plans.landing import landing_findings, load_landing
 from tallymart.plans.layout import CASES, DEATHS
+from tallymart.queries.landing import LANDING_FOLDER_ETL_SQL, LANDING_VALIDATION_SQL
 from tallymart.sources.landing import read_lines
+from tests.comparing import assert_matches_sql
 from tests.helpers import rows, write_text
 
 FORMAT = LandingFormat("|", country_header="Land", province_header="Kreis")
@@ -43,3 +48,15 @@ def test_a_landing_folder_does_not_replace_loaded_yearly_files(spark, loaded, fo
     with pytest.raises(ValueError, match="holds yearly files"):
         load_landing(loaded, DEATHS, read_lines(spark, folder.path))
     assert rows(loaded.read(DEATHS.monthly)) == monthly
+
+
+def test_real_files_load_like_the_table_of_their_lines(spark, warehouse, sample_dir, tmp_path):
+    lines = pd.read_parquet(f"{sample_dir}/landing_lines.parquet").sort_values("line_no")
+    for line_end, (name, texts) in zip(cycle(["\n", "\r\n"]), lines.groupby("file_path").line_text):
+        path = tmp_path / "landing" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes("".join(texts + line_end).encode())
+    load_landing(warehouse, CASES, read_lines(spark, str(tmp_path / "landing")))
+    assert_matches_sql(warehouse.read(CASES.monthly), sample_dir, LANDING_FOLDER_ETL_SQL)
+    findings = landing_findings(warehouse.snapshot(), CASES)
+    assert_matches_sql(findings, sample_dir, LANDING_VALIDATION_SQL)

@@ -109,3 +109,19 @@ def test_a_crash_around_the_commit_loses_and_doubles_nothing(deliver, warehouse,
     deliver(start_intake_monitor, (2, None, "2023-03-01", 1, "2023-03-02"))
     assert rows(warehouse.read(DEATHS.intake), "report_count") == [(2,)]
     assert rows(warehouse.read(DEATHS.reporting_runs), "report_count") == [(2,)]
+
+
+def test_with_an_interval_the_stream_keeps_running(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    reports = stream_reports(spark, str(inbox))
+    stream = start_report_merge(reports, warehouse, DEATHS, every="1 second")
+    try:
+        for number in (1, 2):
+            report = (number, None, "2023-03-01", number, "2023-03-02")
+            report_frame(spark, [report]).write.parquet(f"{inbox}/delivery_{number}")
+            stream.processAllAvailable()
+            assert rows(warehouse.read(DEATHS.reports), "value") == [(number,)]
+        assert stream.isActive
+    finally:
+        stream.stop()
