@@ -54,7 +54,7 @@ def build_parser() -> ArgumentParser:
 
     add(commands.dashboard, _warehouse, _measure)
     add(commands.reconcile, _warehouse, _measure)
-    add(commands.unused_folders, _warehouse)
+    add(commands.unused_paths, _warehouse)
 
     export = add(commands.export, _warehouse, _measure)
     export.add_argument("--output", required=True, help="folder for the yearly files")

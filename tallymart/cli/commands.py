@@ -107,10 +107,10 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
     _show(ledger.orderBy("source_year"))
 
 
-def unused_folders(spark: SparkSession, args: Namespace) -> None:
-    """Print the warehouse's folders that no table uses any more."""
-    for folder in _warehouse(spark, args).unused_folders():
-        print(folder)
+def unused_paths(spark: SparkSession, args: Namespace) -> None:
+    """Print the warehouse's folders and commit records that no table needs any more."""
+    for path in _warehouse(spark, args).unused_paths():
+        print(path)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:

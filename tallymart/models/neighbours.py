@@ -26,6 +26,9 @@ send_with_tasks(__name__)
 # Bounds the pivots and the table of cell sizes, both of which are broadcast.
 MAX_CELLS = 2**16
 
+# Cells that are smaller on average would only put borders between neighbours.
+MIN_CELL_SIZE = 48
+
 # The number of similarities that a task computes at a time.
 BLOCK_SIZE = 2**22
 
@@ -80,7 +83,7 @@ def _pick_pivots(points: DataFrame) -> np.ndarray:
     total = points.count()
     if not total:
         return np.empty((0, 0))
-    cells = min(math.isqrt(total), MAX_CELLS)
+    cells = min(math.isqrt(total), math.ceil(total / MIN_CELL_SIZE), MAX_CELLS)
     lot = place_hash() / 2.0**64 + 0.5
     drawn = points.where(lot <= (2 * cells + 32) / total).orderBy(lot).limit(cells)
     return np.unique(_unit_rows([row.shape for row in drawn.collect()]), axis=0)

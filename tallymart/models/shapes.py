@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.names import PLACE
 from tallymart.scratch import materialize
+from tallymart.session import for_each
 
 
 def monthly_curves(
@@ -33,16 +34,22 @@ def monthly_curves(
     )
 
 
-def shape_clusters(curves: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
+def shape_clusters(curves: DataFrame, clusters: int = 6, starts: int = 3) -> DataFrame:
     """Group :func:`monthly_curves` by k-means; adds ``cluster_no`` and ``distance`` to its mean.
 
-    All cluster numbers are used if there are that many different shapes.
+    One start can spend its clusters on outliers, so the tightest of several ``starts`` is kept. All
+    cluster numbers are used if there are that many different shapes.
     """
     points = materialize(curves).withColumn("features", array_to_vector("shape"))
     if points.isEmpty():
         return points.selectExpr(*curves.columns, "0 AS cluster_no", "0D AS distance")
-    k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_no")
-    assigned = k_means.fit(points).transform(points)
+
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_no")
+        return k_means.fit(points)
+
+    models = for_each(curves.sparkSession, fit, range(starts))
+    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     means = _cluster_means(assigned)
     # k-means can leave a cluster empty, for one when most places share a single shape.
     for empty in sorted(set(range(clusters)) - set(means)):

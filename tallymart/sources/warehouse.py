@@ -9,7 +9,7 @@ one small record that names the current folder of every table and partition::
     <root>/_commits/0000000007.json
 
 Readers follow the newest record, so they never see the files of a load that failed or is still
-running. Nothing stored is ever deleted; see :meth:`Warehouse.unused_folders`.
+running. Nothing stored is ever deleted; see :meth:`Warehouse.unused_paths`.
 """
 
 import json
@@ -244,7 +244,7 @@ class Warehouse:
         """Publish a load. Loads that use different tables may overlap in time."""
         with _COMMIT_LOCK:
             while record := load.on_top_of(self.snapshot()):
-                name = f"{record['number']:010}.json"
+                name = _record_name(record["number"])
                 if files.create_text(self.spark, f"{self.root}/_commits", name, json.dumps(record)):
                     logger.info("Committed load %d in %s", record["number"], self.root)
                     break
@@ -273,12 +273,14 @@ class Warehouse:
             )
             self._registered[str(table)] = entry
 
-    def unused_folders(self) -> list[str]:
-        """Version folders that the newest commit does not use, for a retention policy to remove.
+    def unused_paths(self) -> list[str]:
+        """Older commit records and unused version folders, for a retention policy to remove.
 
-        They come from replaced data and failed loads, but also from loads that are still running.
+        The folders come from replaced data and failed loads, but also from loads still running.
         """
-        snapshot, unused = self.snapshot(), []
+        snapshot, commits = self.snapshot(), f"{self.root}/_commits"
+        records = files.list_names(self.spark, commits) if snapshot.number else []
+        unused = [f"{commits}/{name}" for name in records if name < _record_name(snapshot.number)]
         for table in snapshot.stored_tables():
             location = snapshot.location(table)
             used = {path.split("/")[0] for path in snapshot.tables[str(table)]["folders"].values()}
@@ -292,5 +294,9 @@ def partition_values(frame: DataFrame, column: str) -> list[int]:
     return sorted(row[0] for row in frame.select(column).distinct().collect())
 
 
+def _record_name(number: int) -> str:
+    return f"{number:010}.json"
+
+
 def _new_version() -> str:
     return f"version=v{uuid.uuid4().hex}"

@@ -32,7 +32,7 @@ def test_a_failed_load_leaves_the_old_rows(warehouse, values):
         load.replace(WHOLE, values((2, 2020)))
         raise InterruptedError
     assert rows(warehouse.read(WHOLE)) == [(1, 2020)]
-    assert len(warehouse.unused_folders()) == 1
+    assert len(warehouse.unused_paths()) == 1
 
 
 def test_a_reader_keeps_its_version_during_later_loads(warehouse, values):
@@ -55,6 +55,16 @@ def test_other_partitions_keep_their_files(warehouse, values):
     assert warehouse.snapshot().read(YEARLY, [2020]).inputFiles() == files
 
 
+def test_only_what_no_table_needs_is_listed_as_unused(warehouse, values):
+    assert warehouse.unused_paths() == []
+    for value, year in [(1, 2020), (2, 2021), (3, 2021)]:
+        with warehouse.load() as load:
+            load.replace_partitions(YEARLY, values((value, year)), [year])
+    *records, folder = warehouse.unused_paths()
+    assert records == [f"{warehouse.root}/_commits/000000000{number}.json" for number in (1, 2)]
+    assert rows(warehouse.spark.read.parquet(folder)) == [(2, 2021)]
+
+
 def test_a_merge_settles_only_the_partitions_that_it_touches(warehouse, values):
     def largest(frame):
         return frame.groupBy("year").agg(F.max("value").alias("value")).select("value", "year")

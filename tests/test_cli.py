@@ -77,7 +77,7 @@ def test_loading_correcting_and_handing_on(spark, run, files, layers, monthly, d
 
     assert "rejected_cells" in run(f"reconcile {deaths}")
     assert "deaths_board" in run(f"catalog tables --schema mart {layers}")
-    assert "/mart/deaths_monthly/" in run(f"unused-folders {layers}")
+    assert "/mart/deaths_monthly/" in run(f"unused-paths {layers}")
     assert "Exported years: [2020]" in run(f"export {deaths} --output {tmp_path}/export")
     run(f"publish-mart {deaths} --jdbc-url '{database.url}'")
     assert rows(database.read("mart.deaths_monthly")) == monthly()
