@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 from tallymart.functions.names import quoted
 from tallymart.scratch import materialize
 
-BROADCAST_LIMIT_BYTES = 32 * 2**20
+# What a field takes in memory besides its text, on average.
 FIELD_BYTES = 12
 
 FACTS_PER_SALT = 20_000
@@ -54,19 +54,21 @@ def size_in_bytes(frame: DataFrame) -> int:
     return frame.select(F.sum(row_bytes)).first()[0] or 0
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the measured size of ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return size_in_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def split_by_keys(
-    frame: DataFrame,
-    wanted: DataFrame,
-    keys: Sequence[str],
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    frame: DataFrame, wanted: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The rows of ``frame`` whose keys occur in ``wanted``, and its other rows.
 
-    The wanted keys are measured first, so they should be cheap to read again. Within
-    ``broadcast_limit`` bytes they are broadcast, and ``frame`` is not shuffled.
+    The wanted keys are measured first, so they should be cheap to read again. If they fit a
+    broadcast, ``frame`` is not shuffled.
     """
     listed = wanted.select(*keys)
-    listed = listed.hint("broadcast" if size_in_bytes(listed) <= broadcast_limit else "merge")
+    listed = listed.hint("broadcast" if fits_broadcast(listed) else "merge")
     return null_safe_join(frame, listed, keys, "semi"), null_safe_join(frame, listed, keys, "anti")
 
 
@@ -76,14 +78,13 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Attach to each fact the row of ``lookup`` with its key, however many facts share a key.
 
-    The lookup is measured first, so it should be cheap to read twice. Within ``broadcast_limit``
-    bytes it is broadcast and the facts stay where they are. Beyond that, see :func:`salted_join`.
+    The lookup is measured first, so it should be cheap to read twice. If it fits a broadcast, the
+    facts stay where they are; otherwise this is a :func:`salted_join`.
     """
-    if size_in_bytes(lookup) <= broadcast_limit:
+    if fits_broadcast(lookup):
         return null_safe_join(facts, F.broadcast(lookup), keys, how)
     return salted_join(facts, lookup, keys, spread_by, how)
 

@@ -5,7 +5,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallymart.operators.relational import (
-    BROADCAST_LIMIT_BYTES,
     lookup_join,
     salted_join,
     size_in_bytes,
@@ -17,9 +16,14 @@ from tests.helpers import physical_plan, rows, setting
 
 FACTS = 3000
 
-EITHER_SIZE = pytest.mark.parametrize(
-    ("limit", "join"), [(BROADCAST_LIMIT_BYTES, "BroadcastHashJoin"), (0, "SortMergeJoin")]
-)
+THRESHOLDS = {"BroadcastHashJoin": "10MB", "SortMergeJoin": "10b"}
+
+
+@pytest.fixture(params=THRESHOLDS)
+def join(spark, request):
+    """Each kind of join in turn, under a broadcast threshold that should lead to it."""
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", THRESHOLDS[request.param]):
+        yield request.param
 
 
 def topmost_join(frame) -> str:
@@ -43,18 +47,16 @@ def test_size_is_measured_on_the_rows_and_not_on_their_files(spark):
     assert size_in_bytes(long_names.where("name IS NULL")) == 0
 
 
-@EITHER_SIZE
-def test_null_keys_match_and_only_small_key_sets_are_broadcast(facts, labels, limit, join):
-    matching, others = split_by_keys(labels, facts, ["key"], limit)
+def test_null_keys_match_and_only_small_key_sets_are_broadcast(facts, labels, join):
+    matching, others = split_by_keys(labels, facts, ["key"])
     assert topmost_join(matching) == topmost_join(others) == join
     assert rows(matching, "label") == [("none",), ("one",)]
     assert rows(others, "label") == [("unused",)]
 
 
-@EITHER_SIZE
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_lookup_of_any_size_gives_the_plain_join(facts, labels, how, limit, join):
-    joined = lookup_join(facts, labels, ["key"], ["id"], how, limit)
+def test_a_lookup_of_any_size_gives_the_plain_join(facts, labels, how, join):
+    joined = lookup_join(facts, labels, ["key"], ["id"], how)
     plain = facts.join(labels, facts.key.eqNullSafe(labels.key), how).drop(labels.key)
     assert topmost_join(joined) == join
     assert rows(joined) == rows(plain)

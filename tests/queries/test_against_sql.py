@@ -6,7 +6,7 @@ import pytest
 
 from tallymart.queries import QUERIES
 from tests.comparing import assert_matches_sql
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, setting
 
 SQL = {
     name: sql
@@ -14,6 +14,18 @@ SQL = {
     if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
+# These take another way once their data is too large to broadcast.
+BROADCASTING = (
+    "deaths_per_100k",
+    "landing_folder_etl",
+    "landing_validation",
+    "latest_snapshot",
+    "mart_incremental_refresh",
+    "place_spelling_variants",
+    "repeated_place_rows",
+    "stage_upsert_reports",
+)
+
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -23,3 +35,9 @@ def test_query_matches_its_sql(spark, data_dir, name):
     plan = physical_plan(result)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
     assert_matches_sql(result, data_dir, SQL[name])
+
+
+@pytest.mark.parametrize("name", BROADCASTING)
+def test_query_matches_its_sql_when_nothing_fits_a_broadcast(spark, awkward_dir, name):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, SQL[name])
