@@ -33,13 +33,22 @@ def sieve(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``docs`` is not shuffled: it is held against a Bloom filter of bounded size. The more ids are
     wanted, the more others come along with them, so the first part needs an exact treatment.
     """
-    word = F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE_WORDS))
-    mask = F.expr(
-        " | ".join(
-            f"shiftleft(1L, int(xxhash64(doc_id, {bit}) & 63))" for bit in range(SIEVE_BITS_PER_ID)
-        )
-    )
+    word = F.expr(f"pmod(xxhash64(bigint(doc_id)), {SIEVE_WORDS})")
+    bits = (f"int(xxhash64(bigint(doc_id), {seed}) & 63)" for seed in range(SIEVE_BITS_PER_ID))
+    mask = F.expr(" | ".join(f"shiftleft(1L, {bit})" for bit in bits))
     bloom = materialize(wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
     tested = wrapped(docs, word=word, mask=mask).join(F.broadcast(bloom), "word", "left")
     passes = F.expr("(coalesce(bits, 0L) & mask) = mask")
     return unwrapped(tested.where(passes)), unwrapped(tested.where(~passes))
+
+
+def with_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Exactly the documents whose ``doc_id`` is in ``wanted``, shuffling few of their texts.
+
+    The ids that pass a :func:`sieve` by chance make a second one, and only documents that pass both
+    need a join.
+    """
+    likely, _ = sieve(docs, wanted)
+    ids = wanted.select("doc_id")
+    doubtful, certain = sieve(likely, likely.select("doc_id").join(ids, "doc_id", "anti"))
+    return certain.unionByName(doubtful.join(ids, "doc_id", "semi"))

@@ -1,14 +1,35 @@
 """Each operator applied to a whole table of a data folder, with one row of figures per result."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.llm import exact_dedup, mixing, near_dedup, packing, quality_rules, sharding
+from tallymart.llm import (
+    exact_dedup,
+    host_reputation,
+    mixing,
+    near_dedup,
+    packing,
+    perplexity,
+    pii,
+    quality_rules,
+    sharding,
+    toxicity,
+)
+from tallymart.llm.frames import with_ids
+from tallymart.llm.pii_examples import starter_examples
 from tallymart.llm.tokens import token_pieces, tokenizer_file
+from tallymart.llm.urls import Rule
 from tallymart.llm.words import text_or_empty, word_count
 from tallymart.scratch import materialize
 from tallymart.sources.tables import over_all_cores, read_table
 
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents``, dealt out if its files have fewer splits than there are cores."""
@@ -21,6 +42,18 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
 
 
+def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a trigram model of all documents labelled as good.
+
+    The nine tenths of each language that are least surprising are kept.
+    """
+    docs = documents(spark, data_dir)
+    good = read_table(spark, data_dir, "labels").where("quality = 1")
+    model = perplexity.train_language_model(with_ids(docs.select("doc_id", "text"), good))
+    scored = perplexity.with_perplexity(docs, model, quantile=0.9)
+    return scored.select("doc_id", "lang", "perplexity", "threshold", "kept")
+
+
 def minimax_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among 16 shards of near equal bytes, copies together."""
     outlines = read_table(spark, data_dir, "documents").select(
@@ -73,6 +106,25 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def host_reputation_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed: by a rule, or else by how much junk its host serves."""
+    pages = read_table(spark, data_dir, "pages")
+    reputation = host_reputation.fit_reputation(host_reputation.page_outcomes(pages))
+    urls = pages.select("page_id", "url")
+    return host_reputation.with_url_verdicts(urls, reputation, URL_RULES).drop("url")
+
+
+def ordinal_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity from 0 to 3, and whether that makes it toxic.
+
+    A document labelled as toxic has grade 1, or 2 from three offending words on, or 3 from ten.
+    """
+    docs = documents(spark, data_dir)
+    grades = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    model = toxicity.train_toxicity(docs, grades, escalate_at=(3, 10))
+    return toxicity.with_toxicity(docs, model).select("doc_id", "severity", "toxic")
+
+
 def progressive_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies up to white space, with the one that stays."""
     docs = read_table(spark, data_dir, "documents").select(
@@ -97,3 +149,24 @@ SELECT doc_id,
 FROM hashed
 WINDOW copies AS (PARTITION BY text_sha256)
 """
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a hash of what the patterns find."""
+    tagger = pii.train_tagger(starter_examples(spark))
+    by_pattern = F.filter("findings", lambda finding: finding["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda finding: finding["kind"] == kind)).cast("long")
+
+    return pii.with_personal_data(documents(spark, data_dir), tagger).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in pii.PATTERN_KINDS),
+        F.sha2(_spelled_out(by_pattern), 256).alias("base_sha256"),
+        _spelled_out(F.col("findings")).alias("spans"),
+    )
+
+
+def _spelled_out(findings: Column) -> Column:
+    spans = F.transform(findings, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+    return F.array_join(spans, ",")
