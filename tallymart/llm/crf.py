@@ -75,7 +75,7 @@ class Crf:
 
 
 def fit_crf(
-    chains: Chains, labels: np.ndarray, label_count: int, penalty: float = 0.03, steps: int = 60
+    chains: Chains, labels: np.ndarray, label_count: int, penalty: float = 0.1, steps: int = 120
 ) -> Crf:
     """Maximise the likelihood of ``labels``, less ``penalty`` times half the squared weights."""
     names = sorted({name for names in chains.features for name in names})

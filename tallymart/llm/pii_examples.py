@@ -76,7 +76,12 @@ PERSONAL_FORMS = {
 }
 
 # Credentials that say by themselves what they are.
-BARE_SECRET_FORMS = ("<secret>=<h12-40>", "<secret>=<d1><x9-30>", "<A4><X6><d1><X9>")
+BARE_SECRET_FORMS = (
+    "<secret>=<h12-40>",
+    "<secret>=<d1><x9-30>",
+    "<A4><X6><d1><X9>",
+    "<A8-12><d1-2><A8-10>",
+)
 
 # Ordinary text, with more of what is more common.
 PLAIN_FORMS = (
@@ -85,15 +90,20 @@ PLAIN_FORMS = (
     "<A1><a1-10>. <A1><a1-10>",
     "<A1><a2-8> <A1><a2-8> <A1><a2-8>,",
     "<A1-12>",
-    "<A1-12>!!",
-    "<a2-10>##",
-    "<a2-10>.*",
+    "<A1-9> <A1-9> <A1-9>",
+    "<a1-3><A1-6> <A1-3><a1-6> <A1-9>",
+    "<A1-4><a1-3><A1-4> <a1-3><A1-6>",
     "(<a2-8>)",
     '"<a2-8>"',
     "<a2-6>-<a2-6>",
+    "<a2-9>.<a2-4>",
+    "<A1><a2-9>.<a2-4>",
+    "<a2-9>.<A1><a2-9>",
+    "<A1><a2-6>_<a2-6>-<a2-6>",
+    "<a1-4>'<a1-6> <a2-6>/<a2-6> <a2-6>:<a2-6>",
     "<a2-8>: <a2-8>",
     "<a2-8> = <a2-8>",
-    "|",
+    "| <A1><a2-8> | <a2-8> |",
 )
 
 # What looks a little like personal data, and is none.
@@ -130,7 +140,7 @@ LOOKALIKE_FORMS = (
 )
 
 
-def starter_examples(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, count: int = 3000, seed: int = 0) -> DataFrame:
     """``count`` lines of ``text``, with the ``spans`` of personal data in them."""
     rng = random.Random(seed)
     return local_table(spark, [_example(rng) for _ in range(count)], f"text string, spans {SPANS}")

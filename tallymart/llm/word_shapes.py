@@ -27,6 +27,10 @@ SHAPE_BYTES[[*ascii_lowercase.encode(), *range(0x80, 0x100)]] = ord("a")
 SHAPE_BYTES[list(ascii_uppercase.encode())] = ord("A")
 SHAPE_BYTES[list(digits.encode())] = ord("0")
 
+# The only punctuation around a word that says something about it.
+OPENING_MARKS = '+("'
+CLOSING_MARKS = ".,:=)"
+
 LENGTH_STEPS = (8, 16, 32)
 MAX_DIGITS = 20
 
@@ -40,10 +44,12 @@ def line_chains(texts: pa.Array, words: Words) -> Chains:
 
 def shape_features(shape: str, length_step: int, digit_count: int, hint: str) -> list[str]:
     """The features of words of one shape, in which a run of equal marks is written once."""
-    shape = re.sub(r"[aA0]{4,}", "x", shape)
+    shape = re.sub(r"[aA0]{4,}", "x", shape) if digit_count else re.sub(r"[aA]{3,}", "aA", shape)
     core = shape.strip(punctuation)
-    features = ["word", f"shape {shape}", f"core {core}", f"first {shape[0]}", f"last {shape[-1]}"]
-    features += [f"holds {mark}" for mark in sorted(set(core) - {"a", "A"})]
+    marks = sorted(set(core) - {"a", "A"})
+    features = [f"core {core}", *(f"holds {mark}" for mark in marks or ["only letters"])]
+    features += [f"opens {mark}" for mark in OPENING_MARKS if shape.startswith(mark)]
+    features += [f"closes {mark}" for mark in CLOSING_MARKS if shape.endswith(mark)]
     if digit_count:
         mixed = any(letter in core for letter in "aAx")
         features += [f"mixed {length_step}"] if mixed else [f"{digit_count} digits as {core}"]
