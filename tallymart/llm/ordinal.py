@@ -41,7 +41,8 @@ def fit_ordinal(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ascending thresholds for grades from 0, by penalised maximum likelihood.
 
-    No weight is negative, and each costs ``penalty`` per unit, which leaves most of them at 0.
+    No weight is negative, and each costs ``penalty`` times itself plus half its square. The first
+    part leaves useless features at 0; the second shares weight among those that come together.
     """
     width, cuts = features.shape[1], max(1, grades.max(initial=0))
 
@@ -54,7 +55,7 @@ def fit_ordinal(
         by_upper = -_logistic(scores - upper) - squeeze
         by_edge = np.bincount(grades, by_lower, len(edges))
         by_edge += np.bincount(grades + 1, by_upper, len(edges))
-        by_weight = features.transposed_times(-by_lower - by_upper) + penalty
+        by_weight = features.transposed_times(-by_lower - by_upper) + penalty * (1 + values[:width])
         return np.concatenate([by_weight, np.cumsum(by_edge[-2:0:-1])[::-1]])
 
     # The thresholds are fitted as the first one and the gaps to the others.

@@ -29,10 +29,10 @@ from tallymart.scratch import materialize, temporary_folder
 # Terms are runs of letters and digits; every character outside ASCII counts as a letter.
 IN_TERM = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
-# A term is considered if so many sampled documents use it, and if their mean grade lies so many
-# standard errors above that of all.
+# A term is considered if so many sampled documents use it, and if the toxic share of these lies so
+# many standard errors above that of all. The bar is high because so many terms are tried.
 MIN_TERM_DOCUMENTS = 2
-MIN_TERM_SCORE = 3.0
+MIN_TERM_SCORE = 4.5
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ def train_toxicity(
     max_examples: int = 40_000,
     max_bytes: int = 128 << 20,
     max_terms: int = 20_000,
-    penalty: float = 0.5,
+    penalty: float = 0.05,
 ) -> ToxicityModel:
     """Fit to documents that have a ``grade`` (0 is harmless) under their ``doc_id`` in ``grades``.
 
@@ -116,25 +116,24 @@ def _sample(
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> list[bytes]:
-    """The terms whose documents have the most clearly raised grades."""
+    """The terms that most clearly go with a grade above 0."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
                 words = _terms_of(batch["text"][part])
                 used = _counted(words.owners, words.ids, len(words.counts), len(words.vocabulary))
-                grades = batch["grade"][part].to_numpy()[used.rows]
-                documents = np.bincount(used.columns)
-                sums = np.bincount(used.columns, grades).astype(float)
-                columns = words.vocabulary.cast(pa.binary()), documents, sums
-                yield pa.record_batch(list(columns), ["term", "documents", "grades"])
+                toxic = batch["grade"][part].to_numpy()[used.rows] > 0
+                counts = np.bincount(used.columns), np.bincount(used.columns, toxic).astype(int)
+                terms = words.vocabulary.cast(pa.binary())
+                yield pa.record_batch([terms, *counts], ["term", "documents", "toxic"])
 
-    mean, deviation = sample.agg(F.avg("grade"), F.stddev_pop("grade")).first()
+    mean, deviation = sample.agg(F.avg(F.sign("grade")), F.stddev_pop(F.sign("grade"))).first()
     if not deviation:
         return []
-    score = (F.sum("grades") - mean * F.sum("documents")) / deviation / F.sqrt(F.sum("documents"))
+    score = (F.sum("toxic") - mean * F.sum("documents")) / deviation / F.sqrt(F.sum("documents"))
     terms = (
-        sample.mapInArrow(tally, "term binary, documents long, grades double")
+        sample.mapInArrow(tally, "term binary, documents long, toxic long")
         .groupBy("term")
         .agg(F.sum("documents").alias("documents"), score.alias("score"))
         .where(f"documents >= {MIN_TERM_DOCUMENTS} AND score >= {MIN_TERM_SCORE}")
