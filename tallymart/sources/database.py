@@ -8,36 +8,56 @@ transaction.
 
 import logging
 import uuid
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql.types import DateType, IntegralType
 
 from tallymart.errors import VerificationError
-from tallymart.functions.names import checked_identifier
+from tallymart.functions.names import checked_identifier, quoted
 
 logger = logging.getLogger(__name__)
 
 STAGING_ATTEMPTS = 3
 
-# The remainder by a prime is a hash of integers that every database can compute.
-HASH_PRIME = 10_007
+# The rows that are drawn for each connection, to choose how a read is split.
+PROBE_ROWS = 200
+
+DRIVER_REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """The few statements that differ between database products."""
+    """The few things that differ between database products."""
 
     rename_table: str = "ALTER TABLE {table} RENAME TO {name}"
     list_databases: str | None = None
+    random: str = "RAND()"
+    system_schemas: tuple[str, ...] = ("information_schema",)
+    default_schema: str | None = None
 
 
 DIALECTS = {
-    "derby": Dialect(rename_table="RENAME TABLE {table} TO {name}"),
-    "postgresql": Dialect(list_databases="SELECT datname FROM pg_database WHERE NOT datistemplate"),
+    "derby": Dialect(
+        rename_table="RENAME TABLE {table} TO {name}",
+        random="RANDOM()",
+        system_schemas=tuple(
+            "nullid sqlj sys syscat syscs_diag syscs_util sysfun sysibm sysproc sysstat".split()
+        ),
+        default_schema="app",
+    ),
+    "postgresql": Dialect(
+        list_databases="SELECT datname FROM pg_database WHERE NOT datistemplate",
+        random="RANDOM()",
+        system_schemas=("information_schema", "pg_catalog", "pg_toast"),
+        default_schema="public",
+    ),
 }
 
 
@@ -74,9 +94,10 @@ class Database:
         return DIALECTS.get(self.url.split(":")[1], Dialect())
 
     def read(self, table: str, ranges: Ranges | None = None) -> DataFrame:
-        """Read a table over several connections, by default split on its first integer or date.
+        """Read a table over several connections.
 
-        Give ``ranges`` where the table has an index that they can use.
+        Without ``ranges``, the database draws a sample of the rows. The read is then cut at the
+        quantiles of the integer or date column that divides this sample most evenly.
         """
         source = _checked(table)
         return self._read_ranges(source, ranges) if ranges else self._read_split(source)
@@ -212,6 +233,9 @@ class Database:
     def connect(self) -> Iterator:
         """A JDBC connection, for what Spark cannot do. Changes last only if it is committed."""
         jvm = self.spark._jvm
+        if "driver" in self.properties:
+            # This also finds a driver that was only given through spark.jars.
+            getattr(jvm, DRIVER_REGISTRY).register(self.properties["driver"])
         settings = getattr(jvm, "java.util.Properties")()
         for name, value in self.properties.items():
             settings.setProperty(name, value)
@@ -229,18 +253,23 @@ class Database:
 
     def _read_split(self, source: str) -> DataFrame:
         whole = self._reader().option("dbtable", source).load()
-        for column in whole.schema:
-            if isinstance(column.dataType, DateType):
-                return self._read_ranges(source, Ranges(column.name))
-            if isinstance(column.dataType, IntegralType):
-                return self._read_buckets(source, column.name)
+        ordered = [c.name for c in whole.schema if isinstance(c.dataType, IntegralType | DateType)]
+        if not ordered or self.connections == 1:
+            return whole
+        probe = self._probe(source, ordered)
+        values = {name: [row[name] for row in probe] for name in ordered}
+        cuts = {name: _quantile_cuts(values[name], self.connections) for name in ordered}
+        chosen = min(ordered, key=lambda name: _largest_range(values[name], cuts[name]))
+        if predicates := _range_predicates(_column(chosen), cuts[chosen]):
+            return self._reader().jdbc(self.url, source, predicates=predicates)
         return whole
 
-    def _read_buckets(self, source: str, column: str) -> DataFrame:
-        """Deal all rows out by a hash: one outlying number would leave most even ranges empty."""
-        hashed = f"ABS(MOD(COALESCE({_column(column)}, 0), {HASH_PRIME}))"
-        buckets = [f"MOD({hashed}, {self.connections}) = {n}" for n in range(self.connections)]
-        return self._reader().jdbc(self.url, source, predicates=buckets)
+    def _probe(self, source: str, columns: Sequence[str]) -> list[Row]:
+        wanted = PROBE_ROWS * self.connections
+        (total,) = self.query(f"SELECT COUNT(*) AS row_count FROM {source}").first()
+        drawn = f"{self.dialect.random} < {wanted / max(int(total), wanted):.15f}"
+        names = ", ".join(map(_column, columns))
+        return self.query(f"SELECT {names} FROM {source} WHERE {drawn}").take(2 * wanted)
 
     def _read_ranges(self, source: str, ranges: Ranges) -> DataFrame:
         reader = self._reader().option("dbtable", source)
@@ -284,6 +313,29 @@ def _column(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def _quantile_cuts(values: Sequence, parts: int) -> list:
+    """The distinct values that begin all parts but the first. Nulls count as the lowest."""
+    known = sorted(value for value in values if value is not None)
+    if not known:
+        return []
+    nulls = len(values) - len(known)
+    return sorted({known[max(len(values) * part // parts - nulls, 0)] for part in range(1, parts)})
+
+
+def _largest_range(values: Sequence, cuts: Sequence) -> int:
+    sizes = Counter(0 if value is None else bisect_right(cuts, value) for value in values)
+    return max(sizes.values(), default=0)
+
+
+def _range_predicates(column: str, cuts: Sequence[int | date]) -> list[str]:
+    """Conditions that every row meets exactly one of; none if there is no cut."""
+    if not cuts:
+        return []
+    bounds = [f"CAST('{cut}' AS DATE)" if isinstance(cut, date) else str(cut) for cut in cuts]
+    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)]
+    return [f"{column} < {bounds[0]} OR {column} IS NULL", *inner, f"{column} >= {bounds[-1]}"]
+
+
 def _as_stored(metadata, name: str) -> str:
     return name.upper() if metadata.storesUpperCaseIdentifiers() else name.lower()
 
@@ -297,5 +349,7 @@ def _fetch(result_set, fields: Sequence[str]) -> list[tuple]:
 
 def _fingerprint(frame: DataFrame) -> Row:
     """The row count and a checksum that ignores the order of rows but not their repeats."""
-    checksum = "sum(CAST(xxhash64(*) AS DECIMAL(38))) AS checksum"
+    # The hash skips nulls, so without these flags a value could move into an empty column unseen.
+    flags = ", ".join(f"isnull({quoted(name)})" for name in frame.columns)
+    checksum = f"sum(CAST(xxhash64(*, {flags}) AS DECIMAL(38))) AS checksum"
     return frame.selectExpr("count(*) AS rows", checksum).first()

@@ -102,3 +102,33 @@ def test_credentials_are_not_printed(spark):
     # The password is made up for this test.
     database = Database(spark, "jdbc:postgresql:stats?password=swordfish", {"user": "swordfish"})
     assert "swordfish" not in repr(database)
+
+
+def test_a_value_that_moves_into_an_empty_column_fails_the_check(spark, database, monkeypatch):
+    insert = Database.insert
+
+    def insert_shifted(self, frame, table):
+        insert(self, frame.select("b", "a").toDF("a", "b"), table)
+
+    monkeypatch.setattr(Database, "insert", insert_shifted)
+    with pytest.raises(VerificationError):
+        database.append(spark.sql("SELECT 'x' AS a, string(NULL) AS b"), "raw.pairs")
+
+
+def test_a_read_is_cut_into_ranges_of_the_column_that_divides_it_best(spark, database):
+    columns = "7 AS constant", "IF(id % 3 = 0, NULL, id) AS sparse", "id * id AS square"
+    database.insert(spark.range(4000).selectExpr(*columns), "raw.numbers")
+    frame = database.read("raw.numbers")
+    parts = frame.groupBy(F.spark_partition_id())
+    _, lows, highs, sizes = zip(*rows(parts.agg(F.min("square"), F.max("square"), F.count("*"))))
+    assert sum(sizes) == 4000 and max(sizes) < 800
+    assert all(high < low for high, low in zip(highs, lows[1:]))
+
+
+def test_the_named_driver_is_loaded_for_direct_connections(spark, database):
+    def through(driver: str) -> Database:
+        return Database(spark, database.url, {"driver": driver})
+
+    assert "raw" in through("org.apache.derby.iapi.jdbc.AutoloadedDriver").schemas()
+    with pytest.raises(Exception, match="ClassNotFoundException: org.example.Absent"):
+        through("org.example.Absent").schemas()
