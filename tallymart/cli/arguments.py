@@ -83,12 +83,13 @@ def build_parser() -> ArgumentParser:
     catalog.add_argument("listing", choices=["databases", "schemas", "tables", "columns"])
     catalog.add_argument("--schema", help="the schema whose tables or columns are listed")
     catalog.add_argument("--table", help="the table whose columns are listed")
+    catalog.add_argument("--sizes", action="store_true", help="count the current database's rows")
+    _output(catalog)
     _connection(catalog, required=False)
     _warehouse(catalog, required=False)
 
-    query = add(commands.query, _input, _limit)
+    query = add(commands.query, _input, _limit, _output)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of %(choices)s")
-    query.add_argument("--output", help="write the whole result to this new Parquet folder")
     _pairs(query, "--param", "a parameter of the query; repeat a name to give a list")
     return parser
 
@@ -97,6 +98,10 @@ def _input(command: ArgumentParser) -> None:
     command.add_argument("--input", required=True, help="the file or folder to read")
 
 
+def _output(command: ArgumentParser) -> None:
+    command.add_argument("--output", help="write the whole result to this new Parquet folder")
+
+
 def _limit(command: ArgumentParser) -> None:
     command.add_argument("--limit", type=int, default=PREVIEW_ROWS, help="rows to print")
 

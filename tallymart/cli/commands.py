@@ -34,7 +34,8 @@ REPORT_FOLLOWERS = {
     "alerts": reports.refresh_alerts,
 }
 
-LISTING_ROWS = 1000
+# More than Spark can print. Listings and summaries are printed whole.
+ALL_ROWS = 2**31 - 1
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -175,28 +176,33 @@ def catalog(spark: SparkSession, args: Namespace) -> None:
             _warehouse(spark, args).register_tables()
     match args.listing:
         case "databases":
-            _show(catalogs.list_databases(spark, source))
+            listing = catalogs.list_databases(spark, source, args.sizes)
         case "schemas":
-            _show(catalogs.list_schemas(spark, source))
+            listing = catalogs.list_schemas(spark, source)
         case "tables":
-            _show(catalogs.list_tables(spark, source, [args.schema] if args.schema else None))
+            listing = catalogs.list_tables(spark, source, [args.schema] if args.schema else None)
         case "columns" if args.schema and args.table:
-            _show(catalogs.list_columns(spark, source, args.schema, [args.table]))
+            listing = catalogs.list_columns(spark, source, args.schema, [args.table])
         case _:
             raise ValueError("Listing columns needs --schema and --table")
+    _write_or_show(listing, args.output)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder."""
     chosen = QUERIES[args.name]
     result = chosen(spark, args.input, **typed_parameters(chosen, args.param))
-    if args.output:
-        result.write.parquet(args.output)
+    _write_or_show(result, args.output, args.limit)
+
+
+def _write_or_show(frame: DataFrame, folder: str | None, limit: int = ALL_ROWS) -> None:
+    if folder:
+        frame.write.parquet(folder)
     else:
-        _show(result, args.limit)
+        _show(frame, limit)
 
 
-def _show(frame: DataFrame, limit: int = LISTING_ROWS) -> None:
+def _show(frame: DataFrame, limit: int = ALL_ROWS) -> None:
     frame.show(limit, truncate=False)
 
 

@@ -20,12 +20,6 @@ from tallymart.sources.tables import local_table
 
 LAYERS = ("raw", "stage", "mart")
 
-# Schemas that Spark, PostgreSQL and Derby create for themselves or as a default.
-SYSTEM_SCHEMAS = frozenset(
-    "default global_temp information_schema pg_catalog pg_toast app nullid sqlj sys syscat "
-    "syscs_diag syscs_util sysfun sysibm sysproc sysstat".split()
-)
-
 # The java.sql.Types codes of CHAR, VARCHAR, LONGVARCHAR and CLOB.
 JDBC_TEXT_TYPES = (1, 12, -1, 2005)
 
@@ -75,6 +69,10 @@ class SparkCatalog:
         names = [row.namespace for row in self.spark.sql("SHOW SCHEMAS").collect()]
         return [name.removeprefix(self.prefix) for name in names if name.startswith(self.prefix)]
 
+    def built_in_schemas(self) -> tuple[Collection[str], str | None]:
+        """The schemas that Spark keeps for itself, and the one that it offers as a default."""
+        return ((), None) if self.prefix else (("global_temp",), "default")
+
     def tables(self, schema: str) -> list[str]:
         """The tables of a schema, without temporary views."""
         listed = self.spark.sql(f"SHOW TABLES IN {self.name(schema)}").collect()
@@ -137,13 +135,12 @@ class SparkCatalog:
         self.spark.catalog.refreshTable(name)
 
     def _keep_if_alike(self, name: str, columns: StructType) -> bool:
-        """Whether the table exists with these columns. One with other columns is unregistered."""
+        """Whether the table exists with these columns and types. Any other is unregistered."""
         if not self.spark.catalog.tableExists(name):
             return False
-        description = self._describe(name)
-        if description["type"] != "EXTERNAL":
+        if self._describe(name)["type"] != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table; use a schema prefix")
-        if {column["name"] for column in description["columns"]} == set(columns.names):
+        if _types_by_name(self.spark.table(name).schema) == _types_by_name(columns):
             return True
         self.spark.sql(f"DROP TABLE {name}")
         return False
@@ -166,6 +163,10 @@ class SparkCatalog:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
 
 
+def _types_by_name(columns: StructType) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in columns}
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -192,6 +193,10 @@ class DatabaseCatalog:
         """All schemas."""
         return self.database.schemas()
 
+    def built_in_schemas(self) -> tuple[Collection[str], str | None]:
+        """The schemas that the product keeps for itself, and the one it offers as a default."""
+        return self.database.dialect.system_schemas, self.database.dialect.default_schema
+
     def tables(self, schema: str) -> list[str]:
         """The tables and views of a schema."""
         if schema.lower() not in self.schemas():
@@ -224,22 +229,27 @@ type Catalog = SparkCatalog | DatabaseCatalog
 
 
 def user_schemas(catalog: Catalog) -> list[str]:
-    """The schemas without system and default ones, sorted."""
-    return sorted(set(catalog.schemas()) - SYSTEM_SCHEMAS)
+    """The schemas, sorted, without the store's own and without its default one if that is empty."""
+    system, default = catalog.built_in_schemas()
+    names = set(catalog.schemas()) - set(system)
+    return sorted(name for name in names if name != default or catalog.tables(name))
+
 
+def list_databases(spark: SparkSession, catalog: Catalog, sizes: bool = False) -> DataFrame:
+    """The visible databases.
 
-def list_databases(spark: SparkSession, catalog: Catalog) -> DataFrame:
-    """The visible databases. The current one, the only one in reach, comes with its size."""
+    With ``sizes``, the tables and rows of the current one, the only one in reach, are counted.
+    """
     current = catalog.current_database()
     names = [(name, name == current) for name in sorted(catalog.databases())]
+    listed = local_table(spark, names, "database_name string, is_current boolean")
+    if not sizes:
+        return listed
     size = list_tables(spark, catalog).selectExpr(
         "true AS is_current", "count(*) AS table_count", "zeroifnull(sum(row_count)) AS row_count"
     )
-    return (
-        local_table(spark, names, "database_name string, is_current boolean")
-        .join(size, "is_current", "left")
-        .select("database_name", "is_current", "table_count", "row_count")
-    )
+    sized = listed.join(size, "is_current", "left")
+    return sized.select("database_name", "is_current", "table_count", "row_count")
 
 
 def list_schemas(spark: SparkSession, catalog: Catalog) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.errors import AnalysisException
 from tallymart.sources.catalog import (
     LAYERS,
     DatabaseCatalog,
+    SparkCatalog,
     list_columns,
     list_databases,
     list_schemas,
     list_tables,
+    user_schemas,
 )
 from tests.helpers import rows
 
@@ -33,7 +35,7 @@ def filled(request, spark, tmp_path, catalog, database):
 
 
 def test_databases_schemas_and_tables(spark, filled):
-    assert rows(list_databases(spark, filled).drop("database_name")) == [(True, 2, 3)]
+    assert rows(list_databases(spark, filled, sizes=True).drop("database_name")) == [(True, 2, 3)]
     assert rows(list_schemas(spark, filled)) == [("mart", 1, 0), ("raw", 2, 2), ("stage", 3, 0)]
     assert rows(list_tables(spark, filled)) == [
         ("raw", "all_users", 1, 2, 3),
@@ -56,3 +58,16 @@ def test_a_failed_lookup_is_an_error(spark, filled):
         list_tables(spark, filled, ["absent"])
     with pytest.raises((AnalysisException, LookupError)):
         list_columns(spark, filled, "raw", ["absent"])
+
+
+def test_a_plain_listing_of_databases_counts_no_rows(spark, filled, monkeypatch):
+    monkeypatch.delattr(type(filled), "row_count")
+    assert rows(list_databases(spark, filled).drop("database_name")) == [(True,)]
+
+
+def test_a_store_hides_only_its_own_schemas(spark, database, tmp_path):
+    catalog = SparkCatalog(spark)
+    catalog.create_schemas(["app", "sys"], str(tmp_path))
+    assert {"app", "sys", "default"} & set(user_schemas(catalog)) == {"app", "sys"}
+    database.execute("CREATE TABLE app.orders (id INT)")
+    assert rows(list_tables(spark, DatabaseCatalog(database))) == [("app", "orders", 1, 1, 0)]

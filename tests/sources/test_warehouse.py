@@ -124,3 +124,11 @@ def test_loads_that_commit_at_the_same_moment_all_reach_the_catalog(spark, tmp_p
 
     for_each(spark, load_table, "abcd")
     assert sorted(catalog.tables("mart")) == list("abcd")
+
+
+def test_the_catalog_follows_a_change_of_type(spark, tmp_path, catalog):
+    warehouse = Warehouse(spark, str(tmp_path), catalog)
+    for value in (1, 2**40):
+        with warehouse.load() as load:
+            load.replace(WHOLE, spark.sql(f"SELECT {value} AS value"))
+        assert rows(spark.table(catalog.name(WHOLE.layer, WHOLE.name))) == [(value,)]

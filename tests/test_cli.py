@@ -126,3 +126,13 @@ def test_reloading_a_year_from_a_file_of_any_name(run, files, layers, monthly):
     run(f"reload-year --input {corrected} --year 2020 {layers} --measure deaths")
     assert monthly() == [(2020, 1, 19), (2020, 2, 7)]
     assert "mart.deaths_snapshot" in run(f"dashboard {layers} --measure deaths")
+
+
+def test_a_long_listing_comes_whole(spark, run, catalog, tmp_path):
+    catalog.create_schemas(["raw"], str(tmp_path))
+    columns = ", ".join(f"c{number} INT" for number in range(1500))
+    spark.sql(f"CREATE TABLE {catalog.name('raw', 'wide')} ({columns})")
+    listing = f"catalog columns --schema raw --table wide --schema-prefix {catalog.prefix}"
+    assert run(listing).count("|wide") == 1500
+    run(f"{listing} --output {tmp_path}/listing")
+    assert spark.read.parquet(f"{tmp_path}/listing").count() == 1500
