@@ -1,3 +1,3 @@
 """Raw, stage and mart layers for running totals by place and day, built on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -2,6 +2,7 @@
 
 from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable
+from datetime import date
 
 from tallymart.cli import commands
 from tallymart.functions.dates import FILE_HEADER, DateFormat
@@ -40,7 +41,12 @@ def build_parser() -> ArgumentParser:
     load_landing = add(commands.load_landing, _input, _warehouse, _measure, _landing_files)
     load_landing.add_argument("--check-only", action="store_true", help="write only the quarantine")
 
+    load_untidy = add(commands.load_untidy, _input, _warehouse, _limit, _output)
+    load_untidy.add_argument("--name", required=True, help="what the tables' names begin with")
+    load_untidy.add_argument("--separator", default=",", help="default: %(default)s")
+
     add(commands.merge_reports, _input, _warehouse, _measure)
+    add(commands.record_history, _input, _warehouse, _measure)
     add(commands.stream_landing, _input, _warehouse, _measure, _landing_files, _stream)
 
     stream_reports = add(commands.stream_reports, _input, _warehouse, _measure, _stream)
@@ -52,6 +58,15 @@ def build_parser() -> ArgumentParser:
         help="what each batch updates besides the reports, the board and the intake monitor",
     )
 
+    analyse = add(commands.analyse, _warehouse, _measure, _limit, _output)
+    analyse.add_argument("--first-day", type=date.fromisoformat, required=True)
+    analyse.add_argument("--last-day", type=date.fromisoformat, required=True)
+    analyse.add_argument("--country", help="only the places of this country")
+
+    star = add(commands.publish_star, _warehouse, _measure)
+    star.add_argument("--countries", required=True, help="Parquet table of world regions")
+    star.add_argument("--populations", required=True, help="Parquet table of populations")
+
     add(commands.dashboard, _warehouse, _measure)
     add(commands.reconcile, _warehouse, _measure)
     add(commands.unused_paths, _warehouse)
@@ -88,7 +103,11 @@ def build_parser() -> ArgumentParser:
     _connection(catalog, required=False)
     _warehouse(catalog, required=False)
 
-    query = add(commands.query, _input, _limit, _output)
+    query = add(commands.query, _limit, _output)
+    source = query.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="the data folder to read")
+    source.add_argument("--warehouse", help="read the totals from these loaded layers instead")
+    _measure(query, default="deaths")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of %(choices)s")
     _pairs(query, "--param", "a parameter of the query; repeat a name to give a list")
     return parser
@@ -132,8 +151,9 @@ def _landing_files(command: ArgumentParser) -> None:
     _date_format(command)
 
 
-def _measure(command: ArgumentParser) -> None:
-    command.add_argument("--measure", required=True, help="what is counted, such as deaths")
+def _measure(command: ArgumentParser, default: str | None = None) -> None:
+    explained = "what is counted, such as deaths"
+    command.add_argument("--measure", required=not default, default=default, help=explained)
     command.add_argument(
         "--restart-yearly", action="store_true", help="totals count from 1 January of each year"
     )

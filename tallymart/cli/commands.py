@@ -1,5 +1,6 @@
 """What each subcommand does. A function's docstring is its help text."""
 
+import inspect
 import os
 import posixpath
 from argparse import Namespace
@@ -11,12 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymart.cli.parameters import typed_parameters
 from tallymart.files import qualified
 from tallymart.operators.landing import LandingFormat
-from tallymart.plans import audit, database, describe, landing, reports, yearly
+from tallymart.plans import audit, database, describe, history, landing, reports, star, yearly
+from tallymart.plans.analysis import analyse_period
 from tallymart.plans.dashboard import build_dashboard
 from tallymart.plans.export import export_wide_files
 from tallymart.plans.layout import Measure
 from tallymart.plans.marts import refresh_marts
-from tallymart.plans.stage import override_with_reports
+from tallymart.plans.stage import current_totals, override_with_reports
+from tallymart.plans.totals import StoredTotals
+from tallymart.plans.untidy import UntidyFiles
 from tallymart.queries import QUERIES
 from tallymart.sources import catalog as catalogs
 from tallymart.sources import landing as landing_folder
@@ -67,6 +71,13 @@ def load_landing(spark: SparkSession, args: Namespace) -> None:
     _show(landing.landing_findings(warehouse.snapshot(), measure).groupBy("reason").count())
 
 
+def load_untidy(spark: SparkSession, args: Namespace) -> None:
+    """Take a folder of delimited files of any shape into the raw layer, and account for them."""
+    warehouse, files = _warehouse(spark, args), UntidyFiles(args.name)
+    files.load(warehouse, landing_folder.read_lines(spark, args.input), args.separator)
+    _write_or_show(files.accounts(warehouse.snapshot()), args.output, args.limit)
+
+
 def merge_reports(spark: SparkSession, args: Namespace) -> None:
     """Merge Parquet files of daily reports and corrections into the stage table and marts."""
     warehouse, measure = _warehouse(spark, args), _measure(args)
@@ -75,6 +86,13 @@ def merge_reports(spark: SparkSession, args: Namespace) -> None:
     print(f"Changed rows of the place mart: {warehouse.read(measure.changes).count()}")
 
 
+def record_history(spark: SparkSession, args: Namespace) -> None:
+    """Add Parquet files of daily reports to the history of all versions of each total."""
+    batch = spark.read.schema(REPORT_SCHEMA).parquet(args.input)
+    with _warehouse(spark, args).load() as merge:
+        history.record_history(merge, _measure(args), batch)
+
+
 def stream_landing(spark: SparkSession, args: Namespace) -> None:
     """Merge the files that are new in a landing folder into the stage table and marts."""
     text = landing_folder.stream_text(spark, args.input, args.files_per_batch)
@@ -96,6 +114,18 @@ def stream_reports(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def analyse(spark: SparkSession, args: Namespace) -> None:
+    """Give each place's last total, new count and median for a period, from the loaded layers."""
+    selection = args.first_day, args.last_day, args.country, _measure(args)
+    _write_or_show(analyse_period(spark, args.warehouse, *selection), args.output, args.limit)
+
+
+def publish_star(spark: SparkSession, args: Namespace) -> None:
+    """Bring the daily fact table and the place dimension up to date with the loaded layers."""
+    lookups = map(spark.read.parquet, (args.countries, args.populations))
+    star.publish_star(_warehouse(spark, args), _measure(args), *lookups)
+
+
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Write rankings, curves, statistics and quality scores of the loaded layers to the mart."""
     tables = build_dashboard(_warehouse(spark, args), _measure(args))
@@ -115,8 +145,8 @@ def unused_paths(spark: SparkSession, args: Namespace) -> None:
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Write the stage table as yearly wide files."""
-    stage = _warehouse(spark, args).read(_measure(args).stage)
+    """Write the current totals, streamed corrections included, as yearly wide files."""
+    stage = current_totals(_warehouse(spark, args).snapshot(), _measure(args))
     print(f"Exported years: {export_wide_files(stage, args.output, CsvFormat(args.separator))}")
 
 
@@ -189,9 +219,13 @@ def catalog(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query on a data folder."""
-    chosen = QUERIES[args.name]
-    result = chosen(spark, args.input, **typed_parameters(chosen, args.param))
+    """Run a ready-made query on a data folder, or on the loaded layers."""
+    chosen, source = QUERIES[args.name], args.input
+    if args.warehouse:
+        if "source" not in inspect.signature(chosen).parameters:
+            raise ValueError(f"{args.name} reads more than totals, so it needs --input")
+        source = StoredTotals(Warehouse(spark, args.warehouse).snapshot(), _measure(args))
+    result = chosen(spark, source, **typed_parameters(chosen, args.param))
     _write_or_show(result, args.output, args.limit)
 
 

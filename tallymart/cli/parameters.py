@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from datetime import date
 from typing import get_args
 
-READERS = {str: str, int: int, date: date.fromisoformat}
+READERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
 def typed_parameters(query: Callable, pairs: Iterable[tuple[str, str]]) -> dict[str, object]:

@@ -94,6 +94,21 @@ def month_key(moment: Column | str) -> Column:
     return F.year(moment) * 100 + F.month(moment)
 
 
+def day_key(moment: Column | str) -> Column:
+    """The day of a date or timestamp as one number, such as 20230315, to partition tables by."""
+    return month_key(moment) * 100 + F.day(moment)
+
+
+def month_of(day: date) -> int:
+    """The :func:`month_key` of one day."""
+    return day.year * 100 + day.month
+
+
+def months_of_year(year: int) -> range:
+    """The :func:`month_key` of each month of a year."""
+    return range(year * 100 + 1, year * 100 + 13)
+
+
 def year_and_month(day: Column | str) -> tuple[Column, Column]:
     """The columns ``year`` and ``month`` of a date."""
     return F.year(day).alias("year"), F.month(day).alias("month")

@@ -1,6 +1,7 @@
 """Names of places and of columns."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,29 @@ def checked_identifier(name: str) -> str:
     return name
 
 
+def country_key(keys: Sequence[str]) -> str:
+    """Files name their keys freely: take the one that says "country", or else the first."""
+    return next((name for name in keys if "country" in name), keys[0])
+
+
+def as_places(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Name the places of ``frame`` by country and province, whatever its ``keys`` are.
+
+    Several keys after the country become one name such as ``East/Lake/Town``. A slash or backslash
+    of their own gets a backslash before it, so different places keep different names.
+    """
+    if set(keys) == set(PLACE):
+        return frame
+    country = country_key(keys)
+    parts = [F.col(quoted(key)) for key in keys if key != country]
+    province = parts[0] if parts else F.lit(None).cast("string")
+    if len(parts) > 1:
+        texts = [F.regexp_replace(F.coalesce(part, F.lit("")), r"[/\\]", r"\\$0") for part in parts]
+        province = F.when(F.coalesce(*parts).isNotNull(), F.concat_ws("/", *texts))
+    others = [quoted(name) for name in frame.columns if name not in keys]
+    return frame.select(F.col(quoted(country)).alias(COUNTRY), province.alias(PROVINCE), *others)
+
+
 def clean_name(name: Column | str) -> Column:
     """A place name without its outer spaces; null if nothing is left."""
     return F.nullif(F.trim(name), F.lit(""))

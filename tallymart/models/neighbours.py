@@ -6,6 +6,9 @@ then visits the cells whose border is near enough to hide a better one, however
 
 Pivots are drawn from the data, so dense regions get more cells. A cell that is still too large, as
 when many places share one curve, is hashed into shards; a task never holds more than one shard.
+
+A sample of the places is also compared with all others. The search is repeated with a wider reach
+until it has found enough of their true matches.
 """
 
 import math
@@ -19,11 +22,13 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.names import COUNTRY, PLACE, PROVINCE, place_hash
 from tallymart.models import send_with_tasks
+from tallymart.operators.relational import null_safe_join
 from tallymart.scratch import materialize
 
 send_with_tasks(__name__)
 
-# Bounds the pivots and the table of cell sizes, both of which are broadcast.
+# Bounds the pivots and the table of cell sizes, both of which are broadcast. Beyond it cells grow
+# and are sharded, which costs time but no match.
 MAX_CELLS = 2**16
 
 # Cells that are smaller on average would only put borders between neighbours.
@@ -35,18 +40,27 @@ BLOCK_SIZE = 2**22
 # Similarities that differ by less than this are equal but for floating-point error.
 TOLERANCE = 1e-9
 
+# The places whose true matches are worked out, and the standard errors that their recall must be
+# above the one asked for.
+AUDITED_PLACES = 1000
+AUDIT_MARGIN = 3
+
 PLACE_FIELDS = f"{COUNTRY} string, {PROVINCE} string"
 MATCH = ("match_country", "match_province")
 
 
 def nearest_curves(
-    curves: DataFrame, matches: int = 5, reach: float = 0.4, shard_size: int = 8192
+    curves: DataFrame,
+    matches: int = 5,
+    reach: float = 0.4,
+    shard_size: int = 8192,
+    min_recall: float = 0.9,
 ) -> DataFrame:
     """For each place in ``curves``, the ``matches`` others with the most similar ``shape``.
 
     A cell is visited if its border lies within ``reach`` times the distance of the place's last
-    match at home. A reach of 1 makes the search exact. The default visits a fraction of those cells
-    and still finds about 98 percent of the true matches. Reported similarities are always exact.
+    match at home. A reach of 1 makes the search exact. A smaller one is widened until at least
+    ``min_recall`` of the matches are shown to be true ones. Reported similarities are always exact.
     """
     points = materialize(curves.select(*PLACE, "shape"))
     pivots = points.sparkSession.sparkContext.broadcast(_pick_pivots(points))
@@ -57,6 +71,47 @@ def nearest_curves(
         return pd.Series(np.concatenate([block.argmax(axis=1) for _, block in blocks]))
 
     located = materialize(points.withColumn("cell", home_cell("shape")))
+    bars = materialize(_true_last_matches(points, matches))
+    while True:
+        found = materialize(_within_reach(located, pivots, matches, reach, shard_size))
+        if reach >= 1 or _proven_recall(found, bars) >= min_recall:
+            return found
+        reach = min(1.0, 1.25 * reach + 0.1)
+
+
+def _true_last_matches(points: DataFrame, matches: int) -> DataFrame:
+    """For a sample of the places, the similarity ``bar`` of the last of their true matches."""
+    audited = points.orderBy(place_hash(seed=2)).take(AUDITED_PLACES)
+    names = np.array([row[: len(PLACE)] for row in audited], object)
+    vectors = _unit_rows(row.shape for row in audited) if audited else None
+
+    def best_of_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Every place is its own best match, so one more is kept.
+        best = np.full((len(names), matches + 1), -np.inf)
+        for batch in batches:
+            for _, block in _similarity_blocks(_unit_rows(batch["shape"]), vectors):
+                best = np.partition(np.hstack([best, block.T]), -matches - 1)[:, -matches - 1 :]
+        places = pd.DataFrame(names.reshape(-1, len(PLACE)).repeat(matches + 1, 0), columns=PLACE)
+        yield places.assign(bar=best.ravel())
+
+    best_first = Window.partitionBy(*PLACE).orderBy(F.desc("bar"))
+    candidates = points.mapInPandas(best_of_partition, f"{PLACE_FIELDS}, bar double")
+    ranked = candidates.withColumn("place", F.row_number().over(best_first))
+    return ranked.where(F.col("place") == matches + 1).drop("place")
+
+
+def _proven_recall(found: DataFrame, bars: DataFrame) -> float:
+    """The share of true matches among those of the sampled places, less a margin for chance."""
+    is_true = (F.col("similarity") >= F.col("bar") - TOLERANCE).cast("int")
+    audited = null_safe_join(found, F.broadcast(bars), PLACE)
+    shares = audited.groupBy(*PLACE).agg(F.avg(is_true).alias("share"))
+    error = F.stddev_pop("share") / F.sqrt(F.count("*"))
+    return shares.agg(F.coalesce(F.avg("share") - AUDIT_MARGIN * error, F.lit(1.0))).first()[0]
+
+
+def _within_reach(
+    located: DataFrame, pivots: Broadcast, matches: int, reach: float, shard_size: int
+) -> DataFrame:
     shards = F.ceil(F.count("*") / shard_size).alias("shards")
     cell_sizes = F.broadcast(located.groupBy("cell").agg(shards))
     members = located.join(cell_sizes, "cell").select(

@@ -26,7 +26,7 @@ from tallymart.operators.reshape import (
 )
 from tallymart.scratch import materialize
 from tallymart.sources.tables import local_table
-from tallymart.sources.yearly import WideTable
+from tallymart.sources.yearly import WideTable, shared_keys
 
 
 def changed_totals(old: WideTable, new: WideTable) -> DataFrame:
@@ -34,7 +34,7 @@ def changed_totals(old: WideTable, new: WideTable) -> DataFrame:
 
     The deliveries are compared by whole months, and only those that differ are expanded into days.
     """
-    keys = list(old.keys)
+    keys = shared_keys([old, new])
     sides = {
         "old_value": month_blocks(month_counts([old]), keys),
         "new_value": month_blocks(month_counts([new]), keys),

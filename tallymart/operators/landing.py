@@ -2,7 +2,7 @@
 
 The input is *lines*: ``file_path``, ``line_no`` (from 1) and ``line_text``. Headers are treated as
 data and joined to the lines, so the plan is the same for ten files as for a million, and the lines
-of one large file are parsed by many tasks.
+of one large file are parsed by many tasks. Files with the same header share one layout.
 """
 
 from dataclasses import dataclass
@@ -54,13 +54,13 @@ def header_names(lines: DataFrame, form: LandingFormat) -> DataFrame:
     )
 
 
-def header_columns(headers: DataFrame, form: LandingFormat) -> DataFrame:
+def header_columns(headers: DataFrame, form: LandingFormat, key: str = "file_path") -> DataFrame:
     """One row per header field: its position, its name, and whether it is a date or a key."""
     return (
-        headers.select("file_path", F.posexplode("names").alias("position", "column_name"))
+        headers.select(key, F.posexplode("names").alias("position", "column_name"))
         .withColumn("obs_date", form.dates.to_date(F.col("column_name")))
         .selectExpr(
-            "file_path",
+            key,
             "position + 1 AS ordinal",
             "column_name",
             "IF(obs_date IS NULL, 'key', 'date') AS column_role",
@@ -72,7 +72,8 @@ def header_columns(headers: DataFrame, form: LandingFormat) -> DataFrame:
 def judged_files(lines: DataFrame, form: LandingFormat) -> DataFrame:
     """Every file with its header's ``names`` and the ``reason`` to refuse it, null if usable.
 
-    The functions below take this as ``files`` and read it repeatedly, so store it first.
+    Equal headers have the same ``header_id``. The functions below take this as ``files`` and read
+    it repeatedly, so store it first.
     """
     names = F.col("names")
     has_keys = F.array_contains(names, form.country_header) & F.array_contains(
@@ -90,56 +91,85 @@ def judged_files(lines: DataFrame, form: LandingFormat) -> DataFrame:
         .distinct()
         .join(header_names(lines, form), "file_path", "left")
         .withColumns({"field_count": F.zeroifnull(F.array_size(names)), "reason": reason})
+        .withColumn("header_id", F.xxhash64(names))
     )
 
 
-def rejected_lines(lines: DataFrame, files: DataFrame, form: LandingFormat) -> DataFrame:
-    """All lines of refused files, and other lines that do not have their header's field count."""
-    verdicts = files.selectExpr("file_path", "field_count AS expected", "reason")
+def judged_lines(lines: DataFrame, files: DataFrame, form: LandingFormat) -> DataFrame:
+    """Every line with its ``fields``, and the ``reason`` to reject it, null if there is none.
+
+    All lines of refused files are rejected, and others that lack their header's field count.
+    """
+    verdicts = files.selectExpr("file_path", "header_id", "field_count AS expected", "reason")
     too_few, too_many = LINE_DEFECTS
-    reason = F.coalesce(
-        "reason", F.when(F.col("field_count") < F.col("expected"), too_few).otherwise(too_many)
-    )
-    counted = lines.withColumn("field_count", F.size(split_fields("line_text", form.separator)))
+    count, expected = F.size("fields"), F.col("expected")
+    defect = F.when(count < expected, too_few).when(count > expected, too_many)
     return (
-        lookup_join(counted, verdicts, ["file_path"], spread_by=["line_no"])
-        .where("reason IS NOT NULL OR field_count != expected")
-        .select("file_path", "line_no", reason.alias("reason"), "field_count", "line_text")
+        lookup_join(lines, verdicts, ["file_path"], spread_by=["line_no"])
+        # The generator keeps Spark from splitting the line again wherever the fields are used.
+        .withColumn("fields", F.explode(F.array(split_fields("line_text", form.separator))))
+        .withColumns({"field_count": count, "reason": F.coalesce("reason", defect)})
     )
 
 
-def accepted_rows(lines: DataFrame, layouts: DataFrame, form: LandingFormat) -> DataFrame:
-    """The well-formed data lines of usable files: the place, ``fields`` and the file's layout."""
-    split = lines.where(F.col("line_no") != HEADER_LINE).select(
-        "file_path", "line_no", split_fields("line_text", form.separator).alias("fields")
-    )
-    return (
-        lookup_join(split, layouts, ["file_path"], spread_by=["line_no"])
-        .where("size(fields) = size(names)")
-        .withColumns({key: clean_name(F.expr(f"fields[{key}_position]")) for key in PLACE})
+def parsed_lines(judged: DataFrame, layouts: DataFrame) -> DataFrame:
+    """All that is needed of :func:`judged_lines`, so that no line has to be split again.
+
+    A rejected line keeps its ``line_text``. An accepted data line has the place, its ``months`` of
+    counts, and the ``bad_cells`` under dates.
+    """
+    is_data = F.isnull("reason") & (F.col("line_no") != HEADER_LINE)
+
+    def cell(position: Column) -> Column:
+        return F.get("fields", position)
+
+    def counted(month: Column) -> Column:
+        counts = F.transform(month["positions"], lambda position: cell_count(cell(position)))
+        return F.struct(month["month_start"].alias("month_start"), counts.alias("counts"))
+
+    def described(position: Column) -> Column:
+        return F.struct(F.get("names", position).alias("header"), cell(position).alias("raw_value"))
+
+    bad = F.filter(F.flatten("months.positions"), lambda position: is_rejected(cell(position)))
+    return lookup_join(judged, layouts, ["header_id"], ["file_path", "line_no"], "left").select(
+        "file_path",
+        "line_no",
+        "reason",
+        "field_count",
+        F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
+        *(clean_name(cell(F.col(f"{key}_position"))).alias(key) for key in PLACE),
+        F.when(is_data, F.transform("months", counted)).alias("months"),
+        F.when(is_data, F.transform(bad, described)).alias("bad_cells"),
     )
 
 
-def file_layouts(files: DataFrame, form: LandingFormat) -> DataFrame:
-    """Where the lines of each usable file hold the place and, in ``months``, each day's cell.
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The rejected ones among judged or parsed ``lines``, with their text."""
+    rejected = lines.where("reason IS NOT NULL")
+    return rejected.select("file_path", "line_no", "reason", "field_count", "line_text")
+
+
+def header_layouts(files: DataFrame, form: LandingFormat) -> DataFrame:
+    """Where lines under each usable header hold the place and, in ``months``, each day's cell.
 
     Positions count from 0. A day that a header spells in two ways, such as 1/2/21 and 01/02/21,
     puts its month into ``months`` twice, as if the second spelling were another line.
     """
-    usable = files.where("reason IS NULL").repartition("file_path")
-    spelling = F.row_number().over(Window.partitionBy("file_path", "obs_date").orderBy("ordinal"))
+    usable = files.where("reason IS NULL").select("header_id", "names")
+    usable = usable.dropDuplicates(["header_id"])
+    spelling = F.row_number().over(Window.partitionBy("header_id", "obs_date").orderBy("ordinal"))
     positions = f"transform(sequence(1, {DAYS_IN_BLOCK}), day -> position_of[day])"
     months = (
-        header_columns(usable, form)
+        header_columns(usable, form, "header_id")
         .where("obs_date IS NOT NULL")
         .withColumn("spelling", spelling)
-        .groupBy("file_path", F.trunc("obs_date", "month").alias("month_start"), "spelling")
+        .groupBy("header_id", F.trunc("obs_date", "month").alias("month_start"), "spelling")
         .agg(F.expr("map_from_entries(collect_list((day(obs_date), ordinal - 1))) AS position_of"))
-        .groupBy("file_path")
+        .groupBy("header_id")
         .agg(F.expr(f"collect_list(struct(month_start, {positions} AS positions)) AS months"))
     )
-    return usable.join(months, "file_path").select(
-        "file_path",
+    return usable.join(months, "header_id").select(
+        "header_id",
         "names",
         _position(form.country_header).alias(f"{COUNTRY}_position"),
         _position(form.province_header).alias(f"{PROVINCE}_position"),
@@ -151,27 +181,15 @@ def _position(header: str) -> Column:
     return (F.array_position("names", header) - 1).cast("int")
 
 
-def landed_blocks(rows: DataFrame) -> DataFrame:
-    """Settle :func:`accepted_rows` into month blocks, the form that yearly tables take."""
-    counts = ", ".join(f"numbers[positions[{day}]]" for day in range(DAYS_IN_BLOCK))
-    return month_blocks(
-        rows.withColumn("numbers", F.transform("fields", cell_count))
-        .select(*PLACE, "numbers", F.inline_outer("months"))
-        .selectExpr(*PLACE, "month_start", f"array({counts}) AS counts")
-    )
+def landed_blocks(parsed: DataFrame) -> DataFrame:
+    """Settle :func:`parsed_lines` into month blocks, the form that yearly tables take."""
+    return month_blocks(parsed.select(*PLACE, F.inline_outer("months")).dropna(subset="counts"))
 
 
-def landed_rejected_cells(rows: DataFrame) -> DataFrame:
-    """Every cell of :func:`accepted_rows` under a date that is neither a count nor blank."""
+def landed_rejected_cells(parsed: DataFrame) -> DataFrame:
+    """Every cell of :func:`parsed_lines` under a date that is neither a count nor blank."""
     return (
-        rows.withColumn("position", F.explode(F.flatten("months.positions")))
-        .selectExpr(
-            "file_path",
-            "line_no",
-            *PLACE,
-            "names[position] AS header",
-            "fields[position] AS raw_value",
-        )
-        .where(is_rejected(F.col("raw_value")))
+        parsed.select("file_path", "line_no", *PLACE, F.inline_outer("bad_cells"))
+        .dropna(subset="raw_value")
         .withColumn("reason", rejection_reason(F.col("raw_value")))
     )

@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import year_and_month
-from tallymart.functions.names import COUNTRY, PLACE, PROVINCE, folded_name, with_clean_place
+from tallymart.functions.names import (
+    COUNTRY,
+    PLACE,
+    PROVINCE,
+    folded_name,
+    place_hash,
+    with_clean_place,
+)
 from tallymart.functions.statistics import ratio
 from tallymart.operators.relational import lookup_join, null_safe_join
 from tallymart.scratch import materialize
@@ -18,6 +25,9 @@ from tallymart.scratch import materialize
 RATE_BASE = 100_000.0
 UNKNOWN_REGION = "unknown"
 
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+RANKING_HEATS = 256
+
 
 def place_months(
     ends: DataFrame, keys: Sequence[str] = PLACE, restart_yearly: bool = False
@@ -39,6 +49,17 @@ def monthly_counts(months: DataFrame, *by: str) -> DataFrame:
     return months.groupBy(*by, "year", "month").agg(F.sum("new_count").alias("new_count"))
 
 
+def key_drilldown(months: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The place mart summed by its first key, its first two and so on, as ``key_depth`` says."""
+    levels = [["year", "month", *keys[:depth]] for depth in range(1, len(keys) + 1)]
+    sums = months.groupingSets(levels, *levels[-1]).agg(
+        (len(keys) - F.bit_count(F.grouping_id())).alias("key_depth"),
+        F.count("*").alias("places"),
+        F.sum("new_count").alias("new_count"),
+    )
+    return sums.select("key_depth", *keys, "year", "month", "places", "new_count")
+
+
 def place_years(months: DataFrame) -> DataFrame:
     """Sum the place mart by place and year."""
     return months.groupBy(*PLACE, "year").agg(F.sum("new_count").alias("new_count"))
@@ -66,9 +87,13 @@ def top_places_by_month(months: DataFrame, places: int = 10) -> DataFrame:
     """The places with the highest count in each month; ties go by name, nulls first.
 
     Spark applies a limit on ``row_number`` in every task before it shuffles, so a month's task sees
-    only each task's best few.
+    only each task's best few. It does not for long rankings, so those are run in heats first.
     """
     ranking = Window.partitionBy("year", "month").orderBy(F.desc("new_count"), *PLACE)
+    if places > int(months.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+        heat = ranking.partitionBy("year", "month", F.pmod(place_hash(), F.lit(RANKING_HEATS)))
+        months = months.withColumn("qualified", F.row_number().over(heat) <= places)
+        months = months.where("qualified")
     return months.select(
         "year", "month", F.row_number().over(ranking).alias("place_rank"), *PLACE, "new_count"
     ).where(F.col("place_rank") <= places)
@@ -119,17 +144,19 @@ def world_rollup(months: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+def largest_populations(populations: DataFrame) -> DataFrame:
+    """Each place's largest positive estimate of its ``population``."""
+    estimates = with_clean_place(populations.where("population > 0"))
+    return estimates.groupBy(*PLACE).agg(F.max("population").alias("population"))
+
+
 def population_rates(months: DataFrame, populations: DataFrame) -> DataFrame:
     """Yearly counts per 100,000 inhabitants for each place, beside the rate of its country.
 
     A place's population is its largest positive estimate. Places without one have no rate and do
     not enter their country's.
     """
-    estimates = (
-        with_clean_place(populations.where("population > 0"))
-        .groupBy(*PLACE)
-        .agg(F.max("population").alias("population"))
-    )
+    estimates = largest_populations(populations)
     places = materialize(null_safe_join(place_years(months), estimates, PLACE, "left"))
     country_rate = RATE_BASE * F.sum("new_count") / F.sum(F.col("population").cast("double"))
     countries = (

@@ -7,6 +7,7 @@ nothing in this module shuffles after :func:`place_series`.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -167,3 +168,19 @@ def increment_statistics(series: DataFrame) -> DataFrame:
             sorted_percentile("ascending", 0.95).alias("p95_count"),
         )
     )
+
+
+def period_statistics(series: DataFrame, first_day: date) -> DataFrame:
+    """Each place's last total, and count, sum and median of its increments from a day on."""
+    chosen = f"filter(increments, (increment, i) -> days[i] >= DATE'{first_day}')"
+    return (
+        with_increments(series.where(F.array_max("days") >= first_day))
+        .selectExpr(*PLACE, "totals", f"sort_array({chosen}) AS ascending")
+        .select(
+            *PLACE,
+            F.size("ascending").alias("day_count"),
+            F.element_at("totals", -1).alias("last_total"),
+            F.expr("aggregate(ascending, 0L, (sum, increment) -> sum + increment) AS new_count"),
+            sorted_percentile("ascending", 0.5).alias("median_count"),
+        )
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymart.operators import countries, marts, places, quality
 from tallymart.operators.series import increment_statistics
 from tallymart.plans.layout import Measure
-from tallymart.plans.stage import require_keys, staged_series
+from tallymart.plans.totals import StoredTotals
 from tallymart.session import for_each
 from tallymart.sources.warehouse import Table, Warehouse
 
@@ -19,9 +19,8 @@ def build_dashboard(warehouse: Warehouse, measure: Measure) -> list[Table]:
     The stage table is read and shuffled once, however many tables are drawn from it.
     """
     with warehouse.load() as load:
-        require_keys(load, measure)
-        series = load.materialize(staged_series(load, measure))
-        months = load.read(measure.by_place)
+        totals = StoredTotals(load, measure)
+        series, months = load.materialize(totals.series()), totals.months()
         span = series.select(F.min(F.array_min("days")), F.max(F.array_max("days")))
         first_day, today = span.first()
         if today is None:

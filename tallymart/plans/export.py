@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.functions.dates import months_of_year
 from tallymart.functions.names import PLACE
 from tallymart.operators.places import draw_places
 from tallymart.operators.relational import null_safe_join
@@ -25,7 +26,7 @@ def export_wide_files(
     """
 
     def export_year(year: int) -> None:
-        rows = stage.where(F.col("source_year") == year)
+        rows = stage.where(F.col("obs_month").isin(*months_of_year(year)))
         wide = wide_rows(rows, *spans[year], stage_keys(stage))
         write_csv(wide, f"{folder}/raw_{year}.csv", csv_format)
 

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.functions.dates import month_key
 from tallymart.functions.names import PLACE
 from tallymart.operators import landing
 from tallymart.operators.landing import HEADER_LINE, LINE_DEFECTS, LandingFormat
 from tallymart.operators.relational import split_by_keys
 from tallymart.operators.reshape import block_days, blocks_of_long_rows, merged_blocks
 from tallymart.plans.layout import Measure
-from tallymart.plans.marts import rebuild_marts
-from tallymart.plans.stage import as_stage_rows, reapply_reports, require_keys
+from tallymart.plans.marts import catch_up_marts, note_staged
+from tallymart.plans.stage import FILED_VALUE, as_stage_rows, by_year, reapply_reports, require_keys
 from tallymart.plans.yearly import Progress
 from tallymart.session import for_each, run_together
 from tallymart.sources.warehouse import Load, Snapshot, Table, Warehouse, partition_values
@@ -25,34 +26,37 @@ def load_landing(
     """Rebuild a measure's quarantine, stage table and marts from all lines of a landing folder."""
     quarantine = (measure.refused_files, measure.rejected_lines, measure.rejected_fields)
     with warehouse.load() as load:
-        if Progress.read(load, measure).runs:
-            raise ValueError(f"{measure.stage} holds yearly files; give the folder its own measure")
         for table in (measure.stage, *quarantine):
             load.drop(table)
         merge_files(load, measure, lines, form)
-        rebuild_marts(load, measure)
+        note_staged(load, measure, [0])
+        catch_up_marts(load, measure)
 
 
 def merge_files(
     load: Load, measure: Measure, lines: DataFrame, form: LandingFormat, batch_no: int = FULL_LOAD
-) -> list[int]:
-    """Merge whole files into the stage table, and return the years for which they have totals.
+) -> None:
+    """Merge whole files into those months of the stage table for which they have totals.
 
     The largest total of a place and day stands. What cannot be loaded is set aside under
-    ``batch_no``, replacing an earlier try of that batch.
+    ``batch_no``, in place of whatever was set aside for these files before.
     """
     require_keys(load, measure)
+    if Progress.read(load, measure).runs:
+        raise ValueError(f"{measure.stage} holds yearly files; give the folder its own measure")
     files = load.materialize(landing.judged_files(lines, form))
-    rows = landing.accepted_rows(lines, load.materialize(landing.file_layouts(files, form)), form)
-    bad_cells = landing.landed_rejected_cells(rows)
-    years, *_ = run_together(
+    layouts = load.materialize(landing.header_layouts(files, form))
+    judged = landing.judged_lines(lines, files, form)
+    parsed = load.materialize(landing.parsed_lines(judged, layouts))
+    bad_cells = landing.landed_rejected_cells(parsed)
+    months, *_ = run_together(
         load.spark,
-        lambda: _merge_blocks(load, measure, landing.landed_blocks(rows)),
-        lambda: _set_aside(load, measure.rejected_fields, bad_cells, batch_no),
-        lambda: _quarantine(load, measure, lines, files, form, batch_no),
+        lambda: _merge_blocks(load, measure, landing.landed_blocks(parsed)),
+        lambda: _set_aside(load, measure.rejected_fields, bad_cells, files, batch_no),
+        lambda: _quarantine(load, measure, parsed, files, batch_no),
     )
-    reapply_reports(load, measure, years)
-    return years
+    reapply_reports(load, measure, months)
+    note_staged(load, measure, months)
 
 
 def _merge_blocks(load: Load, measure: Measure, blocks: DataFrame) -> list[int]:
@@ -62,22 +66,18 @@ def _merge_blocks(load: Load, measure: Measure, blocks: DataFrame) -> list[int]:
         return load.partitions(measure.stage)
 
     observed = blocks.where("array_max(totals) IS NOT NULL")
-    by_year = load.materialize(observed.withColumn("year", F.year("month_start")), "year")
-    stored_years = load.partitions(measure.stage)
+    dated = load.materialize(observed.withColumn("year", F.year("month_start")), "year")
 
-    def merge_year(year: int) -> None:
-        landed = by_year.where(F.col("year") == year).drop("year")
-        if year in stored_years:
-            met, untouched = split_by_keys(load.read(measure.stage, [year]), landed, PLACE)
-            settled = merged_blocks(blocks_of_long_rows(met), landed)
-            rows = untouched.unionByName(_stage_rows(settled))
-        else:
-            rows = _stage_rows(landed)
-        load.replace_partitions(measure.stage, rows, [year])
+    def merge_months(months: list[int]) -> None:
+        landed = dated.where(F.col("year") == months[0] // 100).drop("year")
+        met, untouched = split_by_keys(load.read(measure.stage, months), landed, PLACE)
+        filed = blocks_of_long_rows(met.withColumn("value", F.expr(FILED_VALUE)))
+        rows = untouched.unionByName(_stage_rows(merged_blocks(filed, landed)))
+        load.replace_partitions(measure.stage, rows, months)
 
-    years = partition_values(by_year, "year")
-    for_each(load.spark, merge_year, years)
-    return years
+    months = partition_values(dated.withColumn("month", month_key("month_start")), "month")
+    for_each(load.spark, merge_months, by_year(months))
+    return months
 
 
 def _stage_rows(blocks: DataFrame) -> DataFrame:
@@ -90,23 +90,25 @@ def validate_landing(
     """Only check the files, and write refused files and malformed lines to the quarantine."""
     with warehouse.load() as load:
         files = load.materialize(landing.judged_files(lines, form))
-        _quarantine(load, measure, lines, files, form, FULL_LOAD)
+        _quarantine(load, measure, landing.judged_lines(lines, files, form), files, FULL_LOAD)
 
 
 def _quarantine(
-    load: Load,
-    measure: Measure,
-    lines: DataFrame,
-    files: DataFrame,
-    form: LandingFormat,
-    batch_no: int,
+    load: Load, measure: Measure, lines: DataFrame, files: DataFrame, batch_no: int
 ) -> None:
-    _set_aside(load, measure.refused_files, files.where("reason IS NOT NULL"), batch_no)
-    _set_aside(load, measure.rejected_lines, landing.rejected_lines(lines, files, form), batch_no)
-
-
-def _set_aside(load: Load, table: Table, rows: DataFrame, batch_no: int) -> None:
-    load.replace_partitions(table, rows.withColumn("batch_no", F.lit(batch_no)), [batch_no])
+    refused = files.where("reason IS NOT NULL").drop("header_id")
+    _set_aside(load, measure.refused_files, refused, files, batch_no)
+    _set_aside(load, measure.rejected_lines, landing.rejected_lines(lines), files, batch_no)
+
+
+def _set_aside(load: Load, table: Table, rows: DataFrame, files: DataFrame, batch_no: int) -> None:
+    """Make ``rows`` all that the table holds about ``files``."""
+    batch = {"batch_no": F.lit(batch_no)}
+    outgoing = files.select("file_path").withColumns(batch)
+    if load.has(table):
+        earlier, _ = split_by_keys(load.read(table), files, ["file_path"])
+        outgoing = outgoing.union(earlier.select(*outgoing.columns).distinct())
+    load.replace_rows(table, outgoing, ["file_path"], rows.withColumns(batch))
 
 
 def landing_findings(snapshot: Snapshot, measure: Measure) -> DataFrame:

@@ -20,19 +20,24 @@ class Measure:
         checked_identifier(self.name)
 
     def raw(self, year: int) -> Table:
-        """One yearly file as delivered, all text, with ``source_file`` and ``source_year``."""
+        """One yearly file as delivered, all text, with its origin and any ``ragged_line``."""
         return Table("raw", f"{self.name}_{year}", wide=True)
 
     @property
     def stage(self) -> Table:
-        """One row per place and day: ``obs_date``, ``value``, ``merge_action``, ``source_year``."""
-        return Table("stage", self.name, "source_year")
+        """One row per place and day: ``obs_date``, ``value``, and what a report did to it."""
+        return Table("stage", self.name, "obs_month")
 
     @property
     def rejected_cells(self) -> Table:
         """Cells of the yearly files that are no count."""
         return Table("stage", f"{self.name}_rejected_cells", "source_year")
 
+    @property
+    def ragged_lines(self) -> Table:
+        """Lines of the yearly files with too few or too many fields, with their text."""
+        return Table("stage", f"{self.name}_ragged_lines", "source_year")
+
     @property
     def refused_files(self) -> Table:
         """Landed files whose header is unusable."""
@@ -51,7 +56,7 @@ class Measure:
     @property
     def reports(self) -> Table:
         """The daily report that stands for each place and day, and the load that stored it."""
-        return Table("stage", f"{self.name}_reports", "obs_month")
+        return Table("stage", f"{self.name}_reports", "obs_day")
 
     @property
     def rejected_reports(self) -> Table:
@@ -61,12 +66,27 @@ class Measure:
     @property
     def seen_reports(self) -> Table:
         """The ids of the messages that the intake monitor has counted."""
-        return Table("stage", f"{self.name}_seen_reports", "report_month")
+        return Table("stage", f"{self.name}_seen_reports", "issue_day")
+
+    @property
+    def report_log(self) -> Table:
+        """The report that counts for each place, day and time of issue."""
+        return Table("stage", f"{self.name}_report_log", "obs_month")
+
+    @property
+    def reported_days(self) -> Table:
+        """For each place, the ``days`` that have a standing report."""
+        return Table("stage", f"{self.name}_reported_days")
+
+    @property
+    def current_reports(self) -> Table:
+        """Each place's report for its latest day."""
+        return Table("stage", f"{self.name}_current_reports", "country_bucket")
 
     @property
     def by_place(self) -> Table:
         """Month-end total and new count by place and month."""
-        return Table("mart", f"{self.name}_by_place", "year")
+        return Table("mart", f"{self.name}_by_place", "obs_month")
 
     @property
     def by_country(self) -> Table:
@@ -96,17 +116,32 @@ class Measure:
     @property
     def alerts(self) -> Table:
         """Reported totals that are lower than the one before."""
-        return Table("mart", f"{self.name}_alerts")
+        return Table("mart", f"{self.name}_alerts", "obs_month")
 
     @property
     def intake(self) -> Table:
         """Messages by country and day of issue."""
-        return Table("mart", f"{self.name}_intake")
+        return Table("mart", f"{self.name}_intake", "report_month")
 
     @property
     def reporting_runs(self) -> Table:
         """Each place's unbroken runs of reporting."""
-        return Table("mart", f"{self.name}_reporting_runs")
+        return Table("mart", f"{self.name}_reporting_runs", "end_month")
+
+    @property
+    def history(self) -> Table:
+        """Every version of each reported total, from ``valid_from`` to ``valid_to``."""
+        return Table("mart", f"{self.name}_history", "obs_month")
+
+    @property
+    def places(self) -> Table:
+        """The dimension of the star schema: each place with its id, region and population."""
+        return Table("mart", f"{self.name}_places")
+
+    @property
+    def facts(self) -> Table:
+        """The facts of the star schema: total and new count by ``place_id`` and day."""
+        return Table("mart", f"{self.name}_facts", "obs_month")
 
     def dashboard(self, name: str) -> Table:
         """One of the tables behind a dashboard."""

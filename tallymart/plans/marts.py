@@ -1,7 +1,7 @@
 """Keeping the marts by place, by country and by month in step with the stage layer.
 
 A changed total also changes the count of the place's next month with a total, which may lie years
-later. The stored place mart carries the totals forward, so earlier years are never read again.
+later. The stored place mart carries the totals forward, so earlier months are never read again.
 """
 
 from collections.abc import Collection
@@ -9,55 +9,87 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.names import PLACE
+from tallymart.errors import LayoutError
+from tallymart.functions.dates import month_key
+from tallymart.functions.names import PLACE, country_key
 from tallymart.operators.marts import monthly_counts, place_months
 from tallymart.operators.relational import split_by_keys
 from tallymart.operators.reshape import ends_of_long_rows
 from tallymart.plans.layout import Measure
-from tallymart.plans.stage import stage_keys
-from tallymart.session import run_together
-from tallymart.sources.warehouse import Load, Snapshot, partition_values
+from tallymart.plans.stage import override_with_reports, stage_keys, unfollowed_reports
+from tallymart.sources.warehouse import Load, Snapshot
 
 PLACE_MART_KEY = (*PLACE, "year", "month")
 
 
-def staged_month_ends(snapshot: Snapshot, measure: Measure, first_year: int = 0) -> DataFrame:
-    """The month ends from ``first_year`` on, by the stage table and the stored reports."""
-    stage = snapshot.read(measure.stage).where(F.col("source_year") >= first_year)
+def staged_month_ends(snapshot: Snapshot, measure: Measure, first_month: int = 0) -> DataFrame:
+    """The month ends from ``first_month`` on, by the stage table and the stored reports."""
+    stage = snapshot.read(measure.stage).where(F.col("obs_month") >= first_month)
     ends = ends_of_long_rows(stage, stage_keys(stage))
     if not snapshot.has(measure.reports):
         return ends
-    reports = snapshot.read(measure.reports).where(f"obs_month DIV 100 >= {first_year}")
-    return _overridden(ends, ends_of_long_rows(reports))
+    reports = unfollowed_reports(snapshot, measure, override_with_reports.__name__)
+    return _overridden(ends, ends_of_long_rows(reports.where(f"obs_day >= {first_month * 100}")))
+
+
+def marts_due_from(snapshot: Snapshot, measure: Measure) -> int | None:
+    """The first month that files have changed since the marts were last built, if any."""
+    return snapshot.notes.get(str(measure.stage), {}).get("marts_due_from")
+
+
+def note_staged(load: Load, measure: Measure, months: Collection[int]) -> None:
+    """Record that the marts are behind the stage table, from the first of ``months`` on."""
+    due = {*months, marts_due_from(load, measure)} - {None}
+    load.notes[str(measure.stage)] = {"marts_due_from": min(due, default=None)}
+
+
+def month_ends_before(snapshot: Snapshot, measure: Measure, month: int) -> DataFrame:
+    """The current month ends before ``month``; from the place mart, unless that is behind there."""
+    due = marts_due_from(snapshot, measure)
+    if not snapshot.has(measure.by_place) or due is not None and due < month:
+        return staged_month_ends(snapshot, measure).where(month_key("level_date") < month)
+    stored = snapshot.read(measure.by_place).where(F.col("obs_month") < month)
+    ends = stored.drop("year", "month", "new_count", "obs_month")
+    if not snapshot.has(measure.reports):
+        return ends
+    reports = unfollowed_reports(snapshot, measure, refresh_marts.__name__)
+    return _overridden(ends, ends_of_long_rows(reports.where(f"obs_day < {month * 100}")))
 
 
 def rebuild_marts(
-    load: Load, measure: Measure, first_year: int = 0, run_no: int | None = None
+    load: Load, measure: Measure, first_month: int = 0, run_no: int | None = None
 ) -> None:
-    """Rebuild the marts from the stage layer, for ``first_year`` and all later years."""
+    """Rebuild the marts from the stage layer, for ``first_month`` and all later months."""
     keys = stage_keys(load.read(measure.stage, []))
-    ends = staged_month_ends(load, measure, first_year)
-    stored_years = load.partitions(measure.by_place)
-    earlier_years = [year for year in stored_years if year < first_year]
-    if earlier_years:
+    if not load.has(measure.by_place):
+        first_month = 0
+    ends = staged_month_ends(load, measure, first_month)
+    if earlier := [month for month in load.partitions(measure.by_place) if month < first_month]:
         _require_same_counting(load, measure)
-        carried = load.read(measure.by_place, earlier_years).groupBy(*keys)
+        carried = load.read(measure.by_place, earlier).groupBy(*keys)
         last_total = F.max_by("level_end", "level_date").alias("level_end")
         ends = ends.unionByName(carried.agg(F.max("level_date").alias("level_date"), last_total))
-    months = place_months(ends, keys, measure.restart_yearly).where(F.col("year") >= first_year)
-    reported_years = [month // 100 for month in load.partitions(measure.reports)]
-    all_years = {*stored_years, *load.partitions(measure.stage), *reported_years}
-    write_marts(load, measure, months, [year for year in all_years if year >= first_year], run_no)
+    months = place_months(ends, keys, measure.restart_yearly)
+    write_marts(load, measure, months, first_month, run_no)
+
+
+def catch_up_marts(load: Load, measure: Measure, run_no: int | None = None) -> None:
+    """Rebuild the marts from the month on that they are due from. If none is, write nothing."""
+    if (due := marts_due_from(load, measure)) is not None:
+        rebuild_marts(load, measure, due, run_no)
+        load.notes[str(measure.stage)] = {"marts_due_from": None}
 
 
 def refresh_marts(load: Load, measure: Measure, standing: DataFrame) -> None:
     """Apply ``standing`` reports to the stored marts, recomputing only the places they name.
 
-    The rows that change are kept in ``measure.changes``, and only their years are rewritten.
+    The rows that change are kept in ``measure.changes``, and only their months are rewritten.
     """
     _require_same_counting(load, measure)
-    reported = load.materialize(ends_of_long_rows(standing))
     stored = load.read(measure.by_place)
+    if set(keys := stored.columns[: stored.columns.index("year")]) != set(PLACE):
+        raise LayoutError(f"{measure.by_place} has keys {keys}, not {list(PLACE)}")
+    reported = load.materialize(ends_of_long_rows(standing))
     named, _ = split_by_keys(stored, reported, PLACE)
     before = named.select(
         *PLACE,
@@ -68,13 +100,14 @@ def refresh_marts(load: Load, measure: Measure, standing: DataFrame) -> None:
     changes = (
         place_months(_overridden(before, reported, "old"), PLACE, measure.restart_yearly)
         .where("NOT old <=> struct(level_date, level_end, new_count)")
+        .withColumn("obs_month", month_key("level_date"))
         .select(*stored.columns, F.col("old.new_count").alias("old_count"))
     )
     load.replace(measure.changes, changes)
     changed = load.read(measure.changes).drop("old_count")
-    if years := partition_values(changed, "year"):
-        _, kept = split_by_keys(load.read(measure.by_place, years), changed, PLACE_MART_KEY)
-        write_marts(load, measure, kept.unionByName(changed), years)
+    if not changed.isEmpty():
+        months = load.replace_rows(measure.by_place, changed, PLACE_MART_KEY, changed)
+        _sum_places(load, measure, months)
 
 
 def _require_same_counting(load: Load, measure: Measure) -> None:
@@ -102,24 +135,26 @@ def _overridden(ends: DataFrame, reported: DataFrame, *kept: str) -> DataFrame:
 
 
 def write_marts(
-    load: Load,
-    measure: Measure,
-    months: DataFrame,
-    years: Collection[int],
-    run_no: int | None = None,
+    load: Load, measure: Measure, months: DataFrame, first_month: int = 0, run_no: int | None = None
 ) -> None:
-    """Store ``months`` as those ``years`` of the place mart, and sum the other marts from it."""
-    load.replace_partitions(measure.by_place, months, years)
+    """Store ``months`` as the place mart from ``first_month`` on, and sum the other marts."""
+    rows = months.withColumn("obs_month", month_key("level_date"))
+    replaced = [month for month in load.partitions(measure.by_place) if month >= first_month]
+    load.replace_from(measure.by_place, rows, first_month)
+    written = [month for month in load.partitions(measure.by_place) if month >= first_month]
     load.notes[str(measure.by_place)] = {"restart_yearly": measure.restart_yearly}
-    summed = monthly_counts(load.read(measure.by_place, years), _country_key(months))
-    by_country = summed.withColumn("run_no", F.lit(run_no).cast("int"))
-    run_together(
-        load.spark,
-        lambda: load.replace_partitions(measure.by_country, by_country, years),
-        lambda: load.replace(measure.monthly, monthly_counts(load.read(measure.by_place))),
-    )
+    _sum_places(load, measure, {*replaced, *written}, run_no)
 
 
-def _country_key(months: DataFrame) -> str:
-    """Files name their keys freely: take the one that says "country", or else the first."""
-    return next((name for name in months.columns if "country" in name), months.columns[0])
+def _sum_places(
+    load: Load, measure: Measure, months: Collection[int], run_no: int | None = None
+) -> None:
+    """Sum these ``months`` of the place mart by country, and all countries by month."""
+    places, years = load.read(measure.by_place, months), {month // 100 for month in months}
+    summed = monthly_counts(places, country_key(places.columns))
+    rows = summed.withColumn("run_no", F.lit(run_no).cast("int"))
+    if load.has(measure.by_country):
+        other_months = ~F.expr("year * 100 + month").isin(list(months))
+        rows = rows.unionByName(load.read(measure.by_country, years).where(other_months))
+    load.replace_partitions(measure.by_country, rows, years)
+    load.replace(measure.monthly, monthly_counts(load.read(measure.by_country)))

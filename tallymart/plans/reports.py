@@ -10,19 +10,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import month_key
-from tallymart.functions.names import PLACE, with_clean_place
+from tallymart.functions.dates import day_key, month_key, month_of
+from tallymart.functions.names import COUNTRY, PLACE, with_clean_place
 from tallymart.operators import reports as operators
-from tallymart.operators.relational import split_by_keys
+from tallymart.operators.relational import lookup_join, null_safe_join, split_by_keys
 from tallymart.plans.layout import Measure
 from tallymart.plans.marts import refresh_marts
-from tallymart.plans.stage import STAGE_KEY, override_with_reports, require_keys
+from tallymart.plans.stage import STAGE_KEY, override_with_reports, require_keys, unfollowed_reports
 from tallymart.session import for_each, run_together
 from tallymart.sources.warehouse import Load, partition_values
 
 # Brings one table up to date with the rows that a batch of reports contributed.
 type Follower = Callable[[Load, Measure, DataFrame], None]
 
+# The current reports are partitioned by a hash of the country into so many buckets.
+COUNTRY_BUCKETS = 16
+
 
 def merge_reports(
     load: Load,
@@ -46,64 +49,105 @@ def merge_reports(
 
 
 def _store_standing(load: Load, measure: Measure, reports: DataFrame) -> None:
-    """Merge the usable reports, and note for each month the last load that touched it."""
+    """Merge the usable reports, and note for each day the last load that touched it."""
     table, load_no = measure.reports, load.number + 1
     totals = (
         with_clean_place(operators.usable(reports, measure.name))
         .select(*STAGE_KEY, *operators.PRECEDENCE, F.col(measure.name).alias("value"))
-        .withColumns({"load_no": F.lit(load_no), "obs_month": month_key("obs_date")})
+        .withColumns({"load_no": F.lit(load_no), "obs_day": day_key("obs_date")})
     )
-    touched = {str(month): load_no for month in load.merge(table, totals, _standing_totals)}
+    touched = {str(day): load_no for day in load.merge(table, totals, _standing_totals, STAGE_KEY)}
     load.notes[str(table)] = load.notes.get(str(table), {}) | touched
 
 
 def _catch_up(load: Load, measure: Measure, follow: Follower) -> None:
-    bookmark = f"{measure.reports}/{follow.__name__}"
-    seen = load.notes.get(bookmark, {}).get("load_no", 0)
-    last_touched = load.notes[str(measure.reports)]
-    months = [int(month) for month, load_no in last_touched.items() if load_no > seen]
-    follow(load, measure, load.read(measure.reports, months).where(F.col("load_no") > seen))
-    load.notes[bookmark] = {"load_no": max(last_touched.values(), default=0)}
+    follow(load, measure, unfollowed_reports(load, measure, follow.__name__))
+    newest = max(load.notes[str(measure.reports)].values(), default=0)
+    load.notes[f"{measure.reports}/{follow.__name__}"] = {"load_no": newest}
 
 
 def _standing_totals(totals: DataFrame) -> DataFrame:
     """Among the copies of a standing report, the one from the earliest load stays."""
     ranked = totals.withColumn("seniority", -F.col("load_no"))
     standing = operators.standing_reports(ranked, "value", "seniority", "load_no")
-    return standing.drop("seniority").withColumn("obs_month", month_key("obs_date"))
+    return standing.drop("seniority").withColumn("obs_day", day_key("obs_date"))
 
 
 def _quarantine(load: Load, measure: Measure, reports: DataFrame) -> None:
     verdict = {"reason": operators.defect(measure.name), "report_month": month_key("reported_at")}
     rejected = reports.withColumns(verdict).where("reason IS NOT NULL")
-    load.merge(measure.rejected_reports, rejected, lambda rows: rows.distinct())
+    load.merge(measure.rejected_reports, rejected, lambda rows: rows.distinct(), ["report_id"])
 
 
 def refresh_alerts(load: Load, measure: Measure, standing: DataFrame) -> None:
-    """Raise, change and withdraw the alerts of the places that ``standing`` reports name."""
-    places = load.materialize(standing.select(*PLACE).distinct())
-    histories, _ = split_by_keys(load.read(measure.reports), places, PLACE)
-    alerts = operators.revision_alerts(histories)
-    if load.has(measure.alerts):
-        _, unaffected = split_by_keys(load.read(measure.alerts), places, PLACE)
-        alerts = alerts.unionByName(unaffected)
-    load.replace(measure.alerts, alerts)
+    """Raise, change and withdraw the alerts that ``standing`` reports bear on.
+
+    A place's list of reported days names the neighbours of a changed day, however far off they
+    are. Only their reports are read, and only their months of alerts are rewritten.
+    """
+    due = load.materialize(operators.days_to_judge(_extended_calendars(load, measure, standing)))
+    compared = due.select(*PLACE, F.explode(F.array("obs_date", "previous_date")).alias("obs_date"))
+    compared = compared.where("obs_date IS NOT NULL").withColumn("obs_day", day_key("obs_date"))
+    stored = load.read(measure.reports, partition_values(compared, "obs_day"))
+    reports, _ = split_by_keys(stored, compared, STAGE_KEY)
+    alerts = null_safe_join(operators.revision_alerts(reports), due, STAGE_KEY, "semi")
+    month = {"obs_month": month_key("obs_date")}
+    load.replace_rows(measure.alerts, due.withColumns(month), STAGE_KEY, alerts.withColumns(month))
+
+
+def _extended_calendars(load: Load, measure: Measure, standing: DataFrame) -> DataFrame:
+    """Add the ``changed`` days to the reported ``days`` of their places, and return these."""
+    table = measure.reported_days
+    changed = standing.groupBy(*PLACE).agg(F.collect_set("obs_date").alias("changed"))
+    changed = load.materialize(changed)
+    stored = load.read(table) if load.has(table) else changed.toDF(*PLACE, "days").where("false")
+    met, others = split_by_keys(stored, changed, PLACE)
+    days = F.expr("sort_array(array_union(changed, coalesce(days, array())))")
+    calendars = null_safe_join(changed, met, PLACE, "left").withColumn("days", days)
+    load.replace(table, others.unionByName(calendars.drop("changed")))
+    return calendars
+
+
+def refresh_board(load: Load, measure: Measure, changed: DataFrame) -> None:
+    """Store the ``changed`` current reports of some places, and sum their countries again."""
+    table = measure.current_reports
+    bucket = F.pmod(F.hash(COUNTRY), F.lit(COUNTRY_BUCKETS))
+    places = load.materialize(changed.withColumn(table.partition_by, bucket))
+    buckets = load.replace_rows(table, places, PLACE, places)
+    board = operators.country_board(load.read(table, buckets), measure.name)
+    if load.has(measure.board):
+        board = board.unionByName(load.read(measure.board).where(~bucket.isin(buckets)))
+    load.replace(measure.board, board)
 
 
 def count_intake(load: Load, measure: Measure, unseen: DataFrame) -> None:
     """Add ``unseen`` messages to the counts by country and day of issue."""
-    counts = operators.intake_counts(unseen, measure.name)
-    if load.has(measure.intake):
-        counts = operators.combined_intake(counts.unionByName(load.read(measure.intake)))
-    load.replace(measure.intake, counts)
+    month = {"report_month": month_key("report_day")}
+    load.merge(
+        measure.intake,
+        load.materialize(operators.intake_counts(unseen, measure.name).withColumns(month)),
+        lambda counts: operators.combined_intake(counts).withColumns(month),
+        [COUNTRY, "report_day"],
+    )
 
 
 def extend_runs(load: Load, measure: Measure, unseen: DataFrame) -> None:
-    """Let ``unseen`` messages start, extend or join the reporting runs of their places."""
-    runs = operators.daily_runs(unseen)
-    if load.has(measure.reporting_runs):
-        runs = runs.unionByName(load.read(measure.reporting_runs))
-    load.replace(measure.reporting_runs, operators.joined_runs(runs))
+    """Let ``unseen`` messages start, extend or join the reporting runs of their places.
+
+    Only stored runs within reach of the messages are joined again, and only months in which one of
+    them ended or now ends are rewritten.
+    """
+    table, month = measure.reporting_runs, {"end_month": month_key("run_end")}
+    runs = load.materialize(operators.daily_runs(unseen).withColumns(month))
+    if load.has(table) and not runs.isEmpty():
+        reach = load.materialize(operators.run_reach(runs))
+        first_month = month_of(reach.agg(F.min("earliest")).first()[0])
+        recent = load.read(table, [end for end in load.partitions(table) if end >= first_month])
+        near = lookup_join(recent, reach, PLACE, spread_by=["run_start"])
+        near = near.where("run_end >= earliest AND run_start <= latest")
+        runs = runs.unionByName(near.select(*runs.columns))
+    joined = operators.joined_runs(runs).withColumns(month)
+    load.replace_rows(table, runs, [*PLACE, "run_start"], joined)
 
 
 def monitor_reports(
@@ -115,19 +159,20 @@ def monitor_reports(
     """Hand each message to ``followers`` exactly once, however far apart its copies arrive.
 
     No watermark could bound that distance, so the ids are kept in a table and not in stream state.
-    Copies share their time of issue: only the months of issue in the batch are looked at.
+    Copies share their time of issue: only the days of issue in the batch are looked at.
     """
     table = measure.seen_reports
-    messages = with_clean_place(reports).withColumn("report_month", month_key("reported_at"))
-    months = partition_values(messages, "report_month")
-    ids = messages.select("report_id", "report_month")
-    seen = load.read(table, months) if load.has(table) else ids.where("false")
+    messages = with_clean_place(reports).withColumn("issue_day", day_key("reported_at"))
+    days = partition_values(messages, "issue_day")
+    ids = messages.select("report_id", "issue_day")
+    seen = load.read(table, days) if load.has(table) else ids.where("false")
+    copies, _ = split_by_keys(seen, ids, ["report_id"])
     unseen = load.materialize(
-        messages.dropDuplicates(["report_id"]).join(seen, "report_id", "left_anti")
+        messages.dropDuplicates(["report_id"]).join(copies, "report_id", "left_anti")
     )
     all_ids = seen.unionByName(unseen.select(*ids.columns))
     run_together(
         load.spark,
-        partial(load.replace_partitions, table, all_ids, months),
+        partial(load.replace_partitions, table, all_ids, days),
         *(partial(follow, load, measure, unseen) for follow in followers),
     )

@@ -1,23 +1,28 @@
 """Writing and reading the stage table."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.errors import LayoutError
+from tallymart.functions.dates import month_key, months_of_year
 from tallymart.functions.names import PLACE
 from tallymart.operators.relational import split_by_keys
-from tallymart.operators.reshape import blocks_of_long_rows, long_rows, rejected_cells, side_by_side
-from tallymart.operators.series import carried_across_years, place_series
+from tallymart.operators.reshape import long_rows, rejected_cells
 from tallymart.plans.layout import Measure
 from tallymart.session import for_each
+from tallymart.sources.delimited import RAGGED_LINE
 from tallymart.sources.warehouse import Load, Snapshot, partition_values
 from tallymart.sources.yearly import WideTable
 
-STAGE_COLUMNS = ("obs_date", "value", "merge_action", "source_year")
+STAGE_COLUMNS = ("obs_date", "value", "merge_action", "filed_value", "source_year", "obs_month")
 STAGE_KEY = (*PLACE, "obs_date")
 
+# The total that the files gave a stage row, whether or not a report has met it since.
+FILED_VALUE = "IF(merge_action IS NULL, value, filed_value)"
+
 
 def stage_keys(stage: DataFrame) -> list[str]:
     """The columns that name a place: whatever the files had besides their dates."""
@@ -32,81 +37,91 @@ def require_keys(snapshot: Snapshot, measure: Measure, keys: Collection[str] = P
             raise LayoutError(f"{measure.stage} has keys {stored}, not {list(keys)}")
 
 
-def staged_series(snapshot: Snapshot, measure: Measure) -> DataFrame:
-    """Each place's current series, carried across years, for analyses of the loaded layers.
+def unfollowed_reports(snapshot: Snapshot, measure: Measure, follower: str) -> DataFrame:
+    """The reports that have come to stand since the follower of that name last ran."""
+    seen = snapshot.notes.get(f"{measure.reports}/{follower}", {}).get("load_no", 0)
+    last_touched = snapshot.notes[str(measure.reports)]
+    days = [int(day) for day, load_no in last_touched.items() if load_no > seen]
+    return snapshot.read(measure.reports, days).where(F.col("load_no") > seen)
 
-    It includes reports that a stream has stored without rewriting the stage table.
-    """
-    stage = snapshot.read(measure.stage)
-    blocks = blocks_of_long_rows(stage, stage_keys(stage))
-    if snapshot.has(measure.reports):
-        sides = {"reported": blocks_of_long_rows(snapshot.read(measure.reports)), "filed": blocks}
-        totals = F.zip_with(*sides, lambda reported, filed: F.coalesce(reported, filed))
-        blocks = side_by_side(sides).withColumn("totals", totals)
-    series = place_series(blocks, stage_keys(stage))
-    return carried_across_years(series) if measure.restart_yearly else series
+
+def current_totals(snapshot: Snapshot, measure: Measure) -> DataFrame:
+    """The stage table, with reports that a stream has stored without rewriting it."""
+    stage = snapshot.read(measure.stage).drop("merge_action", "filed_value")
+    if not snapshot.has(measure.reports):
+        return stage
+    pending = unfollowed_reports(snapshot, measure, override_with_reports.__name__)
+    _, unreported = split_by_keys(stage, pending, STAGE_KEY)
+    return unreported.unionByName(as_stage_rows(pending).select(*stage.columns))
 
 
 def as_stage_rows(totals: DataFrame) -> DataFrame:
-    """Complete long rows to stage rows. ``merge_action`` stays null until a report meets a row."""
-    action = F.lit(None).cast("string")
-    return totals.withColumns({"merge_action": action, "source_year": F.year("obs_date")})
+    """Complete long rows to stage rows, which no report has met yet."""
+    return totals.withColumns(
+        {
+            "merge_action": F.lit(None).cast("string"),
+            "filed_value": F.lit(None).cast("bigint"),
+            "source_year": F.year("obs_date"),
+            "obs_month": month_key("obs_date"),
+        }
+    )
+
+
+def by_year(months: Iterable[int]) -> list[list[int]]:
+    """Month keys in one list for each year."""
+    return [list(same) for _, same in groupby(sorted(months), lambda month: month // 100)]
 
 
 def stage_year(load: Load, measure: Measure, table: WideTable) -> None:
     """Replace one year of the stage table by a delivery. Stored reports still override it."""
     require_keys(load, measure, table.keys)
-    load.replace_partitions(measure.stage, as_stage_rows(long_rows(table)), [table.year])
-    reapply_reports(load, measure, [table.year])
+    months = months_of_year(table.year)
+    load.replace_partitions(measure.stage, as_stage_rows(long_rows(table)), months)
+    reapply_reports(load, measure, months)
 
 
-def reapply_reports(load: Load, measure: Measure, years: Collection[int]) -> None:
-    """Let the stored reports, if any, override what files have just put into these ``years``."""
+def reapply_reports(load: Load, measure: Measure, months: Collection[int]) -> None:
+    """Let the stored reports, if any, override what files have just put into these ``months``."""
     if load.has(measure.reports):
-        months = [month for month in load.partitions(measure.reports) if month // 100 in years]
-        override_with_reports(load, measure, load.read(measure.reports, months))
+        days = [day for day in load.partitions(measure.reports) if day // 100 in months]
+        override_with_reports(load, measure, load.read(measure.reports, days))
 
 
 def quarantine_year(load: Load, measure: Measure, table: WideTable) -> None:
-    """Replace one year of the rejected cells by those of a delivery."""
+    """Replace one year of the rejected cells and of the ragged lines by those of a delivery."""
     rejects = rejected_cells(table).withColumn("source_year", F.lit(table.year))
     load.replace_partitions(measure.rejected_cells, rejects, [table.year])
+    lines = table.with_origin()
+    text = F.col(RAGGED_LINE) if RAGGED_LINE in lines.columns else F.lit(None).cast("string")
+    ragged = lines.select("source_file", text.alias("line_text"), "source_year").dropna()
+    load.replace_partitions(measure.ragged_lines, ragged, [table.year])
 
 
 def override_with_reports(load: Load, measure: Measure, standing: DataFrame) -> None:
     """Make the value of each ``standing`` report the total of its place and day, even if lower.
 
-    The row's ``merge_action`` becomes 'inserted' if no file gave it a total, 'updated' if a report
-    has changed that total, and 'kept' if the reports agree with it. Each year is merged on its own,
-    so an old year with a few corrections needs no shuffle, whatever the current one receives.
+    The row keeps the files' total as ``filed_value``. Its ``merge_action`` becomes 'inserted' if
+    there is none, 'updated' if the report differs from it, and 'kept' otherwise. Only months with a
+    report are rewritten. Those of each year are merged on their own, so old months with a few
+    corrections need no shuffle, whatever the current ones receive.
     """
-    dated = standing.withColumn("source_year", F.expr("int(obs_month DIV 100)"))
-    incoming = dated.selectExpr(*STAGE_KEY, "value", "'incoming' AS merge_action", "source_year")
+    incoming = as_stage_rows(standing.select(*STAGE_KEY, "value"))
 
-    def merge_year(year: int) -> None:
-        reports = incoming.where(F.col("source_year") == year)
-        met, untouched = split_by_keys(load.read(measure.stage, [year]), reports, STAGE_KEY)
-        merged = untouched.unionByName(_reported_value(met.unionByName(reports)))
-        load.replace_partitions(measure.stage, merged, [year])
+    def merge_months(months: list[int]) -> None:
+        dated = standing.where(F.expr("obs_day DIV 100").isin(months))
+        reports = dated.selectExpr(*STAGE_KEY, "value AS reported")
+        met, untouched = split_by_keys(load.read(measure.stage, months), reports, STAGE_KEY)
+        settled = _reported_value(met.unionByName(reports, allowMissingColumns=True))
+        load.replace_partitions(measure.stage, untouched.unionByName(settled), months)
 
     load.create_if_missing(measure.stage, like=incoming)
-    for_each(load.spark, merge_year, partition_values(incoming, "source_year"))
+    for_each(load.spark, merge_months, by_year(partition_values(incoming, "obs_month")))
 
 
 def _reported_value(rows: DataFrame) -> DataFrame:
-    action = """CASE
-        WHEN stored_value IS NULL OR was_inserted THEN 'inserted'
-        WHEN stored_value != value OR was_updated THEN 'updated'
-        ELSE 'kept'
-    END"""
-    return (
-        rows.groupBy(*STAGE_KEY, "source_year")
-        .agg(
-            F.expr("max(value) FILTER (WHERE merge_action <=> 'incoming') AS value"),
-            F.expr("max(value) FILTER (WHERE NOT merge_action <=> 'incoming') AS stored_value"),
-            F.expr("bool_or(merge_action = 'inserted') AS was_inserted"),
-            F.expr("bool_or(merge_action = 'updated') AS was_updated"),
-        )
-        .withColumn("merge_action", F.expr(action))
-        .select(*PLACE, *STAGE_COLUMNS)
+    action = "IF(filed IS NULL, 'inserted', IF(filed = value, 'kept', 'updated'))"
+    totals = rows.groupBy(*STAGE_KEY).agg(
+        F.expr("max(reported) AS value"), F.expr(f"max({FILED_VALUE}) AS filed")
     )
+    met = {"merge_action": F.expr(action), "filed_value": F.col("filed")}
+    return as_stage_rows(totals).withColumns(met).drop("filed")

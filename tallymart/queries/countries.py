@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.models.correlation import correlation_matrix
 from tallymart.operators import countries
-from tallymart.queries.inputs import YEARLY_SQL, read_years, series_of
-from tallymart.sources.yearly import calendar_span
+from tallymart.queries.inputs import YEARLY_SQL, Source, totals_in
 
 COUNTRY_DAILY_CURVE_SQL = f"""{YEARLY_SQL},
     calendar AS (
@@ -28,11 +27,11 @@ COUNTRY_DAILY_CURVE_SQL = f"""{YEARLY_SQL},
 """
 
 
-def country_daily_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_daily_curve(spark: SparkSession, source: Source) -> DataFrame:
     """Each country's total and new deaths on every day, silent places carried forward."""
-    tables = read_years(spark, data_dir)
-    _, last_day = calendar_span(tables)
-    return countries.daily_curves(series_of(tables), last_day)
+    totals = totals_in(spark, source)
+    _, last_day = totals.calendar()
+    return countries.daily_curves(totals.series(), last_day)
 
 
 COUNTRY_WEEKS_SQL = f"""{YEARLY_SQL},
@@ -55,9 +54,9 @@ COUNTRY_WEEKLY_GROWTH_SQL = f"""{COUNTRY_WEEKS_SQL},
 """
 
 
-def country_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_weekly_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Each country's weekly deaths, their growth and their share of the world's."""
-    return countries.weekly_growth(countries.country_weeks(series_of(read_years(spark, data_dir))))
+    return countries.weekly_growth(countries.country_weeks(totals_in(spark, source).series()))
 
 
 COUNTRY_CURVE_CORRELATION_SQL = f"""{COUNTRY_WEEKS_SQL}
@@ -71,9 +70,9 @@ COUNTRY_CURVE_CORRELATION_SQL = f"""{COUNTRY_WEEKS_SQL}
 """
 
 
-def country_curve_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_curve_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """The correlation matrix of the countries' weekly deaths."""
-    return correlation_matrix(countries.country_weeks(series_of(read_years(spark, data_dir))))
+    return correlation_matrix(countries.country_weeks(totals_in(spark, source).series()))
 
 
 WEEKDAY_PROFILE_SQL = f"""{YEARLY_SQL},
@@ -90,6 +89,6 @@ WEEKDAY_PROFILE_SQL = f"""{YEARLY_SQL},
 """
 
 
-def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How each country's reported deaths spread over the days of the week."""
-    return countries.weekday_shares(series_of(read_years(spark, data_dir)))
+    return countries.weekday_shares(totals_in(spark, source).series())

@@ -11,15 +11,7 @@ from tallymart.models.logistic import logistic_waves
 from tallymart.models.monotone import monotone_totals
 from tallymart.models.neighbours import nearest_curves
 from tallymart.models.shapes import monthly_curves, shape_clusters
-from tallymart.queries.inputs import (
-    PLACE_SQL,
-    YEARLY_SQL,
-    blocks_of,
-    months_of,
-    read_years,
-    series_of,
-)
-from tallymart.sources.yearly import YearlyFolder, calendar_span
+from tallymart.queries.inputs import PLACE_SQL, YEARLY_SQL, Source, totals_during, totals_in
 
 GROWTH_RATE_FIT_SQL = f"""{YEARLY_SQL},
     slopes AS (
@@ -36,48 +28,53 @@ GROWTH_RATE_FIT_SQL = f"""{YEARLY_SQL},
 """
 
 
-def growth_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_rate_fit(spark: SparkSession, source: Source) -> DataFrame:
     """Each place's exponential growth rate and doubling time, month by month."""
-    return monthly_growth_rates(blocks_of(read_years(spark, data_dir)))
+    return monthly_growth_rates(totals_in(spark, source).blocks())
 
 
-def series_monotone_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_monotone_fit(spark: SparkSession, source: Source) -> DataFrame:
     """Running totals that fall, repaired by the closest series that never does."""
-    return monotone_totals(series_of(read_years(spark, data_dir)))
+    return monotone_totals(totals_in(spark, source).series())
 
 
 def logistic_wave_fit(
-    spark: SparkSession, data_dir: str, last_day: date = date(2020, 6, 15)
+    spark: SparkSession, source: Source, last_day: date = date(2020, 6, 15)
 ) -> DataFrame:
     """Size, speed and turning point of each place's first wave, in days from the first column."""
-    tables = YearlyFolder(spark, data_dir).read_until(last_day)
-    first_day, _ = calendar_span(tables)
-    return logistic_waves(series_of(tables), origin=first_day)
+    totals = totals_during(spark, source, date.min, last_day)
+    first_day, _ = totals.calendar()
+    return logistic_waves(totals.series(), origin=first_day)
 
 
-def weekly_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_smoothing_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Each place's next week by exponential smoothing, with the weight that suits its history."""
-    return smoothing_forecasts(series_of(read_years(spark, data_dir)))
+    return smoothing_forecasts(totals_in(spark, source).series())
 
 
 def weekly_deaths_model(
-    spark: SparkSession, data_dir: str, test_from: date = date(2022, 7, 4)
+    spark: SparkSession, source: Source, test_from: date = date(2022, 7, 4)
 ) -> DataFrame:
     """One model for all places, trained on earlier weeks; its predictions for the later ones."""
-    return held_out_predictions(weekly_examples(series_of(read_years(spark, data_dir))), test_from)
+    return held_out_predictions(weekly_examples(totals_in(spark, source).series()), test_from)
 
 
-def similar_curve_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every place, five others whose monthly deaths have nearly the same shape."""
-    return nearest_curves(_curves(spark, data_dir))
+def similar_curve_places(
+    spark: SparkSession, source: Source, reach: float = 0.4, min_recall: float = 0.9
+) -> DataFrame:
+    """For every place, five others whose monthly deaths have nearly the same shape.
+
+    The search starts with ``reach`` and widens until ``min_recall`` of its matches are true ones.
+    """
+    return nearest_curves(_curves(spark, source), reach=reach, min_recall=min_recall)
 
 
-def curve_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def curve_shape_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """The places in six clusters by the timing of their deaths, whatever their size."""
-    clustered = shape_clusters(_curves(spark, data_dir))
+    clustered = shape_clusters(_curves(spark, source))
     return clustered.selectExpr(*PLACE, "count_sum AS death_sum", "cluster_no", "distance")
 
 
-def _curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = read_years(spark, data_dir)
-    return monthly_curves(months_of(tables), *calendar_span(tables))
+def _curves(spark: SparkSession, source: Source) -> DataFrame:
+    totals = totals_in(spark, source)
+    return monthly_curves(totals.months(), *totals.calendar())

@@ -1,14 +1,31 @@
 """The inputs that most queries share, for Spark and as SQL."""
 
 from collections.abc import Iterable
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.operators.marts import place_months
-from tallymart.operators.reshape import month_blocks, month_counts, month_ends
-from tallymart.operators.series import place_series
+from tallymart.plans.totals import DeliveredTotals, StoredTotals, Totals
 from tallymart.sources.yearly import WideTable, YearlyFolder
 
+# Where a query finds its totals: in the yearly files of a data folder, or in loaded layers.
+type Source = str | StoredTotals
+
+
+def totals_in(spark: SparkSession, source: Source) -> Totals:
+    """All totals of a source."""
+    if isinstance(source, StoredTotals):
+        return source
+    return DeliveredTotals(read_years(spark, source))
+
+
+def totals_during(spark: SparkSession, source: Source, first_day: date, last_day: date) -> Totals:
+    """As few totals of a source as give the increments of a period. None is from after it."""
+    if isinstance(source, StoredTotals):
+        return replace(source, first_day=first_day, last_day=last_day)
+    return DeliveredTotals(YearlyFolder(spark, source).read_until(last_day))
+
 
 def read_years(spark: SparkSession, data_dir: str) -> list[WideTable]:
     """All yearly deliveries of a data folder."""
@@ -20,19 +37,14 @@ def read_redelivery(spark: SparkSession, data_dir: str, year: int) -> WideTable:
     return YearlyFolder(spark, data_dir).read_file(f"resent_{year}.parquet", year)
 
 
-def blocks_of(tables: Iterable[WideTable]) -> DataFrame:
-    """Each place's totals, one row per month."""
-    return month_blocks(month_counts(tables))
-
-
 def series_of(tables: Iterable[WideTable]) -> DataFrame:
     """Each place's whole series of totals."""
-    return place_series(blocks_of(tables))
+    return DeliveredTotals(list(tables)).series()
 
 
 def months_of(tables: Iterable[WideTable]) -> DataFrame:
-    """Each place's month-end totals and monthly counts."""
-    return place_months(month_ends(tables))
+    """Each place's month-end totals and monthly counts, under the keys of the files."""
+    return DeliveredTotals(list(tables)).keyed_months()
 
 
 YEARS = (2020, 2021, 2022, 2023)
@@ -114,8 +126,10 @@ REPORTS_SQL = f"""
     )
 """
 
-# A WITH clause that also defines the totals after the reports, beside those before.
-MERGED_SQL = f"""{YEARLY_SQL}, {REPORTS_SQL},
+
+def merged_sql(yearly: str) -> str:
+    """A :func:`yearly_sql` that also defines the totals after the reports, beside those before."""
+    return f"""{yearly}, {REPORTS_SQL},
     merged AS (
         SELECT {PLACE_SQL}, obs_date, max(filed) AS old_value,
             coalesce(max(reported), max(filed)) AS value
@@ -126,4 +140,7 @@ MERGED_SQL = f"""{YEARLY_SQL}, {REPORTS_SQL},
         )
         GROUP BY ALL
     )
-"""
+    """
+
+
+MERGED_SQL = merged_sql(YEARLY_SQL)

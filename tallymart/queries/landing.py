@@ -8,6 +8,7 @@ from tallymart.operators.reshape import ends_of_blocks
 from tallymart.operators.series import carried_across_years, daily_increments, place_series
 from tallymart.plans.landing import landing_findings, load_landing, validate_landing
 from tallymart.plans.layout import CASES
+from tallymart.plans.untidy import UntidyFiles
 from tallymart.queries.inputs import (
     CLEAN_PLACE_SQL,
     COUNT_SQL,
@@ -22,6 +23,7 @@ from tallymart.queries.marts import MART_BY_PLACE_SQL, SUM_BY_MONTH_SQL
 from tallymart.scratch import materialize
 from tallymart.sources.tables import read_table
 from tallymart.sources.warehouse import Warehouse
+from tallymart.sources.yearly import with_place_keys
 
 FORMAT = landing.LandingFormat()
 
@@ -176,7 +178,7 @@ LANDING_REJECTED_CELLS_SQL = f"""{LANDED_SQL}
 
 def landing_rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed cell that is no count, with its file, line and header, to send back."""
-    return landing.landed_rejected_cells(_accepted_rows(spark, data_dir))
+    return landing.landed_rejected_cells(_parsed_lines(spark, data_dir))
 
 
 DAILY_NEW_CASES_SQL = f"""{LANDED_INCREMENTS_SQL}
@@ -189,7 +191,7 @@ DAILY_NEW_CASES_SQL = f"""{LANDED_INCREMENTS_SQL}
 
 def daily_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's new cases per day, and its cases since the start instead of since 1 January."""
-    yearly_totals = place_series(landing.landed_blocks(_accepted_rows(spark, data_dir)))
+    yearly_totals = place_series(landing.landed_blocks(_parsed_lines(spark, data_dir)))
     return daily_increments(carried_across_years(yearly_totals))
 
 
@@ -208,12 +210,56 @@ MONTHLY_CASE_FATALITY_SQL = f"""{LANDED_INCREMENTS_SQL},
 
 def monthly_case_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's monthly deaths from the yearly files against its cases from landed files."""
-    case_ends = ends_of_blocks(landing.landed_blocks(_accepted_rows(spark, data_dir)))
+    case_ends = ends_of_blocks(landing.landed_blocks(_parsed_lines(spark, data_dir)))
     cases = place_months(case_ends, restart_yearly=CASES.restart_yearly)
-    return monthly_fatality(cases, months_of(read_years(spark, data_dir)))
+    return monthly_fatality(cases, months_of(with_place_keys(read_years(spark, data_dir))))
 
 
-def _accepted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+UNTIDY_CSV_LOAD_SQL = f"""{LANDED_SQL},
+    data AS (
+        SELECT file_path, ordinal, field_count, text AS raw_value
+        FROM fields JOIN landing_lines USING (file_path, line_no)
+        WHERE line_no != 1 AND line_text != ''
+    ),
+    sizes AS (
+        SELECT file_path, count(*) AS row_count,
+            count(*) FILTER (data.field_count != verdicts.field_count) AS ragged_rows
+        FROM data JOIN verdicts USING (file_path)
+        WHERE ordinal = 1
+        GROUP BY ALL
+    ),
+    contents AS (
+        SELECT file_path, ordinal, count(*) FILTER (raw_value != '') AS filled_count,
+            max({COUNT_SQL}) AS max_value
+        FROM data
+        GROUP BY ALL
+    ),
+    named AS (
+        SELECT file_path, ordinal, text AS header_text,
+            text != '' AND count(*) OVER (PARTITION BY file_path, lower(text)) = 1 AS usable,
+            max(len(regexp_extract(text, '(_+)[0-9]+$', 1))) OVER (PARTITION BY file_path) AS gap
+        FROM fields
+        WHERE line_no = 1
+    )
+    SELECT file_path, ordinal, header_text,
+        CASE WHEN usable THEN header_text
+            ELSE coalesce(nullif(header_text, ''), 'column') || repeat('_', gap + 1) || ordinal
+        END AS column_name,
+        coalesce(row_count, 0) AS row_count, coalesce(ragged_rows, 0) AS ragged_rows,
+        coalesce(filled_count, 0) AS filled_count, max_value
+    FROM named LEFT JOIN sizes USING (file_path) LEFT JOIN contents USING (file_path, ordinal)
+"""
+
+
+def untidy_csv_load(spark: SparkSession, data_dir: str, separator: str = ";") -> DataFrame:
+    """Load every landed file, whatever its header and lines, and account for all its columns."""
+    warehouse, files = Warehouse.scratch(spark), UntidyFiles("landed")
+    files.load(warehouse, read_table(spark, data_dir, "landing_lines"), separator)
+    return files.accounts(warehouse.snapshot())
+
+
+def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "landing_lines")
     files = materialize(landing.judged_files(lines, FORMAT))
-    return landing.accepted_rows(lines, materialize(landing.file_layouts(files, FORMAT)), FORMAT)
+    layouts = materialize(landing.header_layouts(files, FORMAT))
+    return landing.parsed_lines(landing.judged_lines(lines, files, FORMAT), layouts)

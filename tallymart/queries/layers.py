@@ -1,29 +1,36 @@
 """Trial loads: each runs a load plan in a scratch warehouse and returns what it produced."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymart.functions.names import PLACE
 from tallymart.operators.deliveries import rows_as_text
 from tallymart.operators.relational import union_all
+from tallymart.plans.analysis import analyse_period
 from tallymart.plans.audit import reconcile_layers
 from tallymart.plans.export import export_wide_files
 from tallymart.plans.layout import DEATHS, Measure
 from tallymart.plans.marts import refresh_marts, write_marts
 from tallymart.plans.reports import merge_reports
 from tallymart.plans.stage import override_with_reports, quarantine_year, stage_year
+from tallymart.plans.star import place_summaries, publish_star
 from tallymart.plans.yearly import load_missing_years, load_years
 from tallymart.queries.inputs import (
+    CLEAN_PLACE_SQL,
     MERGED_SQL,
     PLACE_SQL,
     REJECTION_SQL,
     YEARLY_SQL,
     increments_sql,
+    merged_sql,
     months_of,
     read_redelivery,
     read_years,
+    same_place_sql,
     yearly_sql,
 )
 from tallymart.queries.marts import MART_MONTHLY_SQL, SUM_BY_MONTH_SQL
@@ -40,7 +47,7 @@ STAGE_LAYER_BUILD_SQL = f"{YEARLY_SQL} SELECT * FROM stage"
 def stage_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage table: the date columns of all years transposed into typed rows."""
     warehouse = _loaded_by(stage_year, spark, read_years(spark, data_dir))
-    return warehouse.read(DEATHS.stage).drop("merge_action")
+    return warehouse.read(DEATHS.stage).drop("merge_action", "filed_value", "obs_month")
 
 
 STAGE_REJECTED_CELLS_SQL = f"""{YEARLY_SQL}
@@ -83,9 +90,8 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_layers(warehouse.snapshot(), DEATHS)
 
 
-CORRECTED_MONTHLY_SQL = f"""
-    {yearly_sql(["raw_2020", "resent_2021", "raw_2022", "raw_2023"])} {SUM_BY_MONTH_SQL}
-"""
+CORRECTED_YEARS_SQL = yearly_sql(["raw_2020", "resent_2021", "raw_2022", "raw_2023"])
+CORRECTED_MONTHLY_SQL = f"{CORRECTED_YEARS_SQL} {SUM_BY_MONTH_SQL}"
 
 YEAR_RELOAD_SQL = f"""
     SELECT year, month, loaded.new_count AS count_before, corrected.new_count AS count_after
@@ -135,7 +141,7 @@ def stage_upsert_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     with warehouse.load() as load:
         merge_reports(load, DEATHS, reports, followers=[override_with_reports])
     totals = warehouse.read(DEATHS.stage).where("value IS NOT NULL")
-    return totals.drop("source_year").fillna({"merge_action": "kept"})
+    return totals.drop("filed_value", "source_year", "obs_month").fillna({"merge_action": "kept"})
 
 
 MART_INCREMENTAL_REFRESH_SQL = f"""{MERGED_SQL}
@@ -155,7 +161,7 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of the place mart that the daily reports add or change, following months too."""
     warehouse, tables = Warehouse.scratch(spark), read_years(spark, data_dir)
     with warehouse.load() as load:
-        write_marts(load, DEATHS, months_of(tables), [table.year for table in tables])
+        write_marts(load, DEATHS, months_of(tables))
     reports = read_table(spark, data_dir, "daily_reports")
     with warehouse.load() as load:
         merge_reports(load, DEATHS, reports, followers=[refresh_marts])
@@ -194,6 +200,80 @@ def stage_to_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(rows_as_text(table, ";") for table in files).drop("source_file")
 
 
+# First day, last day and country: a turn of the year in one country, and a spring everywhere.
+SELECTIONS = (
+    (date(2021, 12, 1), date(2022, 1, 31), "Tarvonesk"),
+    (date(2023, 3, 1), date(2023, 6, 30), None),
+)
+
+WAREHOUSE_PERIOD_ANALYSIS_SQL = f"""{merged_sql(CORRECTED_YEARS_SQL)}
+    SELECT
+        CASE
+            WHEN obs_date BETWEEN '2021-12-01' AND '2022-01-31' AND country_region = 'Tarvonesk'
+                THEN 1
+            WHEN obs_date BETWEEN '2023-03-01' AND '2023-06-30' THEN 2
+        END AS selection_no,
+        {PLACE_SQL}, count(*)::INT AS day_count, arg_max(value, obs_date) AS last_total,
+        sum(new_count)::BIGINT AS new_count, quantile_cont(new_count, 0.5) AS median_count
+    FROM ({increments_sql("merged")})
+    WHERE selection_no IS NOT NULL
+    GROUP BY ALL
+"""
+
+
+def warehouse_period_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of two periods from the stored layers, after a reload of 2021 and all reports."""
+    warehouse = Warehouse.scratch(spark)
+    load_years(warehouse, DEATHS, read_years(spark, data_dir))
+    load_years(warehouse, DEATHS, [read_redelivery(spark, data_dir, 2021)])
+    with warehouse.load() as load:
+        merge_reports(load, DEATHS, read_table(spark, data_dir, "daily_reports"))
+    results = (analyse_period(spark, warehouse.root, *selection) for selection in SELECTIONS)
+    return _numbered("selection_no", results)
+
+
+def _star_run_sql(run_no: int, last_year: int) -> str:
+    return f"""
+    SELECT {run_no} AS run_no, {PLACE_SQL}, count(*) AS fact_rows,
+        sum(new_count)::BIGINT AS new_count
+    FROM increments
+    WHERE year <= {last_year}
+    GROUP BY ALL
+    """
+
+
+# The result of ``dashboard_star_schema`` without its ids, which SQL cannot tell.
+STAR_PLACES_SQL = f"""{YEARLY_SQL},
+    runs AS ({_star_run_sql(1, 2021)} UNION ALL {_star_run_sql(2, 2023)}),
+    people AS (
+        SELECT {CLEAN_PLACE_SQL}, max(population) AS population
+        FROM populations WHERE population > 0 GROUP BY ALL
+    )
+    SELECT run_no, runs.country_region, runs.province_state, world_region, population, fact_rows,
+        new_count
+    FROM runs
+    LEFT JOIN countries USING (country_region)
+    LEFT JOIN people ON {same_place_sql("runs", "people")}
+"""
+
+
+def dashboard_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places of the star schema with their facts: after the first two years, and after all."""
+    warehouse, folder = Warehouse.scratch(spark), YearlyFolder(spark, data_dir)
+    lookups = [read_table(spark, data_dir, name) for name in ("countries", "populations")]
+    summaries = []
+    for years in filter(None, (folder.years[:2], folder.years[2:])):
+        load_years(warehouse, DEATHS, folder.read_all(years))
+        publish_star(warehouse, DEATHS, *lookups)
+        summaries.append(place_summaries(warehouse.snapshot(), DEATHS))
+    return _numbered("run_no", summaries)
+
+
+def _numbered(name: str, results: Iterable[DataFrame]) -> DataFrame:
+    numbered = enumerate(results, start=1)
+    return union_all(result.select(F.lit(number).alias(name), "*") for number, result in numbered)
+
+
 def _loaded_by(
     step: Callable[[Load, Measure, WideTable], None],
     spark: SparkSession,

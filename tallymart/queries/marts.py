@@ -6,27 +6,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.functions.dates import month_key
 from tallymart.functions.names import COUNTRY
 from tallymart.operators import marts
 from tallymart.operators.quality import clamped_months, prorated_months
 from tallymart.operators.relational import union_all
-from tallymart.operators.reshape import month_ends
 from tallymart.plans.layout import DEATHS
 from tallymart.queries.inputs import (
     CLEAN_PLACE_SQL,
     PLACE_SQL,
     YEARLY_SQL,
     YEARS,
+    Source,
     increments_sql,
     months_of,
     read_years,
     same_place_sql,
-    series_of,
+    totals_during,
+    totals_in,
 )
 from tallymart.scratch import materialize
 from tallymart.sources.tables import read_table
 from tallymart.sources.warehouse import Warehouse
-from tallymart.sources.yearly import YearlyFolder
+from tallymart.sources.yearly import with_place_keys
 
 SUM_BY_MONTH_SQL = """
     SELECT year, month, sum(new_count)::BIGINT AS new_count FROM increments GROUP BY ALL
@@ -34,9 +36,9 @@ SUM_BY_MONTH_SQL = """
 MART_MONTHLY_SQL = f"{YEARLY_SQL} {SUM_BY_MONTH_SQL}"
 
 
-def mart_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New deaths by year and month, straight from the deliveries and without writing any layer."""
-    return marts.monthly_counts(months_of(read_years(spark, data_dir)))
+def mart_monthly(spark: SparkSession, source: Source) -> DataFrame:
+    """New deaths by year and month, without writing any layer."""
+    return marts.monthly_counts(totals_in(spark, source).months())
 
 
 MART_BY_PLACE_SQL = f"""{YEARLY_SQL}
@@ -47,12 +49,12 @@ MART_BY_PLACE_SQL = f"""{YEARLY_SQL}
 """
 
 
-def mart_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_by_place(spark: SparkSession, source: Source) -> DataFrame:
     """Write the mart of month-end totals and new deaths by place and month, and read it back."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse, months = Warehouse.scratch(spark), totals_in(spark, source).keyed_months()
     with warehouse.load() as load:
-        load.replace(DEATHS.by_place, months_of(read_years(spark, data_dir)))
-    return warehouse.read(DEATHS.by_place)
+        load.replace(DEATHS.by_place, months.withColumn("obs_month", month_key("level_date")))
+    return warehouse.read(DEATHS.by_place).drop("obs_month")
 
 
 MART_ROLLUP_SQL = f"""{YEARLY_SQL}
@@ -64,9 +66,9 @@ MART_ROLLUP_SQL = f"""{YEARLY_SQL}
 """
 
 
-def mart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """New deaths by month, with a subtotal for each year and a grand total."""
-    return marts.period_rollup(mart_monthly(spark, data_dir))
+    return marts.period_rollup(mart_monthly(spark, source))
 
 
 MART_CLAMPED_SQL = f"""{YEARLY_SQL}
@@ -80,9 +82,9 @@ MART_CLAMPED_SQL = f"""{YEARLY_SQL}
 """
 
 
-def mart_clamped(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_clamped(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly deaths with falls counted as zero, and how far that overstates the net figure."""
-    return clamped_months(series_of(read_years(spark, data_dir)))
+    return clamped_months(totals_in(spark, source).series())
 
 
 MART_PRORATED_SQL = f"""{YEARLY_SQL},
@@ -99,9 +101,9 @@ MART_PRORATED_SQL = f"""{YEARLY_SQL},
 """
 
 
-def mart_prorated(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_prorated(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly deaths as dated, and with each gain after a silence spread over the silent days."""
-    return prorated_months(series_of(read_years(spark, data_dir)))
+    return prorated_months(totals_in(spark, source).series())
 
 
 MART_MERGED_SPELLINGS_SQL = f"""{YEARLY_SQL},
@@ -118,14 +120,14 @@ MART_MERGED_SPELLINGS_SQL = f"""{YEARLY_SQL},
 """
 
 
-def mart_merged_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_merged_spellings(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly deaths as delivered, and with the spellings of each place merged.
 
     A new spelling starts a new series, whose first total counts all earlier deaths once more.
     """
-    ends = materialize(month_ends(read_years(spark, data_dir)))
-    delivered = marts.monthly_counts(marts.place_months(ends))
-    merged = marts.monthly_counts(marts.place_months(marts.merged_spellings(ends)))
+    months = materialize(totals_in(spark, source).months())
+    delivered = marts.monthly_counts(months)
+    merged = marts.monthly_counts(marts.place_months(marts.merged_spellings(months)))
     return delivered.join(merged.withColumnRenamed("new_count", "merged_count"), ["year", "month"])
 
 
@@ -141,9 +143,9 @@ TOP_PLACES_SQL = f"""
 """
 
 
-def top_places(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def top_places(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
     """The places with the most new deaths in each month."""
-    return marts.top_places_by_month(months_of(read_years(spark, data_dir)), places)
+    return marts.top_places_by_month(totals_in(spark, source).months(), places)
 
 
 YEAR_OVER_YEAR_SQL = f"""
@@ -157,9 +159,9 @@ YEAR_OVER_YEAR_SQL = f"""
 """
 
 
-def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_over_year(spark: SparkSession, source: Source) -> DataFrame:
     """Each place's monthly deaths against the same month of the year before."""
-    return marts.against_previous_year(months_of(read_years(spark, data_dir)))
+    return marts.against_previous_year(totals_in(spark, source).months())
 
 
 MONTH_BY_YEAR_MATRIX_SQL = f"""{YEARLY_SQL}
@@ -171,10 +173,10 @@ MONTH_BY_YEAR_MATRIX_SQL = f"""{YEARLY_SQL}
 """
 
 
-def month_by_year_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_by_year_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Each country's deaths with the months down and the years across."""
-    tables = read_years(spark, data_dir)
-    return marts.years_across(months_of(tables), [table.year for table in tables])
+    totals = totals_in(spark, source)
+    return marts.years_across(totals.months(), totals.years())
 
 
 REGION_ROLLUP_SQL = f"""{YEARLY_SQL},
@@ -197,7 +199,7 @@ REGION_ROLLUP_SQL = f"""{YEARLY_SQL},
 def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly deaths for drilling down from the world to its regions and their countries."""
     countries = read_table(spark, data_dir, "countries")
-    return marts.world_rollup(months_of(read_years(spark, data_dir)), countries)
+    return marts.world_rollup(totals_in(spark, data_dir).months(), countries)
 
 
 DEATHS_PER_100K_SQL = f"""{YEARLY_SQL},
@@ -219,7 +221,8 @@ DEATHS_PER_100K_SQL = f"""{YEARLY_SQL},
 def deaths_per_100k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's yearly deaths per 100,000 inhabitants, beside the rate of its country."""
     populations = read_table(spark, data_dir, "populations")
-    return marts.population_rates(months_of(read_years(spark, data_dir)), populations)
+    months = months_of(with_place_keys(read_years(spark, data_dir)))
+    return marts.population_rates(months, populations)
 
 
 # The last name would match every row if it were pasted into the statement; bound, it matches none.
@@ -235,12 +238,12 @@ PARAMETERIZED_SELECT_SQL = f"""{YEARLY_SQL}
 
 def parameterized_select(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     countries: Sequence[str] = SELECTED_COUNTRIES,
     year: int = 2022,
 ) -> DataFrame:
     """The monthly deaths of several countries in one year, by one statement with bound values."""
-    tables = YearlyFolder(spark, data_dir).read_until(date(year, 12, 31))
-    wanted = months_of(tables).where(F.col(COUNTRY).isin(list(countries)))
+    totals = totals_during(spark, source, date(year, 1, 1), date(year, 12, 31))
+    wanted = totals.months().where(F.col(COUNTRY).isin(list(countries)))
     mart = materialize(marts.monthly_counts(wanted, COUNTRY))
     return union_all(marts.select_country_year(mart, country, year) for country in countries)

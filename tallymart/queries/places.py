@@ -12,13 +12,12 @@ from tallymart.plans.layout import DEATHS
 from tallymart.queries.inputs import (
     PLACE_SQL,
     YEARLY_SQL,
-    blocks_of,
-    read_years,
+    Source,
     same_place_sql,
-    series_of,
+    totals_during,
+    totals_in,
 )
 from tallymart.sources.warehouse import Warehouse
-from tallymart.sources.yearly import YearlyFolder, calendar_span
 
 DAILY_INCREMENT_SQL = f"""{YEARLY_SQL}
     SELECT {PLACE_SQL}, obs_date, value, new_count, (obs_date - previous_date)::INT AS days_covered
@@ -26,9 +25,9 @@ DAILY_INCREMENT_SQL = f"""{YEARLY_SQL}
 """
 
 
-def daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_increment(spark: SparkSession, source: Source) -> DataFrame:
     """Each place's running totals turned into new deaths, across gaps and year files."""
-    return series.daily_increments(series_of(read_years(spark, data_dir)))
+    return series.daily_increments(totals_in(spark, source).series())
 
 
 SELECT_SERIES_SQL = f"""{YEARLY_SQL}
@@ -40,7 +39,7 @@ SELECT_SERIES_SQL = f"""{YEARLY_SQL}
 
 def select_series(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     country: str = "Tarvonesk",
     first_day: date = date(2020, 12, 15),
     last_day: date = date(2021, 2, 15),
@@ -48,10 +47,11 @@ def select_series(
     """One country's daily series for a period.
 
     Other countries are dropped at the scan, and later files and columns are not read. Earlier ones
-    are, since the total before the period decides its first increment.
+    are, since the total before the period decides its first increment; a warehouse has that total
+    in its place mart.
     """
-    tables = YearlyFolder(spark, data_dir).read_until(last_day)
-    daily = series.daily_increments(series_of(tables).where(F.col(COUNTRY) == country))
+    totals = totals_during(spark, source, first_day, last_day)
+    daily = series.daily_increments(totals.series().where(F.col(COUNTRY) == country))
     return daily.where(F.col("obs_date") >= first_day).drop("days_covered")
 
 
@@ -63,9 +63,9 @@ MOVING_AVERAGE_SQL = f"""{YEARLY_SQL}
 """
 
 
-def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_average(spark: SparkSession, source: Source) -> DataFrame:
     """Each place's daily new deaths, smoothed by a trailing mean over seven calendar days."""
-    return series.moving_averages(series_of(read_years(spark, data_dir)))
+    return series.moving_averages(totals_in(spark, source).series())
 
 
 SERIES_STATS_SQL = f"""{YEARLY_SQL}
@@ -78,9 +78,9 @@ SERIES_STATS_SQL = f"""{YEARLY_SQL}
 """
 
 
-def series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Count, range, mean, spread and exact percentiles of each place's daily new deaths."""
-    return series.increment_statistics(series_of(read_years(spark, data_dir)))
+    return series.increment_statistics(totals_in(spark, source).series())
 
 
 SERIES_GAP_FILL_SQL = f"""{YEARLY_SQL},
@@ -109,9 +109,9 @@ SERIES_GAP_FILL_SQL = f"""{YEARLY_SQL},
 """
 
 
-def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_gap_fill(spark: SparkSession, source: Source) -> DataFrame:
     """A gapless daily series for each place, with missing totals carried and interpolated."""
-    return series.filled_days(series_of(read_years(spark, data_dir)))
+    return series.filled_days(totals_in(spark, source).series())
 
 
 LATEST_SNAPSHOT_SQL = f"""{YEARLY_SQL},
@@ -126,11 +126,11 @@ LATEST_SNAPSHOT_SQL = f"""{YEARLY_SQL},
 """
 
 
-def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     """Each place's dashboard figures as of the latest delivered day."""
-    tables = read_years(spark, data_dir)
-    _, today = calendar_span(tables)
-    return places.snapshots(series_of(tables), today)
+    totals = totals_in(spark, source)
+    _, today = totals.calendar()
+    return places.snapshots(totals.series(), today)
 
 
 PLACE_WEEKS_SQL = f"""{YEARLY_SQL},
@@ -161,25 +161,25 @@ OUTBREAK_WAVES_SQL = f"""{PLACE_WEEKS_SQL},
 """
 
 
-def outbreak_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+def outbreak_waves(spark: SparkSession, source: Source) -> DataFrame:
     """Each place's waves of three or more weeks above its usual level, with size and peak."""
-    return places.waves(series_of(read_years(spark, data_dir)))
+    return places.waves(totals_in(spark, source).series())
 
 
-def approx_increment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_increment_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated median and upper percentiles of a place's daily new deaths, by country and year."""
-    return sketches.increment_percentiles(series_of(read_years(spark, data_dir)))
+    return sketches.increment_percentiles(totals_in(spark, source).series())
 
 
-def approx_affected_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_affected_places(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated number of places with new deaths in each month, each year and overall."""
-    return sketches.affected_places(series_of(read_years(spark, data_dir)))
+    return sketches.affected_places(totals_in(spark, source).series())
 
 
-def stratified_place_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def stratified_place_sample(spark: SparkSession, source: Source, seed: int = 0) -> DataFrame:
     """Store the series of a repeatable tenth of each country's places, and list those drawn."""
     warehouse = Warehouse.scratch(spark)
-    write_sample(warehouse, DEATHS, blocks_of(read_years(spark, data_dir)), seed=seed)
+    write_sample(warehouse, DEATHS, totals_in(spark, source).blocks(), seed=seed)
     return (
         warehouse.read(DEATHS.sample)
         .groupBy(COUNTRY, "draw_no", "country_places", PROVINCE)

@@ -10,15 +10,15 @@ from tallymart.queries.inputs import (
     PLACE_SQL,
     YEAR_TABLES,
     YEARLY_SQL,
-    blocks_of,
+    Source,
     read_redelivery,
     read_years,
     same_place_sql,
-    series_of,
+    totals_in,
     yearly_sql,
 )
 from tallymart.sources.tables import read_table
-from tallymart.sources.yearly import YearlyFolder, calendar_span
+from tallymart.sources.yearly import YearlyFolder, with_place_keys
 
 SERIES_QUALITY_SQL = f"""{YEARLY_SQL},
     listed AS (SELECT DISTINCT {PLACE_SQL} FROM stage)
@@ -33,10 +33,10 @@ SERIES_QUALITY_SQL = f"""{YEARLY_SQL},
 """
 
 
-def series_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_quality(spark: SparkSession, source: Source) -> DataFrame:
     """Each place's missing days, longest gap and falling totals."""
-    tables = read_years(spark, data_dir)
-    return quality.quality_scores(series_of(tables), *calendar_span(tables))
+    totals = totals_in(spark, source)
+    return quality.quality_scores(totals.series(), *totals.calendar())
 
 
 SERIES_GAPS_SQL = f"""{YEARLY_SQL}
@@ -48,9 +48,9 @@ SERIES_GAPS_SQL = f"""{YEARLY_SQL}
 """
 
 
-def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Every stretch of days that is missing inside a place's series."""
-    return quality.gaps(series_of(read_years(spark, data_dir)))
+    return quality.gaps(totals_in(spark, source).series())
 
 
 DOWNWARD_REVISIONS_SQL = f"""{YEARLY_SQL}
@@ -64,9 +64,9 @@ DOWNWARD_REVISIONS_SQL = f"""{YEARLY_SQL}
 """
 
 
-def downward_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def downward_revisions(spark: SparkSession, source: Source) -> DataFrame:
     """Every day on which a running total falls, and when it is back at its earlier level."""
-    return quality.falls(series_of(read_years(spark, data_dir)))
+    return quality.falls(totals_in(spark, source).series())
 
 
 BACKLOG_SPIKES_SQL = f"""{YEARLY_SQL}
@@ -82,9 +82,9 @@ BACKLOG_SPIKES_SQL = f"""{YEARLY_SQL}
 """
 
 
-def backlog_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_spikes(spark: SparkSession, source: Source) -> DataFrame:
     """Days whose new deaths far exceed the place's recent level, as backlogs and typos do."""
-    return quality.spikes(series_of(read_years(spark, data_dir)))
+    return quality.spikes(totals_in(spark, source).series())
 
 
 YEAR_BOUNDARY_CHECK_SQL = f"""{YEARLY_SQL},
@@ -109,11 +109,10 @@ YEAR_BOUNDARY_CHECK_SQL = f"""{YEARLY_SQL},
 """
 
 
-def year_boundary_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_boundary_check(spark: SparkSession, source: Source) -> DataFrame:
     """At each turn of the year, whether a place's total carries, restarts, appears or vanishes."""
-    tables = read_years(spark, data_dir)
-    years = range(tables[0].year + 1, tables[-1].year + 1)
-    return quality.year_boundaries(blocks_of(tables), years)
+    totals = totals_in(spark, source)
+    return quality.year_boundaries(totals.blocks(), totals.years()[1:])
 
 
 DATE_COLUMN_PROFILE_SQL = f"""{YEARLY_SQL}
@@ -149,7 +148,7 @@ REPEATED_PLACE_ROWS_SQL = f"""{YEARLY_SQL},
 
 def repeated_place_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places listed more than once in a yearly file, and how far their rows disagree."""
-    return deliveries.repeated_places(read_years(spark, data_dir))
+    return deliveries.repeated_places(with_place_keys(read_years(spark, data_dir)))
 
 
 PLACE_SPELLING_VARIANTS_SQL = f"""
@@ -173,7 +172,7 @@ PLACE_SPELLING_VARIANTS_SQL = f"""
 
 def place_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings that split one place into several series, each with the spelling to prefer."""
-    return deliveries.spelling_variants(read_years(spark, data_dir))
+    return deliveries.spelling_variants(with_place_keys(read_years(spark, data_dir)))
 
 
 REDELIVERY_DIFF_SQL = f"""{yearly_sql(["raw_2021", "resent_2021"])}

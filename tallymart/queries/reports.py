@@ -7,15 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.functions.names import with_clean_place
 from tallymart.operators import reports
-from tallymart.queries.inputs import (
-    PLACE_SQL,
-    REPORTS_SQL,
-    YEARLY_SQL,
-    blocks_of,
-    read_years,
-    same_place_sql,
-)
+from tallymart.plans.totals import DeliveredTotals
+from tallymart.queries.inputs import PLACE_SQL, REPORTS_SQL, YEARLY_SQL, read_years, same_place_sql
 from tallymart.sources.tables import read_table
+from tallymart.sources.yearly import with_place_keys
 
 CUTOFFS = (date(2023, 4, 1), date(2023, 5, 1), date(2023, 6, 1), date(2023, 7, 1))
 
@@ -112,7 +107,7 @@ REPORT_FILE_AGREEMENT_SQL = f"""{YEARLY_SQL}, {REPORTS_SQL}
 
 def report_file_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """By country, how often and how far the reports contradict the yearly files before a merge."""
-    blocks = blocks_of(read_years(spark, data_dir))
+    blocks = DeliveredTotals(with_place_keys(read_years(spark, data_dir))).blocks()
     return reports.file_agreement(_messages(spark, data_dir), blocks, "deaths")
 
 

@@ -2,7 +2,9 @@
 
 import csv
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -11,6 +13,11 @@ from tallymart.errors import LayoutError
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+RAGGED_LINE = "ragged_line"
+
+# Spark's default would cut times down to milliseconds.
+WRITTEN_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -39,20 +46,35 @@ class CsvFormat:
         }
 
 
-def read_header(spark: SparkSession, path: str, csv_format: CsvFormat) -> list[str]:
-    """The column names of a file. A repeated name is refused, where Spark would renumber it."""
+def header_texts(spark: SparkSession, path: str, csv_format: CsvFormat) -> list[str]:
+    """The fields of a file's first line that is not blank."""
     opening = spark.read.text(path).where("_metadata.file_block_start = 0")
     first_line = opening.where("trim(value) != ''").first()
     if first_line is None:
         raise LayoutError(f"{path} has no header")
     text = first_line.value.removeprefix(BYTE_ORDER_MARK)
-    names = next(csv.reader([text], delimiter=csv_format.separator))
+    return next(csv.reader([text], delimiter=csv_format.separator))
+
+
+def read_header(spark: SparkSession, path: str, csv_format: CsvFormat) -> list[str]:
+    """The column names of a file. A repeated name is refused, where Spark would renumber it."""
+    names = header_texts(spark, path, csv_format)
     repeated = [name for name, times in Counter(map(str.lower, names)).items() if times > 1]
     if repeated:
         raise LayoutError(f"{path} has these headers more than once: {repeated}")
     return names
 
 
+def usable_names(texts: Sequence[str]) -> list[str]:
+    """Header texts as names that all differ: an empty or repeated one gets its position added."""
+    times, names = Counter(map(str.lower, texts)), []
+    for ordinal, text in enumerate(texts, start=1):
+        numbered = (f"{text or 'column'}{'_' * gap}{ordinal}" for gap in count(1))
+        free = (name for name in numbered if name.lower() not in times)
+        names.append(text if text and times[text.lower()] == 1 else next(free))
+    return names
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -67,12 +89,37 @@ def read_csv(
     not fit is null.
     """
     if schema is None:
-        names = read_header(spark, path, csv_format)
-        schema = StructType([StructField(name, StringType()) for name in names])
+        schema = _all_text(read_header(spark, path, csv_format))
     reader = spark.read.options(**csv_format.options)
     return reader.csv(path, schema, enforceSchema=False, mode="FAILFAST" if strict else None)
 
 
+def read_marking_ragged(spark: SparkSession, path: str, csv_format: CsvFormat) -> DataFrame:
+    """:func:`read_csv` as text, plus a column ``ragged_line`` that is null for well-formed lines.
+
+    For a line with too few or too many fields, it holds the whole line.
+    """
+    schema = _all_text([*read_header(spark, path, csv_format), RAGGED_LINE])
+    # A parser that skips unused columns would not notice that they are missing.
+    reader = spark.read.options(**csv_format.options, columnPruning=False)
+    return reader.csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord=RAGGED_LINE)
+
+
+def read_untidy_csv(spark: SparkSession, path: str, csv_format: CsvFormat) -> DataFrame:
+    """Any file as text under its :func:`usable_names`. Missing fields are null, surplus ones go.
+
+    The files of a folder are only checked to share their header if no name had to be changed.
+    """
+    texts = header_texts(spark, path, csv_format)
+    names = usable_names(texts)
+    reader = spark.read.options(**csv_format.options)
+    return reader.csv(path, _all_text(names), enforceSchema=names != texts)
+
+
+def _all_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def write_csv(frame: DataFrame, folder: str, csv_format: CsvFormat = CsvFormat()) -> None:
     """Write ``frame`` to a new folder, each part with the header. An existing folder is refused."""
-    frame.write.options(**csv_format.options).csv(folder)
+    frame.write.options(**csv_format.options, timestampNTZFormat=WRITTEN_TIMES).csv(folder)

@@ -4,7 +4,7 @@ Overwriting a Parquet folder in place deletes the old rows before the new ones a
 cannot change two tables together. A load therefore writes into new folders, and commits by adding
 one small record that names the current folder of every table and partition::
 
-    <root>/stage/deaths/version=<id>/source_year=2021/part-....parquet
+    <root>/stage/deaths/version=<id>/obs_month=202103/part-....parquet
     <root>/mart/deaths_monthly/version=<id>/part-....parquet
     <root>/_commits/0000000007.json
 
@@ -16,7 +16,8 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -25,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallymart import files
-from tallymart.errors import ConcurrentLoadError
+from tallymart.errors import ConcurrentLoadError, LayoutError
 from tallymart.functions.names import quoted
+from tallymart.operators.relational import split_by_keys
 from tallymart.scratch import materialize, scratch_folder, temporary_folder
 from tallymart.session import for_each
 from tallymart.sources.catalog import LAYERS, SparkCatalog
@@ -77,16 +79,16 @@ class Snapshot:
         """The stored partitions, ascending; none if the table does not exist."""
         return sorted(map(int, self._folders(table)))
 
+    def versions(self, table: Table) -> dict[str, str]:
+        """For each partition, a name that changes whenever it is written."""
+        return {value: _version(folder) for value, folder in self._folders(table).items()}
+
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or only some ``partitions`` of it."""
         if not self.has(table):
             raise LookupError(f"{table} has not been loaded into {self.root}")
         schema = StructType.fromJson(self.tables[str(table)]["schema"])
-        paths = [
-            f"{self.location(table)}/{folder}"
-            for value, folder in self._folders(table).items()
-            if partitions is None or int(value) in partitions
-        ]
+        paths = [f"{self.location(table)}/{path}" for path in self._paths(table, partitions)]
         if not paths:
             return local_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.location(table))
@@ -102,7 +104,22 @@ class Snapshot:
         return [Table(*name.split("."), entry["partition_by"]) for name, entry in entries]
 
     def _folders(self, table: Table) -> dict[str, str]:
-        return self.tables.get(str(table), {}).get("folders", {})
+        entry = self.tables.get(str(table), {})
+        if entry and entry["partition_by"] != table.partition_by:
+            raise LayoutError(f"{table} is stored in another layout; load it into a new warehouse")
+        return entry.get("folders", {})
+
+    def _paths(self, table: Table, partitions: Collection[int] | None) -> list[str]:
+        """The folders of some partitions. A version that is wanted whole stands for its parts.
+
+        Spark would list a long row of paths in a job of its own.
+        """
+        folders = self._folders(table).items()
+        wanted = [path for value, path in folders if partitions is None or int(value) in partitions]
+        parts = Counter(map(_version, wanted))
+        written = self.tables[str(table)].get("parts", {})
+        whole = {version for version in parts if parts[version] == written.get(version)}
+        return sorted(whole | {path for path in wanted if _version(path) not in whole})
 
 
 class Load(Snapshot):
@@ -151,17 +168,47 @@ class Load(Snapshot):
             written = self._write_partitioned(table, frame)
         self._record(table, frame, written, replaced=[str(value) for value in values])
 
+    def replace_from(self, table: Table, frame: DataFrame, first: int) -> None:
+        """Replace the partition ``first`` and all higher ones by those rows of ``frame``."""
+        written = self._write_partitioned(table, frame.where(frame[table.partition_by] >= first))
+        replaced = [value for value in self._folders(table) if int(value) >= first]
+        self._record(table, frame, written, replaced)
+
     def merge(
-        self, table: Table, incoming: DataFrame, settle: Callable[[DataFrame], DataFrame]
+        self,
+        table: Table,
+        incoming: DataFrame,
+        settle: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str] = (),
     ) -> list[int]:
         """Merge rows into a partitioned table, and return the partitions that they touch.
 
-        Only those are read and rewritten. ``settle`` reduces their rows and the incoming ones to
-        one row per key.
+        Only those are read and rewritten. ``settle`` reduces the incoming rows and the stored ones
+        with the same ``keys`` to those that stand. Other stored rows are only copied.
         """
         touched = partition_values(incoming, table.partition_by)
-        rows = incoming.unionByName(self.read(table, touched)) if self.has(table) else incoming
-        self.replace_partitions(table, settle(rows), touched)
+        if self.has(table) and set(touched) & set(self.partitions(table)):
+            stored = self.read(table, touched)
+            met, others = split_by_keys(stored, incoming, keys or [table.partition_by])
+            rows = others.unionByName(settle(incoming.unionByName(met)))
+        else:
+            rows = settle(incoming)
+        self.replace_partitions(table, rows, touched)
+        return touched
+
+    def replace_rows(
+        self, table: Table, outgoing: DataFrame, keys: Sequence[str], incoming: DataFrame
+    ) -> list[int]:
+        """Take the rows with the ``keys`` of ``outgoing`` out of a table, and add ``incoming``.
+
+        The partitions named in ``outgoing`` are rewritten and returned. They must include those of
+        all incoming rows.
+        """
+        touched = partition_values(outgoing, table.partition_by)
+        if self.has(table) and set(touched) & set(self.partitions(table)):
+            _, kept = split_by_keys(self.read(table, touched), outgoing, keys)
+            incoming = kept.unionByName(incoming)
+        self.replace_partitions(table, incoming, touched)
         return touched
 
     def drop(self, table: Table) -> None:
@@ -187,10 +234,13 @@ class Load(Snapshot):
         logger.info("Wrote %s", table)
         with self._lock:
             kept = {key: path for key, path in self._folders(table).items() if key not in replaced}
+            parts = self.tables.get(str(table), {}).get("parts", {})
+            parts = {version: parts.get(version) for version in map(_version, kept.values())}
             self._used.add(str(table))
             self.tables[str(table)] = {
                 "partition_by": table.partition_by,
                 "folders": kept | written,
+                "parts": parts | dict(Counter(map(_version, written.values()))),
                 "schema": frame.schema.toNullable().jsonValue(),
             }
 
@@ -283,7 +333,7 @@ class Warehouse:
         unused = [f"{commits}/{name}" for name in records if name < _record_name(snapshot.number)]
         for table in snapshot.stored_tables():
             location = snapshot.location(table)
-            used = {path.split("/")[0] for path in snapshot.tables[str(table)]["folders"].values()}
+            used = set(snapshot.versions(table).values())
             names = files.list_names(self.spark, location)
             unused += [f"{location}/{name}" for name in names if name not in used]
         return unused
@@ -298,5 +348,9 @@ def _record_name(number: int) -> str:
     return f"{number:010}.json"
 
 
+def _version(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _new_version() -> str:
     return f"version=v{uuid.uuid4().hex}"

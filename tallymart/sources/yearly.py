@@ -1,7 +1,7 @@
 """Yearly wide deliveries: one row per place, one column per day, running totals as text."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tallymart.errors import LayoutError
 from tallymart.files import list_names
 from tallymart.functions.dates import FILE_HEADER, TABLE_HEADER, DateFormat
-from tallymart.functions.names import quoted, snake_case
+from tallymart.functions.names import PLACE, quoted, snake_case
 from tallymart.session import for_each
-from tallymart.sources.delimited import CsvFormat, read_csv
+from tallymart.sources.delimited import RAGGED_LINE, CsvFormat, read_marking_ragged
 
 YEARLY_CSV = CsvFormat(separator=";")
 YEARLY_NAME = re.compile(r"raw_([0-9]{4})\.(csv|parquet)")
@@ -25,11 +25,12 @@ YEARLY_NAME = re.compile(r"raw_([0-9]{4})\.(csv|parquet)")
 class WideTable:
     """One year's delivery, with the meaning of its columns.
 
+    ``lines`` has a row for each delivered line, and may mark some by their ``ragged_line``.
     ``keys`` maps the name of each key column to its header, and ``days`` each date to its header,
     both in column order. ``columnar`` says that the frame can read some columns without the others.
     """
 
-    frame: DataFrame
+    lines: DataFrame
     source_file: str
     year: int
     keys: Mapping[str, str]
@@ -42,7 +43,7 @@ class WideTable:
         cls, frame: DataFrame, source_file: str, year: int, dates: DateFormat, columnar: bool
     ) -> Self:
         """Take every header that is a date as a day of totals, and every other one as a key."""
-        parsed = {header: dates.parse(header) for header in frame.columns}
+        parsed = {header: dates.parse(header) for header in frame.columns if header != RAGGED_LINE}
         keys = {snake_case(header): header for header, day in parsed.items() if not day}
         days = {day: header for header, day in parsed.items() if day}
         if not keys or not days:
@@ -50,13 +51,20 @@ class WideTable:
                 f"{source_file} has {len(keys)} key and {len(days)} date columns, and needs both. "
                 f"Check the separator and the date format {dates.pattern}."
             )
-        if len(keys) + len(days) < len(frame.columns):
+        if len(keys) + len(days) < len(parsed):
             raise LayoutError(f"{source_file} has two headers for one key or one day")
         strays = [header for day, header in days.items() if day.year != year]
         if strays:
             raise LayoutError(f"{source_file} has dates outside {year}, such as {strays[0]}")
         return cls(frame, source_file, year, keys, days, dates, columnar)
 
+    @cached_property
+    def frame(self) -> DataFrame:
+        """The well-formed lines. In any other, a total may stand under the wrong date."""
+        if RAGGED_LINE not in self.lines.columns:
+            return self.lines
+        return self.lines.where(F.isnull(RAGGED_LINE)).drop(RAGGED_LINE)
+
     def key_columns(self) -> list[str]:
         """SQL for the key columns as delivered, under their column names."""
         return [f"{quoted(header)} AS {quoted(name)}" for name, header in self.keys.items()]
@@ -90,9 +98,9 @@ class WideTable:
         return replace(self, days={day: h for day, h in self.days.items() if day <= last_day})
 
     def with_origin(self) -> DataFrame:
-        """The delivered rows unchanged, plus ``source_file`` and ``source_year``."""
+        """All delivered lines unchanged, plus ``source_file`` and ``source_year``."""
         origin = {"source_file": F.lit(self.source_file), "source_year": F.lit(self.year)}
-        return self.frame.withColumns(origin)
+        return self.lines.withColumns(origin)
 
 
 @dataclass(frozen=True)
@@ -135,7 +143,7 @@ class YearlyFolder:
         if name.endswith(".parquet"):
             frame, original = self.spark.read.parquet(path), f"{name.removesuffix('.parquet')}.csv"
             return WideTable.classify(frame, original, year, TABLE_HEADER, columnar=True)
-        frame = read_csv(self.spark, path, self.csv_format)
+        frame = read_marking_ragged(self.spark, path, self.csv_format)
         return WideTable.classify(frame, name, year, self.csv_dates, columnar=False)
 
     def read_all(self, years: Iterable[int] | None = None) -> list[WideTable]:
@@ -144,9 +152,29 @@ class YearlyFolder:
         return for_each(self.spark, self.read, chosen)
 
     def read_until(self, last_day: date) -> list[WideTable]:
-        """The deliveries cut off after ``last_day``. Later files are not opened."""
+        """The deliveries cut off after ``last_day``. Later files are not opened.
+
+        If that is before all dates, the first delivery is given without its rows.
+        """
         tables = self.read_all(year for year in self.years if year <= last_day.year)
-        return [table.until(last_day) for table in tables if min(table.days) <= last_day]
+        if begun := [table.until(last_day) for table in tables if min(table.days) <= last_day]:
+            return begun
+        first = self.read(self.years[0])
+        return [replace(first, lines=first.lines.where("false"))]
+
+
+def shared_keys(tables: Sequence[WideTable]) -> list[str]:
+    """The key columns of deliveries, which must be the same in all, in any order."""
+    if len({frozenset(table.keys) for table in tables}) > 1:
+        raise LayoutError("The yearly files do not all have the same key columns")
+    return list(tables[0].keys)
+
+
+def with_place_keys(tables: Sequence[WideTable]) -> Sequence[WideTable]:
+    """``tables``, for work that needs places to be named by exactly a country and a province."""
+    if set(keys := shared_keys(tables)) != set(PLACE):
+        raise LayoutError(f"The yearly files have keys {keys}, not {list(PLACE)}")
+    return tables
 
 
 def calendar_span(tables: Iterable[WideTable]) -> tuple[date, date]:

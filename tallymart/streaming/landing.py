@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymart.operators.landing import LandingFormat
 from tallymart.plans.landing import merge_files
 from tallymart.plans.layout import Measure
-from tallymart.plans.marts import rebuild_marts
+from tallymart.plans.marts import catch_up_marts
 from tallymart.sources.landing import numbered_lines
 from tallymart.sources.warehouse import Load, Warehouse
 from tallymart.streaming.runner import start_loads
@@ -24,14 +24,14 @@ def start_landing_merge(
 
     ``lines`` is a stream in which a file comes whole within one batch: either from
     :func:`tallymart.sources.landing.stream_text`, or lines that already have a ``line_no``. With
-    ``update_marts``, each batch rebuilds the marts from the earliest year that it touches.
+    ``update_marts``, each batch rebuilds the marts from the earliest month that it touches.
     """
 
     def apply(load: Load, batch: DataFrame, batch_no: int) -> None:
         if "line_no" not in batch.columns:
             batch = numbered_lines(batch, load.scratch)
-        years = merge_files(load, measure, batch, form, batch_no)
-        if update_marts and years:
-            rebuild_marts(load, measure, min(years))
+        merge_files(load, measure, batch, form, batch_no)
+        if update_marts:
+            catch_up_marts(load, measure)
 
     return start_loads(lines, warehouse, f"{measure.name}_landing", apply, every)

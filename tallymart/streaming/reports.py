@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymart.functions.names import with_clean_place
-from tallymart.operators.reports import country_board, current_reports
+from tallymart.operators.reports import current_reports
 from tallymart.plans.layout import Measure
 from tallymart.plans.reports import (
     Follower,
@@ -18,6 +18,7 @@ from tallymart.plans.reports import (
     extend_runs,
     merge_reports,
     monitor_reports,
+    refresh_board,
 )
 from tallymart.sources.tables import REPORT_SCHEMA
 from tallymart.sources.warehouse import Load, Warehouse
@@ -43,9 +44,9 @@ def start_report_merge(
 ) -> StreamingQuery:
     """Keep ``measure.reports`` current, and with it the tables of the ``followers``.
 
-    That table is partitioned by month and holds only reported totals, so a batch rewrites little.
+    That table is partitioned by day and holds only reported totals, so a batch rewrites little.
     Useful followers are ``refresh_marts``, ``refresh_alerts`` and ``override_with_reports``; the
-    last rewrites whole years of the stage table and suits infrequent batches.
+    last rewrites whole months of the stage table and suits infrequent batches.
     """
 
     def apply(load: Load, batch: DataFrame, _: int) -> None:
@@ -72,10 +73,13 @@ def start_intake_monitor(
 def start_country_board(
     reports: DataFrame, warehouse: Warehouse, measure: Measure, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``measure.board`` current. The stream's state is one report per place."""
+    """Keep ``measure.board`` current.
+
+    The stream's state is one report per place, and a batch hands on only the places that it names.
+    """
 
     def apply(load: Load, places: DataFrame, _: int) -> None:
-        load.replace(measure.board, country_board(places, measure.name))
+        refresh_board(load, measure, places)
 
     current = current_reports(with_clean_place(reports), measure.name)
-    return start_loads(current, warehouse, measure.board.name, apply, every, "complete")
+    return start_loads(current, warehouse, measure.board.name, apply, every, "update")

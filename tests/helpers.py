@@ -9,6 +9,7 @@ from textwrap import dedent
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.sources.tables import REPORT_SCHEMA
+from tallymart.sources.warehouse import Snapshot, Table
 from tallymart.sources.yearly import YearlyFolder
 
 SERIES_SCHEMA = (
@@ -59,6 +60,12 @@ def report_frame(spark: SparkSession, reports: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(typed, REPORT_SCHEMA).coalesce(1)
 
 
+def rewritten(before: Snapshot, after: Snapshot, table: Table) -> list[int]:
+    """The partitions of a table that were written or dropped between two snapshots."""
+    changed = before.versions(table).items() ^ after.versions(table).items()
+    return sorted({int(partition) for partition, _ in changed})
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan that Spark would begin to run."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -63,6 +63,12 @@ def test_the_full_search_is_exact_though_a_third_of_all_curves_are_one(spark):
         assert recall(curves, nearest_curves(frame, reach=1, shard_size=32)) == 1
 
 
+def test_a_reach_that_finds_too_little_is_widened(spark):
+    curves, frame = as_curves(spark, np.random.default_rng(0).random((600, 20)))
+    assert recall(curves, nearest_curves(frame, reach=0, min_recall=0)) < 0.8
+    assert recall(curves, nearest_curves(frame, reach=0)) >= 0.9
+
+
 def test_few_places_match_all_others(spark):
     curves, frame = as_curves(spark, [[1.0, 0.0], [0.0, 1.0], [1.0, 1.0], [1.0, 2.0]])
     assert recall(curves, nearest_curves(frame)) == 1

@@ -3,13 +3,20 @@ from itertools import cycle
 import pandas as pd
 import pytest
 
-from tallymart.operators.landing import LandingFormat
-from tallymart.plans.landing import landing_findings, load_landing
+from tallymart.operators.landing import (
+    LandingFormat,
+    header_layouts,
+    judged_files,
+    judged_lines,
+    parsed_lines,
+)
+from tallymart.plans.landing import landing_findings, load_landing, merge_files
 from tallymart.plans.layout import CASES, DEATHS
 from tallymart.queries.landing import LANDING_FOLDER_ETL_SQL, LANDING_VALIDATION_SQL
+from tallymart.scratch import materialize
 from tallymart.sources.landing import read_lines
 from tests.comparing import assert_matches_sql
-from tests.helpers import rows, write_text
+from tests.helpers import physical_plan, rows, write_text
 
 FORMAT = LandingFormat("|", country_header="Land", province_header="Kreis")
 
@@ -47,6 +54,8 @@ def test_a_folder_of_refused_files_gives_an_empty_mart(spark, warehouse, tmp_pat
 def test_a_landing_folder_does_not_replace_loaded_yearly_files(spark, loaded, folder, monthly):
     with pytest.raises(ValueError, match="holds yearly files"):
         load_landing(loaded, DEATHS, read_lines(spark, folder.path))
+    with pytest.raises(ValueError, match="holds yearly files"), loaded.load() as load:
+        merge_files(load, DEATHS, read_lines(spark, folder.path), FORMAT, batch_no=0)
     assert rows(loaded.read(DEATHS.monthly)) == monthly
 
 
@@ -60,3 +69,34 @@ def test_real_files_load_like_the_table_of_their_lines(spark, warehouse, sample_
     assert_matches_sql(warehouse.read(CASES.monthly), sample_dir, LANDING_FOLDER_ETL_SQL)
     findings = landing_findings(warehouse.snapshot(), CASES)
     assert_matches_sql(findings, sample_dir, LANDING_VALIDATION_SQL)
+
+
+def test_a_file_that_comes_again_is_quarantined_once(spark, warehouse, tmp_path):
+    def quarantine() -> list:
+        tables = (CASES.refused_files, CASES.rejected_lines, CASES.rejected_fields)
+        return [rows(warehouse.read(table).drop("batch_no")) for table in tables]
+
+    for name, text in FILES.items():
+        write_text(tmp_path / "landing" / name, text)
+    lines = read_lines(spark, str(tmp_path / "landing"))
+    load_landing(warehouse, CASES, lines, FORMAT)
+    before = quarantine()
+    with warehouse.load() as load:
+        merge_files(load, CASES, lines.where("file_path LIKE 'b/%'"), FORMAT, batch_no=0)
+    assert quarantine() == before
+
+
+def test_lines_of_many_files_with_few_headers_are_split_once_and_not_shuffled(spark):
+    days = "|".join(f"{month}/{day}/21" for month in range(1, 13) for day in range(1, 29))
+    lines = spark.range(10_000).selectExpr(
+        "concat('office_', id DIV 2, '/raw_2021.csv') AS file_path",
+        "id % 2 + 1 AS line_no",
+        f"IF(id % 2 = 0, concat('Land|Kreis|{days}|', id % 3), repeat('1|', 338)) AS line_text",
+    )
+    files = materialize(judged_files(lines, FORMAT))
+    layouts = materialize(header_layouts(files, FORMAT))
+    parsed = parsed_lines(judged_lines(lines, files, FORMAT), layouts)
+    assert layouts.count() == 3
+    assert "Exchange hashpartitioning" not in physical_plan(parsed)
+    assert physical_plan(parsed).count("split(") == 1
+    assert parsed.where("reason IS NULL").count() == 10_000

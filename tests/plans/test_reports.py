@@ -3,10 +3,10 @@ from datetime import date
 from tallymart.plans.audit import reconcile_layers
 from tallymart.plans.layout import DEATHS
 from tallymart.plans.marts import rebuild_marts
-from tallymart.plans.reports import merge_reports
+from tallymart.plans.reports import merge_reports, monitor_reports, refresh_alerts
 from tallymart.plans.yearly import load_years
 from tallymart.sources.warehouse import Warehouse
-from tests.helpers import report_frame, rows
+from tests.helpers import report_frame, rewritten, rows
 
 REPORTS = [
     (1, "North", "2020-12-31", 9, "2023-03-02"),
@@ -72,3 +72,39 @@ def test_tables_that_sat_out_a_batch_catch_up_with_the_next(spark, loaded, folde
     merge(batched, REPORTS[1::2], followers=[])
     merge(batched, REPORTS[::2])
     assert contents(batched) == contents(loaded)
+
+
+def test_the_merge_action_does_not_depend_on_the_batching(loaded):
+    merge(loaded, [(1, "North", "2020-12-31", 15, "2023-03-01")])
+    merge(loaded, [(2, "North", "2020-12-31", 10, "2023-03-02")])
+    met = loaded.read(DEATHS.stage).where("merge_action IS NOT NULL")
+    assert rows(met, "value", "filed_value", "merge_action") == [(10, 10, "kept")]
+
+
+def test_a_correction_rewrites_only_the_months_that_it_changes(loaded):
+    before = loaded.snapshot()
+    merge(loaded, [(1, "North", "2020-11-30", 6, "2023-03-01")])
+    assert rewritten(before, loaded.snapshot(), DEATHS.stage) == [202011]
+    assert rewritten(before, loaded.snapshot(), DEATHS.by_place) == [202011, 202012]
+
+
+def test_a_batch_leaves_older_reports_alerts_runs_and_ids_alone(spark, warehouse):
+    def apply(*reports):
+        with warehouse.load() as load:
+            merge_reports(load, DEATHS, report_frame(spark, reports), [refresh_alerts])
+            monitor_reports(load, DEATHS, report_frame(spark, reports))
+        return warehouse.snapshot()
+
+    days = [f"2023-0{month}-1{day}" for month in (1, 2, 3) for day in (0, 1)]
+    before = apply(*((number, "North", day, 50 - number, day) for number, day in enumerate(days)))
+    after = apply((9, "North", "2023-03-11", 60, "2023-03-12"))
+    expected = {
+        DEATHS.reports: [20230311],
+        DEATHS.seen_reports: [20230312],
+        DEATHS.alerts: [202303],
+        DEATHS.intake: [202303],
+        DEATHS.reporting_runs: [202303],
+    }
+    assert {table: rewritten(before, after, table) for table in expected} == expected
+    assert rows(after.read(DEATHS.alerts), "report_id") == [(1,), (2,), (3,), (4,)]
+    assert rows(after.read(DEATHS.reporting_runs), "report_count") == [(2,), (2,), (3,)]

@@ -8,7 +8,7 @@ import pytest
 from tallymart.operators.deliveries import listed_places
 from tallymart.queries import fits, landing, marts, places, quality
 from tallymart.queries.inputs import read_years
-from tests.helpers import physical_plan, setting
+from tests.helpers import physical_plan, rows, setting
 
 
 def read_columns(spark, frame) -> set[str]:
@@ -66,3 +66,9 @@ def test_listing_places_reads_no_cell(spark, awkward_dir):
 
 def test_headers_are_picked_by_the_scan(spark, awkward_dir):
     assert "EqualTo(line_no,1)" in physical_plan(landing.landing_header_columns(spark, awkward_dir))
+
+
+def test_a_ranking_in_heats_equals_the_plain_one(spark, awkward_dir):
+    plain = rows(marts.top_places(spark, awkward_dir, 3))
+    with setting(spark, "spark.sql.optimizer.windowGroupLimitThreshold", "2"):
+        assert rows(marts.top_places(spark, awkward_dir, 3)) == plain

@@ -118,7 +118,7 @@ def test_a_value_that_moves_into_an_empty_column_fails_the_check(spark, database
 def test_a_read_is_cut_into_ranges_of_the_column_that_divides_it_best(spark, database):
     columns = "7 AS constant", "IF(id % 3 = 0, NULL, id) AS sparse", "id * id AS square"
     database.insert(spark.range(4000).selectExpr(*columns), "raw.numbers")
-    frame = database.read("raw.numbers")
+    frame = Database(spark, database.url, connections=8).read("raw.numbers")
     parts = frame.groupBy(F.spark_partition_id())
     _, lows, highs, sizes = zip(*rows(parts.agg(F.min("square"), F.max("square"), F.count("*"))))
     assert sum(sizes) == 4000 and max(sizes) < 800

@@ -1,3 +1,4 @@
+from datetime import datetime
 from itertools import product
 
 import pytest
@@ -5,6 +6,7 @@ from py4j.protocol import Py4JJavaError
 
 from tallymart.errors import LayoutError
 from tallymart.sources.delimited import CsvFormat, read_csv, write_csv
+from tallymart.sources.inferred import inferred_kinds, read_inferred
 from tallymart.sources.tables import USER_SCHEMA
 from tests.awkward_data import USERS
 from tests.helpers import rows, setting, write_text
@@ -60,3 +62,18 @@ def test_a_short_line_fails_only_a_strict_read(spark, tmp_path):
 def test_unusable_headers_are_refused(spark, tmp_path, text, complaint):
     with pytest.raises(LayoutError, match=complaint):
         read_csv(spark, write_text(tmp_path / "a.csv", text))
+
+
+def test_types_are_inferred_from_all_rows(spark, tmp_path):
+    lines = ["n,big,x,day,at,empty,text", "1,1,1,2020-01-02,2020-01-02,,1"]
+    lines += ["-2,3000000000,0.5,,2020-01-02T03:04:05.000006,, 2"]
+    typed = read_inferred(spark, write_text(tmp_path / "a.csv", "\n".join(lines)))
+    assert inferred_kinds(typed) == "integer integer number date timestamp text text".split()
+    moment = datetime(2020, 1, 2, 3, 4, 5, 6)
+    assert rows(typed)[0] == (-2, 3 * 10**9, 0.5, None, moment, None, " 2")
+
+
+def test_blank_and_repeated_headers_get_usable_names(spark, tmp_path):
+    typed = read_inferred(spark, write_text(tmp_path / "a.csv", "x,X,x_1,,\n1,2\n1,2,3,4,5,6\n"))
+    assert typed.columns == ["x__1", "X_2", "x_1", "column_4", "column_5"]
+    assert rows(typed) == [(1, 2, None, None, None), (1, 2, 3, 4, 5)]

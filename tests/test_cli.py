@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallymart.cli import main
+from tallymart.plans.layout import DEATHS
 from tests.helpers import report_frame, rows, write_text
 
 YEARLY_FILE = """
@@ -79,6 +80,8 @@ def test_loading_correcting_and_handing_on(spark, run, files, layers, monthly, d
     assert "deaths_board" in run(f"catalog tables --schema mart {layers}")
     assert "/mart/deaths_monthly/" in run(f"unused-paths {layers}")
     assert "Exported years: [2020]" in run(f"export {deaths} --output {tmp_path}/export")
+    run(f"query mart_monthly --input {tmp_path}/export --output {tmp_path}/exported_mart")
+    assert rows(spark.read.parquet(f"{tmp_path}/exported_mart")) == monthly()
     run(f"publish-mart {deaths} --jdbc-url '{database.url}'")
     assert rows(database.read("mart.deaths_monthly")) == monthly()
 
@@ -136,3 +139,26 @@ def test_a_long_listing_comes_whole(spark, run, catalog, tmp_path):
     assert run(listing).count("|wide") == 1500
     run(f"{listing} --output {tmp_path}/listing")
     assert spark.read.parquet(f"{tmp_path}/listing").count() == 1500
+
+
+def test_analyses_of_the_loaded_layers(spark, run, files, layers, warehouse, awkward_dir, tmp_path):
+    deaths, stored = f"{layers} --measure deaths", f"--warehouse {warehouse.root}"
+    run(f"load --input {files} {deaths}")
+    correction = report_frame(spark, [(1, "North", "2020-02-29", 777, "2023-03-01")])
+    correction.write.parquet(f"{tmp_path}/reports")
+    for command in ("merge-reports", "record-history"):
+        run(f"{command} --input {tmp_path}/reports {deaths}")
+    assert rows(warehouse.read(DEATHS.history), "value", "valid_to") == [(777, None)]
+    selection = "--param country=Ardel --param first_day=2020-02-01"
+    assert "|767" in run(f"query select_series {stored} {selection}")
+    assert "|767" in run(f"analyse {deaths} --first-day 2020-02-01 --last-day 2020-02-29")
+    assert "needs --input" in run(f"query region_rollup {stored}", exit_code=1)
+    lookups = (f"--{name} {awkward_dir}/{name}.parquet" for name in ("countries", "populations"))
+    run(f"publish-star {deaths} {' '.join(lookups)}")
+    assert rows(warehouse.read(DEATHS.facts), "new_count") == [(9,), (10,), (767,)]
+
+
+def test_untidy_files_are_described_and_loaded(run, layers, tmp_path):
+    path = write_text(tmp_path / "untidy" / "a.csv", "x,y,,\n1,2\n")
+    assert "1 rows, 4 columns" in run(f"describe-file --input {path}")
+    assert "column_4" in run(f"load-untidy --input {tmp_path}/untidy --name notes {layers}")
