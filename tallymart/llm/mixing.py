@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.frames import uniform, unwrapped, wrapped
 from tallymart.llm.words import word_count
-from tallymart.operators.relational import lookup_join, null_safe_join, with_weight_ahead
+from tallymart.operators.relational import lookup_join, with_weight_ahead
 from tallymart.scratch import materialize, temporary_folder
-from tallymart.sources.tables import local_table
 
 # Adds a column ``weight`` to a table with one row per ``source``.
 type Weights = Callable[[DataFrame], DataFrame]
@@ -22,9 +21,10 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
     """Weights by the name of the source, and ``default`` for sources that are not named."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        rows = [(source, float(weight)) for source, weight in weights.items()]
-        named = local_table(sources.sparkSession, rows, "source string, weight double")
-        return null_safe_join(sources, named, ["source"], "left").fillna({"weight": default})
+        weight = F.when(F.isnull("source"), float(weights.get(None, default)))
+        for source in sorted(weights.keys() - {None}):
+            weight = weight.when(F.col("source") == source, float(weights[source]))
+        return sources.withColumn("weight", weight.otherwise(float(default)))
 
     return weigh
 
