@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tallymart.scratch import materialize
 
-# Rows of the Bloom filter of :func:`sieve`. They take 16 bytes each, which bounds its broadcast.
+# The Bloom filter of :func:`sieve` has at most so many rows of so many bytes, or more rows if
+# spark.sql.autoBroadcastJoinThreshold has room for them.
 SIEVE_WORDS = 1 << 20
+SIEVE_ROW_BYTES = 16
 SIEVE_BITS_PER_ID = 3
 
 
@@ -33,7 +35,8 @@ def sieve(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``docs`` is not shuffled: it is held against a Bloom filter of bounded size. The more ids are
     wanted, the more others come along with them, so the first part needs an exact treatment.
     """
-    word = F.expr(f"pmod(xxhash64(bigint(doc_id)), {SIEVE_WORDS})")
+    allowed = docs.sparkSession._jconf.autoBroadcastJoinThreshold() // SIEVE_ROW_BYTES
+    word = F.expr(f"pmod(xxhash64(bigint(doc_id)), {max(SIEVE_WORDS, allowed)})")
     bits = (f"int(xxhash64(bigint(doc_id), {seed}) & 63)" for seed in range(SIEVE_BITS_PER_ID))
     mask = F.expr(" | ".join(f"shiftleft(1L, {bit})" for bit in bits))
     bloom = materialize(wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
