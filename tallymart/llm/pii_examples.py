@@ -113,10 +113,10 @@ LOOKALIKE_FORMS = (
     "<d1>.",
     "<d1-2>.<d1-2>",
     "<A2> <A2>-<A2> <d1>.<d1>.",
-    "<Reference> <d1>.<d1>.",
-    "<reference> <d1>.<d1-2>.<d1-2>",
-    "<reference> <d3-13>",
-    "<reference> <h7-40>",
+    "<Number> <d1>.<d1>.",
+    "<number> <d1>.<d1-2>.<d1-2>",
+    "<number> <d3-13>",
+    "<number> <h7-40>",
     "<d4>-<d2>-<d2>",
     "<d2>.<d2>.<d4>",
     "<d1-2>/<d1-2>/<d4>",

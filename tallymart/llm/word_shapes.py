@@ -10,13 +10,13 @@ import pyarrow.compute as pc
 from tallymart.llm.crf import Chains
 from tallymart.llm.words import Words, from_utf8, offsets_of, utf8
 
-# Words that often stand next to personal data, by what they hint at.
+# Words that often stand next to personal data or to a harmless number, by what they hint at.
 CUES = {
     "title": ("mr", "mrs", "ms", "miss", "dr", "prof", "herr", "frau", "mme", "sr", "sra"),
     "street": ("street", "avenue", "road", "lane", "boulevard", "drive"),
     "phone": ("phone", "tel", "telephone", "mobile", "fax", "call"),
     "secret": ("token", "password", "passwd", "secret", "key", "api_key", "bearer"),
-    "reference": ("version", "order", "invoice", "isbn", "commit", "checksum"),
+    "number": ("version", "order", "invoice", "isbn", "commit", "checksum"),
 }
 CUE_WORDS = [word for words in CUES.values() for word in words]
 CUE_HINTS = [hint for hint, words in CUES.items() for _ in words]
