@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,9 +16,8 @@ from tallymart.llm.words import from_utf8, lists, offsets_of, over_texts, struct
 # How ids are stored, so that a trainer can map them into memory as they are.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of at most so many chunks, each of at most so many bytes.
-REMEMBERED_CHUNKS = 600_000
-REMEMBERED_CHUNK_BYTES = 32
+# What a worker may spend on remembering chunks and their ids.
+REMEMBERED_BYTES = 16 << 20
 
 # The last byte but one of every white-space character outside ASCII, in UTF-8.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -65,14 +65,13 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        self.by_words = _cuts_after_words(json.loads(definition))
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_words = _cuts_after_words(json.loads(definition))
-        self.remembered: dict[bytes, bytes] = {}
-        vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        spellings = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.token_bytes = np.array([len(spelling or "") for spelling in spellings])
+        self.remembered = self.remembered_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets that divide them."""
@@ -83,34 +82,37 @@ class Encoder:
         data, offsets = utf8(texts)
         cuts = _chunk_offsets(data, offsets)
         chunks = from_utf8(data, cuts).dictionary_encode()
-        packed = pa.array(self._recall(chunks.dictionary.to_pylist()), pa.large_binary())
-        ids, ends = utf8(packed.take(chunks.indices))
+        ids, ends = utf8(self._recall(chunks.dictionary).take(chunks.indices))
         return ids.view(ID_TYPE), ends[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _recall(self, chunks: list[bytes]) -> list[bytes]:
-        found = list(map(self.remembered.get, chunks))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        if len(self.remembered) + len(missing) > REMEMBERED_CHUNKS:
-            self.remembered = {chunk: ids for chunk, ids in zip(chunks, found) if ids is not None}
-        for index, ids in zip(missing, self._tokenize([chunks[index] for index in missing])):
-            found[index] = ids
-            if len(chunks[index]) <= REMEMBERED_CHUNK_BYTES:
-                self.remembered[chunks[index]] = ids
-        return found
-
-    def _tokenize(self, chunks: list[bytes], per_call: int = 1000) -> list[bytes]:
-        if not chunks:
-            return []
-        words = [chunk.decode() for chunk in chunks]
-        found = self.tokenizer.encode_batch_fast(
-            [words[start : start + per_call] for start in range(0, len(words), per_call)],
-            is_pretokenized=True,
-            add_special_tokens=False,
-        )
-        ids = np.concatenate([np.array(encoding.ids, ID_TYPE) for encoding in found])
-        chunk_ends = offsets_of([len(chunk) for chunk in chunks])
-        ends = np.searchsorted(offsets_of(self.token_bytes[ids]), chunk_ends)
-        return from_utf8(ids.view(np.uint8), ends * ID_TYPE.itemsize).to_pylist()
+    def _recall(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks. When the memory is full, it starts again from these."""
+        places = pc.index_in(self.remembered, chunks).fill_null(len(chunks)).to_numpy()
+        entries = np.full(len(chunks) + 1, -1)
+        entries[places] = np.arange(len(places))
+        missing = np.flatnonzero(entries[:-1] < 0)
+        entries[missing] = len(places) + np.arange(len(missing))
+        fresh = chunks.take(missing)
+        self.remembered = pa.concat_arrays([self.remembered, fresh])
+        self.remembered_ids = pa.concat_arrays([self.remembered_ids, self._tokenize(fresh)])
+        ids = self.remembered_ids.take(entries[:-1])
+        if self.remembered.nbytes + self.remembered_ids.nbytes > REMEMBERED_BYTES:
+            self.remembered, self.remembered_ids = chunks, ids
+        return ids
+
+    def _tokenize(self, chunks: pa.Array, per_call: int = 1000) -> pa.Array:
+        ids = []
+        for start in range(0, len(chunks), per_call):
+            words = chunks[start : start + per_call].cast(pa.large_string())
+            (found,) = self.tokenizer.encode_batch_fast(
+                [words.to_numpy(zero_copy_only=False).tolist()],
+                is_pretokenized=True,
+                add_special_tokens=False,
+            )
+            ids.append(np.array(found.ids, ID_TYPE))
+        ids = np.concatenate([np.empty(0, ID_TYPE), *ids])
+        ends = np.searchsorted(offsets_of(self.token_bytes[ids]), utf8(chunks)[1])
+        return from_utf8(ids.view(np.uint8), ends * ID_TYPE.itemsize)
 
 
 def _cuts_after_words(definition: dict) -> bool:

@@ -15,7 +15,7 @@ SPACES = r"[\x20\x09-\x0D]+"
 IN_WORD = np.array([byte != 0x20 and not 0x09 <= byte <= 0x0D for byte in range(256)])
 
 # The working arrays of a slice take some tens of times its size.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -68,8 +68,11 @@ def over_texts(
     Null arrives as the empty text, and bytes that are no UTF-8 as U+FFFD.
     """
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (function(texts[part]) for part in slices(texts))
+            # A worker outlives its tasks, and would otherwise hold on to its largest working set.
+            pa.default_memory_pool().release_unused()
 
     # Keeps the optimizer from copying the call into every filter that uses its result.
     once = F.arrow_udf(apply, returns).asNondeterministic()
