@@ -65,10 +65,10 @@ def split_by_keys(
     """The rows of ``frame`` whose keys occur in ``wanted``, and its other rows.
 
     The wanted keys are measured first, so they should be cheap to read again. If they fit a
-    broadcast, ``frame`` is not shuffled.
+    broadcast, ``frame`` is not shuffled. Otherwise repeated keys are combined before the shuffle.
     """
     listed = wanted.select(*keys)
-    listed = listed.hint("broadcast" if fits_broadcast(listed) else "merge")
+    listed = F.broadcast(listed) if fits_broadcast(listed) else listed.distinct().hint("merge")
     return null_safe_join(frame, listed, keys, "semi"), null_safe_join(frame, listed, keys, "anti")
 
 

@@ -91,10 +91,11 @@ def quarantine_year(load: Load, measure: Measure, table: WideTable) -> None:
     """Replace one year of the rejected cells and of the ragged lines by those of a delivery."""
     rejects = rejected_cells(table).withColumn("source_year", F.lit(table.year))
     load.replace_partitions(measure.rejected_cells, rejects, [table.year])
-    lines = table.with_origin()
-    text = F.col(RAGGED_LINE) if RAGGED_LINE in lines.columns else F.lit(None).cast("string")
-    ragged = lines.select("source_file", text.alias("line_text"), "source_year").dropna()
-    load.replace_partitions(measure.ragged_lines, ragged, [table.year])
+    lines, marked = table.with_origin(), RAGGED_LINE in table.lines.columns
+    if marked or load.has(measure.ragged_lines):
+        text = F.col(RAGGED_LINE) if marked else F.lit(None).cast("string")
+        ragged = lines.select("source_file", text.alias("line_text"), "source_year").dropna()
+        load.replace_partitions(measure.ragged_lines, ragged, [table.year])
 
 
 def override_with_reports(load: Load, measure: Measure, standing: DataFrame) -> None:
