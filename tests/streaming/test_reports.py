@@ -84,12 +84,12 @@ def test_a_late_message_joins_two_runs_and_a_copy_counts_once(deliver, warehouse
     assert rows(warehouse.read(DEATHS.reporting_runs), "report_count") == [(1,), (1,)]
     deliver(start_intake_monitor, (3, None, "2023-04-01", 1, "2023-03-31"), first, first)
     assert rows(warehouse.read(DEATHS.reporting_runs)) == [
-        ("Ardel", None, datetime(2023, 3, 28), datetime(2023, 4, 3), 3)
+        ("Ardel", None, datetime(2023, 3, 28), datetime(2023, 4, 3), 3, 202304)
     ]
     assert rows(warehouse.read(DEATHS.intake).drop("country_region")) == [
-        (date(2023, 3, 28), 1, 1, 0, None),
-        (date(2023, 3, 31), 1, 0, 0, -1),
-        (date(2023, 4, 3), 1, 0, 1, 6),
+        (date(2023, 3, 28), 1, 1, 0, None, 202303),
+        (date(2023, 3, 31), 1, 0, 0, -1, 202303),
+        (date(2023, 4, 3), 1, 0, 1, 6, 202304),
     ]
 
 
