@@ -170,9 +170,9 @@ def monitor_reports(
     unseen = load.materialize(
         messages.dropDuplicates(["report_id"]).join(copies, "report_id", "left_anti")
     )
-    all_ids = seen.unionByName(unseen.select(*ids.columns))
+    new_ids = unseen.select(*ids.columns)
     run_together(
         load.spark,
-        partial(load.replace_partitions, table, all_ids, days),
+        partial(load.replace_rows, table, new_ids, ["report_id"], new_ids),
         *(partial(follow, load, measure, unseen) for follow in followers),
     )

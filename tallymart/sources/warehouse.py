@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart import files
@@ -39,6 +40,9 @@ logger = logging.getLogger(__name__)
 # The key under which a table without partitions records its only folder.
 WHOLE = ""
 
+# New rows for more partitions than this are sorted, or every task would write a file to each.
+FILES_PER_TASK = 16
+
 # Renaming a file is atomic, but on a local disk it does not refuse an existing name.
 _COMMIT_LOCK = threading.Lock()
 
@@ -187,13 +191,12 @@ class Load(Snapshot):
         with the same ``keys`` to those that stand. Other stored rows are only copied.
         """
         touched = partition_values(incoming, table.partition_by)
-        if self.has(table) and set(touched) & set(self.partitions(table)):
+        others = None
+        if self._holds_any(table, touched):
             stored = self.read(table, touched)
             met, others = split_by_keys(stored, incoming, keys or [table.partition_by])
-            rows = others.unionByName(settle(incoming.unionByName(met)))
-        else:
-            rows = settle(incoming)
-        self.replace_partitions(table, rows, touched)
+            incoming = incoming.unionByName(met)
+        self._rewrite(table, touched, settle(incoming), others)
         return touched
 
     def replace_rows(
@@ -205,10 +208,10 @@ class Load(Snapshot):
         all incoming rows.
         """
         touched = partition_values(outgoing, table.partition_by)
-        if self.has(table) and set(touched) & set(self.partitions(table)):
-            _, kept = split_by_keys(self.read(table, touched), outgoing, keys)
-            incoming = kept.unionByName(incoming)
-        self.replace_partitions(table, incoming, touched)
+        others = None
+        if self._holds_any(table, touched):
+            _, others = split_by_keys(self.read(table, touched), outgoing, keys)
+        self._rewrite(table, touched, incoming, others)
         return touched
 
     def drop(self, table: Table) -> None:
@@ -216,6 +219,17 @@ class Load(Snapshot):
         if self.has(table):
             del self.tables[str(table)]
 
+    def _holds_any(self, table: Table, values: Collection[int]) -> bool:
+        return self.has(table) and not set(values).isdisjoint(self.partitions(table))
+
+    def _rewrite(
+        self, table: Table, values: Collection[int], new: DataFrame, copied: DataFrame | None
+    ) -> None:
+        if len(values) > FILES_PER_TASK:
+            cores = self.spark.sparkContext.defaultParallelism
+            new = new.repartitionByRange(cores, table.partition_by, F.xxhash64(*new.columns))
+        self.replace_partitions(table, new if copied is None else copied.unionByName(new), values)
+
     def _write(self, table: Table, frame: DataFrame, subfolder: str = "") -> str:
         folder = f"{_new_version()}{subfolder}"
         writer = frame.write.option("parquet.enable.dictionary", not table.wide)
