@@ -29,6 +29,8 @@ def load_landing(
         for table in (measure.stage, *quarantine):
             load.drop(table)
         merge_files(load, measure, lines, form)
+        reported = {day // 100 for day in load.partitions(measure.reports)}
+        reapply_reports(load, measure, reported - set(load.partitions(measure.stage)))
         note_staged(load, measure, [0])
         catch_up_marts(load, measure)
 

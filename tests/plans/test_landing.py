@@ -12,11 +12,12 @@ from tallymart.operators.landing import (
 )
 from tallymart.plans.landing import landing_findings, load_landing, merge_files
 from tallymart.plans.layout import CASES, DEATHS
+from tallymart.plans.reports import merge_reports
 from tallymart.queries.landing import LANDING_FOLDER_ETL_SQL, LANDING_VALIDATION_SQL
 from tallymart.scratch import materialize
 from tallymart.sources.landing import read_lines
 from tests.comparing import assert_matches_sql
-from tests.helpers import physical_plan, rows, write_text
+from tests.helpers import physical_plan, report_frame, rows, write_text
 
 FORMAT = LandingFormat("|", country_header="Land", province_header="Kreis")
 
@@ -100,3 +101,13 @@ def test_lines_of_many_files_with_few_headers_are_split_once_and_not_shuffled(sp
     assert "Exchange hashpartitioning" not in physical_plan(parsed)
     assert physical_plan(parsed).count("split(") == 1
     assert parsed.where("reason IS NULL").count() == 10_000
+
+
+def test_reports_for_months_without_files_outlast_a_full_load(spark, warehouse, tmp_path):
+    write_text(tmp_path / "landing" / "2020.csv", FILES["a/2020.csv"])
+    lines = read_lines(spark, str(tmp_path / "landing"))
+    load_landing(warehouse, DEATHS, lines, FORMAT)
+    with warehouse.load() as load:
+        merge_reports(load, DEATHS, report_frame(spark, [(1, None, "2023-03-01", 4, "2023-03-02")]))
+    load_landing(warehouse, DEATHS, lines, FORMAT)
+    assert rows(warehouse.read(DEATHS.monthly)) == [(2020, 12, 8), (2023, 3, 4)]
