@@ -21,7 +21,7 @@ from tallymart.llm.components import connected_components
 from tallymart.llm.frames import sieve, unwrapped, wrapped
 from tallymart.llm.minhash import MINIMUM_BYTES, MinHasher, shingle_lists
 from tallymart.llm.prefix_filter import overlaps_enough, pairs_across_groups
-from tallymart.llm.words import over_texts
+from tallymart.llm.words import over_texts, small_batches
 from tallymart.scratch import materialize, temporary_folder
 
 
@@ -84,7 +84,7 @@ def _identity() -> Column:
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    with temporary_folder(docs.sparkSession) as folder:
+    with temporary_folder(docs.sparkSession) as folder, small_batches(docs.sparkSession):
         sketches = materialize(_sketches(docs, similarity), folder)
         equal_sets = sketches.groupBy("fingerprint").agg(
             F.min("rank").alias("first"),

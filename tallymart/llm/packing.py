@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.frames import unwrapped, wrapped
 from tallymart.llm.tokens import token_pieces
+from tallymart.llm.words import small_batches
 from tallymart.operators.relational import union_all
 from tallymart.scratch import materialize
 
@@ -25,7 +26,8 @@ def pack_documents(
     docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0
 ) -> DataFrame:
     """The rows of :func:`~tallymart.llm.tokens.token_pieces`, placed by :func:`pack`."""
-    return pack(token_pieces(docs, tokenizer_path, capacity, end_id), capacity)
+    with small_batches(docs.sparkSession):
+        return pack(token_pieces(docs, tokenizer_path, capacity, end_id), capacity)
 
 
 def pack(

@@ -1,11 +1,12 @@
 """What a word is, as a pattern for Spark and as arrays for work on whole batches of texts."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -17,6 +18,8 @@ IN_WORD = np.array([byte != 0x20 and not 0x09 <= byte <= 0x0D for byte in range(
 # The working arrays of a slice take some tens of times its size.
 SLICE_BYTES = 1 << 20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_or_empty(text: Column | str = "text") -> Column:
     """The text, with null as the empty string."""
@@ -79,6 +82,20 @@ def over_texts(
     return once(F.make_valid_utf8(text_or_empty(text)))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs of a block send texts to Python only a few slices at a time.
+
+    An executor and its worker both hold a whole batch outside the heap, by default up to 64 MB.
+    """
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, 4 * SLICE_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts, in order.
