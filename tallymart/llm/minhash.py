@@ -10,9 +10,6 @@ from tallymart.llm.words import lists, offsets_of, split_words, structs
 # A signature keeps so many bytes of each minimum. Unequal minima then agree once in 65,536.
 MINIMUM_BYTES = 2
 
-# Shingles hashed at a time, so that the table of all their hashes stays in the processor's cache.
-BLOCK_SHINGLES = 512
-
 # An odd number with well-mixed bits: 2**64 divided by the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -48,20 +45,20 @@ class MinHasher:
     """``count`` functions of the universal multiply-add-shift family, drawn from ``seed``."""
 
     def __init__(self, count: int, seed: int):
-        drawn = np.random.default_rng(seed).integers(1 << 64, size=(2, count, 1), dtype=np.uint64)
+        drawn = np.random.default_rng(seed).integers(1 << 64, size=(2, count), dtype=np.uint64)
         self.factors, self.terms = drawn
 
-    def signature(self, shingles: np.ndarray) -> bytes | None:
-        """The low bytes of each function's minimum over a set; None for the empty set."""
-        if not len(shingles):
-            return None
-        keys = shingles >> 32
-        minima = np.full(len(self.factors), np.iinfo(np.uint64).max, np.uint64)
-        for start in range(0, len(keys), BLOCK_SHINGLES):
-            hashed = self.factors * keys[start : start + BLOCK_SHINGLES]
-            hashed += self.terms
-            np.minimum(minima, hashed.min(axis=1), out=minima)
-        return (minima >> 32).astype(f"<u{MINIMUM_BYTES}").tobytes()
+    def signatures(self, sets: list[np.ndarray]) -> list[bytes | None]:
+        """For each set, the low bytes of every function's minimum over it; None if it is empty."""
+        sizes = np.array([len(each) for each in sets])
+        keys, starts = np.concatenate(sets) >> 32, offsets_of(sizes)[:-1][sizes > 0]
+        hashed, minima = np.empty_like(keys), np.empty((len(self.factors), len(starts)), np.uint64)
+        for factor, term, lowest in zip(self.factors, self.terms, minima):
+            np.multiply(keys, factor, out=hashed)
+            hashed += term
+            np.minimum.reduceat(hashed, starts, out=lowest)
+        filled = iter((minima.T >> 32).astype(f"<u{MINIMUM_BYTES}"))
+        return [next(filled).tobytes() if size else None for size in sizes]
 
     def sketches(self, texts: pa.Array, width: int) -> pa.Array:
         """For each text, the size, a 128-bit fingerprint and the signature of its set."""
@@ -69,7 +66,7 @@ class MinHasher:
         return structs(
             n_shingles=pa.array(map(len, sets), pa.int64()),
             fingerprint=pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-            signature=pa.array(map(self.signature, sets), pa.binary()),
+            signature=pa.array(self.signatures(sets), pa.binary()),
         )
 
 
