@@ -11,7 +11,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm.frames import uniform, unwrapped, wrapped
@@ -221,15 +221,6 @@ def _surprisal(texts: DataFrame, model: LanguageModel, ngrams_per_task: int) ->
 
 
 def _thresholds(scored: DataFrame, quantile: float) -> DataFrame:
-    """The ``last_step`` kept in each ``lang``. Only a histogram of a language meets in one task."""
-    language = Window.partitionBy("lang")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    return (
-        scored.where("step IS NOT NULL")
-        .groupBy("lang", "step")
-        .count()
-        .withColumn("reached", share >= quantile)
-        .where("reached")
-        .groupBy("lang")
-        .agg(F.min("step").alias("last_step"))
-    )
+    """The ``last_step`` kept in each ``lang``. Tasks hand on only a count for each step."""
+    last_step = f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY step) AS last_step"
+    return scored.groupBy("lang").agg(F.expr(last_step))
