@@ -38,7 +38,7 @@ def assign_shards(
 
     Every row gets its own slot, also if it is repeated or has no ``doc_id``. A null or negative
     size counts as 0. Other columns are carried along, except any named like the three results.
-    ``rows`` is read three times.
+    ``rows`` is counted, and read three times.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
@@ -48,9 +48,11 @@ def assign_shards(
         key=F.xxhash64(F.lit(seed), text_or_empty() if group is None else group),
         draw=F.xxhash64(F.lit(seed), "doc_id"),
     )
+    # With so many blocks, their totals take about as much room as one loaded block per shard.
+    block = _leading_bits(F.col("key"), isqrt(rows.count() * shards))
     with temporary_folder(rows.sparkSession) as folder:
-        groups = sized.groupBy("key").agg(F.sum("size").alias("size"))
-        line = GroupLine(materialize(groups, folder), shards)
+        groups = sized.groupBy("key").agg(F.sum("size").alias("size")).withColumn("block", block)
+        line = GroupLine(materialize(groups.sort("key"), folder))
         cuts = greedy_cuts(line, smallest_capacity(line, shards), shards)
         first_keys = [line.key(rank) for rank in cuts if rank < line.count]
     placed = sized.withColumn("shard", _keys_reached(F.col("key"), first_keys))
@@ -70,23 +72,19 @@ def write_shards(docs: DataFrame, folder: str, shards: int = 16, seed: int = 0)
 
 
 class GroupLine:
-    """Running totals over a table of groups (``key``, ``size``) in the order of their keys.
+    """Running totals over a table of groups (``block``, ``key``, ``size``), in the order of keys.
 
-    The keys are hashes, so their leading bits cut the line into blocks of about equal count. With
-    ``n`` groups, the totals of all blocks and one loaded block per shard both take about
-    ``sqrt(n * shards)`` numbers.
+    A block is a range of keys. In a sorted table, reading one skips the pages of nearly all others.
     """
 
-    def __init__(self, groups: DataFrame, shards: int):
-        self.count = groups.count()
-        block = _leading_bits(F.col("key"), isqrt(self.count * shards))
-        self._groups = groups.withColumn("block", block)
-        summary = self._groups.groupBy("block").agg(F.count("*"), F.sum("size"), F.max("size"))
+    def __init__(self, groups: DataFrame):
+        self._groups = groups
+        summary = groups.groupBy("block").agg(F.count("*"), F.sum("size"), F.max("size"))
         columns = (column.to_numpy() for column in summary.toArrow().sort_by("block").columns)
         self._blocks, counts, sizes, largest = columns
         self._ranks, self._totals = offsets_of(counts), offsets_of(sizes)
         self._loaded: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        self.size = int(self._totals[-1])
+        self.count, self.size = int(self._ranks[-1]), int(self._totals[-1])
         self.largest = int(largest.max(initial=0))
 
     def total(self, rank: int) -> int:
