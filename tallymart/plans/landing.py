@@ -14,6 +14,7 @@ from tallymart.plans.marts import catch_up_marts, note_staged
 from tallymart.plans.stage import FILED_VALUE, as_stage_rows, by_year, reapply_reports, require_keys
 from tallymart.plans.yearly import Progress
 from tallymart.session import for_each, run_together
+from tallymart.sources.tables import over_all_cores
 from tallymart.sources.warehouse import Load, Snapshot, Table, Warehouse, partition_values
 
 # The batch number of a load of the whole folder. Streams count theirs from 0.
@@ -47,8 +48,11 @@ def merge_files(
     if Progress.read(load, measure).runs:
         raise ValueError(f"{measure.stage} holds yearly files; give the folder its own measure")
     files = load.materialize(landing.judged_files(lines, form))
-    layouts = load.materialize(landing.header_layouts(files, form))
-    judged = landing.judged_lines(lines, files, form)
+    layouts, judged = run_together(
+        load.spark,
+        lambda: load.materialize(landing.header_layouts(files, form)),
+        lambda: landing.judged_lines(over_all_cores(lines), files, form),
+    )
     parsed = load.materialize(landing.parsed_lines(judged, layouts))
     bad_cells = landing.landed_rejected_cells(parsed)
     months, *_ = run_together(
