@@ -1,42 +1,31 @@
 """Each place's nearest others by the cosine of their curves, without comparing all pairs.
 
-Some curves are picked as pivots, and every curve belongs to the cell of its nearest pivot. A place
-first searches its own cell, which tells it how far away its last wanted match can be at most. It
-then visits the cells whose border is near enough to hide a better one, however many these are.
+The curves are divided into cells around pivots. A place first searches its own cell, which tells it
+how far away its last wanted match can be at most. It then visits the cells whose border is near
+enough to hide a better one, however many these are.
 
-Pivots are drawn from the data, so dense regions get more cells. A cell that is still too large, as
-when many places share one curve, is hashed into shards; a task never holds more than one shard.
+A cell that is too large, as when many places share one curve, is hashed into shards; a task never
+holds more than one shard.
 
 A sample of the places is also compared with all others. The search is repeated with a wider reach
 until it has found enough of their true matches.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.names import COUNTRY, PLACE, PROVINCE, place_hash
 from tallymart.models import send_with_tasks
-from tallymart.operators.relational import null_safe_join
+from tallymart.models.pivots import Cells, draw_cells, meet, similarity_blocks, unit_rows
+from tallymart.operators.relational import lookup_join, null_safe_join
 from tallymart.scratch import materialize
 
 send_with_tasks(__name__)
 
-# Bounds the pivots and the table of cell sizes, both of which are broadcast. Beyond it cells grow
-# and are sharded, which costs time but no match.
-MAX_CELLS = 2**16
-
-# Cells that are smaller on average would only put borders between neighbours.
-MIN_CELL_SIZE = 48
-
-# The number of similarities that a task computes at a time.
-BLOCK_SIZE = 2**22
-
 # Similarities that differ by less than this are equal but for floating-point error.
 TOLERANCE = 1e-9
 
@@ -63,17 +52,14 @@ def nearest_curves(
     ``min_recall`` of the matches are shown to be true ones. Reported similarities are always exact.
     """
     points = materialize(curves.select(*PLACE, "shape"))
-    pivots = points.sparkSession.sparkContext.broadcast(_pick_pivots(points))
-
-    @F.pandas_udf("int")
-    def home_cell(shapes: pd.Series) -> pd.Series:
-        blocks = _similarity_blocks(_unit_rows(shapes), pivots.value)
-        return pd.Series(np.concatenate([block.argmax(axis=1) for _, block in blocks]))
-
-    located = materialize(points.withColumn("cell", home_cell("shape")))
+    cells = draw_cells(points, shard_size // 2)
+    located = materialize(cells.locate(points))
+    shards = F.ceil(F.count("*") / shard_size).alias("shards")
+    sizes = materialize(located.groupBy("cell").agg(shards))
+    members = materialize(_searched_at_home(lookup_join(located, sizes, ["cell"], PLACE), matches))
     bars = materialize(_true_last_matches(points, matches))
     while True:
-        found = materialize(_within_reach(located, pivots, matches, reach, shard_size))
+        found = materialize(_best_matches(_visits(members, cells, sizes, reach), members, matches))
         if reach >= 1 or _proven_recall(found, bars) >= min_recall:
             return found
         reach = min(1.0, 1.25 * reach + 0.1)
@@ -83,13 +69,13 @@ def _true_last_matches(points: DataFrame, matches: int) -> DataFrame:
     """For a sample of the places, the similarity ``bar`` of the last of their true matches."""
     audited = points.orderBy(place_hash(seed=2)).take(AUDITED_PLACES)
     names = np.array([row[: len(PLACE)] for row in audited], object)
-    vectors = _unit_rows(row.shape for row in audited) if audited else None
+    vectors = unit_rows(row.shape for row in audited) if audited else None
 
     def best_of_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Every place is its own best match, so one more is kept.
         best = np.full((len(names), matches + 1), -np.inf)
         for batch in batches:
-            for _, block in _similarity_blocks(_unit_rows(batch["shape"]), vectors):
+            for _, block in similarity_blocks(unit_rows(batch["shape"]), vectors):
                 best = np.partition(np.hstack([best, block.T]), -matches - 1)[:, -matches - 1 :]
         places = pd.DataFrame(names.reshape(-1, len(PLACE)).repeat(matches + 1, 0), columns=PLACE)
         yield places.assign(bar=best.ravel())
@@ -109,93 +95,46 @@ def _proven_recall(found: DataFrame, bars: DataFrame) -> float:
     return shares.agg(F.coalesce(F.avg("share") - AUDIT_MARGIN * error, F.lit(1.0))).first()[0]
 
 
-def _within_reach(
-    located: DataFrame, pivots: Broadcast, matches: int, reach: float, shard_size: int
-) -> DataFrame:
-    shards = F.ceil(F.count("*") / shard_size).alias("shards")
-    cell_sizes = F.broadcast(located.groupBy("cell").agg(shards))
-    members = located.join(cell_sizes, "cell").select(
-        *PLACE, "shape", "cell", F.pmod(place_hash(seed=1), "shards").alias("shard")
-    )
-    visits = (
-        _plan_visits(members, pivots, matches, reach)
-        .withColumn("cell", F.explode("cells"))
-        .join(cell_sizes, "cell")
-        .withColumn("shard", F.expr("explode(IF(settled, array(shard), sequence(0, shards - 1)))"))
-        .select(*members.columns, "threshold")
-    )
-    best_first = Window.partitionBy(*PLACE).orderBy(F.desc("similarity"), *MATCH)
-    return (
-        _search(members, visits, matches)
-        .where(f"NOT (match_country <=> {COUNTRY} AND match_province <=> {PROVINCE})")
-        .select(*PLACE, F.row_number().over(best_first).alias("match_no"), *MATCH, "similarity")
-        .where(F.col("match_no") <= matches)
-    )
+def _searched_at_home(located: DataFrame, matches: int) -> DataFrame:
+    """Add each place's ``shard``, and the similarity ``threshold`` of its last match there."""
 
+    def search(shard: pd.DataFrame) -> pd.DataFrame:
+        vectors, threshold = unit_rows(shard["shape"]), np.full(len(shard), -np.inf)
+        if len(shard) > matches:
+            for rows, block in similarity_blocks(vectors, vectors):
+                threshold[rows] = np.partition(block, -matches - 1, axis=1)[:, -matches - 1]
+        return shard.assign(threshold=threshold)
 
-def _pick_pivots(points: DataFrame) -> np.ndarray:
-    """About the square root of the number of points, chosen by hash."""
-    total = points.count()
-    if not total:
-        return np.empty((0, 0))
-    cells = min(math.isqrt(total), math.ceil(total / MIN_CELL_SIZE), MAX_CELLS)
-    lot = place_hash() / 2.0**64 + 0.5
-    drawn = points.where(lot <= (2 * cells + 32) / total).orderBy(lot).limit(cells)
-    return np.unique(_unit_rows([row.shape for row in drawn.collect()]), axis=0)
+    members = located.withColumn("shard", F.pmod(place_hash(seed=1), "shards")).drop("shards")
+    schema = f"{PLACE_FIELDS}, shape array<double>, cell bigint, shard bigint, threshold double"
+    return members.groupBy("cell", "shard").applyInPandas(search, schema)
 
 
-def _plan_visits(members: DataFrame, pivots: Broadcast, matches: int, reach: float) -> DataFrame:
-    """Search each shard by itself, for every member's ``threshold`` and the ``cells`` to visit.
+def _visits(members: DataFrame, cells: Cells, sizes: DataFrame, reach: float) -> DataFrame:
+    """A row for each place and shard to search. One with perfect matches at home stays there."""
+    threshold = F.col("threshold")
+    settled = threshold >= 1 - TOLERANCE
+    radius = F.when(threshold < -1, np.inf).otherwise(reach * F.sqrt(2 - 2 * threshold))
+    at_home = members.where(~settled).drop("shard")
+    away = cells.within(at_home.withColumnRenamed("cell", "home"), radius).where("cell != home")
+    visits = lookup_join(at_home.unionByName(away.drop("home")), sizes, ["cell"], PLACE)
+    visits = visits.withColumn("shard", F.expr("explode(sequence(0, shards - 1))")).drop("shards")
+    return visits.unionByName(members.where(settled))
 
-    The threshold is the similarity of its last match there. A member is ``settled`` if that is 1.
-    """
 
-    def plan(shard: pd.DataFrame) -> pd.DataFrame:
-        vectors, home = _unit_rows(shard["shape"]), shard.cell.iloc[0]
-        threshold = np.full(len(shard), -np.inf)
-        if len(shard) > matches:
-            for rows, block in _similarity_blocks(vectors, vectors):
-                threshold[rows] = np.partition(block, -matches - 1, axis=1)[:, -matches - 1]
-        settled = threshold >= 1 - TOLERANCE
-        radius = reach * np.sqrt(np.maximum(2 - 2 * threshold, 0))
-        pivot_gap = np.linalg.norm(pivots.value - pivots.value[home], axis=1).clip(TOLERANCE)
-        cells = []
-        for rows, block in _similarity_blocks(vectors, pivots.value):
-            to_border = (block[:, [home]] - block) / pivot_gap
-            near = (to_border <= radius[rows, None]) & ~settled[rows, None]
-            near[:, home] = True
-            cells.extend(map(np.flatnonzero, near))
-        return shard.drop(columns="cell").assign(threshold=threshold, settled=settled, cells=cells)
-
-    plans = "shard bigint, threshold double, settled boolean, cells array<int>"
-    schema = f"{PLACE_FIELDS}, shape array<double>, {plans}"
-    return members.groupBy("cell", "shard").applyInPandas(plan, schema)
-
-
-def _search(members: DataFrame, visits: DataFrame, matches: int) -> DataFrame:
-    """Each visit's best members of the visited shard, possibly with the visitor itself.
-
-    A shard's members are sorted ahead of its visitors, who stream past in any number.
-    """
+def _best_matches(visits: DataFrame, members: DataFrame, matches: int) -> DataFrame:
+    """Each place's best others among the members of all the shards that it visits."""
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, residents = None, []
-        for batch in batches:
-            for shard, rows in batch.groupby(["cell", "shard"], sort=False):
-                if shard != current:
-                    current, residents = shard, []
-                visiting = rows.threshold.notna()
-                if not visiting.all():
-                    residents.append(rows[~visiting])
-                if visiting.any():
-                    yield from _best_members(rows[visiting], pd.concat(residents), matches + 1)
+    def search(visitors: pd.DataFrame, shard: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        return _best_members(visitors, shard, matches + 1)
 
     found = f"{PLACE_FIELDS}, match_country string, match_province string, similarity double"
+    best_first = Window.partitionBy(*PLACE).orderBy(F.desc("similarity"), *MATCH)
     return (
-        members.unionByName(visits, allowMissingColumns=True)
-        .repartition("cell", "shard")
-        .sortWithinPartitions("cell", "shard", F.isnotnull("threshold"), *PLACE)
-        .mapInPandas(search, found)
+        meet(visits, members, ["cell", "shard"], search, found)
+        .where(f"NOT (match_country <=> {COUNTRY} AND match_province <=> {PROVINCE})")
+        .select(*PLACE, F.row_number().over(best_first).alias("match_no"), *MATCH, "similarity")
+        .where(F.col("match_no") <= matches)
     )
 
 
@@ -204,22 +143,10 @@ def _best_members(
 ) -> Iterator[pd.DataFrame]:
     count = min(count, len(members))
     visitor_names, member_names = visitors[list(PLACE)].to_numpy(), members[list(PLACE)].to_numpy()
-    blocks = _similarity_blocks(_unit_rows(visitors["shape"]), _unit_rows(members["shape"]))
+    blocks = similarity_blocks(unit_rows(visitors["shape"]), unit_rows(members["shape"]))
     for rows, block in blocks:
         best = np.argpartition(block, -count, axis=1)[:, -count:]
         similarity = np.take_along_axis(block, best, axis=1).clip(max=1)
         kept = similarity >= visitors.threshold.to_numpy()[rows, None] - TOLERANCE
         pairs = np.hstack([visitor_names[rows][kept.nonzero()[0]], member_names[best[kept]]])
         yield pd.DataFrame(pairs, columns=[*PLACE, *MATCH]).assign(similarity=similarity[kept])
-
-
-def _unit_rows(shapes) -> np.ndarray:
-    vectors = np.stack(list(shapes))
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def _similarity_blocks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    height = max(1, BLOCK_SIZE // len(right))
-    for start in range(0, len(left), height):
-        rows = slice(start, start + height)
-        yield rows, left[rows] @ right.T

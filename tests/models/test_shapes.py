@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from tallymart.models import pivots
 from tallymart.models.correlation import correlation_matrix
 from tallymart.models.neighbours import nearest_curves
 from tallymart.models.shapes import shape_clusters
@@ -69,6 +70,21 @@ def test_a_reach_that_finds_too_little_is_widened(spark):
     assert recall(curves, nearest_curves(frame, reach=0)) >= 0.9
 
 
+def test_cells_follow_the_data_though_only_top_pivots_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(pivots, "CURVES_PER_LANE", 100)
+    curves, frame = as_curves(spark, np.random.default_rng(1).random((4800, 4)))
+    cells = pivots.draw_cells(frame, cell_size=48)
+    regions, ids, shapes = zip(*rows(cells.pivots, "region", "cell", "shape"))
+    assert len(cells.top.value) == 10 and 70 < len(ids) < 130
+    assert max(rows(cells.lanes, "lanes")) > (1,)
+
+    vectors = pivots.unit_rows(curves.values())
+    in_region = (vectors @ cells.top.value.T).argmax(axis=1)[:, None] == np.array(regions)
+    nearest = np.where(in_region, vectors @ pivots.unit_rows(shapes).T, -1).argmax(axis=1)
+    located = rows(cells.locate(frame), "province_state", "cell")
+    assert [cell for _, cell in located] == [ids[pivot] for pivot in nearest]
+
+
 def test_few_places_match_all_others(spark):
     curves, frame = as_curves(spark, [[1.0, 0.0], [0.0, 1.0], [1.0, 1.0], [1.0, 2.0]])
     assert recall(curves, nearest_curves(frame)) == 1
