@@ -95,7 +95,9 @@ class Snapshot:
         paths = [f"{self.location(table)}/{path}" for path in self._paths(table, partitions)]
         if not paths:
             return local_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.location(table))
+        reader = self.spark.read.schema(schema)
+        if table.partition_by:
+            reader = reader.option("basePath", self.location(table))
         return reader.parquet(*paths).selectExpr(*map(quoted, schema.names))
 
     def location(self, table: Table) -> str:
@@ -245,6 +247,9 @@ class Load(Snapshot):
     def _record(
         self, table: Table, frame: DataFrame, written: dict[str, str], replaced: Collection[str]
     ) -> None:
+        # Spark would fill such a column with the name of the folder above the partitions.
+        if table.partition_by and "version" in map(str.lower, frame.columns):
+            raise LayoutError(f"{table} is partitioned, and cannot have a column named version")
         logger.info("Wrote %s", table)
         with self._lock:
             kept = {key: path for key, path in self._folders(table).items() if key not in replaced}

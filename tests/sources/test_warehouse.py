@@ -3,7 +3,7 @@ from threading import Barrier
 import pytest
 from pyspark.sql import functions as F
 
-from tallymart.errors import ConcurrentLoadError
+from tallymart.errors import ConcurrentLoadError, LayoutError
 from tallymart.session import for_each
 from tallymart.sources.warehouse import Table, Warehouse
 from tests.helpers import rows
@@ -132,3 +132,12 @@ def test_the_catalog_follows_a_change_of_type(spark, tmp_path, catalog):
         with warehouse.load() as load:
             load.replace(WHOLE, spark.sql(f"SELECT {value} AS value"))
         assert rows(spark.table(catalog.name(WHOLE.layer, WHOLE.name))) == [(value,)]
+
+
+def test_a_column_named_version_never_gets_the_name_of_a_folder(spark, warehouse):
+    releases = spark.sql("SELECT 'first' AS version, 2020 AS year")
+    with warehouse.load() as load:
+        load.replace(Table("raw", "releases"), releases)
+    assert rows(warehouse.read(Table("raw", "releases"))) == [("first", 2020)]
+    with pytest.raises(LayoutError, match="named version"), warehouse.load() as load:
+        load.replace(Table("stage", "releases", "year"), releases)
