@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from tallymart.functions.names import quoted
-from tallymart.scratch import materialize
 
 # What a field takes in memory besides its text, on average.
 FIELD_BYTES = 12
@@ -103,7 +102,8 @@ def salted_join(
     Other lookup rows are not copied. Finding the hot keys takes one more pass over the facts.
     """
     counted = facts.groupBy(*keys).agg(F.ceil(F.count("*") / facts_per_salt).alias("__salts"))
-    hottest = materialize(counted.where("__salts > 1").orderBy(F.desc("__salts")).limit(HOT_KEYS))
+    hot = counted.where("__salts > 1").orderBy(F.desc("__salts")).limit(HOT_KEYS)
+    hottest = facts.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
 
     def with_salts(frame: DataFrame) -> DataFrame:
         return null_safe_join(frame, F.broadcast(hottest), keys, "left").fillna({"__salts": 1})
