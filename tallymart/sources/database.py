@@ -14,10 +14,10 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
-from pyspark.sql.types import DateType, IntegralType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StructField
 
 from tallymart.errors import VerificationError
 from tallymart.functions.names import checked_identifier, quoted
@@ -29,6 +29,12 @@ STAGING_ATTEMPTS = 3
 # The rows that are drawn for each connection, to choose how a read is split.
 PROBE_ROWS = 200
 
+# The types of text that a database compares with any string; large objects and enums are not.
+COMPARABLE_TEXT = ("bpchar", "char", "nchar", "nvarchar", "varchar", "varchar2")
+
+# The part of a text that serves as a cut. It goes into SQL, so it has no quote and no backslash.
+TEXT_CUT = r"^[\p{L}\p{N} .:/@_-]{1,64}"
+
 DRIVER_REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
 
 
@@ -41,6 +47,7 @@ class Dialect:
     random: str = "RAND()"
     system_schemas: tuple[str, ...] = ("information_schema",)
     default_schema: str | None = None
+    comparable_text: tuple[str, ...] = COMPARABLE_TEXT
 
 
 DIALECTS = {
@@ -57,6 +64,7 @@ DIALECTS = {
         random="RANDOM()",
         system_schemas=("information_schema", "pg_catalog", "pg_toast"),
         default_schema="public",
+        comparable_text=(*COMPARABLE_TEXT, "text"),
     ),
 }
 
@@ -97,7 +105,7 @@ class Database:
         """Read a table over several connections.
 
         Without ``ranges``, the database draws a sample of the rows. The read is then cut at the
-        quantiles of the integer or date column that divides this sample most evenly.
+        quantiles of the integer, date or text column that divides this sample most evenly.
         """
         source = _checked(table)
         return self._read_ranges(source, ranges) if ranges else self._read_split(source)
@@ -253,10 +261,12 @@ class Database:
 
     def _read_split(self, source: str) -> DataFrame:
         whole = self._reader().option("dbtable", source).load()
-        ordered = [c.name for c in whole.schema if isinstance(c.dataType, IntegralType | DateType)]
+        numbers = [c.name for c in whole.schema if isinstance(c.dataType, IntegralType | DateType)]
+        texts = [c.name for c in whole.schema if _type_name(c) in self.dialect.comparable_text]
+        ordered = numbers + texts
         if not ordered or self.connections == 1:
             return whole
-        probe = self._probe(source, ordered)
+        probe = self._probe(source, numbers, texts)
         values = {name: [row[name] for row in probe] for name in ordered}
         cuts = {name: _quantile_cuts(values[name], self.connections) for name in ordered}
         chosen = min(ordered, key=lambda name: _largest_range(values[name], cuts[name]))
@@ -264,12 +274,14 @@ class Database:
             return self._reader().jdbc(self.url, source, predicates=predicates)
         return whole
 
-    def _probe(self, source: str, columns: Sequence[str]) -> list[Row]:
+    def _probe(self, source: str, numbers: list[str], texts: list[str]) -> list[Row]:
         wanted = PROBE_ROWS * self.connections
         (total,) = self.query(f"SELECT COUNT(*) AS row_count FROM {source}").first()
         drawn = f"{self.dialect.random} < {wanted / max(int(total), wanted):.15f}"
-        names = ", ".join(map(_column, columns))
-        return self.query(f"SELECT {names} FROM {source} WHERE {drawn}").take(2 * wanted)
+        names = ", ".join(map(_column, numbers + texts))
+        sample = self.query(f"SELECT {names} FROM {source} WHERE {drawn}")
+        cuts = {name: F.regexp_substr(F.col(quoted(name)), F.lit(TEXT_CUT)) for name in texts}
+        return sample.withColumns(cuts).take(2 * wanted)
 
     def _read_ranges(self, source: str, ranges: Ranges) -> DataFrame:
         reader = self._reader().option("dbtable", source)
@@ -313,6 +325,11 @@ def _column(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def _type_name(column: StructField) -> str:
+    """What the database calls the type of a column."""
+    return column.metadata.get("jdbcClientType", "").lower()
+
+
 def _quantile_cuts(values: Sequence, parts: int) -> list:
     """The distinct values that begin all parts but the first. Nulls count as the lowest."""
     known = sorted(value for value in values if value is not None)
@@ -327,13 +344,22 @@ def _largest_range(values: Sequence, cuts: Sequence) -> int:
     return max(sizes.values(), default=0)
 
 
-def _range_predicates(column: str, cuts: Sequence[int | date]) -> list[str]:
-    """Conditions that every row meets exactly one of; none if there is no cut."""
+def _range_predicates(column: str, cuts: Sequence[int | date | str]) -> list[str]:
+    """Conditions that every row meets exactly one of; none if there is no cut.
+
+    Each names all earlier cuts, since a database may put texts in another order than theirs.
+    """
     if not cuts:
         return []
-    bounds = [f"CAST('{cut}' AS DATE)" if isinstance(cut, date) else str(cut) for cut in cuts]
-    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)]
-    return [f"{column} < {bounds[0]} OR {column} IS NULL", *inner, f"{column} >= {bounds[-1]}"]
+    below, reached = ([f"{column} {sign} {_literal(cut)}" for cut in cuts] for sign in ("<", ">="))
+    later = (reached[:part] + below[part : part + 1] for part in range(1, len(cuts) + 1))
+    return [f"{below[0]} OR {column} IS NULL", *map(" AND ".join, later)]
+
+
+def _literal(cut: int | date | str) -> str:
+    if isinstance(cut, date):
+        return f"CAST('{cut}' AS DATE)"
+    return f"'{cut}'" if isinstance(cut, str) else str(cut)
 
 
 def _as_stored(metadata, name: str) -> str:

@@ -125,6 +125,22 @@ def test_a_read_is_cut_into_ranges_of_the_column_that_divides_it_best(spark, dat
     assert all(high < low for high, low in zip(highs, lows[1:]))
 
 
+@pytest.mark.parametrize("collation", ["UCS_BASIC", "TERRITORY_BASED"])
+def test_a_table_of_text_alone_is_split_under_any_collation(spark, database, collation):
+    settings = f"_{collation};territory=en_US;collation={collation};"
+    words = Database(spark, database.url.replace(";", settings), connections=4)
+    words.execute('CREATE TABLE words ("note" CLOB, "word" VARCHAR(40))')
+    # Made up for this test: two of the endings would break out of a quoted SQL string.
+    endings = ("", "' OR ''='", "\\", "ё")
+    texts = [f"{start}{n}{end}" for start in "aBcD" for n in range(40) for end in endings]
+    stored = [("note", text) for text in ["", "'", *sorted(texts)]]
+    words.insert(spark.createDataFrame(stored, "note string, word string"), "words")
+    words.execute("INSERT INTO words VALUES (NULL, NULL)")
+    frame = words.read("words")
+    assert rows(frame) == [(None, None), *stored]
+    assert max(rows(frame.groupBy(F.spark_partition_id()).count(), "count")) < (0.8 * len(stored),)
+
+
 def test_the_named_driver_is_loaded_for_direct_connections(spark, database):
     def through(driver: str) -> Database:
         return Database(spark, database.url, {"driver": driver})
