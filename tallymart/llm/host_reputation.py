@@ -9,11 +9,12 @@ mostly by its relatives, and one with many by itself.
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import zip_longest
-from statistics import NormalDist
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.llm.beta import beta_quantiles
 from tallymart.llm.frames import unwrapped, wrapped
 from tallymart.llm.quality_rules import symbol_count, with_repetition
 from tallymart.llm.urls import COMMON_SUFFIXES, Rule, host_levels, longest_rule, url_host, url_path
@@ -86,12 +87,14 @@ def with_url_verdicts(
 
     The longest fitting rule decides. Without one, a page is blocked if its host's share of bad
     pages is above ``max_bad_share`` with the given posterior ``confidence``, and allowed otherwise.
-    ``bad_share`` is the posterior mean, and the bound comes from a normal approximation.
+    ``bad_share`` is the mean of the host's beta posterior, and the bound its lower quantile.
 
     A null URL, or one without ``://``, has an empty host and path, and like any host without
     relatives the share of all pages. Repeated rows fare alike, and no rows give no rows. Other
     columns are carried along, except any named like the results.
     """
+    if not 0 < confidence < 1:
+        raise ValueError("confidence must be above 0 and below 1")
     located = wrapped(pages, host=url_host("url"), path=url_path("url"))
     hosts = materialize(_posteriors(located.select("host").distinct(), reputation, confidence))
     fitting = longest_rule(F.col("host"), F.col("path"), rules)
@@ -139,8 +142,12 @@ def _posteriors(hosts: DataFrame, reputation: Reputation, confidence: float) ->
             pages, bad = pages - own_pages, bad - own_bad
         worth = pages + reputation.strengths[level]
         share = (bad + reputation.strengths[level] * share) / worth
-    margin = NormalDist().inv_cdf(confidence) * F.sqrt(share * (1 - share) / (worth + 1))
-    bound = F.greatest(share - margin, F.lit(0.0))
+
+    @F.arrow_udf("double")
+    def lower_quantile(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array(beta_quantiles(a.to_numpy(), b.to_numpy(), 1 - confidence))
+
+    bound = lower_quantile(share * worth, (1 - share) * worth)
     return hosts.select("host", share.alias("bad_share"), bound.alias("bad_share_bound"))
 
 

@@ -1,10 +1,13 @@
 import re
+from dataclasses import replace
+from math import comb
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallymart.llm import queries
+from tallymart.llm import host_reputation, queries
+from tallymart.llm.beta import beta_quantiles
 from tallymart.llm.host_reputation import fit_reputation, page_outcomes, with_url_verdicts
 from tallymart.llm.urls import host_levels, longest_rule, url_host, url_path
 from tallymart.sources.tables import local_table
@@ -96,6 +99,37 @@ def test_hosts_with_few_labels_are_judged_by_their_relatives(spark):
     assert all(0 <= row.bad_share_bound < row.bad_share < 1 for row in judged)
 
 
+@pytest.mark.parametrize("probability", [0.01, 0.05, 0.5, 0.95])
+def test_beta_quantiles_equal_their_closed_forms(probability):
+    shape, one = np.geomspace(1e-3, 1e9, 600), np.ones(600)
+    rising, falling = probability ** (1 / shape), 1 - (1 - probability) ** (1 / shape)
+    assert beta_quantiles(shape, one, probability) == pytest.approx(rising, abs=1e-3)
+    assert beta_quantiles(one, shape, probability) == pytest.approx(falling, abs=1e-3)
+
+
+def test_beta_quantiles_invert_the_binomial_tail():
+    a, b = np.random.default_rng(2).integers(1, 300, (2, 50)).tolist()
+    for bad, good, share in zip(a, b, beta_quantiles(np.array(a), np.array(b), 0.05)):
+        n = bad + good - 1
+        tail = sum(comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(bad, n + 1))
+        assert tail == pytest.approx(0.05, abs=1e-3)
+
+
+def test_beta_quantiles_of_nothing_and_of_certainties():
+    assert len(beta_quantiles(np.empty(0), np.empty(0), 0.05)) == 0
+    assert beta_quantiles(np.array([0, 9]), np.array([9, 0]), 0.05) == pytest.approx([0, 1])
+
+
+@pytest.mark.parametrize(("bad", "verdict"), [(3, "allow"), (4, "block")])
+def test_a_host_is_blocked_only_with_the_confidence_asked_for(spark, monkeypatch, bad, verdict):
+    monkeypatch.setattr(host_reputation, "DEFAULT_STRENGTH", 2.0)
+    flat_prior = replace(fit_reputation(outcomes(spark, {"only.test": (bad, bad)})), overall=0.5)
+    pages = local_table(spark, [("http://only.test/",)], "url string")
+    judged = with_url_verdicts(pages, flat_prior, confidence=0.95).first()
+    assert judged.bad_share_bound == pytest.approx(0.05 ** (1 / (bad + 1)), abs=1e-3)
+    assert judged.verdict == verdict
+
+
 def test_pages_are_labelled_by_their_visible_text(spark):
     pages = [
         ("prose", f"<style>{'#a *' * 50}</style><p>{prose(1, 30)} &amp;</p><!-- $$$$$ --><a"),
