@@ -3,18 +3,25 @@
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns of the documents unchanged, whatever other columns there are.
 No stage fails on an empty table.
+
+As a job, which goes on after the last finished stage if it is started again::
+
+    spark-submit corpus_pipeline.py --input hdfs:///corpus --warehouse hdfs:///training
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.llm.exact_dedup import drop_exact_copies
 from tallymart.llm.mixing import cyclic_weights, mix_sources
 from tallymart.llm.near_dedup import Similarity, drop_near_copies
-from tallymart.llm.packing import pack_documents
+from tallymart.llm.packing import pack_documents, sequences
 from tallymart.llm.quality_rules import drop_repetitive
-from tallymart.llm.queries import documents
+from tallymart.llm.stages import run_stages, stage_report
 from tallymart.llm.tokens import tokenizer_file
-from tallymart.scratch import materialize
+from tallymart.session import build_session
+from tallymart.sources.warehouse import Warehouse
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +73,28 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, storing each result as Parquet."""
-    docs = documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(Warehouse.scratch(spark), STAGES, sf_dir)
+
+
+def build_training_set(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """Store every stage's result and then the whole sequences, and report their rows and folders.
+
+    What an earlier run has finished for the same documents is not done again.
+    """
+    stages = [*STAGES, ("sequences", lambda spark, pieces, _: sequences(pieces))]
+    run_stages(warehouse, stages, data_dir)
+    return stage_report(warehouse, stages)
+
+
+def main() -> None:
+    """Run :func:`build_training_set` in a session of its own, and print its report."""
+    parser = argparse.ArgumentParser(description="From raw documents to training sequences.")
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--warehouse", required=True, help="the folder for the stages' results")
+    args = parser.parse_args()
+    with build_session("tallymart corpus") as spark:
+        build_training_set(Warehouse(spark, args.warehouse), args.input).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
