@@ -1,3 +1,6 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tallymart.llm import queries
 from tallymart.llm.exact_dedup import drop_exact_copies, surviving_ids, with_exact_groups
 from tests.comparing import assert_matches_sql
@@ -29,3 +32,11 @@ def test_only_texts_of_equal_length_and_beginning_are_hashed_whole(spark):
 def test_the_query_matches_its_sql(spark, sample_dir):
     found = queries.progressive_exact_dedup(spark, sample_dir)
     assert_matches_sql(found, sample_dir, queries.PROGRESSIVE_EXACT_DEDUP_SQL)
+
+
+def test_the_query_matches_its_sql_on_odd_texts(spark, tmp_path):
+    texts = [None, "", " \t", "a b", "ab", "a\nb", "a\N{NO-BREAK SPACE}b", "é" * 999, "é " * 999]
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    found = queries.progressive_exact_dedup(spark, str(tmp_path))
+    assert_matches_sql(found, str(tmp_path), queries.PROGRESSIVE_EXACT_DEDUP_SQL)
