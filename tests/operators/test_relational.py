@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallymart.files import list_names
 from tallymart.operators.relational import (
     lookup_join,
     salted_join,
@@ -12,7 +11,7 @@ from tallymart.operators.relational import (
     split_by_keys,
     with_weight_ahead,
 )
-from tallymart.scratch import materialize, shared_folder
+from tallymart.scratch import materialize
 from tests.helpers import physical_plan, rows, setting
 
 FACTS = 3000
@@ -71,10 +70,10 @@ def test_salting_spreads_a_hot_key_over_the_tasks_and_keeps_every_row(spark, fac
     assert rows(joined) == rows(lookup_join(facts, labels, ["key"], ["id"], "left"))
 
 
-def test_salting_leaves_no_scratch_folder_behind(spark, facts, labels):
-    before = list_names(spark, shared_folder(spark))
+def test_salting_leaves_no_scratch_folder_behind(facts, labels, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallymart.scratch.shared_folder", lambda spark: str(tmp_path))
     assert salted_join(facts, labels, ["key"], ["id"], "left", facts_per_salt=60).count() == FACTS
-    assert list_names(spark, shared_folder(spark)) == before
+    assert list(tmp_path.iterdir()) == []
 
 
 def test_ranking_by_bands_equals_one_window_over_the_group(facts):
