@@ -1,16 +1,15 @@
 """Interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998) over arrays of counts.
 
-An n-gram is one number with 16 bits for each word. The predicted word is lowest; above it stand
-the words before it, from the oldest to the nearest. So all n-grams that follow the same word, of
-whatever order, begin with the same bits, and can be smoothed without seeing any others.
+An n-gram lists the words before the predicted one, from the nearest to the oldest, and then the
+predicted word. So all n-grams with the same context, of whatever order, begin alike, and can be
+smoothed without seeing any others.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
-WORD_BITS = 16
-WORD_MASK = (1 << WORD_BITS) - 1
 MAX_ORDER = 4
 
 # Stands before the first word of a text, and is predicted after its last.
@@ -20,48 +19,81 @@ BOUNDARY = 0
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 
-def ngram_keys(tokens: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
+@dataclass(frozen=True)
+class Ngrams:
+    """Distinct n-grams in ascending order, with their ``counts``.
+
+    ``words`` are ascending 64-bit keys. N-gram ``i`` consists of ``words[ids[:, i]]``.
+    """
+
+    words: np.ndarray
+    ids: np.ndarray
+    counts: np.ndarray
+
+    def ids_among(self, words: np.ndarray) -> np.ndarray:
+        """The n-grams by places in other ``words``. A word not among them comes after the last."""
+        return places_in(words, self.words).astype(np.int32).take(self.ids)
+
+    def trimmed(self) -> "Ngrams":
+        """The same n-grams, without the words that none of them has."""
+        used = np.zeros(len(self.words), bool)
+        used[self.ids] = True
+        used, places = np.flatnonzero(used), np.empty(len(self.words), np.int32)
+        places[used] = np.arange(len(used))
+        return Ngrams(self.words[used], places.take(self.ids), self.counts)
+
+
+def ngram_ids(tokens: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
     """The n-gram that predicts each token of each text, and then the end of that text."""
-    predicted = np.insert(tokens.astype(np.uint64), bounds[1:], BOUNDARY)
+    predicted = np.insert(tokens.astype(np.int32), bounds[1:], BOUNDARY)
     starts = bounds + np.arange(len(bounds))
     place = np.arange(len(predicted)) - np.repeat(starts[:-1], np.diff(starts))
-    keys = predicted.copy()
-    for back in range(1, order):
-        earlier = np.where(place >= back, np.roll(predicted, back), BOUNDARY)
-        keys |= earlier << WORD_BITS * (order - back)
-    return keys
+    before = (np.where(place >= by, np.roll(predicted, by), BOUNDARY) for by in range(1, order))
+    return np.stack([*before, predicted])
 
 
-def nearest_word(keys: np.ndarray, order: int) -> np.ndarray:
-    """The word just before the predicted one."""
-    return keys >> WORD_BITS * (order - 1)
+def tallied(
+    words: np.ndarray, ids: np.ndarray, counts: np.ndarray | None = None
+) -> tuple[Ngrams, np.ndarray]:
+    """Add up equal n-grams, which by default count 1 each. Also gives the order that sorts them."""
+    ranks = ids[0].astype(np.int64)
+    for following in ids[1:]:
+        if (int(ranks.max(initial=0)) + 1) * len(words) >= 1 << 63:
+            ranks = np.unique(ranks, return_inverse=True)[1]
+        ranks = ranks * len(words) + following
+    ascending = np.argsort(ranks)
+    starts = np.flatnonzero(_opens_run(ranks[ascending]))
+    counts = np.ones(len(ranks), np.int64) if counts is None else counts[ascending]
+    distinct = ids.take(ascending[starts], axis=1)
+    return Ngrams(words, distinct, np.add.reduceat(counts, starts)), ascending
 
 
-def shortened(keys: np.ndarray) -> np.ndarray:
-    """The n-grams without their oldest word."""
-    return keys >> 2 * WORD_BITS << WORD_BITS | keys & WORD_MASK
+def merged(tables: Sequence[Ngrams]) -> Ngrams:
+    """The sum of tables of the same order."""
+    words = _all_words(tables)
+    ids = np.concatenate([table.ids_among(words) for table in tables], axis=1)
+    return tallied(words, ids, np.concatenate([table.counts for table in tables]))[0]
 
 
-def count_tables(
-    keys: np.ndarray, counts: np.ndarray, order: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct keys and their counts, from ``order`` down to single words.
+def count_tables(table: Ngrams) -> Iterator[Ngrams]:
+    """The table, and those of each lower order down to pairs.
 
     Below the highest order, an n-gram counts once for each distinct word that was seen before it.
     """
-    yield keys, counts
-    for _ in range(order - 1):
-        keys, counts = np.unique(shortened(keys), return_counts=True)
-        yield keys, counts
+    yield table
+    while len(table.ids) > 2:
+        table = tallied(table.words, np.delete(table.ids, -2, axis=0))[0]
+        yield table
 
 
 def counts_of_counts(counts: np.ndarray) -> np.ndarray:
-    """How many n-grams have a count of 1, 2, 3 and 4."""
-    return np.bincount(counts[counts <= 4].astype(np.int64), minlength=5)[1:]
+    """How many n-grams have a count of 1, 2, 3, 4, and more."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:]
 
 
 def estimate_discounts(seen: np.ndarray) -> np.ndarray:
     """From :func:`counts_of_counts`, what is taken off a count of 0, 1, 2, and 3 or more."""
+    seen = seen[:4]
     if seen.all():
         counts = np.arange(1, 4)
         discounts = counts - (counts + 1) * seen[0] / (seen[0] + 2 * seen[1]) * seen[1:] / seen[:-1]
@@ -70,48 +102,76 @@ def estimate_discounts(seen: np.ndarray) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
-def word_probabilities(counts: np.ndarray) -> np.ndarray:
-    """The lowest order: one count for each word, interpolated with the uniform distribution."""
-    if not counts.any():
-        return np.full(len(counts), 1 / len(counts))
-    taken = estimate_discounts(counts_of_counts(counts))[np.minimum(counts, 3)]
-    return (counts - taken + taken.sum() / len(counts)) / counts.sum()
+def word_probabilities(counts: np.ndarray, seen: np.ndarray, total: int, tokens: int) -> np.ndarray:
+    """The lowest order for words with these ``counts``, interpolated with the uniform distribution.
+
+    The counts of all ``tokens`` of the model sum to ``total``, and ``seen`` has their
+    :func:`counts_of_counts`.
+    """
+    if not total:
+        return np.full(len(counts), 1 / tokens)
+    discounts = estimate_discounts(seen)
+    taken = discounts[[1, 2, 3, 3, 3]] @ seen
+    return (counts - discounts[np.minimum(counts, 3)] + taken / tokens) / total
 
 
 class Smoothed:
-    """The probabilities that follow from the counts of all n-grams after some words.
+    """What follows from the counts of all n-grams with some contexts.
 
-    ``discounts`` has a row for each order from the highest down to 2, and ``unigrams`` has the
-    :func:`word_probabilities`. Both belong to the whole model, not just to these counts.
+    ``tables`` and ``discounts`` have an entry for each order from 2 upwards. The discounts belong
+    to the whole model, not just to these counts.
     """
 
-    def __init__(
-        self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray, unigrams: np.ndarray
-    ):
-        self.unigrams = unigrams
+    def __init__(self, tables: Sequence[Ngrams], discounts: np.ndarray):
+        self.words = _all_words(tables)
         self.orders = []
-        tables = count_tables(keys, counts, len(discounts) + 1)
-        for discount, (keys, counts) in zip(discounts, tables):
-            taken = discount[np.minimum(counts, 3)]
-            contexts, context = np.unique(keys >> WORD_BITS, return_inverse=True)
-            totals = np.bincount(context, counts)
-            own = (counts - taken) / totals[context]
-            self.orders.append((keys, own, contexts, np.bincount(context, taken) / totals))
-
-    def probabilities(self, wanted: np.ndarray, level: int = 0) -> np.ndarray:
-        """The probability of the predicted word of each n-gram, given the words before it."""
-        if level == len(self.orders):
-            return self.unigrams[wanted]
-        keys, own, contexts, handed_down = self.orders[level]
-        lower = self.probabilities(shortened(wanted), level + 1)
-        weight = _looked_up(wanted >> WORD_BITS, contexts, handed_down, 1.0)
-        return _looked_up(wanted, keys, own, 0.0) + weight * lower
-
-
-def _looked_up(
-    wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, default: float
-) -> np.ndarray:
+        for table, discount in zip(tables, discounts):
+            *before, oldest, word = table.ids_among(self.words)
+            context = np.zeros(len(word), np.int64)
+            for earlier, (contexts, *_) in zip(before, self.orders):
+                context = places_in(contexts, self._extended(context, earlier))
+            context = self._extended(context, oldest)
+            opens = _opens_run(context)
+            contexts, context = context[opens], np.cumsum(opens) - 1
+            taken = discount[np.minimum(table.counts, 3)]
+            totals = np.bincount(context, table.counts)
+            own = np.append((table.counts - taken) / totals[context], 0.0)
+            handed_down = np.append(np.bincount(context, taken) / totals, 1.0)
+            self.orders.append((contexts, handed_down, self._extended(context, word), own))
+
+    def lifts(self, wanted: Ngrams, unigrams: np.ndarray) -> np.ndarray:
+        """The probability of each predicted word in its context, over that of the word alone.
+
+        ``unigrams`` has the latter for ``wanted.words``. It matters only for words that the tables
+        predict; for all others it cancels out.
+        """
+        *before, word = wanted.ids_among(self.words)
+        alone = unigrams[wanted.ids[-1]]
+        context, lifts = np.zeros(len(word), np.int64), np.ones(len(word))
+        for earlier, (contexts, handed_down, keys, own) in zip(before, self.orders):
+            context = places_in(contexts, self._extended(context, earlier))
+            found = places_in(keys, self._extended(context, word))
+            lifts = own[found] / alone + handed_down[context] * lifts
+        return lifts
+
+    def _extended(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return context * (len(self.words) + 1) + word
+
+
+def places_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted key among ascending ``keys``, or their number if it is not there."""
     if not len(keys):
-        return np.full(len(wanted), default)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+        return np.zeros(len(wanted), np.int64)
+    places = np.searchsorted(keys, wanted)
+    return np.where(keys.take(places, mode="clip") == wanted, places, len(keys))
+
+
+def _all_words(tables: Sequence[Ngrams]) -> np.ndarray:
+    words = np.sort(np.concatenate([np.empty(0, np.uint64), *(table.words for table in tables)]))
+    return words[_opens_run(words)]
+
+
+def _opens_run(values: np.ndarray) -> np.ndarray:
+    opens = np.ones(len(values), bool)
+    opens[1:] = values[1:] != values[:-1]
+    return opens

@@ -1,7 +1,7 @@
-"""The n-grams of a corpus as rows that Spark can shuffle: one block per slice of texts and shard.
+"""The n-grams of a corpus as rows that Spark can shuffle: a block per slice of texts and part.
 
-A row for each n-gram would take several times the space of the text itself. In a sorted and
-compressed block it takes about two bytes.
+A row for each n-gram would repeat the keys of all its words. A sorted and compressed block names
+each of its words once.
 """
 
 from collections.abc import Iterator
@@ -9,13 +9,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.kneser_ney import BOUNDARY, nearest_word, ngram_keys
-from tallymart.llm.words import offsets_of, slices, split_words, text_or_empty, utf8
+from tallymart.llm.kneser_ney import BOUNDARY, Ngrams, ngram_ids, tallied
+from tallymart.llm.words import slices, split_words, text_or_empty, utf8
 
 # Kinds of characters. Every other byte, such as one of an accented letter, is one more kind.
 CHARACTER_KINDS = (
@@ -31,89 +31,142 @@ KIND_FLAGS = np.array(
     np.uint8,
 )
 
-# Ids below this stand for the boundary, and for unlisted words by the kinds of their characters.
+# So many tokens are no words: the boundary, and a class for each mix of kinds of characters.
 FIRST_WORD = BOUNDARY + (2 << len(CHARACTER_KINDS))
 
+# The 64-bit key of a word is its class, followed by so many bits of its hash.
+HASH_BITS = 63 - len(CHARACTER_KINDS)
+
 BLOCK_TEXT_BYTES = 4 << 20
 
+TABLE_COLUMNS = "words binary, ids array<binary>, counts binary"
+
 
 @dataclass(frozen=True)
 class Layout:
-    """How texts become n-grams of ``order`` over the listed ``words``, in ``shards`` shards."""
+    """Where n-grams of ``order`` go, given the number of ``parts`` of each shard.
+
+    The word before the predicted one chooses the shard. The word before that one chooses the part,
+    or in a pair the predicted word.
+    """
 
-    words: tuple[bytes, ...]
     order: int
-    shards: int
+    parts: tuple[int, ...]
 
-    @property
-    def ids(self) -> int:
-        """The number of different tokens."""
-        return FIRST_WORD + len(self.words)
+    def shards_of(self, words: np.ndarray) -> np.ndarray:
+        """The shard for each of these keys of words."""
+        return (words % len(self.parts)).astype(np.int32)
 
-    def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The key of every n-gram of the texts, and the index of the text that it is from."""
+    def by_part(
+        self, texts: pa.Array, shards: slice
+    ) -> Iterator[tuple[int, int, Ngrams, np.ndarray]]:
+        """For the parts of ``shards``: shard, part, n-grams, and the text of each occurrence."""
         found = split_words(texts)
-        data, offsets = utf8(found.vocabulary)
-        shapes = np.bitwise_or.reduceat(KIND_FLAGS[data], offsets[:-1])
-        listed = pc.index_in(found.vocabulary, pa.array(self.words, pa.large_binary()))
-        listed = listed.fill_null(-1).to_numpy()
-        tokens = np.where(listed < 0, shapes, listed + FIRST_WORD)[found.ids]
+        keys = np.append(word_keys(found.vocabulary), np.uint64(BOUNDARY))
+        words, tokens = np.unique(keys, return_inverse=True)
+        ids = ngram_ids(tokens.astype(np.int32).take(found.ids), found.bounds, self.order)
         owners = np.repeat(np.arange(len(texts)), found.counts + 1)
-        return ngram_keys(tokens, found.bounds, self.order), owners
+        homes, wanted = self.shards_of(words), np.zeros(len(self.parts), bool)
+        wanted[shards] = True
+        chosen = np.flatnonzero(wanted.take(homes).take(ids[0]))
+        for shard, in_shard in groups(homes[ids[0, chosen]]):
+            in_shard = chosen[in_shard]
+            for part, in_part in groups(words[ids[1, in_shard]] % self.parts[shard]):
+                members = in_shard[in_part]
+                table, ascending = tallied(words, ids.take(members, axis=1))
+                yield shard, part, table, owners[members[ascending]]
+
+
+def word_keys(words: pa.Array) -> np.ndarray:
+    """The key of each word. It needs no list of words, and is never that of the boundary."""
+    data, offsets = utf8(words)
+    classes = np.bitwise_or.reduceat(KIND_FLAGS[data], offsets[:-1]).astype(np.uint64)
+    hashes = map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False))
+    return classes << HASH_BITS | np.fromiter(hashes, np.uint64, len(words)) >> 64 - HASH_BITS
+
 
-    def by_shard(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """:meth:`ngrams` for each shard that has any, in the order of their keys."""
-        keys, owners = self.ngrams(texts)
-        shards = (nearest_word(keys, self.order) % self.shards).astype(np.uint16)
-        grouped = np.argsort(shards, kind="stable")
-        for shard, members in enumerate(np.split(grouped, offsets_of(np.bincount(shards))[1:-1])):
-            if len(members):
-                members = members[np.argsort(keys[members], kind="stable")]
-                yield shard, keys[members], owners[members]
+def word_classes(keys: np.ndarray) -> np.ndarray:
+    """The class of each of these keys of words."""
+    return (keys >> HASH_BITS).astype(np.int64)
 
 
-def ngram_blocks(docs: DataFrame, layout: Layout) -> DataFrame:
-    """Blocks for rows of ``document`` (a number, never null) and ``text``.
+def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct label, none of them negative, with the places where it stands. Both ascend."""
+    labels = labels.astype(np.min_scalar_type(labels.max(initial=0)))
+    ascending = np.argsort(labels, kind="stable")
+    for members in np.split(ascending, np.flatnonzero(np.diff(labels[ascending])) + 1):
+        if len(members):
+            yield int(labels[members[0]]), members
 
-    A block has its ``shard``, its number of ``ngrams``, and four :func:`packed` arrays: distinct
-    ``keys``, their ``counts``, ``documents``, and the ``owners`` among those of all occurrences.
+
+def ngram_blocks(docs: DataFrame, layout: Layout, shards: slice = slice(None)) -> DataFrame:
+    """Blocks in ``shards`` for rows of ``document`` (a number, never null) and ``text``.
+
+    A block has its ``shard`` and ``part``, its number of ``ngrams``, a :func:`packed_table`, and
+    two :func:`packed` arrays: ``documents``, and the ``owners`` among those of all occurrences.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"], BLOCK_TEXT_BYTES):
-                documents = batch["document"][part].to_numpy()
-                shards = layout.by_shard(batch["text"][part])
-                yield pa.RecordBatch.from_pylist([_block(documents, *shard) for shard in shards])
+            for rows in slices(batch["text"], BLOCK_TEXT_BYTES):
+                documents = batch["document"][rows].to_numpy()
+                parts = layout.by_part(batch["text"][rows], shards)
+                if blocks := [_block(documents, *part) for part in parts]:
+                    yield pa.RecordBatch.from_pylist(blocks)
+            pa.default_memory_pool().release_unused()
 
     return docs.select("document", F.make_valid_utf8(text_or_empty()).alias("text")).mapInArrow(
-        cut, "shard long, ngrams long, keys binary, counts binary, documents binary, owners binary"
+        cut, f"shard long, part long, ngrams long, {TABLE_COLUMNS}, documents binary, owners binary"
     )
 
 
 def packed(values: np.ndarray) -> bytes:
-    """64-bit numbers, compressed one byte position after the other."""
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=8 * len(values))
-    parts = []
-    for plane in values.astype("<u8").view(np.uint8).reshape(-1, 8).T.copy():
+    """64-bit numbers, compressed one byte position after the other as far as any is not 0."""
+    values = values.astype("<u8")
+    width = np.min_scalar_type(values.max(initial=0)).itemsize
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size=width * len(values))
+    parts = [bytes([width])]
+    for plane in values.view(np.uint8).reshape(-1, 8).T[:width].copy():
         parts += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, stream.flush()])
 
 
 def unpacked(data: bytes, dtype: type = np.int64) -> np.ndarray:
     """The reverse of :func:`packed`."""
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<u8").ravel().astype(dtype)
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    for position, plane in enumerate(planes):
+        values[:, position] = plane
+    return values.view("<u8").ravel().astype(dtype)
+
+
+def packed_table(table: Ngrams) -> dict:
+    """The ``TABLE_COLUMNS`` of a row, without unused words. What ascends is stored as steps."""
+    table = table.trimmed()
+    words, ids = table.words, table.ids
+    ids[:2] = np.diff(ids[:2], prepend=np.int32(0)) % len(words)
+    return {
+        "words": packed(np.diff(words, prepend=np.uint64(0))),
+        "ids": [packed(place) for place in ids],
+        "counts": packed(table.counts),
+    }
+
+
+def unpacked_table(row: dict) -> Ngrams:
+    """The reverse of :func:`packed_table`."""
+    words = np.cumsum(unpacked(row["words"], np.uint64))
+    stepped = (np.cumsum(unpacked(place)) % len(words) for place in row["ids"][:2])
+    ids = np.stack([*stepped, *map(unpacked, row["ids"][2:])], dtype=np.int32)
+    return Ngrams(words, ids, unpacked(row["counts"]))
 
 
-def _block(documents: np.ndarray, shard: int, keys: np.ndarray, owners: np.ndarray) -> dict:
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+def _block(documents: np.ndarray, shard: int, part: int, table: Ngrams, owners: np.ndarray) -> dict:
     present = np.bincount(owners, minlength=len(documents)) > 0
     return {
         "shard": shard,
-        "ngrams": len(keys),
-        "keys": packed(keys[starts]),
-        "counts": packed(np.diff(starts, append=len(keys))),
+        "part": part,
+        "ngrams": len(owners),
+        **packed_table(table),
         "documents": packed(documents[present]),
         "owners": packed((np.cumsum(present) - 1)[owners]),
     }

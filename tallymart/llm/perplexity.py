@@ -1,13 +1,16 @@
 """A quality filter: perplexity under a Kneser-Ney model of trusted text, cut off by language.
 
-The counts of the model stay in a table, sharded by the word before the predicted one. To score a
-corpus, its n-grams are sent to those shards and joined with the counts there; what comes back is
-one partial sum for each document and shard. The shard of a frequent word is split into lanes.
+The words and counts of the model stay in tables, sharded by the word before the predicted one. The
+shard of a frequent word is split into parts. To score a corpus, its n-grams are sent to those parts
+and joined with the counts there; what comes back is one partial sum for each document and part. A
+part that very many n-grams go to is served in several lanes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from math import log
+from functools import reduce
+from itertools import islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,24 +21,43 @@ from tallymart.llm.frames import uniform, unwrapped, wrapped
 from tallymart.llm.kneser_ney import (
     BOUNDARY,
     MAX_ORDER,
-    WORD_MASK,
+    Ngrams,
     Smoothed,
     count_tables,
     counts_of_counts,
     estimate_discounts,
+    merged,
+    places_in,
     word_probabilities,
 )
-from tallymart.llm.ngram_blocks import FIRST_WORD, Layout, ngram_blocks, packed, unpacked
-from tallymart.llm.words import WORD, text_or_empty
+from tallymart.llm.ngram_blocks import (
+    FIRST_WORD,
+    TABLE_COLUMNS,
+    Layout,
+    groups,
+    ngram_blocks,
+    packed,
+    packed_table,
+    unpacked,
+    unpacked_table,
+    word_classes,
+)
+from tallymart.llm.words import small_batches, word_count
 from tallymart.operators.relational import lookup_join
-from tallymart.scratch import materialize, temporary_folder
+from tallymart.scratch import materialize, short_lived_shuffles, temporary_folder
 from tallymart.sources.tables import local_table
 
 NGRAMS_PER_TASK = 10_000_000
 MIN_SHARDS = 16
 MERGE_FAN_IN = 8
 
-# The share of the documents from which lanes are planned. It changes no result.
+# A task unpacks counts all at once, so it holds so many times fewer than n-grams to be scored.
+UNPACKED_SIZE = 5
+
+# A large corpus is scored against some of the shards at a time, which needs less scratch disk.
+MAX_PASSES = 4
+
+# The share of the documents from which shards, parts and lanes are planned. It changes no result.
 PLANNING_SHARE = 0.02
 
 # Surprisal is summed in whole units, so that a sum does not depend on the order of its parts.
@@ -45,55 +67,63 @@ UNITS_PER_NAT = 100_000
 STEPS_PER_NAT = 1000
 
 
+@dataclass(frozen=True)
+class Totals:
+    """What all shards share; its size does not depend on the trusted text.
+
+    ``seen`` has the counts of counts of each order from 1, ``pairs`` is the number of distinct
+    pairs, and ``classes`` has the number of distinct words in each class.
+    """
+
+    seen: np.ndarray
+    pairs: int
+    classes: np.ndarray
+
+    def unigrams(self, counts: np.ndarray) -> np.ndarray:
+        """The probabilities of tokens that follow so many distinct others."""
+        return word_probabilities(counts, self.seen[0], self.pairs, FIRST_WORD + self.classes.sum())
+
+    def spelling(self) -> np.ndarray:
+        """For each class, what an unseen word costs beyond its token: more if the class is rare."""
+        return np.append(0.0, -np.log((self.classes[1:] + 1) / (self.classes[1:] + 1).sum()))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has a block of ``keys`` and ``counts`` per ``shard``; everything else is small.
+    """``counts`` has a table of n-grams per ``shard`` and ``part``, and ``pairs`` a row per shard.
 
-    An unlisted word is predicted as the token for its kinds of characters, and then as one of
-    ``unlisted_words`` equally likely words.
+    That row has the ``unigrams`` count of each word of the shard's pairs. It has the table of these
+    pairs only if the shard is split, as they otherwise follow from its counts. A word that no
+    trusted text has is predicted as the token for its kinds of characters, plus its spelling.
     """
 
     layout: Layout
     counts: DataFrame
-    discounts: np.ndarray
-    unigrams: np.ndarray
-    unlisted_words: int
+    pairs: DataFrame
+    totals: Totals
 
 
 def train_language_model(
-    trusted: DataFrame,
-    order: int = 3,
-    vocabulary: int = 4096,
-    ngrams_per_task: int = NGRAMS_PER_TASK,
+    trusted: DataFrame, order: int = 3, ngrams_per_task: int = NGRAMS_PER_TASK
 ) -> LanguageModel:
-    """Count every n-gram of every trusted text; none is pruned.
+    """Count every word and every n-gram of every trusted text; none is pruned.
 
-    ``vocabulary`` is the number of tokens: the most frequent words, and classes for all others. It
-    bounds the largest shard, since at most ``vocabulary ** (order - 1)`` n-grams follow one word.
     A null text is empty, repeated rows count again, and without rows all tokens are equally likely.
     """
-    if not 2 <= order <= MAX_ORDER or not FIRST_WORD <= vocabulary <= WORD_MASK + 1:
-        raise ValueError(f"order must be 2 to {MAX_ORDER}, and vocabulary {FIRST_WORD} to 65536")
-    texts = _numbered(trusted)
-    with temporary_folder(trusted.sparkSession) as folder:
-        found = F.regexp_extract_all(F.make_valid_utf8(text_or_empty()), F.lit(WORD), 0)
-        words = materialize(texts.select(F.explode(found)).groupBy("col").count(), folder)
-        distinct, total = words.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-        listed = words.orderBy(F.desc("count"), "col").take(vocabulary - FIRST_WORD)
-    shards = min(max(MIN_SHARDS, -(-total // ngrams_per_task)), vocabulary)
-    layout = Layout(tuple(word.encode() for word, _ in listed), order, shards)
-
-    lanes = _planned_lanes(texts, layout, ngrams_per_task)
-    counts = _dealt_blocks(texts, layout, lanes).select("shard", "lane", "keys", "counts")
-    widest = lanes.agg(F.max("lanes")).first()[0]
-    while True:
-        counts = counts.groupBy("shard", "lane").applyInArrow(_merged, counts.schema)
-        if widest == 1:
-            break
-        counts = counts.withColumn("lane", F.expr(f"lane DIV {MERGE_FAN_IN}"))
-        widest = -(-widest // MERGE_FAN_IN)
-    counts = materialize(counts.drop("lane"))
-    return LanguageModel(layout, counts, *_smoothing(counts, layout), distinct - len(listed) + 1)
+    if not 2 <= order <= MAX_ORDER:
+        raise ValueError(f"order must be 2 to {MAX_ORDER}")
+    spark, texts = trusted.sparkSession, _numbered(trusted)
+    with temporary_folder(spark) as folder, small_batches(spark), short_lived_shuffles(spark):
+        sample = materialize(_planning_sample(texts), folder)
+        layout = _planned_layout(sample, order, ngrams_per_task / UNPACKED_SIZE)
+        lanes = _planned_lanes(sample, layout, ngrams_per_task)
+        widest = lanes.agg(F.max("lanes")).first()[0]
+        counts = materialize(_summed(_dealt_blocks(texts, layout, lanes), widest, "shard", "part"))
+        pairs = counts.mapInArrow(_pairs_of_parts, f"shard long, lane long, {TABLE_COLUMNS}")
+        pairs = materialize(_summed(pairs, max(layout.parts), "shard"), folder)
+        pairs = materialize(_with_unigrams(pairs, layout), folder)
+        totals = _totals(counts, pairs, layout)
+        return LanguageModel(layout, counts, materialize(_without_implied(pairs, layout)), totals)
 
 
 def with_perplexity(
@@ -112,7 +142,8 @@ def with_perplexity(
     """
     if not 0 < quantile <= 1:
         raise ValueError("quantile must be above 0 and at most 1")
-    scores = materialize(_surprisal(_numbered(docs), model, ngrams_per_task))
+    with small_batches(docs.sparkSession), short_lived_shuffles(docs.sparkSession):
+        scores = materialize(_surprisal(_numbered(docs), model, ngrams_per_task))
     rows = wrapped(docs, document=F.xxhash64("doc_id", "text"), lang=F.col("lang"))
     scored = rows.join(scores, "document", "left")
     scored = scored.withColumn("step", F.ceil(F.col("nats") * STEPS_PER_NAT))
@@ -131,92 +162,204 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return docs.select(F.xxhash64("doc_id", "text").alias("document"), "text")
 
 
-def _planned_lanes(texts: DataFrame, layout: Layout, ngrams_per_task: int) -> DataFrame:
-    """The number of ``lanes`` for each ``shard``: at most one row per token."""
-    blocks = ngram_blocks(texts.where(uniform("document") < PLANNING_SHARE), layout)
-    sampled = dict(blocks.groupBy("shard").sum("ngrams").collect())
-    lanes = [
-        (shard, 1 + int(sampled.get(shard, 0) / PLANNING_SHARE / ngrams_per_task))
-        for shard in range(layout.shards)
-    ]
-    return local_table(texts.sparkSession, lanes, "shard long, lanes long")
+def _planning_sample(texts: DataFrame) -> DataFrame:
+    return texts.where(uniform("document") < PLANNING_SHARE)
+
+
+def _planned_layout(sample: DataFrame, order: int, ngrams_per_part: float) -> Layout:
+    """Shards of about ``ngrams_per_part``, and more parts for those that frequent words swell."""
+    room = ngrams_per_part * PLANNING_SHARE
+    total = sample.agg(F.zeroifnull(F.sum(word_count() + 1))).first()[0]
+    shards = max(MIN_SHARDS, ceil(total / room))
+    blocks = ngram_blocks(sample, Layout(order, (1,) * shards))
+    sizes = dict(blocks.groupBy("shard").sum("ngrams").collect())
+    parts = (max(1, round(sizes.get(shard, 0) / room)) for shard in range(shards))
+    return Layout(order, tuple(parts))
 
 
-def _dealt_blocks(texts: DataFrame, layout: Layout, lanes: DataFrame) -> DataFrame:
+def _planned_lanes(sample: DataFrame, layout: Layout, ngrams_per_task: int) -> DataFrame:
+    """For each ``shard`` and ``part``, the n-grams ``expected`` and the number of ``lanes``."""
+    sampled = ngram_blocks(sample, layout).groupBy("shard", "part").sum("ngrams").collect()
+    sizes = {(shard, part): 0 for shard, parts in enumerate(layout.parts) for part in range(parts)}
+    sizes |= {(shard, part): int(ngrams / PLANNING_SHARE) for shard, part, ngrams in sampled}
+    lanes = [(*place, size, 1 + size // ngrams_per_task) for place, size in sizes.items()]
+    schema = "shard long, part long, expected long, lanes long"
+    return local_table(sample.sparkSession, lanes, schema)
+
+
+def _dealt_blocks(
+    texts: DataFrame, layout: Layout, lanes: DataFrame, shards: slice = slice(None)
+) -> DataFrame:
     """Blocks with a ``lane``. It goes by partition, so a repeated task fills the same lanes."""
-    blocks = ngram_blocks(texts, layout).join(F.broadcast(lanes), "shard")
+    blocks = ngram_blocks(texts, layout, shards).join(F.broadcast(lanes), ["shard", "part"])
     return blocks.withColumn("lane", F.spark_partition_id() % F.col("lanes")).drop("lanes")
 
 
-def _merged(blocks: pa.Table) -> pa.Table:
-    keys = np.concatenate([unpacked(block.as_py(), np.uint64) for block in blocks["keys"]])
-    counts = np.concatenate([unpacked(block.as_py()) for block in blocks["counts"]])
-    ascending = np.argsort(keys, kind="stable")
-    keys = keys[ascending]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    merged = blocks.select(["shard", "lane"]).slice(0, 1)
-    merged = merged.append_column("keys", [[packed(keys[starts])]])
-    return merged.append_column("counts", [[packed(np.add.reduceat(counts[ascending], starts))]])
+def _rows(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[dict]:
+    """One row at a time, since each is large."""
+    for batch in batches:
+        for index in range(len(batch)):
+            yield from batch.slice(index, 1).to_pylist()
 
 
-def _smoothing(counts: DataFrame, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
-    """The discounts and the word probabilities, from figures that add up over the shards."""
+def _summed(blocks: DataFrame, lanes: int, *keys: str) -> DataFrame:
+    """One table for each value of ``keys``, merged up a tree from at most so many ``lanes``."""
 
-    def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (row for batch in batches for row in batch.to_pylist()):
-            *longer, (words, after) = count_tables(*_keys_and_counts(shard), layout.order)
-            unigrams = np.zeros(layout.ids, np.int64)
-            unigrams[words] = after
-            values = np.concatenate([unigrams, *(counts_of_counts(seen) for _, seen in longer)])
-            yield pa.record_batch({"index": np.arange(len(values)), "value": values})
-
-    sums = np.zeros(layout.ids + 4 * (layout.order - 1), np.int64)
-    partial = counts.mapInArrow(figures, "index long, value long")
-    for index, value in partial.groupBy("index").sum("value").collect():
-        sums[index] = value
-    discounts = [estimate_discounts(seen) for seen in sums[layout.ids :].reshape(-1, 4)]
-    return np.array(discounts), word_probabilities(sums[: layout.ids])
+    def merge(group: pa.Table) -> pa.Table:
+        table = merged([unpacked_table(row) for row in _rows([group])])
+        return pa.Table.from_pylist([next(_rows([group])) | packed_table(table)], group.schema)
 
+    blocks = blocks.select(*keys, "lane", "words", "ids", "counts")
+    while True:
+        blocks = blocks.groupBy(*keys, "lane").applyInArrow(merge, blocks.schema)
+        if lanes == 1:
+            return blocks.drop("lane")
+        blocks = blocks.withColumn("lane", F.expr(f"lane DIV {MERGE_FAN_IN}"))
+        lanes = -(-lanes // MERGE_FAN_IN)
+
+
+def _pairs_of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        *_, pairs = count_tables(unpacked_table(row))
+        place = {"shard": row["shard"], "lane": row["part"]}
+        yield pa.RecordBatch.from_pylist([place | packed_table(pairs)])
+
+
+def _above_pairs(part: dict) -> list[Ngrams]:
+    """The tables of a part from order 3 upwards. No other part shares a context with them."""
+    return list(islice(count_tables(unpacked_table(part)), len(part["ids"]) - 2))[::-1]
 
-def _keys_and_counts(block: dict) -> tuple[np.ndarray, np.ndarray]:
-    return unpacked(block["keys"], np.uint64), unpacked(block["counts"])
+
+def _with_unigrams(pairs: DataFrame, layout: Layout) -> DataFrame:
+    """Add ``unigrams``: for each word of a row, the pairs in all shards that end with it.
+
+    Each shard sends its share to the word's own shard, its ``home``, and gets back the sum.
+    """
+
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            table, sent = unpacked_table(row), []
+            ending = np.bincount(table.ids[-1], minlength=len(table.words))
+            for home, ids in groups(layout.shards_of(table.words)):
+                share = Ngrams(table.words[ids], np.arange(len(ids))[None], ending[ids])
+                sent.append({"shard": row["shard"], "home": home} | packed_table(share))
+            yield pa.RecordBatch.from_pylist(sent)
+
+    def sums(group: pa.Table) -> pa.Table:
+        tables = [unpacked_table(row) for row in _rows([group])]
+        whole = merged(tables)
+        found = [packed(whole.counts[places_in(whole.words, table.words)]) for table in tables]
+        return group.select(["shard", "home"]).append_column("sums", [found])
+
+    def attach(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        words = unpacked_table(next(_rows([shard]))).words
+        by_home = {row["home"]: row["sums"] for row in answers.to_pylist()}
+        unigrams = np.zeros(len(words), np.int64)
+        for home, ids in groups(layout.shards_of(words)):
+            unigrams[ids] = unpacked(by_home[home])
+        return shard.append_column("unigrams", [[packed(unigrams)]])
+
+    sent = pairs.mapInArrow(shares, f"shard long, home long, {TABLE_COLUMNS}")
+    answers = sent.groupBy("home").applyInArrow(sums, "shard long, home long, sums binary")
+    together = pairs.groupBy("shard").cogroup(answers.groupBy("shard"))
+    return together.applyInArrow(attach, f"shard long, {TABLE_COLUMNS}, unigrams binary")
+
+
+def _without_implied(pairs: DataFrame, layout: Layout) -> DataFrame:
+    """Blank out the tables of shards with one part, whose counts hold the same pairs."""
+    split = F.col("shard").isin([shard for shard, parts in enumerate(layout.parts) if parts > 1])
+    tables = {name: F.when(split, F.col(name)) for name in ("words", "ids", "counts")}
+    return pairs.withColumns(tables)
+
+
+def _totals(counts: DataFrame, pairs: DataFrame, layout: Layout) -> Totals:
+    """The figures that add up over the shards and their parts."""
+    size = 1 + FIRST_WORD + 5 * layout.order
+
+    def fields(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        total, classes, seen = np.split(values, [1, 1 + FIRST_WORD])
+        return seen.reshape(layout.order, -1), total, classes
+
+    def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            seen, total, classes = fields(values := np.zeros(size, np.int64))
+            if "unigrams" in row:
+                table = unpacked_table(row)
+                own = layout.shards_of(table.words) == row["shard"]
+                seen[0] = counts_of_counts(unpacked(row["unigrams"])[own])
+                seen[1], total[0] = counts_of_counts(table.counts), len(table.counts)
+                classes[1:] = np.bincount(word_classes(table.words[own]), minlength=FIRST_WORD)[1:]
+            else:
+                for index, table in enumerate(_above_pairs(row), 2):
+                    seen[index] = counts_of_counts(table.counts)
+            yield pa.record_batch({"index": np.arange(size), "value": values})
+
+    seen, total, classes = fields(sums := np.zeros(size, np.int64))
+    partial = (frame.mapInArrow(figures, "index long, value long") for frame in (counts, pairs))
+    for index, value in reduce(DataFrame.union, partial).groupBy("index").sum("value").collect():
+        sums[index] = value
+    return Totals(seen, int(total[0]), classes)
 
 
 def _surprisal(texts: DataFrame, model: LanguageModel, ngrams_per_task: int) -> DataFrame:
     """The mean ``nats`` per token of each ``document`` that has a word."""
-    discounts, unigrams, spelling = model.discounts, model.unigrams, log(model.unlisted_words)
+    lanes = _planned_lanes(_planning_sample(texts), model.layout, ngrams_per_task)
+    passes = min(MAX_PASSES, 1 + lanes.agg(F.sum("expected")).first()[0] // ngrams_per_task)
+    sums = [materialize(_pass_sums(texts, model, lanes, turn, passes)) for turn in range(passes)]
+    mean = F.sum("units") / F.sum("tokens") / UNITS_PER_NAT
+    by_document = reduce(DataFrame.union, sums).groupBy("document")
+    return by_document.agg(F.when(F.sum("words") > 0, mean).alias("nats"))
+
+
+def _pass_sums(
+    texts: DataFrame, model: LanguageModel, lanes: DataFrame, turn: int, passes: int
+) -> DataFrame:
+    """The ``tokens``, ``words`` and ``units`` of each ``document`` in the shards of one pass.
+
+    A token's probability is its unigram probability times the lift by its context. An n-gram is
+    charged its lift, but the unigram of the word before the predicted one, which its shard knows.
+    As a text begins and ends with the boundary, its sum is the same.
+    """
+    totals, spelling = model.totals, model.totals.spelling()
+    discounts = np.array([estimate_discounts(seen) for seen in totals.seen[1:]])
     sums = pa.schema([(name, pa.int64()) for name in ("document", "tokens", "words", "units")])
 
-    def block_sums(smoothed: Smoothed, block: dict) -> pa.RecordBatch:
-        keys, counts = _keys_and_counts(block)
-        is_word = keys & WORD_MASK != BOUNDARY
-        unlisted = is_word & (keys & WORD_MASK < FIRST_WORD)
-        nats = spelling * unlisted - np.log(smoothed.probabilities(keys))
-        units = np.rint(nats * UNITS_PER_NAT)
-        owners = unpacked(block["owners"])
-        totals = (np.bincount(owners, np.repeat(each, counts)) for each in (is_word, units))
-        columns = unpacked(block["documents"]), np.bincount(owners), *totals
-        return pa.record_batch([column.astype(np.int64) for column in columns], sums)
-
-    def join(wanted: pa.Table, shard: pa.Table) -> pa.Table:
-        nothing = np.empty(0, np.uint64), np.empty(0, np.int64)
-        counted = _keys_and_counts(shard.to_pylist()[0]) if len(shard) else nothing
-        smoothed = Smoothed(*counted, discounts, unigrams)
-        batches = [block_sums(smoothed, block) for block in wanted.to_pylist()]
+    def opened(counted: pa.Table) -> tuple[Smoothed, np.ndarray, np.ndarray]:
+        tables, known, counts = [], np.empty(0, np.uint64), np.empty(0, np.int64)
+        for part in _rows([counted.filter(counted["unigrams"].is_null())]):
+            tables = list(count_tables(unpacked_table(part)))[::-1]
+        for shard in _rows([counted.filter(counted["unigrams"].is_valid())]):
+            tables[:1] = [unpacked_table(shard) if shard["words"] else tables[0].trimmed()]
+            known, counts = tables[0].words, unpacked(shard["unigrams"])
+        return Smoothed(tables, discounts), known, counts
+
+    def join(blocks: pa.Table, counted: pa.Table) -> pa.Table:
+        smoothed, known, counts = opened(counted)
+        unigrams, batches = totals.unigrams(np.append(counts, 0)), []
+        for block in _rows([blocks]):
+            wanted, owners = unpacked_table(block), unpacked(block["owners"])
+            places = places_in(known, wanted.words)
+            alone = unigrams[places]
+            costs = spelling[word_classes(wanted.words)] * (places == len(known)) - np.log(alone)
+            nats = costs[wanted.ids[0]] - np.log(smoothed.lifts(wanted, alone))
+            figures = (wanted.words != BOUNDARY)[wanted.ids[0]], np.rint(nats * UNITS_PER_NAT)
+            summed = (np.bincount(owners, np.repeat(each, wanted.counts)) for each in figures)
+            columns = unpacked(block["documents"]), np.bincount(owners), *summed
+            batches.append(pa.record_batch([column.astype(np.int64) for column in columns], sums))
         return pa.Table.from_batches(batches, sums)
 
-    lanes = _planned_lanes(texts, model.layout, ngrams_per_task)
-    shards = model.counts.join(F.broadcast(lanes), "shard").select(
-        "shard", F.expr("explode(sequence(0L, lanes - 1)) AS lane"), "keys", "counts"
+    served = lanes.select("shard", "part", F.expr("explode(sequence(0L, lanes - 1)) AS lane"))
+    served = F.broadcast(served.where(F.col("shard") % passes == turn))
+    counted = model.pairs.join(served, "shard").unionByName(
+        model.counts.join(served, ["shard", "part"]), allowMissingColumns=True
     )
-    mean = F.sum("units") / F.sum("tokens") / UNITS_PER_NAT
     return (
-        _dealt_blocks(texts, model.layout, lanes)
-        .groupBy("shard", "lane")
-        .cogroup(shards.groupBy("shard", "lane"))
+        _dealt_blocks(texts, model.layout, lanes, slice(turn, None, passes))
+        .groupBy("shard", "part", "lane")
+        .cogroup(counted.groupBy("shard", "part", "lane"))
         .applyInArrow(join, ", ".join(f"{name} long" for name in sums.names))
         .groupBy("document")
-        .agg(F.when(F.sum("words") > 0, mean).alias("nats"))
+        .agg(*(F.sum(name).alias(name) for name in sums.names[1:]))
     )
 
 

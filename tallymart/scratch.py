@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.files import hadoop_path
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a one-process session may leave it out."""
@@ -43,6 +45,17 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         file_system.cancelDeleteOnExit(location)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query of a block as soon as that query ends."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize(
     frame: DataFrame, folder: str | None = None, partition_by: str | None = None
 ) -> DataFrame:

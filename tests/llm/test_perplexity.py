@@ -3,16 +3,22 @@ from collections import Counter, defaultdict
 from math import ceil, exp, log
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tallymart.llm import perplexity, queries
-from tallymart.llm.kneser_ney import Smoothed, count_tables, ngram_keys, word_probabilities
-from tallymart.llm.ngram_blocks import FIRST_WORD, Layout, packed, unpacked
+from tallymart.llm.kneser_ney import (
+    Smoothed,
+    count_tables,
+    counts_of_counts,
+    ngram_ids,
+    tallied,
+    word_probabilities,
+)
+from tallymart.llm.ngram_blocks import FIRST_WORD, packed, unpacked
 from tallymart.llm.perplexity import train_language_model, with_perplexity
 from tallymart.sources.tables import local_table
 from tests.helpers import rows
-from tests.llm.corpora import DOCUMENT_SCHEMA, documents, stored
+from tests.llm.corpora import DOCUMENT_SCHEMA, documents, prose, stored
 
 
 class TextbookModel:
@@ -58,6 +64,12 @@ def skewed_texts(seed: int, count: int) -> list[str]:
     return [" ".join(rng.choices(words, weights, k=rng.randint(1, 60))) for _ in range(count)]
 
 
+def perplexities(spark, trusted: list[str], texts: list[str]) -> list[float]:
+    model = train_language_model(documents(spark, trusted))
+    scored = with_perplexity(documents(spark, texts), model)
+    return [value for _, value in rows(scored, "doc_id", "perplexity")]
+
+
 def test_packing_numbers_is_a_round_trip():
     for values in ([], [0], [2**64 - 1, 5, 2**40]):
         assert unpacked(packed(np.array(values, np.uint64)), np.uint64).tolist() == values
@@ -65,19 +77,47 @@ def test_packing_numbers_is_a_round_trip():
 
 def test_probabilities_sum_to_one_after_any_context():
     tokens = np.random.default_rng(1).integers(1, 6, 80)
-    keys, counts = np.unique(ngram_keys(tokens, np.array([0, 30, 80]), 3), return_counts=True)
-    *_, (words, continued) = count_tables(keys, counts, 3)
-    unigrams = word_probabilities(np.bincount(words.astype(int), continued, 8).astype(int))
-    smoothed = Smoothed(keys, counts, np.array([[0, 0.7, 1.1, 1.6]] * 2), unigrams)
-    nearest, oldest, word = np.indices((8, 8, 8), np.uint64).reshape(3, -1)
-    chances = smoothed.probabilities(nearest << 32 | oldest << 16 | word)
+    words = np.arange(8, dtype=np.uint64)
+    triples, pairs = count_tables(tallied(words, ngram_ids(tokens, np.array([0, 30, 80]), 3))[0])
+    continued = np.bincount(pairs.ids[-1], minlength=8)
+    unigrams = word_probabilities(continued, counts_of_counts(continued), continued.sum(), 8)
+    smoothed = Smoothed([pairs, triples], np.array([[0, 0.7, 1.1, 1.6]] * 2))
+    wanted, _ = tallied(words, np.indices((8, 8, 8)).reshape(3, -1))
+    chances = smoothed.lifts(wanted, unigrams) * unigrams[wanted.ids[-1]]
     np.testing.assert_allclose(chances.reshape(-1, 8).sum(axis=1), 1)
 
 
-def test_unlisted_words_are_told_apart_only_by_their_kinds_of_characters():
-    keys, _ = Layout((b"the",), 2, 1).ngrams(pa.array(["the cat dog Cat dog## 12"]))
-    the, cat, dog, *others = (keys & 0xFFFF).tolist()
-    assert the == FIRST_WORD and cat == dog and len({cat, *others}) == 5
+def test_unseen_words_are_told_apart_only_by_their_kinds_of_characters(spark):
+    trusted = ["the old grey hen The Old Hen 1 2"]
+    cat, dog, *others = perplexities(spark, trusted, ["cat", "dog", "the", "Cat", "12", "dog##"])
+    assert cat == dog and others[0] < cat < others[1] < others[2] < others[3]
+
+
+def test_every_trusted_word_keeps_its_own_counts(spark):
+    trusted = [prose(seed, 100) for seed in range(700)] + skewed_texts(1, 100)
+    known = sorted(set(" ".join(trusted).split()))
+    assert len(known) > 1 << 16
+    texts = [trusted[0], trusted[-1], " ".join(known[-100:])]
+    *found, unseen = perplexities(spark, trusted, [*texts, prose(1000, 100)])
+    textbook = TextbookModel(trusted, 3, FIRST_WORD + len(known))
+    assert found == pytest.approx([textbook.perplexity(text) for text in texts], rel=1e-5)
+    assert found[0] < found[2] < unseen
+
+
+def test_an_unseen_word_costs_a_token_without_counts_and_its_spelling(spark):
+    trusted, text = skewed_texts(1, 100), "w0 w1 ### w0 w2 w999"
+    known = len(set(" ".join(trusted).split()))
+    spelling = (known + FIRST_WORD - 1) ** 2 / (known + 1)
+    expected = TextbookModel(trusted, 3, FIRST_WORD + known).perplexity(text) * spelling ** (1 / 7)
+    assert perplexities(spark, trusted, [text]) == pytest.approx([expected], rel=1e-5)
+
+
+def test_the_contexts_of_a_frequent_word_are_split(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "PLANNING_SHARE", 1.0)
+    trusted = [prose(seed, 100).replace(" ", " the ") for seed in range(20)]
+    model = train_language_model(documents(spark, trusted), ngrams_per_task=1500)
+    sizes = [len(unpacked(row.counts)) for row in model.counts.collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 450
 
 
 @pytest.mark.parametrize("order, ngrams_per_task", [(2, 10**6), (3, 40), (4, 10**6)])
