@@ -4,7 +4,9 @@ One score, the features times shared weights, is held against ordered thresholds
 the grade is above ``k`` is the logistic function of the score less threshold ``k``.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
@@ -12,6 +14,11 @@ from tallymart.llm.descent import minimise
 
 MIN_THRESHOLD_GAP = 0.01
 
+# Most weights stay at 0, so steps are taken on a working set of features. Every so many steps all
+# features are tried again, and the set may double, or grow by so many if that is more.
+STEPS_PER_SET = 25
+MIN_GROWTH = 1000
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -37,17 +44,27 @@ def chances_above(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(
-    features: SparseRows, grades: np.ndarray, penalty: float, steps: int = 400
+    features: SparseRows | Sequence[SparseRows],
+    grades: np.ndarray,
+    penalty: float,
+    steps: int = 400,
+    scales: np.ndarray | float = 1.0,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ascending thresholds for grades from 0, by penalised maximum likelihood.
 
     No weight is negative, and each costs ``penalty`` times itself plus half its square. The first
     part leaves useless features at 0; the second shares weight among those that come together.
+    A weight is charged in units of its entry in ``scales``. Several matrices stand for their sum.
     """
-    width, cuts = features.shape[1], max(1, grades.max(initial=0))
+    blocks = [features] if isinstance(features, SparseRows) else features
+    width, cuts = blocks[0].shape[1], max(1, grades.max(initial=0))
+    scales, step = np.broadcast_to(scales, width), count()
+    chosen = np.empty(0, np.int64)
+    working = _columns(blocks, chosen)
 
     def gradient(values: np.ndarray) -> np.ndarray:
-        scores = features.times(values[:width])
+        nonlocal chosen, working
+        scores = working.times(values[chosen] * scales[chosen])
         edges = np.concatenate([[-np.inf], np.cumsum(values[width:]), [np.inf]])
         lower, upper = edges[grades], edges[grades + 1]
         squeeze = 1 / np.expm1(upper - lower)
@@ -55,14 +72,34 @@ def fit_ordinal(
         by_upper = -_logistic(scores - upper) - squeeze
         by_edge = np.bincount(grades, by_lower, len(edges))
         by_edge += np.bincount(grades + 1, by_upper, len(edges))
-        by_weight = features.transposed_times(-by_lower - by_upper) + penalty * (1 + values[:width])
+        by_score = -by_lower - by_upper
+        if next(step) % STEPS_PER_SET == 0:
+            slopes = scales * sum(block.transposed_times(by_score) for block in blocks) + penalty
+            used = np.flatnonzero(values[:width])
+            rising = np.flatnonzero((slopes < 0) & (values[:width] == 0))
+            rising = rising[np.argsort((slopes * scales)[rising], kind="stable")]
+            chosen = np.union1d(used, rising[: max(MIN_GROWTH, len(used))])
+            working = _columns(blocks, chosen)
+        by_weight = np.zeros(width)
+        by_weight[chosen] = scales[chosen] * working.transposed_times(by_score)
+        by_weight[chosen] += penalty * (1 + values[chosen])
         return np.concatenate([by_weight, np.cumsum(by_edge[-2:0:-1])[::-1]])
 
     # The thresholds are fitted as the first one and the gaps to the others.
     start = np.concatenate([np.zeros(width), np.ones(cuts)])
     lowest = np.concatenate([np.zeros(width), [-np.inf], np.full(cuts - 1, MIN_THRESHOLD_GAP)])
     fitted = minimise(gradient, start, steps, 0.3, lowest)
-    return fitted[:width], np.cumsum(fitted[width:])
+    return fitted[:width] * scales, np.cumsum(fitted[width:])
+
+
+def _columns(blocks: Sequence[SparseRows], chosen: np.ndarray) -> SparseRows:
+    places = np.full(blocks[0].shape[1], -1)
+    places[chosen] = np.arange(len(chosen))
+    wanted, parts = places >= 0, []
+    for block in blocks:
+        kept = np.flatnonzero(wanted.take(block.columns))
+        parts.append((block.rows[kept], places[block.columns[kept]], block.values[kept]))
+    return SparseRows(*map(np.concatenate, zip(*parts)), (blocks[0].shape[0], len(chosen)))
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

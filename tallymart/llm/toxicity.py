@@ -15,31 +15,31 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.frames import unwrapped, wrapped
 from tallymart.llm.ordinal import SparseRows, chances_above, fit_ordinal
-from tallymart.llm.words import (
-    Words,
-    lists,
-    over_texts,
-    slices,
-    split_words,
-    structs,
-    text_or_empty,
-)
+from tallymart.llm.words import lists, over_texts, slices, split_words, structs, text_or_empty
 from tallymart.scratch import materialize, temporary_folder
 
 # Terms are runs of letters and digits; every character outside ASCII counts as a letter.
 IN_TERM = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
-# A term is considered if so many sampled documents use it, and if the toxic share of these lies so
-# many standard errors above that of all. The bar is high because so many terms are tried.
-MIN_TERM_DOCUMENTS = 2
-MIN_TERM_SCORE = 4.5
+# A term also counts as a use of its stem, its first characters, which its other forms share.
+STEM_LENGTH = 5
+STEM_MARK = b"-"
+
+# The fit may weigh any term, but pays more for those that could go with toxic texts by chance. A
+# term's scale is a half if its toxic share lies so many standard errors above that of all texts.
+HALF_SCALE_SCORE = 4
+MIN_SCALE = 1 / 8
+
+# A term is offending if one use at least doubles the odds.
+OFFENDING_WEIGHT = np.log(2)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each of ``terms``, shared by the ``thresholds`` between the grades."""
+    """A weight for each of ``terms`` and then ``stems``, shared by the grades' ``thresholds``."""
 
     terms: tuple[bytes, ...]
+    stems: tuple[bytes, ...]
     weights: np.ndarray
     thresholds: np.ndarray
 
@@ -50,13 +50,12 @@ def train_toxicity(
     escalate_at: Sequence[int] = (),
     max_examples: int = 40_000,
     max_bytes: int = 128 << 20,
-    max_terms: int = 20_000,
     penalty: float = 0.05,
 ) -> ToxicityModel:
     """Fit to documents that have a ``grade`` (0 is harmless) under their ``doc_id`` in ``grades``.
 
     The sample is drawn by hash, and has at most ``max_examples`` distinct texts of ``max_bytes`` in
-    all. The model has at most ``max_terms`` terms. Null and negative grades are ignored, and of
+    all. The fit chooses among all their terms. Null and negative grades are ignored, and of
     several for one text the highest counts. With no grade above 0, nothing is found toxic.
 
     ``escalate_at`` makes grades of severity out of labels that only say yes or no. A first fit
@@ -65,27 +64,34 @@ def train_toxicity(
     """
     with temporary_folder(docs.sparkSession) as folder:
         sample = _sample(docs, grades, max_examples, max_bytes, folder)
-        terms = _telling_terms(sample, max_terms)
-        uses, levels = _collected_uses(sample, terms)
-    weights, thresholds = fit_ordinal(_features(uses), levels, penalty)
+        terms, scales = _scaled_terms(sample)
+        blocks, levels = _collected_uses(sample, terms)
+    features = [_features(uses) for uses in blocks]
+    weights, thresholds = fit_ordinal(features, levels, penalty, scales=scales)
+    is_stem = pc.ends_with(terms, STEM_MARK).to_numpy(zero_copy_only=False)
     if escalate_at:
-        reached = np.searchsorted(sorted(escalate_at), uses.times(weights > 0), "right")
-        weights, thresholds = fit_ordinal(_features(uses), levels + (levels > 0) * reached, penalty)
-    useful = np.flatnonzero(weights)
-    return ToxicityModel(tuple(terms[index] for index in useful), weights[useful], thresholds)
+        stems = pc.index_in(_stems(terms), terms).fill_null(-1).to_numpy()
+        offending = ~is_stem & (weights + np.append(weights, 0)[stems] >= OFFENDING_WEIGHT)
+        offences = sum(uses.times(offending) for uses in blocks)
+        levels = levels + (levels > 0) * np.searchsorted(sorted(escalate_at), offences, "right")
+        weights, thresholds = fit_ordinal(features, levels, penalty, scales=scales)
+    useful = [np.flatnonzero(weights * kind) for kind in (~is_stem, is_stem)]
+    spelled = (tuple(terms.take(places).to_pylist()) for places in useful)
+    return ToxicityModel(*spelled, weights[np.concatenate(useful)], thresholds)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, max_severity: float = 0.5) -> DataFrame:
     """Add ``severity``, the expected grade of the whole text, and whether it is ``toxic``.
 
     A document is toxic if its severity is above ``max_severity``. A null or empty text has the
-    least severity, as has any without a term of the model. Rows are scored one by one, so repeated
+    least severity, as has any without a known term or stem. Rows are scored one by one, so repeated
     rows fare alike and ids do not matter. Other columns are carried along, except any named like
     the results. No rows give no rows.
     """
+    terms = pa.array(model.terms + model.stems, pa.large_binary())
 
     def expected_grades(texts: pa.Array) -> pa.Array:
-        scores = _features(_uses(texts, model.terms)).times(model.weights)
+        scores = _features(_uses(texts, terms)).times(model.weights)
         return pa.array(chances_above(scores, model.thresholds).sum(axis=1))
 
     scored = wrapped(docs, severity=over_texts(expected_grades, "double"))
@@ -115,34 +121,38 @@ def _sample(
     return texts.drop("grade").join(F.broadcast(chosen), "number").select("hash", "text", "grade")
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> list[bytes]:
-    """The terms that most clearly go with a grade above 0."""
+def _scaled_terms(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """All terms and stems of toxic texts, with their scales. Any other would be fitted as 0."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
-                words = _terms_of(batch["text"][part])
-                used = _counted(words.owners, words.ids, len(words.counts), len(words.vocabulary))
+                owners, ids, vocabulary = _terms_of(batch["text"][part])
+                used = _counted(owners, ids, part.stop - part.start, len(vocabulary))
                 toxic = batch["grade"][part].to_numpy()[used.rows] > 0
                 counts = np.bincount(used.columns), np.bincount(used.columns, toxic).astype(int)
-                terms = words.vocabulary.cast(pa.binary())
+                terms = vocabulary.cast(pa.binary())
                 yield pa.record_batch([terms, *counts], ["term", "documents", "toxic"])
 
     mean, deviation = sample.agg(F.avg(F.sign("grade")), F.stddev_pop(F.sign("grade"))).first()
     if not deviation:
-        return []
+        return pa.array([], pa.large_binary()), np.empty(0)
     score = (F.sum("toxic") - mean * F.sum("documents")) / deviation / F.sqrt(F.sum("documents"))
     terms = (
         sample.mapInArrow(tally, "term binary, documents long, toxic long")
         .groupBy("term")
-        .agg(F.sum("documents").alias("documents"), score.alias("score"))
-        .where(f"documents >= {MIN_TERM_DOCUMENTS} AND score >= {MIN_TERM_SCORE}")
+        .agg(F.sum("toxic").alias("toxic"), score.alias("score"))
+        .where("toxic > 0")
+        .toArrow()
+        .sort_by("term")
     )
-    return [bytes(row.term) for row in terms.orderBy(F.desc("score"), "term").take(max_terms)]
+    odds = (np.maximum(terms["score"].to_numpy(), 0) / HALF_SCALE_SCORE) ** 4
+    scales = np.maximum(odds / (1 + odds), MIN_SCALE)
+    return terms["term"].combine_chunks().cast(pa.large_binary()), scales
 
 
-def _collected_uses(sample: DataFrame, terms: Sequence[bytes]) -> tuple[SparseRows, np.ndarray]:
-    """How often each sampled text uses each term, and the grades of the texts."""
+def _collected_uses(sample: DataFrame, terms: pa.Array) -> tuple[list[SparseRows], np.ndarray]:
+    """How often each sampled text uses each term, in blocks of texts, and the texts' grades."""
 
     def listed(texts: pa.Array) -> pa.Array:
         uses = _uses(texts, terms)
@@ -151,22 +161,39 @@ def _collected_uses(sample: DataFrame, terms: Sequence[bytes]) -> tuple[SparseRo
         return lists(bounds, entries)
 
     uses = over_texts(listed, "array<struct<term: int, uses: int>>")
-    table = sample.select("hash", "grade", uses.alias("uses")).toArrow().sort_by("hash")
-    entries = table["uses"].combine_chunks()
-    rows = entries.value_parent_indices().to_numpy()
-    columns, values = (field.to_numpy() for field in entries.flatten().flatten())
-    return SparseRows(rows, columns, values, (len(table), len(terms))), table["grade"].to_numpy()
+    table = sample.select("hash", "grade", uses.alias("uses")).toArrow()
+    by_hash = np.argsort(table["hash"].to_numpy())
+    ranks, shape = np.argsort(by_hash).astype(np.int32), (len(table), len(terms))
+    blocks = [SparseRows(*np.empty((3, 0), np.int32), shape)]
+    for entries in table["uses"].chunks:
+        rows = np.repeat(ranks[: len(entries)], entries.value_lengths().to_numpy())
+        columns, values = (field.to_numpy() for field in entries.flatten().flatten())
+        blocks.append(SparseRows(rows, columns, values, shape))
+        ranks = ranks[len(entries) :]
+    return blocks, table["grade"].to_numpy()[by_hash]
+
+
+def _stems(terms: pa.Array) -> pa.Array:
+    """The stem of each term, or null if it is too short to have one."""
+    terms = terms.cast(pa.large_string())
+    stems = pc.utf8_replace_slice(terms, STEM_LENGTH, 1 << 31, STEM_MARK)
+    return pc.if_else(pc.less(pc.utf8_length(terms), STEM_LENGTH), None, stems).cast("large_binary")
 
 
-def _terms_of(texts: pa.Array) -> Words:
-    return split_words(pc.utf8_lower(texts), IN_TERM)
+def _terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """For each use of a term or stem, its text and its place in a vocabulary; and the latter."""
+    words = split_words(pc.utf8_lower(texts), IN_TERM)
+    stems, owners = _stems(words.vocabulary).dictionary_encode(), words.owners
+    used = stems.indices.fill_null(-1).to_numpy()[words.ids]
+    ids = np.append(words.ids, len(words.vocabulary) + used[used >= 0])
+    vocabulary = pa.concat_arrays([words.vocabulary, stems.dictionary])
+    return np.append(owners, owners[used >= 0]), ids, vocabulary
 
 
-def _uses(texts: pa.Array, terms: Sequence[bytes]) -> SparseRows:
-    words = _terms_of(texts)
-    listed = pc.index_in(words.vocabulary, pa.array(terms, pa.large_binary()))
-    columns = listed.fill_null(-1).to_numpy()[words.ids]
-    return _counted(words.owners[columns >= 0], columns[columns >= 0], len(texts), len(terms))
+def _uses(texts: pa.Array, terms: pa.Array) -> SparseRows:
+    owners, ids, vocabulary = _terms_of(texts)
+    columns = pc.index_in(vocabulary, terms).fill_null(-1).to_numpy()[ids]
+    return _counted(owners[columns >= 0], columns[columns >= 0], len(texts), len(terms))
 
 
 def _counted(rows: np.ndarray, columns: np.ndarray, height: int, width: int) -> SparseRows:
@@ -176,4 +203,4 @@ def _counted(rows: np.ndarray, columns: np.ndarray, height: int, width: int) ->
 
 def _features(uses: SparseRows) -> SparseRows:
     """The first use of a term counts 1, and further ones less and less."""
-    return replace(uses, values=np.log2(1 + uses.values))
+    return replace(uses, values=np.log2(1 + uses.values, dtype=np.float32))

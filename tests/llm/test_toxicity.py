@@ -4,7 +4,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tallymart.llm import queries
+from tallymart.llm import queries, toxicity
 from tallymart.llm.ordinal import SparseRows, fit_ordinal
 from tallymart.llm.toxicity import train_toxicity, with_toxicity
 from tallymart.sources.tables import local_table, read_table
@@ -22,6 +22,11 @@ def graded_corpus(spark, count: int = 400):
     return documents(spark, texts), local_table(spark, grades, "doc_id long, grade int")
 
 
+def recall_by_language(scored) -> dict[str, float]:
+    toxic = scored.where("grade > 0").groupBy("lang")
+    return dict(rows(toxic.agg(F.avg(F.col("toxic").cast("int")))))
+
+
 def test_weights_and_thresholds_are_recovered():
     rng = np.random.default_rng(1)
     weights, thresholds = np.array([2.0, 1.0, 0.0, 3.0]), np.array([1.0, 2.5, 4.0])
@@ -41,9 +46,17 @@ def test_expected_severity_follows_the_grades_wherever_the_word_stands(spark):
     assert [row[2] for row in found] == [False, True, True, True]
 
 
-def test_the_bounds_of_the_sample_hold(spark):
-    assert not train_toxicity(*graded_corpus(spark), max_examples=3).terms
-    assert not train_toxicity(*graded_corpus(spark), max_bytes=600).terms
+def test_the_bounds_of_the_sample_hold(spark, monkeypatch):
+    sizes = []
+
+    def counting_fit(features, grades, *others, **named):
+        sizes.append(len(grades))
+        return fit_ordinal(features, grades, *others, **named)
+
+    monkeypatch.setattr(toxicity, "fit_ordinal", counting_fit)
+    for bound in ({}, {"max_examples": 3}, {"max_bytes": 600}):
+        train_toxicity(*graded_corpus(spark), **bound)
+    assert sizes == [400, 3, 2]
 
 
 def test_held_out_samples_are_told_apart(spark):
@@ -55,6 +68,16 @@ def test_held_out_samples_are_told_apart(spark):
     held_out = with_toxicity(docs.join(grades.where("doc_id % 4 = 0"), "doc_id"), model)
     flagged = dict(rows(held_out.groupBy("grade").agg(F.avg(F.col("toxic").cast("int")))))
     assert flagged[1] > 0.9 and flagged[0] < 0.01
+    recalls = recall_by_language(held_out)
+    assert len(recalls) == 4 and min(recalls.values()) >= 0.75
+
+
+def test_languages_with_few_labels_are_learnt_too(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    grades = read_table(spark, sample_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    model = train_toxicity(docs, grades, escalate_at=(3, 10))
+    recalls = recall_by_language(with_toxicity(docs.join(grades, "doc_id"), model))
+    assert len(recalls) == 4 and min(recalls.values()) > 0.9
 
 
 def test_the_query_scores_every_sample_in_line_with_its_label(spark, sample_dir):
