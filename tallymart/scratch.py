@@ -1,7 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -10,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymart.files import hadoop_path
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# A task writes to so many partitions side by side, and buffers at most a row group for each.
+OPEN_FILES = 64
+FILE_BUFFERS = {"parquet.block.size": 8 << 20, "parquet.page.size": 128 << 10}
+
+_WRITES_LOCK = threading.Lock()
+_running_writes: Counter[SparkSession] = Counter()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,6 +66,35 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+def write_partitioned(frame: DataFrame, path: str, column: str) -> None:
+    """Write a Parquet folder for each value of ``column``, sending rows straight to their files.
+
+    By default a task would first hold and sort all its rows. Here it sorts only what is left once
+    it has opened ``OPEN_FILES`` files, or as many as the session is set to.
+    """
+    with _side_by_side_files(frame.sparkSession):
+        frame.write.options(**FILE_BUFFERS).parquet(path, partitionBy=column)
+
+
+@contextmanager
+def _side_by_side_files(spark: SparkSession) -> Iterator[None]:
+    """The setting must not change under a running write, so the last one to end takes it back."""
+    with _WRITES_LOCK:
+        ours = spark in _running_writes or spark.conf.get(OPEN_FILES_SETTING, None) is None
+        if ours:
+            spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+            _running_writes[spark] += 1
+    try:
+        yield
+    finally:
+        if ours:
+            with _WRITES_LOCK:
+                _running_writes[spark] -= 1
+                if not _running_writes[spark]:
+                    del _running_writes[spark]
+                    spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def materialize(
     frame: DataFrame, folder: str | None = None, partition_by: str | None = None
 ) -> DataFrame:
@@ -66,5 +105,8 @@ def materialize(
     """
     spark = frame.sparkSession
     path = f"{folder or scratch_folder(spark)}/{uuid.uuid4().hex}"
-    frame.write.parquet(path, partitionBy=partition_by)
+    if partition_by:
+        write_partitioned(frame, path, partition_by)
+    else:
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

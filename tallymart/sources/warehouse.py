@@ -30,7 +30,7 @@ from tallymart import files
 from tallymart.errors import ConcurrentLoadError, LayoutError
 from tallymart.functions.names import quoted
 from tallymart.operators.relational import split_by_keys
-from tallymart.scratch import materialize, scratch_folder, temporary_folder
+from tallymart.scratch import materialize, scratch_folder, temporary_folder, write_partitioned
 from tallymart.session import for_each
 from tallymart.sources.catalog import LAYERS, SparkCatalog
 from tallymart.sources.tables import local_table
@@ -240,7 +240,7 @@ class Load(Snapshot):
 
     def _write_partitioned(self, table: Table, frame: DataFrame) -> dict[str, str]:
         version, prefix = _new_version(), f"{table.partition_by}="
-        frame.write.partitionBy(table.partition_by).parquet(f"{self.location(table)}/{version}")
+        write_partitioned(frame, f"{self.location(table)}/{version}", table.partition_by)
         names = files.list_names(self.spark, f"{self.location(table)}/{version}")
         return {n.removeprefix(prefix): f"{version}/{n}" for n in names if n.startswith(prefix)}
 
