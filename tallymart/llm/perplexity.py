@@ -9,8 +9,9 @@ part that very many n-grams go to is served in several lanes.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import chain, groupby, islice
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,9 @@ UNITS_PER_NAT = 100_000
 # Quantiles are exact on a scale with so many steps for each factor of e in perplexity.
 STEPS_PER_NAT = 1000
 
+LANE = ("shard", "part", "lane")
+SUMS = ("tokens", "words", "units")
+
 
 @dataclass(frozen=True)
 class Totals:
@@ -320,33 +324,11 @@ def _pass_sums(
     charged its lift, but the unigram of the word before the predicted one, which its shard knows.
     As a text begins and ends with the boundary, its sum is the same.
     """
-    totals, spelling = model.totals, model.totals.spelling()
-    discounts = np.array([estimate_discounts(seen) for seen in totals.seen[1:]])
-    sums = pa.schema([(name, pa.int64()) for name in ("document", "tokens", "words", "units")])
-
-    def opened(counted: pa.Table) -> tuple[Smoothed, np.ndarray, np.ndarray]:
-        tables, known, counts = [], np.empty(0, np.uint64), np.empty(0, np.int64)
-        for part in _rows([counted.filter(counted["unigrams"].is_null())]):
-            tables = list(count_tables(unpacked_table(part)))[::-1]
-        for shard in _rows([counted.filter(counted["unigrams"].is_valid())]):
-            tables[:1] = [unpacked_table(shard) if shard["words"] else tables[0].trimmed()]
-            known, counts = tables[0].words, unpacked(shard["unigrams"])
-        return Smoothed(tables, discounts), known, counts
-
-    def join(blocks: pa.Table, counted: pa.Table) -> pa.Table:
-        smoothed, known, counts = opened(counted)
-        unigrams, batches = totals.unigrams(np.append(counts, 0)), []
-        for block in _rows([blocks]):
-            wanted, owners = unpacked_table(block), unpacked(block["owners"])
-            places = places_in(known, wanted.words)
-            alone = unigrams[places]
-            costs = spelling[word_classes(wanted.words)] * (places == len(known)) - np.log(alone)
-            nats = costs[wanted.ids[0]] - np.log(smoothed.lifts(wanted, alone))
-            figures = (wanted.words != BOUNDARY)[wanted.ids[0]], np.rint(nats * UNITS_PER_NAT)
-            summed = (np.bincount(owners, np.repeat(each, wanted.counts)) for each in figures)
-            columns = unpacked(block["documents"]), np.bincount(owners), *summed
-            batches.append(pa.record_batch([column.astype(np.int64) for column in columns], sums))
-        return pa.Table.from_batches(batches, sums)
+    totals = model.totals
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby(_rows(batches), itemgetter(*LANE)):
+            yield from _lane_sums(rows, totals)
 
     served = lanes.select("shard", "part", F.expr("explode(sequence(0L, lanes - 1)) AS lane"))
     served = F.broadcast(served.where(F.col("shard") % passes == turn))
@@ -355,14 +337,53 @@ def _pass_sums(
     )
     return (
         _dealt_blocks(texts, model.layout, lanes, slice(turn, None, passes))
-        .groupBy("shard", "part", "lane")
-        .cogroup(counted.groupBy("shard", "part", "lane"))
-        .applyInArrow(join, ", ".join(f"{name} long" for name in sums.names))
+        .unionByName(counted, allowMissingColumns=True)
+        .repartition(*LANE)
+        .sortWithinPartitions(*LANE, F.isnotnull("owners"))
+        .mapInArrow(join, ", ".join(f"{name} long" for name in ("document", *SUMS)))
         .groupBy("document")
-        .agg(*(F.sum(name).alias(name) for name in sums.names[1:]))
+        .agg(*(F.sum(name).alias(name) for name in SUMS))
     )
 
 
+def _lane_sums(rows: Iterator[dict], totals: Totals) -> Iterator[pa.RecordBatch]:
+    """The sums of each block of a lane. The model's rows come first; the blocks stream past."""
+    counted = []
+    for first_block in rows:
+        if first_block["owners"] is not None:
+            break
+        counted.append(first_block)
+    else:
+        return
+    # A worker outlives its tasks, and would otherwise hold on to its largest batches.
+    pa.default_memory_pool().release_unused()
+    smoothed, known, counts = _opened(counted, totals)
+    counted.clear()
+    unigrams, spelling = totals.unigrams(np.append(counts, 0)), totals.spelling()
+    for block in chain([first_block], rows):
+        wanted, owners = unpacked_table(block), unpacked(block["owners"])
+        places = places_in(known, wanted.words)
+        alone = unigrams[places]
+        costs = spelling[word_classes(wanted.words)] * (places == len(known)) - np.log(alone)
+        nats = costs[wanted.ids[0]] - np.log(smoothed.lifts(wanted, alone))
+        figures = (wanted.words != BOUNDARY)[wanted.ids[0]], np.rint(nats * UNITS_PER_NAT)
+        summed = (np.bincount(owners, np.repeat(each, wanted.counts)) for each in figures)
+        columns = unpacked(block["documents"]), np.bincount(owners), *summed
+        yield pa.record_batch([column.astype(np.int64) for column in columns], ["document", *SUMS])
+
+
+def _opened(counted: list[dict], totals: Totals) -> tuple[Smoothed, np.ndarray, np.ndarray]:
+    """From the rows of a part and its shard: the smoothed counts, the words and their unigrams."""
+    tables, known, counts = [], np.empty(0, np.uint64), np.empty(0, np.int64)
+    for part in (row for row in counted if row["unigrams"] is None):
+        tables = list(count_tables(unpacked_table(part)))[::-1]
+    for shard in (row for row in counted if row["unigrams"] is not None):
+        tables[:1] = [unpacked_table(shard) if shard["words"] else tables[0].trimmed()]
+        known, counts = tables[0].words, unpacked(shard["unigrams"])
+    discounts = np.array([estimate_discounts(seen) for seen in totals.seen[1:]])
+    return Smoothed(tables, discounts), known, counts
+
+
 def _thresholds(scored: DataFrame, quantile: float) -> DataFrame:
     """The ``last_step`` kept in each ``lang``. Tasks hand on only a count for each step."""
     last_step = f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY step) AS last_step"

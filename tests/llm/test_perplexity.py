@@ -14,7 +14,7 @@ from tallymart.llm.kneser_ney import (
     tallied,
     word_probabilities,
 )
-from tallymart.llm.ngram_blocks import FIRST_WORD, packed, unpacked
+from tallymart.llm.ngram_blocks import FIRST_WORD, ngram_blocks, packed, unpacked
 from tallymart.llm.perplexity import train_language_model, with_perplexity
 from tallymart.sources.tables import local_table
 from tests.helpers import rows
@@ -156,3 +156,15 @@ def test_the_query_keeps_unlabelled_prose_and_scores_junk_above_it(spark, sample
     assert np.mean([row.kept for row in clean]) > 0.95
     usual = np.quantile([row.perplexity for row in clean], 0.95)
     assert np.mean([row.perplexity > usual for row in junk]) > 0.95
+
+
+def test_a_lane_scores_each_block_before_it_reads_the_next(spark):
+    docs = documents(spark, skewed_texts(1, 20))
+    model = train_language_model(docs)
+    block = ngram_blocks(docs.selectExpr("doc_id AS document", "text"), model.layout).first()
+    counted = model.pairs.unionByName(model.counts, allowMissingColumns=True)
+    shard = counted.where(counted.shard == block.shard).collect()
+    lane = iter([row.asDict() | {"owners": None} for row in shard] + [block.asDict()] * 3)
+    sums = next(perplexity._lane_sums(lane, model.totals))
+    assert sum(sums["tokens"].to_pylist()) == block.ngrams
+    assert len(list(lane)) == 2
