@@ -1,7 +1,6 @@
 """Isotonic regression: the closest series that never falls."""
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +13,11 @@ send_with_tasks(__name__)
 def monotone_totals(series: DataFrame) -> DataFrame:
     """Every total beside its value in the place's least-squares non-decreasing series."""
 
-    @F.pandas_udf("array<double>")
-    def fit(totals: pd.Series) -> pd.Series:
-        return totals.map(closest_non_decreasing)
+    # An Arrow batch would put ten thousand whole series into the worker at once; this hands over
+    # a hundred at a time.
+    @F.udf("array<double>", useArrow=False)
+    def fit(totals: list[int]) -> list[float]:
+        return closest_non_decreasing(np.array(totals, np.int64)).tolist()
 
     return (
         series.where("size(totals) > 0")

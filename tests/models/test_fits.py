@@ -11,10 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallymart.models.logistic import logistic_waves
-from tallymart.models.monotone import closest_non_decreasing
+from tallymart.models.monotone import closest_non_decreasing, monotone_totals
 from tallymart.queries.fits import logistic_wave_fit, series_monotone_fit
 from tests import brute_force
-from tests.helpers import rows, series_frame
+from tests.helpers import physical_plan, rows, series_frame
 
 ORIGIN = date(2020, 1, 22)
 
@@ -75,3 +75,10 @@ def test_no_coarse_or_nearby_curve_fits_a_wave_better(spark, data_dir):
         assert min(curve[:2]) > 0
         assert error == pytest.approx(own)
         assert own <= best_coarse * (1 + 1e-9) and best_nearby >= 0.99 * own
+
+
+def test_whole_series_are_not_sent_to_python_in_arrow_batches(spark):
+    totals = {ORIGIN + timedelta(day): total for day, total in enumerate([1, 5, 2, 10**12 - 1])}
+    fitted = monotone_totals(series_frame(spark, {"North": totals, "South": {}}))
+    assert "ArrowEvalPython" not in physical_plan(fitted)
+    assert rows(fitted, "fitted_value") == [(1,), (3.5,), (3.5,), (10**12 - 1,)]
