@@ -32,7 +32,10 @@ MIN_CELL_SIZE = 48
 CURVES_PER_LANE = 250_000
 
 # The number of similarities that a task computes at a time.
-BLOCK_SIZE = 2**22
+BLOCK_SIZE = 2**17
+
+# A visitor can give a row for each of many cells, so only so many are handled at a time.
+VISITORS_PER_CALL = 1000
 
 
 @dataclass(frozen=True)
@@ -122,7 +125,10 @@ def meet(
                 if not rows.visiting.all():
                     residents.append(rows[~rows.visiting])
                 if rows.visiting.any():
-                    yield from function(rows[rows.visiting], pd.concat(residents))
+                    guests, residents = rows[rows.visiting], [pd.concat(residents)]
+                    for start in range(0, len(guests), VISITORS_PER_CALL):
+                        some = guests.iloc[start : start + VISITORS_PER_CALL]
+                        yield from function(some, residents[0])
 
     both = hosts.withColumn("visiting", F.lit(False)).unionByName(
         visitors.withColumn("visiting", F.lit(True)), allowMissingColumns=True

@@ -1,5 +1,6 @@
 """Neighbours, clusters and correlations, against a comparison of all pairs."""
 
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -119,3 +120,16 @@ def test_the_correlation_matrix_does_not_depend_on_its_tiles(spark, awkward_dir)
     weeks = country_weeks(series_of(read_years(spark, awkward_dir)))
     matrix = correlation_matrix(weeks, band_size=3)
     assert_matches_sql(matrix, awkward_dir, COUNTRY_CURVE_CORRELATION_SQL)
+
+
+def test_a_batch_of_curves_is_held_against_many_pivots_in_little_memory():
+    curves = pivots.unit_rows(np.random.default_rng(0).random((10_000, 39)))
+    radii = np.full(len(curves), -1.0)
+    tracemalloc.start()
+    try:
+        homes = [int(near[0]) for near in pivots._nearby(curves, curves[:500], radii)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert homes == (curves @ curves[:500].T).argmax(axis=1).tolist()
+    assert peak < 16 << 20
