@@ -53,9 +53,13 @@ def size_in_bytes(frame: DataFrame) -> int:
     return frame.select(F.sum(row_bytes)).first()[0] or 0
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the measured size of ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return size_in_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(frame: DataFrame, rows: int = 0) -> bool:
+    """Whether the measured size of ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    It is not read if its number of ``rows`` is given and already rules that out.
+    """
+    allowed = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows * FIELD_BYTES * len(frame.columns) <= allowed and size_in_bytes(frame) <= allowed
 
 
 def split_by_keys(
@@ -68,6 +72,12 @@ def split_by_keys(
     """
     listed = wanted.select(*keys)
     listed = F.broadcast(listed) if fits_broadcast(listed) else listed.distinct().hint("merge")
+    return split_by_join(frame, listed)
+
+
+def split_by_join(frame: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``frame`` that agree with a row of ``listed`` in all its columns, and others."""
+    keys = listed.columns
     return null_safe_join(frame, listed, keys, "semi"), null_safe_join(frame, listed, keys, "anti")
 
 

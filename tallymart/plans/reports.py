@@ -56,7 +56,9 @@ def _store_standing(load: Load, measure: Measure, reports: DataFrame) -> None:
         .select(*STAGE_KEY, *operators.PRECEDENCE, F.col(measure.name).alias("value"))
         .withColumns({"load_no": F.lit(load_no), "obs_day": day_key("obs_date")})
     )
-    touched = {str(day): load_no for day in load.merge(table, totals, _standing_totals, STAGE_KEY)}
+    # Among the copies of a standing report, the one from the earliest load stays.
+    best_first = [*map(F.desc, (*operators.PRECEDENCE, "value")), F.asc("load_no")]
+    touched = {str(day): load_no for day in load.upsert(table, totals, STAGE_KEY, best_first)}
     load.notes[str(table)] = load.notes.get(str(table), {}) | touched
 
 
@@ -66,13 +68,6 @@ def _catch_up(load: Load, measure: Measure, follow: Follower) -> None:
     load.notes[f"{measure.reports}/{follow.__name__}"] = {"load_no": newest}
 
 
-def _standing_totals(totals: DataFrame) -> DataFrame:
-    """Among the copies of a standing report, the one from the earliest load stays."""
-    ranked = totals.withColumn("seniority", -F.col("load_no"))
-    standing = operators.standing_reports(ranked, "value", "seniority", "load_no")
-    return standing.drop("seniority").withColumn("obs_day", day_key("obs_date"))
-
-
 def _quarantine(load: Load, measure: Measure, reports: DataFrame) -> None:
     verdict = {"reason": operators.defect(measure.name), "report_month": month_key("reported_at")}
     rejected = reports.withColumns(verdict).where("reason IS NOT NULL")

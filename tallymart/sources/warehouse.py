@@ -17,19 +17,21 @@ import logging
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart import files
 from tallymart.errors import ConcurrentLoadError, LayoutError
 from tallymart.functions.names import quoted
-from tallymart.operators.relational import split_by_keys
+from tallymart.operators.relational import fits_broadcast, split_by_join, split_by_keys
 from tallymart.scratch import materialize, scratch_folder, temporary_folder, write_partitioned
 from tallymart.session import for_each
 from tallymart.sources.catalog import LAYERS, SparkCatalog
@@ -43,6 +45,13 @@ WHOLE = ""
 # New rows for more partitions than this are sorted, or every task would write a file to each.
 FILES_PER_TASK = 16
 
+# Rows are dealt out to tasks of at most about so many. Opening a file counts as so many rows.
+ROWS_PER_TASK = 1_000_000
+ROWS_PER_OPENING = 10_000
+
+# Stored rows that outnumber a batch so many times are worth keeping out of its shuffle.
+COPY_RATIO = 4
+
 # Renaming a file is atomic, but on a local disk it does not refuse an existing name.
 _COMMIT_LOCK = threading.Lock()
 
@@ -201,6 +210,31 @@ class Load(Snapshot):
         self._rewrite(table, touched, settle(incoming), others)
         return touched
 
+    def upsert(
+        self, table: Table, incoming: DataFrame, keys: Sequence[str], best_first: Sequence[Column]
+    ) -> list[int]:
+        """Of the incoming and stored rows with the same ``keys``, keep the first in an order.
+
+        The keys must decide the partition. Only partitions with incoming rows are rewritten, in one
+        shuffle and one sort, and these are returned.
+        """
+        column, others = table.partition_by, None
+        sizes = partition_sizes(incoming, column)
+        held: Counter[int] = Counter()
+        if self._holds_any(table, sizes):
+            stored, listed = self.read(table, sizes), incoming.select(*keys)
+            held = partition_sizes(stored, column)
+            if held.total() > COPY_RATIO * sizes.total() and fits_broadcast(listed, sizes.total()):
+                stored, others = split_by_join(stored, F.broadcast(listed))
+            incoming = incoming.unionByName(stored)
+        shuffled = sizes + held if others is None else sizes
+        dealt, group = dealt_by_partition(incoming, column, shuffled, keys)
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*best_first))
+        rows = dealt.withColumn("__rank", rank).where("__rank = 1")
+        rows = rows.select(*map(quoted, incoming.columns))
+        self.replace_partitions(table, rows if others is None else others.unionByName(rows), sizes)
+        return sorted(sizes)
+
     def replace_rows(
         self, table: Table, outgoing: DataFrame, keys: Sequence[str], incoming: DataFrame
     ) -> list[int]:
@@ -363,6 +397,38 @@ def partition_values(frame: DataFrame, column: str) -> list[int]:
     return sorted(row[0] for row in frame.select(column).distinct().collect())
 
 
+def partition_sizes(frame: DataFrame, column: str) -> Counter[int]:
+    """The number of rows for each value of a partition column."""
+    return Counter(dict(frame.groupBy(column).count().collect()))
+
+
+def dealt_by_partition(
+    frame: DataFrame, column: str, sizes: Mapping[int, int], keys: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """Shuffle rows into tasks of even and bounded size, each partition into as few as it needs.
+
+    ``sizes`` has about the number of rows for every value of ``column``. Rows of a partition with
+    equal ``keys`` meet. Also returned are the columns, working ones among them, by which a window
+    finds these rows without another shuffle, and leaves them in the order of their partitions.
+    """
+    spark, values = frame.sparkSession, sorted(sizes)
+    starts = list(accumulate((sizes[value] + ROWS_PER_OPENING for value in values), initial=0))
+    total, cores = max(starts[-1], 1), spark.sparkContext.defaultParallelism
+    tasks = min(cores * ceil(total / ROWS_PER_TASK / cores), ceil(total / ROWS_PER_OPENING))
+    spans = [(value, start, sizes[value]) for value, start in zip(values, starts)]
+    spans = local_table(spark, spans, "__value long, __start long, __rows long")
+    digest = f"xxhash64({', '.join(map(quoted, keys))})"
+    task = F.expr(f"int((__start + pmod({digest}, __rows)) DIV {ceil(total / tasks)})")
+    dealt = (
+        frame.join(F.broadcast(spans), F.col(column) == F.col("__value"), "left")
+        .select(*map(quoted, frame.columns), task.alias("__task"))
+        .repartitionById(tasks, "__task")
+    )
+    # One number that tells nearly all keys apart spares the sort comparing their texts.
+    order = F.expr(f"shiftleft(bigint({quoted(column)}), 32) + shiftrightunsigned({digest}, 32)")
+    return dealt.withColumn("__order", order), ["__order", "__task", *map(quoted, keys)]
+
+
 def _record_name(number: int) -> str:
     return f"{number:010}.json"
 

@@ -4,7 +4,8 @@ import pytest
 
 from tallymart.plans.layout import DEATHS
 from tallymart.plans.yearly import load_years
-from tests.helpers import yearly_folder
+from tallymart.sources.warehouse import Load
+from tests.helpers import physical_plan, setting, yearly_folder
 
 # South has no row in 2021, and the header of that year has the keys in the other order.
 FILES = {
@@ -41,3 +42,23 @@ def monthly():
 def loaded(warehouse, folder):
     load_years(warehouse, DEATHS, folder.read_all())
     return warehouse
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Makes a few rows take the way of a batch that is too large to broadcast."""
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10b"):
+        yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """For each table, the plans of the frames that replace its partitions from now on."""
+    plans, replace = {}, Load.replace_partitions
+
+    def recorded(load, table, frame, values):
+        plans.setdefault(table, []).append(physical_plan(frame))
+        replace(load, table, frame, values)
+
+    monkeypatch.setattr(Load, "replace_partitions", recorded)
+    return plans
