@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import day_key, month_key, month_of
 from tallymart.functions.names import COUNTRY, PLACE, with_clean_place
 from tallymart.operators import reports as operators
-from tallymart.operators.relational import lookup_join, null_safe_join, split_by_keys
+from tallymart.operators.relational import (
+    lookup_join,
+    narrowed_if_cheap,
+    null_safe_join,
+    split_by_keys,
+)
 from tallymart.plans.layout import Measure
 from tallymart.plans.marts import refresh_marts
 from tallymart.plans.stage import STAGE_KEY, override_with_reports, require_keys, unfollowed_reports
 from tallymart.session import for_each, run_together
-from tallymart.sources.warehouse import Load, partition_values
+from tallymart.sources.warehouse import Load, partition_sizes, partition_values
 
 # Brings one table up to date with the rows that a batch of reports contributed.
 type Follower = Callable[[Load, Measure, DataFrame], None]
@@ -78,16 +83,21 @@ def refresh_alerts(load: Load, measure: Measure, standing: DataFrame) -> None:
     """Raise, change and withdraw the alerts that ``standing`` reports bear on.
 
     A place's list of reported days names the neighbours of a changed day, however far off they
-    are. Only their reports are read, and only their months of alerts are rewritten.
+    are. Only the reports of those days are read, and only months in which a judged day has or had
+    an alert are rewritten. The days stay in one list for each place, which only alerts are held to.
     """
-    due = load.materialize(operators.days_to_judge(_extended_calendars(load, measure, standing)))
-    compared = due.select(*PLACE, F.explode(F.array("obs_date", "previous_date")).alias("obs_date"))
-    compared = compared.where("obs_date IS NOT NULL").withColumn("obs_day", day_key("obs_date"))
-    stored = load.read(measure.reports, partition_values(compared, "obs_day"))
-    reports, _ = split_by_keys(stored, compared, STAGE_KEY)
-    alerts = null_safe_join(operators.revision_alerts(reports), due, STAGE_KEY, "semi")
-    month = {"obs_month": month_key("obs_date")}
-    load.replace_rows(measure.alerts, due.withColumns(month), STAGE_KEY, alerts.withColumns(month))
+    table, month = measure.alerts, {"obs_month": month_key("obs_date")}
+    judged = load.materialize(operators.days_to_judge(_extended_calendars(load, measure, standing)))
+    compared = judged.select(*PLACE, F.explode("compared").alias("obs_date"))
+    days = partition_sizes(compared.withColumn("obs_day", day_key("obs_date")), "obs_day")
+    reports = narrowed_if_cheap(load.read(measure.reports, days), compared, STAGE_KEY, days.total())
+    found = operators.revision_alerts(reports).withColumns(month)
+    load.create_if_missing(table, like=found)
+    stored = load.read(table, {day // 100 for day in days}).withColumn("stands", F.lit(False))
+    alerts = found.withColumn("stands", F.lit(True)).unionByName(stored)
+    alerts = null_safe_join(alerts, judged.drop("compared").hint("merge"), PLACE)
+    due = load.materialize(alerts.where("array_contains(due, obs_date)").drop("due"))
+    load.replace_rows(table, due, STAGE_KEY, due.where("stands").drop("stands"))
 
 
 def _extended_calendars(load: Load, measure: Measure, standing: DataFrame) -> DataFrame:
