@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.dates import month_key
 from tallymart.functions.names import with_clean_place
-from tallymart.operators.relational import split_by_keys
-from tallymart.operators.reports import PRECEDENCE, counted_reports, usable, versions
+from tallymart.operators.relational import fits_broadcast, split_by_join
+from tallymart.operators.reports import PRECEDENCE, usable, versions
 from tallymart.plans.layout import Measure
 from tallymart.plans.stage import STAGE_KEY
 from tallymart.sources.warehouse import Load
@@ -17,16 +17,18 @@ def record_history(load: Load, measure: Measure, reports: DataFrame) -> None:
 
     A report that only confirms a total opens no version, but may come to open one when an earlier
     report arrives late. So all that count are kept in ``measure.report_log``, and the versions of
-    just the places and days in the batch are worked out again from there.
+    just the places and days in the batch are worked out again from there. If these are too many for
+    a broadcast, their whole months are, which takes fewer shuffles than picking them out.
     """
     month = {"obs_month": month_key("obs_date")}
     messages = with_clean_place(usable(reports, measure.name))
     incoming = messages.select(*STAGE_KEY, *PRECEDENCE, F.col(measure.name).alias("value"))
     incoming = incoming.withColumns(month)
-    log = measure.report_log
-    months = load.merge(
-        log, incoming, lambda rows: counted_reports(rows).withColumns(month), STAGE_KEY
-    )
-    named = load.materialize(incoming.select(*STAGE_KEY, *month).distinct())
-    logged, _ = split_by_keys(load.read(log, months), named, STAGE_KEY)
-    load.replace_rows(measure.history, named, STAGE_KEY, versions(logged).withColumns(month))
+    log, history = measure.report_log, measure.history
+    months = load.upsert(log, incoming, [*STAGE_KEY, "reported_at"], [F.desc("report_id")])
+    logged, named = load.read(log, months), incoming.select(*STAGE_KEY)
+    if load.has(history) and fits_broadcast(named):
+        logged, _ = split_by_join(logged, F.broadcast(named))
+        load.replace_rows(history, incoming, STAGE_KEY, versions(logged).withColumns(month))
+    else:
+        load.replace_partitions(history, versions(logged).withColumns(month), months)

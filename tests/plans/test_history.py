@@ -17,3 +17,14 @@ def test_a_late_report_takes_its_place_among_the_versions(spark, warehouse):
     assert versions_after((4, 8, 4)) == split
     assert versions_after((4, 8, 4), (1, 5, 2)) == split
     assert versions_after((5, 5, 4)) == [(1, 1, None)]
+
+
+def test_a_large_batch_is_recorded_without_a_join(spark, warehouse, no_broadcast, written_plans):
+    for reports in ([(1, None, 5, 2), (2, None, 5, 6), (3, "North", 1, 2)], [(4, None, 8, 4)] * 2):
+        batch = [(n, at, "2023-03-01", total, f"2023-03-0{day}") for n, at, total, day in reports]
+        with warehouse.load() as load:
+            record_history(load, DEATHS, report_frame(spark, batch))
+    plans = written_plans[DEATHS.history] + written_plans[DEATHS.report_log]
+    assert not any("SortMergeJoin" in plan for plan in plans)
+    history = warehouse.read(DEATHS.history)
+    assert rows(history, "report_id", "version_no") == [(1, 1), (2, 3), (3, 1), (4, 2)]
