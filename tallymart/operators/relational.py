@@ -16,6 +16,10 @@ FACTS_PER_SALT = 20_000
 # Bounds the broadcast list of salted keys. Any other key has less than one in this many facts.
 HOT_KEYS = 10_000
 
+# The Bloom filter of :func:`sift_by_keys` has at most so many words of 64 bits.
+BLOOM_WORDS = 1 << 20
+BLOOM_BITS_PER_KEY = 3
+
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of several frames, by column name; ``fill_missing`` makes absent columns null.
@@ -94,6 +98,29 @@ def narrowed_if_cheap(
     return frame
 
 
+def sift_by_keys(
+    frame: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = BLOOM_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``frame`` whose keys may occur in ``wanted``, and those whose keys surely do not.
+
+    ``frame`` is never shuffled: it is held against a Bloom filter of bounded size. The more keys
+    are wanted, the more other rows come along with them. Keys must have one type on both sides.
+    """
+    digest = f"xxhash64({', '.join(map(quoted, keys))})"
+    bits = (f"int(shiftright(__digest, {58 - 6 * n}) & 63)" for n in range(BLOOM_BITS_PER_KEY))
+    mask = " | ".join(f"shiftleft(1L, {bit})" for bit in bits)
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("__digest", F.expr(digest))
+        return rows.selectExpr("*", f"pmod(__digest, {words}) AS __word", f"{mask} AS __mask")
+
+    bloom = hashed(wanted).groupBy("__word").agg(F.bit_or("__mask").alias("__bits"))
+    tested = hashed(frame).join(F.broadcast(bloom), "__word", "left")
+    passes = F.expr("(coalesce(__bits, 0L) & __mask) = __mask")
+    columns = list(map(quoted, frame.columns))
+    return tested.where(passes).select(*columns), tested.where(~passes).select(*columns)
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymart.errors import LayoutError
 from tallymart.functions.dates import month_key, months_of_year
 from tallymart.functions.names import PLACE
-from tallymart.operators.relational import split_by_keys
+from tallymart.operators.relational import sift_by_keys, split_by_keys
 from tallymart.operators.reshape import long_rows, rejected_cells
 from tallymart.plans.layout import Measure
 from tallymart.session import for_each
@@ -103,15 +103,15 @@ def override_with_reports(load: Load, measure: Measure, standing: DataFrame) ->
 
     The row keeps the files' total as ``filed_value``. Its ``merge_action`` becomes 'inserted' if
     there is none, 'updated' if the report differs from it, and 'kept' otherwise. Only months with a
-    report are rewritten. Those of each year are merged on their own, so old months with a few
-    corrections need no shuffle, whatever the current ones receive.
+    report are rewritten. Those of each year are merged on their own, and rows that surely have no
+    report are copied without a shuffle, however many corrections their months receive.
     """
     incoming = as_stage_rows(standing.select(*STAGE_KEY, "value"))
 
     def merge_months(months: list[int]) -> None:
         dated = standing.where(F.expr("obs_day DIV 100").isin(months))
         reports = dated.selectExpr(*STAGE_KEY, "value AS reported")
-        met, untouched = split_by_keys(load.read(measure.stage, months), reports, STAGE_KEY)
+        met, untouched = sift_by_keys(load.read(measure.stage, months), reports, STAGE_KEY)
         settled = _reported_value(met.unionByName(reports, allowMissingColumns=True))
         load.replace_partitions(measure.stage, untouched.unionByName(settled), months)
 
@@ -120,9 +120,20 @@ def override_with_reports(load: Load, measure: Measure, standing: DataFrame) ->
 
 
 def _reported_value(rows: DataFrame) -> DataFrame:
+    """Settle stage rows and reports. A stage row that meets no report stays as it is."""
     action = "IF(filed IS NULL, 'inserted', IF(filed = value, 'kept', 'updated'))"
-    totals = rows.groupBy(*STAGE_KEY).agg(
-        F.expr("max(reported) AS value"), F.expr(f"max({FILED_VALUE}) AS filed")
+    # There is at most one row and one report for a key, so combining them early would gain nothing.
+    totals = (
+        rows.repartition(*PLACE)
+        .groupBy(*STAGE_KEY)
+        .agg(
+            F.expr("coalesce(max(reported), max(value)) AS value"),
+            F.expr(f"max({FILED_VALUE}) AS filed"),
+            F.expr("bool_or(reported IS NOT NULL OR merge_action IS NOT NULL) AS met"),
+        )
     )
-    met = {"merge_action": F.expr(action), "filed_value": F.col("filed")}
-    return as_stage_rows(totals).withColumns(met).drop("filed")
+    met = {
+        "merge_action": F.when(F.col("met"), F.expr(action)),
+        "filed_value": F.when(F.col("met"), F.col("filed")),
+    }
+    return as_stage_rows(totals).withColumns(met).drop("filed", "met")
