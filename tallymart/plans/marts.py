@@ -13,11 +13,11 @@ from tallymart.errors import LayoutError
 from tallymart.functions.dates import month_key
 from tallymart.functions.names import PLACE, country_key
 from tallymart.operators.marts import monthly_counts, place_months
-from tallymart.operators.relational import split_by_keys
+from tallymart.operators.relational import fits_broadcast, split_by_join
 from tallymart.operators.reshape import ends_of_long_rows
 from tallymart.plans.layout import Measure
 from tallymart.plans.stage import override_with_reports, stage_keys, unfollowed_reports
-from tallymart.sources.warehouse import Load, Snapshot
+from tallymart.sources.warehouse import Load, Snapshot, partition_values
 
 PLACE_MART_KEY = (*PLACE, "year", "month")
 
@@ -83,31 +83,42 @@ def catch_up_marts(load: Load, measure: Measure, run_no: int | None = None) -> N
 def refresh_marts(load: Load, measure: Measure, standing: DataFrame) -> None:
     """Apply ``standing`` reports to the stored marts, recomputing only the places they name.
 
-    The rows that change are kept in ``measure.changes``, and only their months are rewritten.
+    The rows that change are kept in ``measure.changes``, and only their months are rewritten. If
+    the places are too many for a broadcast, all are recomputed in one shuffle, without any join.
     """
     _require_same_counting(load, measure)
     stored = load.read(measure.by_place)
     if set(keys := stored.columns[: stored.columns.index("year")]) != set(PLACE):
         raise LayoutError(f"{measure.by_place} has keys {keys}, not {list(PLACE)}")
     reported = load.materialize(ends_of_long_rows(standing))
-    named, _ = split_by_keys(stored, reported, PLACE)
+    places = reported.select(*PLACE)
+    few = fits_broadcast(places)
+    named = split_by_join(stored, F.broadcast(places))[0] if few else stored
     before = named.select(
         *PLACE,
         "level_date",
         "level_end",
         F.struct("level_date", "level_end", "new_count").alias("old"),
     )
-    changes = (
+    after = (
         place_months(_overridden(before, reported, "old"), PLACE, measure.restart_yearly)
-        .where("NOT old <=> struct(level_date, level_end, new_count)")
+        .withColumn("changed", F.expr("NOT old <=> struct(level_date, level_end, new_count)"))
         .withColumn("obs_month", month_key("level_date"))
-        .select(*stored.columns, F.col("old.new_count").alias("old_count"))
+        .select(*stored.columns, F.col("old.new_count").alias("old_count"), "changed")
     )
-    load.replace(measure.changes, changes)
+    if not few:
+        after = load.materialize(after)
+    load.replace(measure.changes, after.where("changed").drop("changed"))
     changed = load.read(measure.changes).drop("old_count")
-    if not changed.isEmpty():
+    if changed.isEmpty():
+        return
+    if few:
         months = load.replace_rows(measure.by_place, changed, PLACE_MART_KEY, changed)
-        _sum_places(load, measure, months)
+    else:
+        months = partition_values(changed, "obs_month")
+        rows = after.where(F.col("obs_month").isin(months)).select(*stored.columns)
+        load.replace_partitions(measure.by_place, rows, months)
+    _sum_places(load, measure, months)
 
 
 def _require_same_counting(load: Load, measure: Measure) -> None:
