@@ -19,6 +19,25 @@ def cell_count(cell: Column) -> Column:
     return F.when(cell.rlike(COUNT_PATTERN), cell.cast("bigint"))
 
 
+def only_digits(cells: Column) -> Column:
+    """Whether the cells of an array hold no other character than digits."""
+    return F.concat_ws("", cells).rlike(r"\A[0-9]*+\z")
+
+
+def cell_counts(cells: Column) -> Column:
+    """The :func:`cell_count` of each cell of an array.
+
+    If the array holds nothing but digits, the length of a cell tells what it is, and none has to be
+    matched on its own.
+    """
+
+    def by_length(cell: Column) -> Column:
+        return F.when(F.octet_length(cell).between(1, MAX_DIGITS), cell.cast("bigint"))
+
+    matched = F.transform(cells, cell_count)
+    return F.when(only_digits(cells), F.transform(cells, by_length)).otherwise(matched)
+
+
 def is_filled(cell: Column) -> Column:
     """Whether a cell holds more than spaces; null for a null cell."""
     return F.trim(cell) != ""

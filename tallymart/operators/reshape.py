@@ -8,11 +8,12 @@ cell. The unit of work here is a month of one place instead:
 * *month ends*: one row per place and month with a total: ``level_date`` and ``level_end``.
 
 Rows that repeat a place are settled by an ordinary aggregate (the largest count of a day stands),
-so they are combined before the shuffle, however many there are.
+so they are combined before they all meet, however many there are.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tallymart.functions.cells import (
     COUNT_LIMIT,
     COUNT_PATTERN,
     cell_count,
+    cell_counts,
     is_rejected,
     rejection_reason,
 )
@@ -31,6 +33,10 @@ from tallymart.sources.yearly import WideTable
 
 DAYS_IN_BLOCK = 31
 
+# A task settles at most about so many month blocks, and is not worth starting for very few.
+BLOCKS_PER_TASK = 100_000
+FEWEST_BLOCKS_PER_TASK = 5_000
+
 
 def month_cells(tables: Iterable[WideTable]) -> DataFrame:
     """Cut every wide row into its months, each with the array ``cells`` of its texts.
@@ -42,7 +48,7 @@ def month_cells(tables: Iterable[WideTable]) -> DataFrame:
 
 def month_counts(tables: Iterable[WideTable]) -> DataFrame:
     """:func:`month_cells` with the ``counts`` in them."""
-    return month_cells(tables).withColumn("counts", F.transform("cells", cell_count))
+    return month_cells(tables).withColumn("counts", cell_counts(F.col("cells")))
 
 
 def largest_by_day() -> Column:
@@ -56,6 +62,40 @@ def month_blocks(counts: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
     return counts.groupBy(*keys, "month_start").agg(largest_by_day().alias("totals"))
 
 
+def dealt_blocks(table: WideTable, **summed: Column) -> DataFrame:
+    """A table's month blocks, in tasks of bounded size that each take as few months as they can.
+
+    Spark would size the tasks by their shuffled bytes, and blocks take several times that in
+    memory. Each of the ``summed`` figures of month counts is added up over the rows of a block.
+    """
+    keys, months = list(table.keys), sorted({day.month for day in table.days})
+    rows, cores = table.frame.count(), table.frame.sparkSession.sparkContext.defaultParallelism
+    size = max(rows * len(months), 1)
+    tasks = min(cores * ceil(size / BLOCKS_PER_TASK / cores), ceil(size / FEWEST_BLOCKS_PER_TASK))
+    earlier_months = F.array_position(F.lit(months), F.month("month_start")) - 1
+
+    def settled(counts: DataFrame, *salt: Column) -> DataFrame:
+        slot = earlier_months * tasks + F.pmod(F.xxhash64(*keys, *salt), F.lit(tasks))
+        return (
+            counts.withColumn("__task", (slot / len(months)).cast("int"))
+            .repartitionById(tasks, "__task")
+            .groupBy("__task", *keys, "month_start")
+            .agg(largest_by_day().alias("counts"), *(F.sum(name).alias(name) for name in summed))
+            .drop("__task")
+        )
+
+    counts = month_counts([table]).withColumns(summed)
+    if rows > BLOCKS_PER_TASK and _most_listings(table) > BLOCKS_PER_TASK:
+        # One place would fill a task, so the rows from each split are first combined apart.
+        counts = settled(counts, F.spark_partition_id())
+    return settled(counts).withColumnRenamed("counts", "totals")
+
+
+def _most_listings(table: WideTable) -> int:
+    places = table.frame.groupBy(*(clean_name(quoted(header)) for header in table.keys.values()))
+    return places.agg(F.count("*").alias("__rows")).agg(F.max("__rows")).first()[0]
+
+
 def month_ends(tables: Iterable[WideTable], keys: Sequence[str] = PLACE) -> DataFrame:
     """The month ends of wide tables. Where a month ends in a count, no other cell is decoded.
 
@@ -144,7 +184,7 @@ def long_rows(table: WideTable) -> DataFrame:
     keys, first_day, last_day = list(table.keys), min(table.days), max(table.days)
     unlisted = [day for day in days_between(first_day, last_day) if day not in table.days]
     listed = F.col("obs_date").between(first_day, last_day) & ~F.col("obs_date").isin(unlisted)
-    return block_days(month_blocks(month_counts([table]), keys), keys).where(listed)
+    return block_days(dealt_blocks(table), keys).where(listed)
 
 
 def single_cells(tables: Iterable[WideTable]) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallymart.functions.cells import cell_count, is_rejected, rejection_reason
+from tallymart.functions.cells import cell_count, cell_counts, is_rejected, rejection_reason
 from tests.helpers import setting
 
 # Made-up texts, each with its count or the reason to reject it. Blanks have neither.
@@ -39,3 +39,10 @@ def test_every_text_is_a_count_a_blank_or_rejected(spark, ansi):
         judged = cells.select(cell, cell_count(cell), reason).collect()
     assert {text: reason or count for text, count, reason in judged} == MEANINGS
     assert all(count is None for _, count, reason in judged if reason)
+
+
+def test_a_text_means_the_same_in_an_array(spark):
+    frame = spark.createDataFrame([(["1", text, "2"],) for text in MEANINGS], "cells array<string>")
+    judged = frame.select(F.col("cells")[1], cell_counts(F.col("cells"))).collect()
+    counts = {text: meant if isinstance(meant, int) else None for text, meant in MEANINGS.items()}
+    assert dict(judged) == {text: [1, count, 2] for text, count in counts.items()}
