@@ -9,7 +9,7 @@ from tallymart.errors import VerificationError
 from tallymart.functions.cells import is_filled
 from tallymart.operators.marts import place_months
 from tallymart.operators.relational import union_all
-from tallymart.operators.reshape import largest_by_day, month_counts
+from tallymart.operators.reshape import dealt_blocks
 from tallymart.plans.layout import Measure
 from tallymart.plans.marts import staged_month_ends
 from tallymart.plans.yearly import Progress, read_raw
@@ -40,7 +40,7 @@ def reconcile_layers(snapshot: Snapshot, measure: Measure) -> DataFrame:
     staged = place_months(staged_month_ends(snapshot, measure), keys, measure.restart_yearly)
     entries = [
         *map(_raw_size, raw),
-        _raw_content(raw, keys),
+        *map(_raw_content, raw),
         snapshot.read(measure.rejected_cells).selectExpr("source_year", "1 AS rejected_cells"),
         from_files.where("value IS NOT NULL").selectExpr("source_year", "1 AS stage_totals"),
         staged.selectExpr("year AS source_year", "new_count AS stage_count"),
@@ -66,19 +66,17 @@ def _raw_size(table: WideTable) -> DataFrame:
     return table.frame.selectExpr("source_year", "1 AS raw_rows", f"{len(table.days)} AS raw_cells")
 
 
-def _raw_content(tables: Sequence[WideTable], keys: Sequence[str]) -> DataFrame:
-    return (
-        month_counts(tables)
-        .withColumn("filled_cells", F.size(F.filter("cells", is_filled)))
-        .withColumn("count_cells", F.size(F.array_compact("counts")))
-        .groupBy(*keys, "month_start")
-        .agg(
-            F.year("month_start").alias("source_year"),
-            F.sum("filled_cells").alias("filled_cells"),
-            F.sum("count_cells").alias("count_cells"),
-            F.size(F.array_compact(largest_by_day())).alias("raw_totals"),
-        )
-        .drop(*keys, "month_start")
+def _raw_content(table: WideTable) -> DataFrame:
+    blocks = dealt_blocks(
+        table,
+        filled_cells=F.size(F.filter("cells", is_filled)),
+        count_cells=F.size(F.array_compact("counts")),
+    )
+    return blocks.selectExpr(
+        "year(month_start) AS source_year",
+        "filled_cells",
+        "count_cells",
+        "size(array_compact(totals)) AS raw_totals",
     )
 
 
