@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from tallymart.functions.cells import (
     COUNT_LIMIT,
     COUNT_PATTERN,
+    MAX_DIGITS,
     cell_count,
     cell_counts,
     is_rejected,
+    only_digits,
     rejection_reason,
 )
 from tallymart.functions.dates import FILE_HEADER, DateFormat, days_between
@@ -202,15 +204,21 @@ def single_cells(tables: Iterable[WideTable]) -> DataFrame:
 
 
 def rejected_cells(table: WideTable) -> DataFrame:
-    """Every cell that is neither a count nor blank, with its origin and the reason."""
+    """Every cell that is neither a count nor blank, with its origin and the reason.
+
+    A month is tested whole first, and only a suspect one is taken apart into its cells.
+    """
     cell = F.col("raw_value")
+    longest = F.array_max(F.transform("cells", lambda text: F.octet_length(text)))
     return (
-        single_cells([table])
+        month_cells([table])
+        .where(~only_digits(F.col("cells")) | (longest > MAX_DIGITS))
+        .selectExpr("*", "posexplode(cells) AS (__day, raw_value)")
         .where(is_rejected(cell))
         .select(
             F.lit(table.source_file).alias("source_file"),
             *table.keys,
-            F.date_format("obs_date", FILE_HEADER.pattern).alias("header"),
+            F.date_format(F.date_add("month_start", "__day"), FILE_HEADER.pattern).alias("header"),
             cell,
             rejection_reason(cell).alias("reason"),
         )

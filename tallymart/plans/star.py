@@ -31,13 +31,14 @@ def publish_star(
     with warehouse.load() as load:
         first_month = _first_changed_month(load, measure)
         first_day = date(*divmod(first_month, 100), 1)
-        series = StoredTotals(load, measure, first_day).series().where("size(totals) > 0")
-        series = load.materialize(series)
-        ids = load.materialize(_lasting_ids(load, measure, series.select(*PLACE)))
+        totals = StoredTotals(load, measure, first_day)
+        # The month ends name every place with a total, so the days are needed only for the facts.
+        named = load.materialize(totals.months().select(*PLACE).distinct())
+        ids = load.materialize(_lasting_ids(load, measure, named))
         regions = countries.select(COUNTRY, "world_region").dropna(subset=COUNTRY)
         placed = lookup_join(ids, regions, [COUNTRY], spread_by=[PROVINCE], how="left")
         places = null_safe_join(placed, largest_populations(populations), PLACE, "left")
-        facts = steps(null_safe_join(series, ids, PLACE, "left")).select(
+        facts = steps(null_safe_join(totals.series(), ids, PLACE, "left")).select(
             "place_id", "obs_date", "value", "new_count", month_key("obs_date").alias("obs_month")
         )
         load.replace(measure.places, places)

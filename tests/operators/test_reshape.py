@@ -14,7 +14,7 @@ from tallymart.operators.reshape import (
     wide_rows,
 )
 from tallymart.sources.yearly import YearlyFolder
-from tests.helpers import rows, yearly_folder
+from tests.helpers import physical_plan, rows, yearly_folder
 
 FILE = """
     Country;1/30/20;1/31/20;2/2/20
@@ -57,3 +57,11 @@ def test_laying_out_wide_gives_every_day_a_column(spark, tmp_path):
     wide = wide_rows(long, date(2020, 1, 30), date(2020, 2, 2), ["country"])
     assert wide.columns == ["country", "1/30/20", "1/31/20", "2/1/20", "2/2/20"]
     assert rows(wide) == [("Ardel", 3, 5, None, None), ("Brisk", 9, None, None, 8)]
+
+
+def test_only_suspect_months_are_searched_for_bad_cells(spark, tmp_path):
+    # The bad cells are made up for the test.
+    text = f"Country;1/30/20;1/31/20;2/2/20\nArdel;1;{'9' * 13};3\nBrisk; 4 ;;5 6\n"
+    rejects = rejected_cells(yearly_folder(spark, tmp_path, {2020: text}).read(2020))
+    assert rows(rejects, "header", "reason") == [("1/31/20", "too_long"), ("2/2/20", "not_a_count")]
+    assert "RLIKE(concat_ws" in physical_plan(rejects).partition("Generate posexplode")[2]
