@@ -16,7 +16,12 @@ from tallymart.operators.marts import monthly_counts, place_months
 from tallymart.operators.relational import fits_broadcast, split_by_join
 from tallymart.operators.reshape import ends_of_long_rows
 from tallymart.plans.layout import Measure
-from tallymart.plans.stage import override_with_reports, stage_keys, unfollowed_reports
+from tallymart.plans.stage import (
+    override_with_reports,
+    stage_keys,
+    unfollowed_days,
+    unfollowed_reports,
+)
 from tallymart.sources.warehouse import Load, Snapshot, partition_values
 
 PLACE_MART_KEY = (*PLACE, "year", "month")
@@ -26,7 +31,7 @@ def staged_month_ends(snapshot: Snapshot, measure: Measure, first_month: int = 0
     """The month ends from ``first_month`` on, by the stage table and the stored reports."""
     stage = snapshot.read(measure.stage).where(F.col("obs_month") >= first_month)
     ends = ends_of_long_rows(stage, stage_keys(stage))
-    if not snapshot.has(measure.reports):
+    if not unfollowed_days(snapshot, measure, override_with_reports.__name__):
         return ends
     reports = unfollowed_reports(snapshot, measure, override_with_reports.__name__)
     return _overridden(ends, ends_of_long_rows(reports.where(f"obs_day >= {first_month * 100}")))
@@ -50,7 +55,7 @@ def month_ends_before(snapshot: Snapshot, measure: Measure, month: int) -> DataF
         return staged_month_ends(snapshot, measure).where(month_key("level_date") < month)
     stored = snapshot.read(measure.by_place).where(F.col("obs_month") < month)
     ends = stored.drop("year", "month", "new_count", "obs_month")
-    if not snapshot.has(measure.reports):
+    if not unfollowed_days(snapshot, measure, refresh_marts.__name__):
         return ends
     reports = unfollowed_reports(snapshot, measure, refresh_marts.__name__)
     return _overridden(ends, ends_of_long_rows(reports.where(f"obs_day < {month * 100}")))

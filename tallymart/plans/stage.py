@@ -1,6 +1,7 @@
 """Writing and reading the stage table."""
 
 from collections.abc import Collection, Iterable
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from tallymart.functions.names import PLACE
 from tallymart.operators.relational import sift_by_keys, split_by_keys
 from tallymart.operators.reshape import long_rows, rejected_cells
 from tallymart.plans.layout import Measure
-from tallymart.session import for_each
+from tallymart.session import run_together
 from tallymart.sources.delimited import RAGGED_LINE
 from tallymart.sources.warehouse import Load, Snapshot, partition_values
 from tallymart.sources.yearly import WideTable
@@ -39,16 +40,25 @@ def require_keys(snapshot: Snapshot, measure: Measure, keys: Collection[str] = P
 
 def unfollowed_reports(snapshot: Snapshot, measure: Measure, follower: str) -> DataFrame:
     """The reports that have come to stand since the follower of that name last ran."""
-    seen = snapshot.notes.get(f"{measure.reports}/{follower}", {}).get("load_no", 0)
-    last_touched = snapshot.notes[str(measure.reports)]
-    days = [int(day) for day, load_no in last_touched.items() if load_no > seen]
-    return snapshot.read(measure.reports, days).where(F.col("load_no") > seen)
+    reports = snapshot.read(measure.reports, unfollowed_days(snapshot, measure, follower))
+    return reports.where(F.col("load_no") > _last_followed(snapshot, measure, follower))
+
+
+def unfollowed_days(snapshot: Snapshot, measure: Measure, follower: str) -> list[int]:
+    """The days that may have :func:`unfollowed_reports`. No table is read to tell."""
+    seen = _last_followed(snapshot, measure, follower)
+    last_touched = snapshot.notes[str(measure.reports)] if snapshot.has(measure.reports) else {}
+    return [int(day) for day, load_no in last_touched.items() if load_no > seen]
+
+
+def _last_followed(snapshot: Snapshot, measure: Measure, follower: str) -> int:
+    return snapshot.notes.get(f"{measure.reports}/{follower}", {}).get("load_no", 0)
 
 
 def current_totals(snapshot: Snapshot, measure: Measure) -> DataFrame:
     """The stage table, with reports that a stream has stored without rewriting it."""
     stage = snapshot.read(measure.stage).drop("merge_action", "filed_value")
-    if not snapshot.has(measure.reports):
+    if not unfollowed_days(snapshot, measure, override_with_reports.__name__):
         return stage
     pending = unfollowed_reports(snapshot, measure, override_with_reports.__name__)
     _, unreported = split_by_keys(stage, pending, STAGE_KEY)
@@ -104,19 +114,34 @@ def override_with_reports(load: Load, measure: Measure, standing: DataFrame) ->
     The row keeps the files' total as ``filed_value``. Its ``merge_action`` becomes 'inserted' if
     there is none, 'updated' if the report differs from it, and 'kept' otherwise. Only months with a
     report are rewritten. Those of each year are merged on their own, and rows that surely have no
-    report are copied without a shuffle, however many corrections their months receive.
+    report are copied without a shuffle, however many corrections their months receive. Reports
+    for a month that is new to the stage table need no shuffle either.
     """
     incoming = as_stage_rows(standing.select(*STAGE_KEY, "value"))
 
+    def dated(months: list[int]) -> DataFrame:
+        return standing.where(F.expr("obs_day DIV 100").isin(months))
+
     def merge_months(months: list[int]) -> None:
-        dated = standing.where(F.expr("obs_day DIV 100").isin(months))
-        reports = dated.selectExpr(*STAGE_KEY, "value AS reported")
+        reports = dated(months).selectExpr(*STAGE_KEY, "value AS reported")
         met, untouched = sift_by_keys(load.read(measure.stage, months), reports, STAGE_KEY)
         settled = _reported_value(met.unionByName(reports, allowMissingColumns=True))
         load.replace_partitions(measure.stage, untouched.unionByName(settled), months)
 
+    def insert_months(months: list[int]) -> None:
+        rows = as_stage_rows(dated(months).select(*STAGE_KEY, "value"))
+        inserted = rows.withColumn("merge_action", F.lit("inserted"))
+        columns = load.read(measure.stage, []).columns
+        load.replace_partitions(measure.stage, inserted.select(*columns), months)
+
     load.create_if_missing(measure.stage, like=incoming)
-    for_each(load.spark, merge_months, by_year(partition_values(incoming, "obs_month")))
+    reported = set(partition_values(standing.selectExpr("obs_day DIV 100 AS month"), "month"))
+    staged = set(load.partitions(measure.stage))
+    run_together(
+        load.spark,
+        *(partial(merge_months, months) for months in by_year(reported & staged)),
+        *(partial(insert_months, months) for months in by_year(reported - staged)),
+    )
 
 
 def _reported_value(rows: DataFrame) -> DataFrame:
