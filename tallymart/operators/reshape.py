@@ -71,7 +71,7 @@ def dealt_blocks(table: WideTable, **summed: Column) -> DataFrame:
     memory. Each of the ``summed`` figures of month counts is added up over the rows of a block.
     """
     keys, months = list(table.keys), sorted({day.month for day in table.days})
-    rows, cores = table.frame.count(), table.frame.sparkSession.sparkContext.defaultParallelism
+    rows, cores = table.lines.count(), table.lines.sparkSession.sparkContext.defaultParallelism
     size = max(rows * len(months), 1)
     tasks = min(cores * ceil(size / BLOCKS_PER_TASK / cores), ceil(size / FEWEST_BLOCKS_PER_TASK))
     earlier_months = F.array_position(F.lit(months), F.month("month_start")) - 1
@@ -95,7 +95,7 @@ def dealt_blocks(table: WideTable, **summed: Column) -> DataFrame:
 
 def _most_listings(table: WideTable) -> int:
     places = table.frame.groupBy(*(clean_name(quoted(header)) for header in table.keys.values()))
-    return places.agg(F.count("*").alias("__rows")).agg(F.max("__rows")).first()[0]
+    return places.agg(F.count("*").alias("__rows")).agg(F.max("__rows")).first()[0] or 0
 
 
 def month_ends(tables: Iterable[WideTable], keys: Sequence[str] = PLACE) -> DataFrame:
