@@ -11,7 +11,7 @@ from tallymart.operators.marts import place_months
 from tallymart.operators.relational import union_all
 from tallymart.operators.reshape import dealt_blocks
 from tallymart.plans.layout import Measure
-from tallymart.plans.marts import staged_month_ends
+from tallymart.plans.marts import in_bounded_tasks, staged_month_ends
 from tallymart.plans.yearly import Progress, read_raw
 from tallymart.scratch import materialize
 from tallymart.sources.warehouse import Snapshot
@@ -37,13 +37,12 @@ def reconcile_layers(snapshot: Snapshot, measure: Measure) -> DataFrame:
     raw = [read_raw(snapshot, measure, year) for year in years]
     keys = list(raw[0].keys)
     from_files = snapshot.read(measure.stage).where("NOT merge_action <=> 'inserted'")
-    staged = place_months(staged_month_ends(snapshot, measure), keys, measure.restart_yearly)
     entries = [
         *map(_raw_size, raw),
         *map(_raw_content, raw),
         snapshot.read(measure.rejected_cells).selectExpr("source_year", "1 AS rejected_cells"),
         from_files.where("value IS NOT NULL").selectExpr("source_year", "1 AS stage_totals"),
-        staged.selectExpr("year AS source_year", "new_count AS stage_count"),
+        _stage_counts(snapshot, measure, keys),
         snapshot.read(measure.monthly).selectExpr("year AS source_year", "new_count AS mart_count"),
     ]
     ledger = materialize(_summed_by_year(entries).where(F.col("source_year").isin(years)))
@@ -80,6 +79,14 @@ def _raw_content(table: WideTable) -> DataFrame:
     )
 
 
+def _stage_counts(snapshot: Snapshot, measure: Measure, keys: Sequence[str]) -> DataFrame:
+    """Each year's count by the stage table, in a job of its own that keeps its number of tasks."""
+    ends = staged_month_ends(in_bounded_tasks(snapshot, measure), measure)
+    months = place_months(ends, keys, measure.restart_yearly)
+    counts = months.selectExpr("year AS source_year", "new_count AS stage_count")
+    return materialize(_summed_by_year([counts]))
+
+
 def _summed_by_year(entries: Sequence[DataFrame]) -> DataFrame:
     """One row per ``source_year``, with the sum of every other column of the entries."""
     rows = union_all(entries, fill_missing=True)

@@ -5,6 +5,7 @@ later. The stored place mart carries the totals forward, so earlier months are n
 """
 
 from collections.abc import Collection
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +23,28 @@ from tallymart.plans.stage import (
     unfollowed_days,
     unfollowed_reports,
 )
+from tallymart.session import session_with_tasks
 from tallymart.sources.warehouse import Load, Snapshot, partition_values
 
 PLACE_MART_KEY = (*PLACE, "year", "month")
 
+# A task holds the month ends of at most about so many stage rows.
+STAGE_ROWS_PER_TASK = 15_000_000
+
+
+def in_bounded_tasks(snapshot: Snapshot, measure: Measure, first_month: int = 0) -> Snapshot:
+    """``snapshot``, read in as many tasks as the stage rows from ``first_month`` on call for.
+
+    Spark would keep to a set number of tasks and size them by compressed bytes, so that each would
+    group and sort ever more month ends as the places grow.
+    """
+    rows = snapshot.read(measure.stage).where(F.col("obs_month") >= first_month).count()
+    cores = snapshot.spark.sparkContext.defaultParallelism
+    tasks = cores * ceil(rows / STAGE_ROWS_PER_TASK / cores)
+    if tasks <= cores:
+        return snapshot
+    return snapshot.in_session(session_with_tasks(snapshot.spark, tasks))
+
 
 def staged_month_ends(snapshot: Snapshot, measure: Measure, first_month: int = 0) -> DataFrame:
     """The month ends from ``first_month`` on, by the stage table and the stored reports."""
@@ -68,7 +87,7 @@ def rebuild_marts(
     keys = stage_keys(load.read(measure.stage, []))
     if not load.has(measure.by_place):
         first_month = 0
-    ends = staged_month_ends(load, measure, first_month)
+    ends = staged_month_ends(in_bounded_tasks(load, measure, first_month), measure, first_month)
     if earlier := [month for month in load.partitions(measure.by_place) if month < first_month]:
         _require_same_counting(load, measure)
         carried = load.read(measure.by_place, earlier).groupBy(*keys)

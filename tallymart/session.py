@@ -29,6 +29,23 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return spark
 
 
+def session_with_tasks(spark: SparkSession, tasks: int) -> SparkSession:
+    """A session like ``spark`` whose scans and shuffles take about so many tasks.
+
+    An aggregate that combines rows before its shuffle gets its number of tasks from the session
+    alone. Changing that in ``spark`` itself would reach the jobs that run beside it.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        # Names outside Spark's own are options of file systems and formats.
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.files.minPartitionNum", tasks)
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle.
 

@@ -19,6 +19,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -109,6 +110,12 @@ class Snapshot:
             reader = reader.option("basePath", self.location(table))
         return reader.parquet(*paths).selectExpr(*map(quoted, schema.names))
 
+    def in_session(self, spark: SparkSession) -> "Snapshot":
+        """The same tables, for queries that are to run under the settings of another session."""
+        snapshot = copy(self)
+        snapshot.spark = spark
+        return snapshot
+
     def location(self, table: Table) -> str:
         """The folder that holds all versions of the table."""
         return f"{self.root}/{table.layer}/{table.name}"
