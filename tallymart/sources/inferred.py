@@ -26,7 +26,7 @@ def read_inferred(spark: SparkSession, path: str, csv_format: CsvFormat = CsvFor
     with nothing else is text, and times are read without a time zone.
     """
     text = read_untidy_csv(spark, path, csv_format)
-    return with_profiled_types(text, text_profile(over_all_cores(text)))
+    return with_profiled_types(text, text_profile(over_all_cores(text, text.columns)))
 
 
 def with_profiled_types(text: DataFrame, profile: DataFrame) -> DataFrame:

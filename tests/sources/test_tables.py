@@ -18,3 +18,12 @@ def test_only_a_scan_with_too_few_splits_is_shuffled(spark, tmp_path):
     assert ("Exchange" in physical_plan(over_all_cores(spark.read.text(path)))) == (cores > 1)
     with setting(spark, "spark.sql.files.maxPartitionBytes", "10"):
         assert "Exchange" not in physical_plan(over_all_cores(spark.read.text(path)))
+
+
+def test_rows_dealt_by_columns_all_stay_whatever_the_names_and_repeats(spark):
+    scan = spark.range(60, numPartitions=1).selectExpr(
+        "IF(id % 3 = 0, NULL, 'Ardel') AS `Country.Region`", "string(id % 10) AS `1/31/20 ``x```"
+    )
+    dealt = over_all_cores(scan, scan.columns)
+    assert "RoundRobinPartitioning" not in physical_plan(dealt)
+    assert rows(dealt) == rows(scan)
