@@ -31,21 +31,32 @@ PLACE_MART_KEY = (*PLACE, "year", "month")
 # A task holds the month ends of at most about so many stage rows.
 STAGE_ROWS_PER_TASK = 15_000_000
 
+# Or it looks for the totals to carry over among at most about so many rows of the place mart.
+CARRIED_ROWS_PER_TASK = 500_000
+
 
 def in_bounded_tasks(snapshot: Snapshot, measure: Measure, first_month: int = 0) -> Snapshot:
-    """``snapshot``, read in as many tasks as the stage rows from ``first_month`` on call for.
+    """``snapshot``, read in as many tasks as it takes to count the months from ``first_month``.
 
-    Spark would keep to a set number of tasks and size them by compressed bytes, so that each would
-    group and sort ever more month ends as the places grow.
+    That reads the stage rows of these months, and the place mart of all earlier ones. Spark would
+    keep to a set number of tasks and size them by compressed bytes, so that each would group and
+    sort ever more month ends as the places grow.
     """
     rows = snapshot.read(measure.stage).where(F.col("obs_month") >= first_month).count()
+    needed = rows / STAGE_ROWS_PER_TASK
+    if earlier := _months_before(snapshot, measure, first_month):
+        needed += snapshot.read(measure.by_place, earlier).count() / CARRIED_ROWS_PER_TASK
     cores = snapshot.spark.sparkContext.defaultParallelism
-    tasks = cores * ceil(rows / STAGE_ROWS_PER_TASK / cores)
+    tasks = cores * ceil(needed / cores)
     if tasks <= cores:
         return snapshot
     return snapshot.in_session(session_with_tasks(snapshot.spark, tasks))
 
 
+def _months_before(snapshot: Snapshot, measure: Measure, first_month: int) -> list[int]:
+    return [month for month in snapshot.partitions(measure.by_place) if month < first_month]
+
+
 def staged_month_ends(snapshot: Snapshot, measure: Measure, first_month: int = 0) -> DataFrame:
     """The month ends from ``first_month`` on, by the stage table and the stored reports."""
     stage = snapshot.read(measure.stage).where(F.col("obs_month") >= first_month)
@@ -87,10 +98,11 @@ def rebuild_marts(
     keys = stage_keys(load.read(measure.stage, []))
     if not load.has(measure.by_place):
         first_month = 0
-    ends = staged_month_ends(in_bounded_tasks(load, measure, first_month), measure, first_month)
-    if earlier := [month for month in load.partitions(measure.by_place) if month < first_month]:
+    stored = in_bounded_tasks(load, measure, first_month)
+    ends = staged_month_ends(stored, measure, first_month)
+    if earlier := _months_before(load, measure, first_month):
         _require_same_counting(load, measure)
-        carried = load.read(measure.by_place, earlier).groupBy(*keys)
+        carried = stored.read(measure.by_place, earlier).groupBy(*keys)
         last_total = F.max_by("level_end", "level_date").alias("level_end")
         ends = ends.unionByName(carried.agg(F.max("level_date").alias("level_date"), last_total))
     months = place_months(ends, keys, measure.restart_yearly)
